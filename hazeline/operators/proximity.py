@@ -1,0 +1,24 @@
+"""Distance joins as equi-joins on a grid, so that only near points are ever compared."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hazeline.functions.geo import AXES
+
+
+def grid_join(
+    probes: DataFrame, probe_point: Column, targets: DataFrame, target_point: Column, reach: float
+) -> DataFrame:
+    """Pair each probe with at least the targets that are within ``reach`` on every axis.
+
+    A target lies in one cube of side ``2 * reach`` and a probe visits the eight cubes that its
+    reach touches, so no pair comes twice. The caller applies the exact distance test. The two
+    sides must not share column names.
+    """
+    side = 2 * reach
+    cells = [f"_cell_{axis}" for axis in AXES]
+    for cell, axis in zip(cells, AXES):
+        lowest = F.floor((probe_point[axis] - reach) / side)
+        probes = probes.withColumn(cell, F.explode(F.array(lowest, lowest + 1)))
+        targets = targets.withColumn(cell, F.floor(target_point[axis] / side))
+    return probes.join(targets, cells).drop(*cells)
