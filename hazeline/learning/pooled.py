@@ -1,6 +1,6 @@
 """Next-day models that learn from all cities together, with Spark's distributed optimisers."""
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.config import ALERT_PM25, SENSOR_ERROR_PM25
-from hazeline.functions.numeric import clamp, rmse
+from hazeline.functions.numeric import at_least_zero, clamp, rmse
 from hazeline.learning.examples import HISTORY_FEATURES, WEATHER_FEATURES
 
 FEATURES = [*HISTORY_FEATURES, *WEATHER_FEATURES]
@@ -21,20 +21,20 @@ _RIDGE = 1e-4
 def fit_level_model(training: DataFrame) -> PipelineModel:
     """Regress the logarithm of the next day's mean; without examples, predict today's level."""
     if training.isEmpty():
-        return _rule(f"{HISTORY_FEATURES[0]} AS prediction")
-    labelled = training.withColumn("label", F.log1p(F.greatest("actual_pm25", F.lit(0.0))))
-    return _fit(LinearRegression(regParam=_RIDGE, solver="normal"), labelled)
+        return PipelineModel([_rule("avg_pm25 AS level")])
+    labelled = training.withColumn("label", F.log1p(at_least_zero(F.col("actual_pm25"))))
+    stages = _fit(LinearRegression(regParam=_RIDGE, solver="normal"), labelled)
+    return PipelineModel([*stages, _rule("expm1(prediction) AS level")])
 
 
 def forecast_levels(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """The model's and the naive forecast for each example, beside what happened."""
-    predicted = clamp(F.expm1("prediction"), 0.0, float(SENSOR_ERROR_PM25))
     return model.transform(examples).select(
         "city",
         "forecast_date",
         "actual_pm25",
         F.col("avg_pm25").alias("naive_pm25"),
-        predicted.alias("predicted_pm25"),
+        clamp(F.col("level"), 0.0, float(SENSOR_ERROR_PM25)).alias("predicted_pm25"),
     )
 
 
@@ -56,9 +56,9 @@ def spike_share(examples: DataFrame, level: int = ALERT_PM25) -> float | None:
 def fit_spike_model(training: DataFrame, level: int = ALERT_PM25) -> PipelineModel:
     """Fit the odds of a next day above ``level``. Unless both outcomes occur, expect no change."""
     if spike_share(training, level) in (None, 0.0, 1.0):
-        return _rule(f"CAST(avg_pm25 > {level} AS DOUBLE) AS prediction")
+        return PipelineModel([_rule(f"CAST(avg_pm25 > {level} AS DOUBLE) AS prediction")])
     labelled = training.withColumn("label", (F.col("actual_pm25") > level).cast("double"))
-    return _fit(LogisticRegression(regParam=_RIDGE), labelled)
+    return PipelineModel(_fit(LogisticRegression(regParam=_RIDGE), labelled))
 
 
 def forecast_spikes(model: PipelineModel, examples: DataFrame, level: int = ALERT_PM25) -> DataFrame:
@@ -89,10 +89,10 @@ def spike_accuracy(forecasts: DataFrame, training_share: float | None) -> DataFr
     )
 
 
-def _fit(estimator: Estimator, labelled: DataFrame) -> PipelineModel:
+def _fit(estimator: Estimator, labelled: DataFrame) -> list[Transformer]:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    return PipelineModel([assembler, estimator.fit(assembler.transform(labelled))])
+    return [assembler, estimator.fit(assembler.transform(labelled))]
 
 
-def _rule(prediction: str) -> PipelineModel:
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {prediction} FROM __THIS__")])
+def _rule(column: str) -> Transformer:
+    return SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")

@@ -10,3 +10,4 @@ SELECT c.city,
 FROM city_registry c, stations s
 WHERE abs(c.latitude) <= 90 AND abs(c.longitude) <= 180
   AND abs(s.latitude) <= 90 AND abs(s.longitude) <= 180
+  AND isfinite(c.latitude + c.longitude + s.latitude + s.longitude)

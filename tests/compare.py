@@ -83,5 +83,6 @@ def _sort_key(row: tuple) -> list[tuple]:
 
 def _equal(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, float):
-        return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)
+        both_nan = math.isnan(value) and math.isnan(other)
+        return both_nan or math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)
     return value == other

@@ -7,6 +7,7 @@ import pytest
 
 from hazeline.session import build_session
 from hazeline.sources.store import Store
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +28,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    """A folder of small input tables full of nulls, ties, repeats and boundary values."""
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward.write_tables(folder)
+    return folder
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
