@@ -278,7 +278,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     with Store(spark, args.store).commit() as commit:
-        for table in commit:
+        for table in args.tables or commit:
             commit.compact(table)
 
 
@@ -329,5 +329,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", type=float, help="keep running, with seconds between batches")
     stream.add_argument("--files-per-batch", type=int, help="limit the size of a batch")
     command("sql", "query a store's tables", _sql, [store, output]).add_argument("statement")
-    command("compact", "merge the changes of a store's keyed tables", _compact, [store])
+    compact = command("compact", "rewrite tables into few large files", _compact, [store])
+    compact.add_argument("tables", nargs="*", help="by default, all")
     return parser

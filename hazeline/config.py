@@ -39,6 +39,9 @@ HUMID_PATTERN = "High humidity + High pollution"
 WINDY_PATTERN = "High wind + Low pollution"
 NORMAL_PATTERN = "Normal conditions"
 
+# What a weather observation can physically be, in °C, percent and m/s.
+POSSIBLE_WEATHER = {"temperature": (-90, 60), "humidity": (0, 100), "wind_speed": (0, 115)}
+
 # Dashboard settings.
 RECENT_SINCE = date(2026, 6, 1)
 CHART_HEADROOM = 1.15
@@ -65,7 +68,7 @@ LOCAL_UTC_OFFSET = timedelta(hours=5, minutes=30)
 FRESHNESS_TARGET = timedelta(minutes=90)
 OUTAGE_AFTER = timedelta(hours=8)
 
-# Models learn from days before this date and are judged on the days from it on.
+# Models learn from days before this date and are assessed on the days from it on.
 HOLDOUT_FROM = date(2026, 7, 1)
 
 # When history is loaded incrementally, the rows inserted before this time form the first load.

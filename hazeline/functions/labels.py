@@ -43,8 +43,3 @@ def safe_to_exercise(pm25: Column) -> Column:
 def is_plausible(pm25: Column) -> Column:
     """Whether a working sensor could have reported the value."""
     return pm25.between(0, config.SENSOR_ERROR_PM25)
-
-
-def holds(condition: Column) -> Column:
-    """A condition as a flag that is false, rather than null, when it cannot be decided."""
-    return F.coalesce(condition, F.lit(False))

@@ -54,14 +54,18 @@ def _cov(i: int, j: int) -> Column:
 
 def _moments(training: DataFrame) -> DataFrame:
     """Means and covariances. Variance 1 and no covariance take a constant out of the equations."""
-    covariances = {}
-    for (i, x), (j, y) in combinations_with_replacement(enumerate(_VARIABLES), 2):
-        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        covariances[f"cov_{i}_{j}"] = F.when(both_vary, F.covar_pop(x, y)).otherwise(float(i == j))
-    return training.groupBy("city").agg(
+    pairs = list(combinations_with_replacement(range(len(_VARIABLES)), 2))
+    moments = training.groupBy("city").agg(
         F.count("*").alias("train_days"),
         *(F.avg(name).alias(f"mean_{i}") for i, name in enumerate(_VARIABLES)),
-        *(covariance.alias(name) for name, covariance in covariances.items()),
+        *((F.min(name) < F.max(name)).alias(f"varies_{i}") for i, name in enumerate(_VARIABLES)),
+        *(F.covar_pop(_VARIABLES[i], _VARIABLES[j]).alias(f"cov_{i}_{j}") for i, j in pairs),
+    )
+    return moments.withColumns(
+        {
+            f"cov_{i}_{j}": F.expr(f"IF(varies_{i} AND varies_{j}, cov_{i}_{j}, {int(i == j)})")
+            for i, j in pairs
+        }
     )
 
 

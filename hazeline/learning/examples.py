@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.config import HOLDOUT_FROM
-from hazeline.functions.numeric import at_least_zero, clamp
+from hazeline.functions.numeric import clamp
 from hazeline.operators import marts, totals
 from hazeline.operators.totals import CITY_DAY, WEATHER_MEANS
 
-# Daily means beyond these ranges come from unit mix-ups, such as temperatures in Kelvin.
-PHYSICAL_RANGES = {"temperature": (-40, 50), "humidity": (0, 100), "wind_speed": (0, 20)}
+# Daily means are held to these ranges, so that a unit mix-up cannot dominate a fit.
+FEATURE_RANGES = {"temperature": (-40, 50), "humidity": (0, 100), "wind_speed": (0, 20)}
 HISTORY_SPANS = (1, 7, 30)
 
-WEATHER_FEATURES = [f"bounded_{measure}" for measure in PHYSICAL_RANGES]
+WEATHER_FEATURES = [f"bounded_{measure}" for measure in FEATURE_RANGES]
 HISTORY_FEATURES = [f"log_pm25_{span}" for span in HISTORY_SPANS]
 
 
 def weather_means(raw_weather: DataFrame) -> DataFrame:
-    """Unrounded daily weather, and the same held to physical ranges, for days with all measures."""
+    """Unrounded daily weather, and the same held to sensible ranges, for days with all measures."""
     day_totals = totals.merge_totals(totals.weather_terms(raw_weather))
     means = (totals.mean_of(measure).cast("double").alias(measure) for measure in WEATHER_MEANS)
-    bounded = (clamp(F.col(measure), *limits) for measure, limits in PHYSICAL_RANGES.items())
+    bounded = (clamp(F.col(measure), *limits) for measure, limits in FEATURE_RANGES.items())
     days = day_totals.select(*CITY_DAY, *means).dropna()
     return days.withColumns(dict(zip(WEATHER_FEATURES, bounded)))
 
@@ -33,11 +33,13 @@ def next_day_examples(
     """The usable city-days that have weather and a usable next day, the ``forecast_date``.
 
     Features look backwards only. Pollution varies by factors rather than by amounts, so its
-    history is given as mean logarithms. ``is_training`` splits the examples by time.
+    history is given as mean logarithms. A negative mean, which an error code among the readings
+    causes, gives way to the mean of a longer span. ``is_training`` splits the examples by time.
     """
     by_date = Window.partitionBy("city").orderBy("day_number")
-    log_level = F.log1p(at_least_zero(F.col("avg_pm25")))
-    history = (F.avg(log_level).over(by_date.rangeBetween(1 - span, 0)) for span in HISTORY_SPANS)
+    log_level = F.when(F.col("avg_pm25") >= 0, F.log1p("avg_pm25"))
+    means = [F.avg(log_level).over(by_date.rangeBetween(1 - span, 0)) for span in HISTORY_SPANS]
+    history = (F.coalesce(*means[i:], F.lit(0.0)) for i in range(len(means)))
     days = (
         marts.usable_days(marts.trends_from_raw(raw_air))
         .join(weather_means(raw_weather), CITY_DAY, "left")

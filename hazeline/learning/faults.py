@@ -7,21 +7,25 @@ is expected to be the sum of three parts:
 2. **Weather**: the effect of that day's and the previous day's weather, fitted over all stations.
 3. **Peers**: how far the city's other stations were from their own expectation that day.
 
-What remains is measured against the spread that is normal for the station. A day whose readings
-barely move, although the station's usually do, and impossible values are scored as well.
+What remains is split into a slow part, its running median, and the rest. A slow part that has moved
+since the station's first days is *drift*; a large rest is a day that *reads high* or *low*. Both
+are measured against the spread that is normal for the station. Values that repeat far more often
+than they do for that station, and impossible values, are scored as well.
 """
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.config import SENSOR_ERROR_PM25
 from hazeline.functions.labels import is_plausible
-from hazeline.functions.numeric import clamp
+from hazeline.functions.logic import present
+from hazeline.functions.numeric import at_least_zero, clamp
 from hazeline.functions.times import day_of
 from hazeline.learning.examples import WEATHER_FEATURES, weather_means
-from hazeline.operators.measurements import MEASUREMENT, is_identified
+from hazeline.operators.joins import join_summary
+from hazeline.operators.measurements import MEASUREMENT
 from hazeline.operators.totals import CITY_DAY
 from hazeline.sources.scratch import materialize
 
@@ -34,11 +38,12 @@ _MAD_TO_SIGMA = 1.4826
 # No station is trusted to be steadier than this, so that a few quiet days do not make it touchy.
 _MIN_SIGMA = 0.1
 _MIN_HISTORY_DAYS = 7
-_MIN_MEASUREMENTS = 6
+# The running median takes in this many days on either side.
+_SMOOTHING_DAYS = 7
 # Departures beyond this are clipped before they can influence the weather fit.
 _MAX_DEPARTURE = 1.5
-# Variation within a day is taken to be at least this, to keep the score of a flat day finite.
-_MIN_VARIATION = 1e-3
+# Limits on the learned chance that a sound sensor repeats its previous value.
+_REPEAT_CHANCE_RANGE = (0.05, 0.95)
 # A day is suspect once this share of its measurements is impossible.
 _SUSPECT_INVALID_SHARE = 0.25
 
@@ -46,19 +51,22 @@ _SUSPECT_INVALID_SHARE = 0.25
 def score_sensor_faults(raw_air: DataFrame, raw_weather: DataFrame) -> DataFrame:
     """One row per city, station and day, with a ``fault_score`` and the ``likely_fault``.
 
-    ``likely_fault`` is ``reads_high``, ``reads_low``, ``flat`` or ``impossible_values``, and null
-    unless the day ``is_suspect``. ``over_threshold`` shows what the fixed threshold catches.
+    ``likely_fault`` is null unless the day ``is_suspect``, and then ``reads_high``, ``reads_low``,
+    ``drift``, ``stuck`` or ``impossible_values``. Apart from the last, faults are assessed on the
+    plausible values only; ``over_threshold`` shows what the fixed threshold catches.
     """
-    days = _station_days(raw_air).withColumn("usual", _usual("level"))
+    days = _station_days(raw_air).withColumn("usual", F.median("level").over(_whole_station()))
     departures = days.withColumn("departure", F.col("level") - F.col("usual"))
     explained = _with_peer_effect(_with_weather_effect(departures, raw_weather))
     expected = F.col("usual") + F.col("weather_effect") + F.col("peer_effect")
-    scored = _with_scores(explained.withColumn("residual", F.col("level") - expected))
+    residuals = explained.withColumn("residual", F.col("level") - expected)
+    scored = _with_level_scores(residuals).withColumn("stuck_score", _stuck_score())
 
     faults = {
         "reads_high": F.col("level_score"),
         "reads_low": -F.col("level_score"),
-        "flat": F.col("flatness_score"),
+        "drift": F.abs("drift_score"),
+        "stuck": F.col("stuck_score"),
         "impossible_values": F.col("invalid_share") / _SUSPECT_INVALID_SHARE * SUSPECT_FROM,
     }
     score = F.col("fault_score")
@@ -69,9 +77,10 @@ def score_sensor_faults(raw_air: DataFrame, raw_weather: DataFrame) -> DataFrame
         "measurements",
         "peers",
         "station_pm25",
-        F.expm1(expected).alias("expected_pm25"),
+        F.expm1(expected + F.col("opening")).alias("expected_pm25"),
         "level_score",
-        "flatness_score",
+        "drift_score",
+        "stuck_score",
         "invalid_share",
         "fault_score",
         (score >= SUSPECT_FROM).alias("is_suspect"),
@@ -81,21 +90,24 @@ def score_sensor_faults(raw_air: DataFrame, raw_weather: DataFrame) -> DataFrame
 
 
 def _station_days(raw_air: DataFrame) -> DataFrame:
-    """Each measurement counts once, so that repeated polls do not look like a flat line."""
+    """Each measurement counts once, so that repeated polls do not look like a stuck sensor."""
     value = F.col("value")
+    station_day = [*_STATION, "reading_date"]
+    previous = F.lag(value).over(Window.partitionBy(*station_day).orderBy("recorded_at"))
     measurements = (
-        raw_air.where(is_identified() & value.isNotNull())
+        raw_air.where(present(*MEASUREMENT, "value"))
         .groupBy(*MEASUREMENT)
         .agg(F.max_by(value, "id").cast("double").alias("value"))
+        .withColumn("reading_date", day_of("recorded_at"))
+        .withColumn("is_repeat", F.when(is_plausible(value), value == previous))
     )
     plausible = F.when(is_plausible(value), value)
-    return measurements.groupBy(*_STATION, day_of("recorded_at").alias("reading_date")).agg(
+    return measurements.groupBy(*station_day).agg(
         F.count("*").alias("measurements"),
         F.avg(plausible).alias("station_pm25"),
         F.log1p(F.avg(plausible)).alias("level"),
-        F.when(F.count(plausible) >= _MIN_MEASUREMENTS, F.stddev_pop(F.log1p(plausible))).alias(
-            "variation"
-        ),
+        F.count("is_repeat").alias("steps"),
+        F.count_if("is_repeat").alias("repeats"),
         (1 - F.count(plausible) / F.count("*")).alias("invalid_share"),
         (F.max(value) > SENSOR_ERROR_PM25).alias("over_threshold"),
     )
@@ -104,7 +116,7 @@ def _station_days(raw_air: DataFrame) -> DataFrame:
 def _with_weather_effect(days: DataFrame, raw_weather: DataFrame) -> DataFrame:
     """Add the part of each ``departure`` that unusual weather explains; 0 without weather."""
     joined = materialize(days.join(_weather_anomalies(raw_weather), CITY_DAY, "left"))
-    training = joined.dropna(subset=["departure", "anomalies"]).select(
+    training = joined.where(present("departure", "anomalies")).select(
         array_to_vector(F.col("anomalies")).alias("features"),
         clamp(F.col("departure"), -_MAX_DEPARTURE, _MAX_DEPARTURE).alias("label"),
     )
@@ -142,20 +154,39 @@ def _with_peer_effect(days: DataFrame) -> DataFrame:
         shared.when(stations == 2, pair_agreement).otherwise(0.0).alias("peer_effect"),
     )
     peers = F.col("stations") - F.col("departure").isNotNull().cast("long")
-    return days.join(cities, CITY_DAY).withColumn("peers", peers)
+    return join_summary(days, cities, CITY_DAY).withColumn("peers", peers)
 
 
-def _with_scores(days: DataFrame) -> DataFrame:
+def _with_level_scores(days: DataFrame) -> DataFrame:
     """Days with and without peers are scaled apart, since peers explain much of the spread."""
-    alike = Window.partitionBy(*_STATION, F.col("peers") > 0)
-    sigma = F.greatest(_MAD_TO_SIGMA * F.median(F.abs("residual")).over(alike), F.lit(_MIN_SIGMA))
-    known = F.count("residual").over(alike) >= _MIN_HISTORY_DAYS
-    flatness = F.log((_usual("variation") + _MIN_VARIATION) / (F.col("variation") + _MIN_VARIATION))
-    return days.withColumn("flatness_score", flatness).withColumn(
-        "level_score", F.when(known, F.col("residual") / sigma)
+    by_date = _whole_station().orderBy(F.unix_date("reading_date"))
+    around = by_date.rangeBetween(-_SMOOTHING_DAYS, _SMOOTHING_DAYS)
+    known = F.count("residual").over(around) >= _MIN_HISTORY_DAYS
+    running_median = F.percentile_approx("residual", 0.5).over(around)
+    smoothed = days.withColumn("slow", F.when(known, running_median))
+
+    slow, rest = F.col("slow"), F.col("residual") - F.col("slow")
+    opening = F.min_by(slow, F.when(slow.isNotNull(), F.col("reading_date")))
+    spread = F.median(F.abs(rest)).over(Window.partitionBy(*_STATION, F.col("peers") > 0))
+    sigma = F.greatest(_MAD_TO_SIGMA * spread, F.lit(_MIN_SIGMA))
+    return smoothed.withColumn("opening", opening.over(_whole_station())).withColumns(
+        {"level_score": rest / sigma, "drift_score": (slow - F.col("opening")) / sigma}
     )
 
 
-def _usual(name: str) -> Column:
-    """A station's median over its days, of which the calendar bounds the number."""
-    return F.median(name).over(Window.partitionBy(*_STATION))
+def _stuck_score() -> Column:
+    """The binomial deviance of a day's repeats, given the station's rate on its livelier days."""
+    steps, repeats = F.col("steps"), F.col("repeats")
+    lively = 2 * repeats <= steps
+    usual = (F.sum(F.when(lively, count)).over(_whole_station()) for count in (repeats, steps))
+    chance = clamp(F.coalesce(F.try_divide(*usual), F.lit(0.0)), *_REPEAT_CHANCE_RANGE)
+    evidence = sum(
+        F.when(seen > 0, seen * F.log(seen / (steps * share))).otherwise(0.0)
+        for seen, share in ((repeats, chance), (steps - repeats, 1 - chance))
+    )
+    return F.when(repeats > steps * chance, F.sqrt(at_least_zero(2 * evidence))).otherwise(0.0)
+
+
+def _whole_station() -> WindowSpec:
+    """A station's days, of which the calendar bounds the number."""
+    return Window.partitionBy(*_STATION)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.config import ALERT_PM25, SENSOR_ERROR_PM25
-from hazeline.functions.numeric import at_least_zero, clamp, rmse
+from hazeline.functions.numeric import clamp, rmse
 from hazeline.learning.examples import HISTORY_FEATURES, WEATHER_FEATURES
 
 FEATURES = [*HISTORY_FEATURES, *WEATHER_FEATURES]
@@ -20,9 +20,9 @@ _RIDGE = 1e-4
 
 def fit_level_model(training: DataFrame) -> PipelineModel:
     """Regress the logarithm of the next day's mean; without examples, predict today's level."""
-    if training.isEmpty():
+    labelled = training.where(F.col("actual_pm25") >= 0).withColumn("label", F.log1p("actual_pm25"))
+    if labelled.isEmpty():
         return PipelineModel([_rule("avg_pm25 AS level")])
-    labelled = training.withColumn("label", F.log1p(at_least_zero(F.col("actual_pm25"))))
     stages = _fit(LinearRegression(regParam=_RIDGE, solver="normal"), labelled)
     return PipelineModel([*stages, _rule("expm1(prediction) AS level")])
 
@@ -61,7 +61,9 @@ def fit_spike_model(training: DataFrame, level: int = ALERT_PM25) -> PipelineMod
     return PipelineModel(_fit(LogisticRegression(regParam=_RIDGE), labelled))
 
 
-def forecast_spikes(model: PipelineModel, examples: DataFrame, level: int = ALERT_PM25) -> DataFrame:
+def forecast_spikes(
+    model: PipelineModel, examples: DataFrame, level: int = ALERT_PM25
+) -> DataFrame:
     """The probability of a spike for each example, beside what happened."""
     scored = model.transform(examples)
     learned = "probability" in scored.columns

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.labels import is_plausible
+from hazeline.functions.logic import present
 from hazeline.functions.numeric import exact_mean
 from hazeline.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ _PROFILE_PLACES = 12
 def city_profiles(raw_air: DataFrame) -> DataFrame:
     """Each city's mean in the four quarters of the day, relative to the mean of the four."""
     value = F.col("value")
-    readings = raw_air.where(is_plausible(value) & (value > 0)).dropna(subset=["city", "recorded_at"])
+    readings = raw_air.where(present("city", "recorded_at") & is_plausible(value) & (value > 0))
     quarter = F.floor(F.hour("recorded_at") / 6).alias("quarter")
     quarters = readings.groupBy("city", quarter).agg(exact_mean(value).alias("mean"))
     means = quarters.groupBy("city").agg(

@@ -5,16 +5,19 @@ reading of the station's previous day with data. Working by day keeps a busy sta
 tasks, and lets a stream restate just the days that late or corrected messages touch.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.config import ALERT_PM25, PM25
-from hazeline.functions.labels import holds, is_plausible
+from hazeline.functions.labels import is_plausible
+from hazeline.functions.logic import holds, present
 from hazeline.functions.times import day_of
 from hazeline.operators.feed import with_city
 
 STATION_DAY = ["observed_date", "location_id"]
 
+_STEP = ["location_id", "observed_utc", "value", "previous_value", "highest_sent"]
+
 
 def alert_messages(feed: DataFrame) -> DataFrame:
     """The dated, plausible PM2.5 messages, reduced to what alerts depend on."""
@@ -40,16 +43,24 @@ def day_edges(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_value(readings: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``previous_value`` to whole days of ``readings`` and to the first readings in ``edges``.
+def steps_within_days(readings: DataFrame) -> DataFrame:
+    """All readings but the first of each day, with their ``previous_value``."""
+    in_day = Window.partitionBy(*STATION_DAY).orderBy("observed_utc")
+    steps = readings.withColumn("previous_value", F.lag("value").over(in_day))
+    return steps.where(present("previous_value")).select(*_STEP)
+
+
+def steps_across_days(edges: DataFrame, changed: Column | None = None) -> DataFrame:
+    """The first reading of each day with its ``previous_value``, from all days of the stations.
 
-    ``edges`` must cover every day of the stations concerned.
+    Given a condition for the days that ``changed``, keeps only the steps that those can affect.
     """
-    in_day = Window.partitionBy(*STATION_DAY).orderBy("observed_utc")
-    across_days = Window.partitionBy("location_id").orderBy("observed_date")
-    later = readings.withColumn("previous_value", F.lag("value").over(in_day))
-    first = edges.withColumn("previous_value", F.lag("closing_value").over(across_days))
-    return later.dropna(subset=["previous_value"]).unionByName(first.drop("closing_value"))
+    by_date = Window.partitionBy("location_id").orderBy("observed_date")
+    affected = F.lit(True) if changed is None else changed | F.lag(changed).over(by_date)
+    steps = edges.withColumns(
+        {"previous_value": F.lag("closing_value").over(by_date), "affected": affected}
+    )
+    return steps.where("affected").select(*_STEP)
 
 
 def crossings(steps: DataFrame, registry: DataFrame, level: int = ALERT_PM25) -> DataFrame:
@@ -61,4 +72,5 @@ def crossings(steps: DataFrame, registry: DataFrame, level: int = ALERT_PM25) ->
 def threshold_alerts(feed: DataFrame, registry: DataFrame, level: int = ALERT_PM25) -> DataFrame:
     """Every time in a stored feed at which a city's PM2.5 rose above ``level``."""
     readings = final_readings(alert_messages(feed))
-    return crossings(with_previous_value(readings, day_edges(readings)), registry, level)
+    steps = steps_within_days(readings).union(steps_across_days(day_edges(readings)))
+    return crossings(steps, registry, level)

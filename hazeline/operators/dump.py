@@ -5,10 +5,13 @@ fields. No line depends on the ones before it, so a dump splits freely across ta
 statements in it are skipped like any other text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.copy_text import NULL_FIELD, format_field, parse_field
+from hazeline.functions.logic import any_of, evaluated_once
 from hazeline.schemas import RAW_TABLES, SCHEMAS
 
 _SEPARATOR = "\t"
@@ -20,42 +23,49 @@ def dump_lines(raw: DataFrame, table: str) -> DataFrame:
     return raw.select(F.concat_ws(_SEPARATOR, *fields).alias("line_text"))
 
 
-def load_copy_text(lines: DataFrame, table: str) -> DataFrame:
-    """The readable data lines of a table as typed rows, after the lines' other columns."""
-    return _parsed(lines, table).where("readable").drop("line_text", "readable")
+def parse_dump(lines: DataFrame, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+    """The data lines with their ``table_name``, a typed struct per table, and any ``damage``.
+
+    ``damage`` is ``field_count`` if a line fits none of the tables, or ``unreadable_field``.
+    """
+    line, name, texts = F.col("line_text"), F.col("table_name"), F.col("_texts")
+    width = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(_SEPARATOR))) + 1
+    data_lines = lines.where(line.rlike(r"\A\d+(\t|\z)")).withColumns(
+        {
+            "table_name": F.coalesce(*(F.when(width == len(SCHEMAS[t]), t) for t in tables)),
+            "_texts": F.split(line, _SEPARATOR),
+        }
+    )
+    rows = {table: F.when(name == table, _typed_row(texts, table)) for table in tables}
+    damage = F.when(name.isNull(), "field_count")
+    for table in tables:
+        damage = damage.when((name == table) & _lost_a_field(texts, table), "unreadable_field")
+    typed = data_lines.withColumns(rows).withColumn("damage", evaluated_once(damage))
+    return typed.drop("_texts")
 
 
-def damaged_lines(lines: DataFrame) -> DataFrame:
-    """The data lines that fit no table or hold an unreadable field, with the ``reason``."""
-    widths = [len(SCHEMAS[table]) for table in RAW_TABLES]
-    misfits = _data_lines(lines).where(~_field_count().isin(widths))
-    damaged = misfits.withColumn("reason", F.lit("field_count"))
-    for table in RAW_TABLES:
-        unreadable = _parsed(lines, table).where("NOT readable").select(*lines.columns)
-        damaged = damaged.unionByName(unreadable.withColumn("reason", F.lit("unreadable_field")))
-    return damaged
+def sound_rows(parsed: DataFrame, table: str) -> DataFrame:
+    """The undamaged lines of a table as typed rows, after the columns that say where they stood."""
+    sound = parsed.where((F.col("table_name") == table) & F.col("damage").isNull())
+    return sound.select("*", f"{table}.*").drop("line_text", "table_name", "damage", *RAW_TABLES)
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_text").rlike(r"\A\d+(\t|\z)"))
+def damaged_lines(parsed: DataFrame) -> DataFrame:
+    """The damaged lines as they stand in the dump."""
+    return parsed.where(F.col("damage").isNotNull()).drop(*RAW_TABLES)
 
 
-def _field_count() -> Column:
-    without_separators = F.replace("line_text", F.lit(_SEPARATOR))
-    return F.octet_length("line_text") - F.octet_length(without_separators) + 1
+def load_copy_text(lines: DataFrame, table: str) -> DataFrame:
+    """One table's rows, straight from the lines of a dump."""
+    return sound_rows(parse_dump(lines, [table]), table)
 
 
-def _parsed(lines: DataFrame, table: str) -> DataFrame:
-    """The table's data lines with their typed columns and whether all of them were ``readable``."""
+def _typed_row(texts: Column, table: str) -> Column:
     schema = SCHEMAS[table]
-    own = _data_lines(lines).where(_field_count() == len(schema))
-    texts = F.col("_texts")
-    values = (parse_field(texts[i], f.dataType).alias(f.name) for i, f in enumerate(schema))
-    readable = F.lit(True)
-    for i, name in enumerate(schema.names):
-        readable &= F.col(name).isNotNull() | (texts[i] == NULL_FIELD)
-    # Going through a generator keeps a later filter from parsing every field a second time.
-    typed = own.withColumn("_texts", F.split("line_text", _SEPARATOR)).select(
-        "*", F.inline(F.array(F.struct(*values)))
-    )
-    return typed.withColumn("readable", readable).drop("_texts")
+    values = (parse_field(texts[i], field.dataType) for i, field in enumerate(schema))
+    return F.struct(*(value.alias(name) for value, name in zip(values, schema.names)))
+
+
+def _lost_a_field(texts: Column, table: str) -> Column:
+    row, names = F.col(table), enumerate(SCHEMAS[table].names)
+    return any_of(row[name].isNull() & (F.get(texts, i) != NULL_FIELD) for i, name in names)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline import config
-from hazeline.functions.labels import holds
+from hazeline.functions.logic import holds, present
 from hazeline.functions.numeric import exact_mean
 from hazeline.functions.times import to_local
 from hazeline.schemas import SENSOR_FEED, require_schema
@@ -22,7 +22,7 @@ def with_city(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return rows.join(registry.select("city", "location_id"), "location_id")
 
 
-def judge_messages(feed: DataFrame, stations: DataFrame) -> DataFrame:
+def assess_messages(feed: DataFrame, stations: DataFrame) -> DataFrame:
     """Each distinct message with its ``verdict``: the first rule that it breaks, or ``ok``.
 
     Text must match exactly. High and late values pass, because flagging them is up to the marts.
@@ -30,12 +30,9 @@ def judge_messages(feed: DataFrame, stations: DataFrame) -> DataFrame:
     """
     messages = require_schema(feed, SENSOR_FEED).distinct()
     pollutant, unit = F.col("pollutant"), F.col("unit")
-    incomplete = F.lit(False)
-    for name in _REQUIRED:
-        incomplete |= F.col(name).isNull()
     is_gas = pollutant.isin(*config.GASES)
     verdict = (
-        F.when(incomplete, "missing_field")
+        F.when(~present(*_REQUIRED), "missing_field")
         .when(F.col("listed").isNull(), "unknown_station")
         .when(~is_gas & ~pollutant.isin(*config.PARTICLES), "unknown_pollutant")
         .when((unit != config.MASS_UNIT) & ~(is_gas & (unit == config.GAS_UNIT)), "bad_unit")
@@ -48,7 +45,7 @@ def judge_messages(feed: DataFrame, stations: DataFrame) -> DataFrame:
     return looked_up.select(*messages.columns, verdict.alias("verdict"))
 
 
-def judge_pm25_messages(
+def assess_pm25_messages(
     feed: DataFrame, registry: DataFrame, utc_offset: timedelta = config.LOCAL_UTC_OFFSET
 ) -> DataFrame:
     """Each distinct PM2.5 message once per city, with its local time and a ``verdict``.
@@ -56,7 +53,7 @@ def judge_pm25_messages(
     Those with the verdict ``ok`` are fit to become raw air rows.
     """
     verdict = (
-        F.when(F.col("value").isNull() | F.col("observed_utc").isNull(), "missing_field")
+        F.when(~present("value", "observed_utc"), "missing_field")
         .when(~holds(F.col("unit") == config.MASS_UNIT), "bad_unit")
         .when(F.col("value") < 0, "negative_value")
         .otherwise(ACCEPTED)

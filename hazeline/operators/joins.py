@@ -1,4 +1,6 @@
-"""Distance joins as equi-joins on a grid, so that only near points are ever compared."""
+"""Joins that stay spread over tasks when one key, or one place, holds most of the rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,18 @@ from pyspark.sql import functions as F
 from hazeline.functions.geo import AXES
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Attach to each row the ``summary`` that was aggregated over its group; nulls form a group.
+
+    A plain join would reuse the aggregation's partitioning, and Spark splits a hot key only where
+    both sides come straight from a shuffle. Null-safe keys partition differently, which buys that
+    split for one more shuffle of the small side.
+    """
+    keys = {name: f"_{name}" for name in on}
+    same_group = [F.col(name).eqNullSafe(F.col(key)) for name, key in keys.items()]
+    return rows.join(summary.withColumnsRenamed(keys), same_group).drop(*keys.values())
+
+
 def grid_join(
     probes: DataFrame, probe_point: Column, targets: DataFrame, target_point: Column, reach: float
 ) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.config import FRESHNESS_TARGET, RECENT_SINCE
-from hazeline.functions.labels import holds
+from hazeline.functions.logic import holds, present
 from hazeline.functions.times import day_of, minutes_between, seconds_between, time_block
 from hazeline.operators.polls import AIR, WEATHER
 from hazeline.operators.totals import CITY_DAY
+from hazeline.sources.scratch import materialize
 
 _LAG_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 # An estimated quantile's rank is off by at most the number of rows divided by this.
@@ -42,7 +43,7 @@ def city_freshness(
     target: timedelta = FRESHNESS_TARGET,
 ) -> DataFrame:
     """The age of each configured city's newest data per feed, as of the latest load of either."""
-    newest = (
+    newest = materialize(
         _both_feeds(raw_air, raw_weather)
         .groupBy("city", "feed")
         .agg(
@@ -50,7 +51,7 @@ def city_freshness(
             F.max("recorded_at").alias("last_recorded_at"),
         )
     )
-    as_of = _both_feeds(raw_air, raw_weather).agg(F.max("inserted_at")).scalar()
+    as_of = newest.agg(F.max("last_loaded_at")).scalar()
     feeds = F.array(
         F.when(F.col("location_id").isNotNull(), AIR),
         F.when(F.col("weather_query").isNotNull(), WEATHER),
@@ -72,7 +73,7 @@ def daily_coverage(raw_air: DataFrame, since: date = RECENT_SINCE) -> DataFrame:
     """
     period_end = F.lit(raw_air.agg(F.max(day_of("inserted_at"))).first()[0]).cast("date")
     day = F.col("reading_date")
-    readings = raw_air.dropna(subset=["city", "value"]).withColumn(
+    readings = raw_air.where(present("city", "value")).withColumn(
         "reading_date", day_of("recorded_at")
     )
     # One bit per hour lets a single pair of aggregations count both hours and stations.
@@ -81,7 +82,7 @@ def daily_coverage(raw_air: DataFrame, since: date = RECENT_SINCE) -> DataFrame:
         .groupBy(*CITY_DAY, "location_id")
         .agg(F.bit_or(F.expr("shiftleft(1, hour(recorded_at))")).alias("hours"))
         .groupBy(*CITY_DAY)
-        .agg(F.bit_count(F.bit_or("hours")).alias("hours"), F.count("location_id").alias("stations"))
+        .agg(F.bit_or("hours").alias("hours"), F.count("location_id").alias("stations"))
     )
     next_day = F.lead(day).over(Window.partitionBy("city").orderBy(day))
     spans = days.withColumn("until", F.coalesce(F.date_sub(next_day, 1), period_end))
@@ -89,7 +90,7 @@ def daily_coverage(raw_air: DataFrame, since: date = RECENT_SINCE) -> DataFrame:
     return spans.withColumn("listed_date", F.explode(F.sequence(day, "until"))).select(
         "city",
         F.col("listed_date").alias("reading_date"),
-        F.when(measured, F.col("hours")).otherwise(0).alias("hours_covered"),
+        F.when(measured, F.bit_count("hours")).otherwise(0).alias("hours_covered"),
         F.when(measured, F.col("stations")).otherwise(0).alias("station_count"),
     )
 
@@ -118,8 +119,8 @@ def approx_distinct_measurements(raw_air: DataFrame) -> DataFrame:
 
     The running figure merges the daily HyperLogLog sketches, of which there is one per date.
     """
-    identified = F.col("location_id").isNotNull() & F.col("recorded_at").isNotNull()
-    measurement = F.when(identified, F.xxhash64("location_id", "recorded_at"))
+    identity = ["location_id", "recorded_at"]
+    measurement = F.when(present(*identity), F.xxhash64(*identity))
     days = raw_air.groupBy(day_of("inserted_at").alias("load_date")).agg(
         F.count("*").alias("rows_loaded"),
         F.hll_sketch_agg(measurement, _DISTINCT_PRECISION).alias("sketch"),

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from hazeline import config
-from hazeline.functions.labels import aqi_category, holds
+from hazeline.functions.labels import aqi_category
+from hazeline.functions.logic import holds, present
 from hazeline.functions.numeric import mean_of_means
 from hazeline.functions.times import day_of
 from hazeline.operators import totals
@@ -60,9 +61,7 @@ def clean_trends(trends: DataFrame) -> DataFrame:
 
 def usable_days(trends: DataFrame) -> DataFrame:
     """The clean city-days that have a city, a date and a mean."""
-    complete = F.col("city").isNotNull() & F.col("reading_date").isNotNull()
-    days = clean_trends(trends).where(complete & F.col("avg_pm25").isNotNull())
-    return days.select(*CITY_DAY, "avg_pm25")
+    return clean_trends(trends).where(present(*CITY_DAY, "avg_pm25")).select(*CITY_DAY, "avg_pm25")
 
 
 def aqi_categories(trends: DataFrame) -> DataFrame:

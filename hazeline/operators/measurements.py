@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.labels import aqi_category
+from hazeline.functions.logic import present
 from hazeline.functions.numeric import exact_mean, mean_from_total
 from hazeline.functions.times import day_of
 
@@ -12,8 +13,7 @@ MEASUREMENT = ["city", "location_id", "recorded_at"]
 
 def is_identified() -> Column:
     """Whether a row has all the columns that identify a measurement."""
-    city, station, time = (F.col(name).isNotNull() for name in MEASUREMENT)
-    return city & station & time
+    return present(*MEASUREMENT)
 
 
 def measurement_versions(raw_air: DataFrame) -> DataFrame:
@@ -41,14 +41,19 @@ def merge_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def missing_measurements(dumped: DataFrame, raw_air: DataFrame) -> DataFrame:
-    """The measurements of a dump that no raw row has, each as its last line gives it."""
-    last_lines = dumped.where(is_identified()).groupBy(*MEASUREMENT).agg(
+def dumped_measurements(dumped_rows: DataFrame) -> DataFrame:
+    """The identified measurements of a dump, each as its last line gives it."""
+    identified = dumped_rows.where(is_identified())
+    return identified.groupBy(*MEASUREMENT).agg(
         F.max_by("value", "line_no").alias("value"),
         F.max_by("inserted_at", "line_no").alias("inserted_at"),
         F.max("line_no").alias("line_no"),
     )
-    return last_lines.join(raw_air.select(*MEASUREMENT).distinct(), MEASUREMENT, "left_anti")
+
+
+def missing_measurements(measurements: DataFrame, raw_air: DataFrame) -> DataFrame:
+    """The measurements that no raw row has, whatever its value."""
+    return measurements.join(raw_air.select(*MEASUREMENT).distinct(), MEASUREMENT, "left_anti")
 
 
 def repeat_bias(raw_air: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.operators.joins import join_summary
+
 # Bins per factor of e; each spans about half a percent of its values.
 _BIN_RESOLUTION = 200
 
@@ -26,7 +28,8 @@ def exact_median(rows: DataFrame, group: list[str], value: str) -> DataFrame:
         .drop("count")
     )
 
-    values = binned.join(middle_bins, [*group, "bin"]).groupBy(*middle_bins.columns, value).count()
+    in_middle_bins = join_summary(binned, middle_bins, [*group, "bin"])
+    values = in_middle_bins.groupBy(*middle_bins.columns, value).count()
     before_in_bin = F.sum("count").over(Window.partitionBy(*group, "bin").orderBy(value))
     middle = values.withColumn("before", F.col("before") + before_in_bin - F.col("count"))
     return middle.where(_holds_middle()).groupBy(*group, "size").agg(F.avg(value).alias("median"))

@@ -2,10 +2,12 @@
 
 import json
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.operators.joins import join_summary
 from hazeline.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps a row's position within its partition in this many bits.
@@ -25,7 +27,14 @@ def order_by_metric(
     return rows.orderBy(direction(metric), F.asc_nulls_last(name))
 
 
-def number_rows(rows: DataFrame, order: list[Column | str], name: str, start: int = 1) -> DataFrame:
+class Numbered(NamedTuple):
+    """Numbered rows, and how many there are."""
+
+    rows: DataFrame
+    size: int
+
+
+def number_rows(rows: DataFrame, order: list[Column | str], name: str, start: int = 1) -> Numbered:
     """Sort rows and number them consecutively from ``start`` in the column ``name``.
 
     A row's number is its position in its sorted partition plus the sizes of the partitions before
@@ -39,7 +48,8 @@ def number_rows(rows: DataFrame, order: list[Column | str], name: str, start: in
     sizes = dict(placed.groupBy(partition).count().collect())
     preceding = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = F.from_json(F.lit(json.dumps([*accumulate(preceding, initial=start)])), "array<long>")
-    return placed.withColumn(name, starts[partition] + position).drop("_at")
+    numbered = placed.withColumn(name, starts[partition] + position).drop("_at")
+    return Numbered(numbered, sum(sizes.values()))
 
 
 def rank_descending(rows: DataFrame, metric: str, key: str, name: str) -> DataFrame:
@@ -47,6 +57,6 @@ def rank_descending(rows: DataFrame, metric: str, key: str, name: str) -> DataFr
 
     Sorting by the unique ``key`` as well lets a large tie spread over many partitions.
     """
-    numbered = number_rows(rows, [F.desc_nulls_first(metric), key], "_number")
-    ranks = numbered.groupBy(F.col(metric).alias("_level")).agg(F.min("_number").alias(name))
-    return numbered.join(ranks, F.col(metric).eqNullSafe(F.col("_level"))).drop("_level", "_number")
+    numbered = number_rows(rows, [F.desc_nulls_first(metric), key], "_number").rows
+    ranks = numbered.groupBy(metric).agg(F.min("_number").alias(name))
+    return join_summary(numbered, ranks, [metric]).drop("_number")

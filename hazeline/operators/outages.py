@@ -42,10 +42,9 @@ def merge_spells(spells: DataFrame, max_silence: timedelta = OUTAGE_AFTER) -> Da
 def silences(spells: DataFrame, as_of: Column, max_silence: timedelta = OUTAGE_AFTER) -> DataFrame:
     """The outages after merged spells. An open one has no ``resumed_at`` and runs to ``as_of``."""
     start, end = F.col("silent_since"), F.col("silent_until")
-    return (
-        spells.withColumn("silent_until", F.coalesce("resumed_at", as_of))
-        .where(end - start > F.lit(max_silence))
-        .select("sensor_id", start, "resumed_at", minutes_between(start, end).alias("silent_minutes"))
+    ended = spells.withColumn("silent_until", F.coalesce("resumed_at", as_of))
+    return ended.where(end - start > F.lit(max_silence)).select(
+        "sensor_id", start, "resumed_at", minutes_between(start, end).alias("silent_minutes")
     )
 
 

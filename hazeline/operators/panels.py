@@ -82,7 +82,7 @@ def city_list(clean: DataFrame) -> DataFrame:
 def browse_trends(recent: DataFrame, include_flagged: bool = False) -> DataFrame:
     """City-days, newest first and then by city, numbered in ``row_no`` for paging."""
     shown = recent if include_flagged else clean_trends(recent)
-    return number_rows(shown, [F.desc("reading_date"), F.asc_nulls_last("city")], "row_no")
+    return number_rows(shown, [F.desc("reading_date"), F.asc_nulls_last("city")], "row_no").rows
 
 
 def last_updated(clean: DataFrame) -> DataFrame:

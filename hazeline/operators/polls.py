@@ -148,12 +148,13 @@ def ingest_rejects(city_requests: DataFrame) -> DataFrame:
     )
     failed = ~answer["succeeded"]
     weather_reason = F.when(failed, "api_error").when(answer["observation"].isNull(), "malformed")
+    message = F.coalesce(answer["message"], F.lit(_DEFAULT_ERROR_MESSAGE))
     return city_requests.select(
         "poll_id",
         "city",
         "feed",
         F.when(F.col("feed") == AIR, air_reason).otherwise(weather_reason).alias("reason"),
-        F.when(failed, F.coalesce(answer["message"], F.lit(_DEFAULT_ERROR_MESSAGE))).alias("detail"),
+        F.when(failed, message).alias("detail"),
     ).where(F.col("reason").isNotNull())
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.json_fields import json_array, json_object, json_type
+from hazeline.functions.logic import present
 from hazeline.functions.times import hour_start, periods_between
+from hazeline.operators.joins import join_summary
 from hazeline.operators.responses import HTTP_OK, listed_readings, with_document
 from hazeline.sources.scratch import materialize
 
@@ -22,37 +24,35 @@ def request_health(payloads: DataFrame) -> DataFrame:
     hour = hour_start(F.col("fetched_at")).alias("hour_start")
     requests = payloads.select("payload_id", *asked, "status_code", hour).distinct()
 
-    status = F.col("status_code")
-    hours = requests.groupBy("source", "hour_start").agg(
-        F.count("*").alias("requests"),
+    # Retries are the requests less the first attempts. Counting those needs no numbering of all
+    # attempts, and so stays cheap in a retry storm.
+    first_attempts = requests.groupBy(*asked).agg(
+        F.min_by("hour_start", "payload_id").alias("hour_start")
+    )
+    both = requests.unionByName(first_attempts, allowMissingColumns=True)
+    status, is_request = F.col("status_code"), present("payload_id")
+    return both.groupBy("source", "hour_start").agg(
+        F.count_if(is_request).alias("requests"),
         F.count_if(status == HTTP_OK).alias("succeeded"),
         F.count_if(status == HTTP_RATE_LIMITED).alias("rate_limited"),
-        F.count_if(status.isNull()).alias("timed_out"),
+        F.count_if(is_request & status.isNull()).alias("timed_out"),
         F.count_if(~status.isin(HTTP_OK, HTTP_RATE_LIMITED)).alias("failed"),
+        (F.count_if(is_request) - F.count_if(~is_request)).alias("retries"),
     )
-    # Counting first attempts, rather than numbering all attempts, stays cheap in a retry storm.
-    first_attempts = (
-        requests.groupBy(*asked)
-        .agg(F.min_by("hour_start", "payload_id").alias("hour_start"))
-        .groupBy("source", "hour_start")
-        .agg(F.count("*").alias("first_attempts"))
-    )
-    retries = F.col("requests") - F.coalesce("first_attempts", F.lit(0))
-    counted = hours.join(first_attempts, ["source", "hour_start"], "left")
-    return counted.withColumn("retries", retries).drop("first_attempts")
 
 
 def dead_sensors(payloads: DataFrame, max_lag: timedelta = timedelta(days=30)) -> DataFrame:
     """Sensors still listed although they stopped more than ``max_lag`` before their station."""
     readings = listed_readings(payloads.where(F.col("location_id").isNotNull()))
-    sensors = (
+    sensors = materialize(
         readings.where(F.col("sensor_id").isNotNull())
         .groupBy("location_id", "sensor_id")
         .agg(F.max("observed_utc").alias("last_observed_utc"))
     )
     last, station_last = F.col("last_observed_utc"), F.col("station_last_utc")
     stations = sensors.groupBy("location_id").agg(F.max(last).alias("station_last_utc"))
-    dead = sensors.join(stations, "location_id").where(station_last - last > F.lit(max_lag))
+    compared = join_summary(sensors, stations, ["location_id"])
+    dead = compared.where(station_last - last > F.lit(max_lag))
     return dead.withColumn("days_behind", periods_between(last, station_last, timedelta(days=1)))
 
 

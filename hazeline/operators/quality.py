@@ -1,12 +1,14 @@
-"""Data tests on the staging and trends models. They report; they never drop or change rows."""
+"""Data tests. They report; they never drop or change rows."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.config import SENSOR_ERROR_PM25
+from hazeline.config import POSSIBLE_WEATHER, SENSOR_ERROR_PM25
+from hazeline.functions.logic import any_of, present
 
 REQUIRED_COLUMNS = ("city", "pm25_value", "recorded_at")
-FLAG_CHECK = "flag_consistency"
 
 
 def check_not_null(staged: DataFrame, column: str) -> DataFrame:
@@ -26,31 +28,52 @@ def check_flag_consistency(trends: DataFrame, threshold: int = SENSOR_ERROR_PM25
 
 def quality_violations(raw_air: DataFrame) -> DataFrame:
     """One row per raw reading and row-level test that it fails, with the id to trace it by."""
-    checks = _row_checks()
-    failed = F.array(*(F.when(fails, name) for name, fails in checks.items()))
-    readings = raw_air.withColumnRenamed("value", "pm25_value")
-    fails_any = F.lit(False)
-    for fails in checks.values():
-        fails_any |= fails
-    suspects = readings.where(fails_any).select(F.explode(failed).alias("check_name"), "*")
-    return suspects.where(F.col("check_name").isNotNull())
+    return _violations(raw_air.withColumnRenamed("value", "pm25_value"), _row_checks())
 
 
 def quality_report(
-    staged: DataFrame, trends: DataFrame, earlier_report: DataFrame | None = None
+    staged: DataFrame, trends: DataFrame, earlier_failures: Mapping[str, int] | None = None
 ) -> DataFrame:
     """The failure count and outcome of each of the five tests, also for empty input.
 
     Staged rows never change once loaded. A recurring run can therefore pass only the new ones,
-    together with the ``earlier_report`` that covers the rest. The trends are always tested whole.
+    together with the ``earlier_failures`` of the rest. The trends are always tested whole.
+    """
+    rows = _count_failures(staged, _row_checks(), earlier_failures or {})
+    days = _count_failures(trends, {"flag_consistency": _misses_flag(SENSOR_ERROR_PM25)}, {})
+    return rows.unionByName(days).withColumn("passed", F.col("failures") == 0)
+
+
+def weather_violations(raw_weather: DataFrame) -> DataFrame:
+    """One row per raw weather row and test that it fails. Such rows still enter the daily means."""
+    checks = {f"not_null_{name}": F.col(name).isNull() for name in ("city", "recorded_at")}
+    for measure, limits in POSSIBLE_WEATHER.items():
+        checks[f"possible_{measure}"] = ~F.col(measure).between(*limits)
+    return _violations(raw_weather, checks)
+
+
+def unregistered_cities(raw: DataFrame, registry: DataFrame) -> DataFrame:
+    """The names in a raw table that the registry lacks, and the ``likely_city`` that each means.
+
+    Cities compare as exact text, so a respelled name silently starts a series of its own. A name
+    is matched to the registered city, if there is just one, from which it differs only in case,
+    accents, Unicode form or white space.
     """
-    counts = _count_failures(staged, _row_checks())
-    if earlier_report is not None:
-        earlier = earlier_report.where(F.col("check_name") != FLAG_CHECK).drop("passed")
-        summed = F.sum("failures").alias("failures")
-        counts = counts.unionByName(earlier).groupBy("check_name").agg(summed)
-    flags = _count_failures(trends, {FLAG_CHECK: _misses_flag(SENSOR_ERROR_PM25)})
-    return counts.unionByName(flags).withColumn("passed", F.col("failures") == 0)
+    names = raw.where(present("city")).groupBy("city")
+    seen = names.agg(
+        F.count("*").alias("rows_loaded"),
+        F.min("inserted_at").alias("first_loaded_at"),
+        F.max("inserted_at").alias("last_loaded_at"),
+    )
+    loosely = F.collate(F.regexp_replace("city", r"(?U)\s", ""), "UNICODE_CI_AI").alias("loosely")
+    only_one = F.when(F.count("*") == 1, F.min("city")).alias("likely_city")
+    unknown = seen.join(registry, "city", "left_anti").select("*", loosely)
+    return unknown.join(registry.groupBy(loosely).agg(only_one), "loosely", "left").drop("loosely")
+
+
+def _violations(rows: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
+    return rows.where(any_of(checks.values())).select(F.explode(failed).alias("check_name"), "*")
 
 
 def _row_checks() -> dict[str, Column]:
@@ -66,7 +89,9 @@ def _misses_flag(threshold: int) -> Column:
     return (F.col("max_pm25") > threshold) & ~F.col("likely_sensor_error")
 
 
-def _count_failures(rows: DataFrame, checks: dict[str, Column]) -> DataFrame:
+def _count_failures(
+    rows: DataFrame, checks: dict[str, Column], earlier: Mapping[str, int]
+) -> DataFrame:
     """Count the failures of all checks in a single pass."""
-    counts = rows.agg(*(F.count_if(fails).alias(name) for name, fails in checks.items()))
-    return counts.unpivot([], list(checks), "check_name", "failures")
+    counts = (F.count_if(fails) + earlier.get(name, 0) for name, fails in checks.items())
+    return rows.agg(*counts).toDF(*checks).unpivot([], list(checks), "check_name", "failures")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hazeline.config import ALERT_PM25, AQI_BANDS, GUIDELINE_PM25, SAFE_EXERCISE_PM25
 from hazeline.functions.labels import aqi_category, is_plausible
+from hazeline.functions.logic import present
 from hazeline.functions.numeric import exact_mean
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
@@ -70,7 +71,7 @@ def hourly_profile(raw_air: DataFrame) -> DataFrame:
     Repeats count once here; otherwise a frozen station would dominate the hour it froze in.
     """
     value = F.col("value")
-    plausible = raw_air.where(is_plausible(value)).dropna(subset=["city", "recorded_at"])
+    plausible = raw_air.where(is_plausible(value)).where(present("city", "recorded_at"))
     measurements = plausible.select("city", "location_id", "recorded_at", "value").distinct()
     return measurements.groupBy("city", F.hour("recorded_at").alias("hour_of_day")).agg(
         F.count("*").alias("measurements"),

@@ -19,7 +19,7 @@ from hazeline.functions.json_fields import (
     json_string,
     json_value,
 )
-from hazeline.functions.labels import holds
+from hazeline.functions.logic import all_of, evaluated_once, holds
 from hazeline.functions.times import from_epoch_seconds, iso_utc, iso_wall_clock, to_local
 
 STATION_SOURCE = "station"
@@ -44,9 +44,8 @@ def with_document(payloads: DataFrame) -> DataFrame:
     listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]')))
     pair = F.col("_pair")
     document = F.when(json_as_text(pair, "$[1]") == _END_OF_BODY, json_value(pair, "$[0]"))
-    # Exploding a single element keeps later filters from each parsing the body again.
-    once = F.explode(F.array(document))
-    return payloads.withColumn("_pair", listed).withColumn("document", once).drop("_pair")
+    parsed = payloads.withColumn("_pair", listed).withColumn("document", evaluated_once(document))
+    return parsed.drop("_pair")
 
 
 def sensor_fields(sensor: Column) -> list[Column]:
@@ -83,12 +82,9 @@ def weather_observation(document: Column, utc_offset: timedelta = LOCAL_UTC_OFFS
         "weather_description": ("$.weather[0].description", json_string),
         "recorded_at": ("$.dt", local_time),
     }
-    values, complete = [], F.lit(True)
-    for name, (path, read) in fields.items():
-        value = read(document, path)
-        values.append(value.alias(name))
-        complete &= value.isNotNull() | is_json_null(document, path)
-    return F.when(complete, F.struct(*values))
+    values = {path: read(document, path).alias(name) for name, (path, read) in fields.items()}
+    usable = (value.isNotNull() | is_json_null(document, path) for path, value in values.items())
+    return F.when(all_of(usable), F.struct(*values.values()))
 
 
 def listed_readings(payloads: DataFrame) -> DataFrame:

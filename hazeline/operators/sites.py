@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from hazeline.config import SAME_SITE_M
 from hazeline.functions.geo import AXES, chord_m, grid_cell, has_position, to_point
-from hazeline.functions.labels import holds
+from hazeline.functions.logic import holds
 from hazeline.functions.numeric import descending
 from hazeline.operators.components import connected_components
-from hazeline.operators.proximity import grid_join
+from hazeline.operators.joins import grid_join, join_summary
 from hazeline.sources.scratch import materialize
 
 # With at most this many distinct points on one side, a full comparison is linear work.
@@ -40,17 +40,17 @@ def colocated_station_groups(stations: DataFrame, link_m: float = SAME_SITE_M) -
         F.count("*").alias("site_size"),
         F.max_by("location_id", recency).alias("freshest_location_id"),
     )
-    return members.join(sites, "label").drop("label", "last_seen_utc")
+    return join_summary(members, sites, ["label"]).drop("label", "last_seen_utc")
 
 
 def _with_site_label(stations: DataFrame, link: float) -> DataFrame:
     side = 0.99 * link / math.sqrt(3)
     spot = F.col("latitude"), F.col("longitude")
     located = stations.where(has_position(*spot)).withColumn("point", to_point(*spot))
-    in_cells = located.withColumn("cell", grid_cell(F.col("point"), side))
-    names = in_cells.groupBy("cell").agg(F.min("location_id").alias("node"))
+    in_cells = located.withColumn("cell", grid_cell(F.col("point"), side)).select("*", "cell.*")
+    names = in_cells.groupBy(*AXES).agg(F.min("location_id").alias("node"))
     placed = materialize(
-        in_cells.join(names, "cell").select("location_id", "last_seen_utc", "node", "point")
+        join_summary(in_cells, names, AXES).select("location_id", "last_seen_utc", "node", "point")
     )
 
     points = placed.select("node", "point").distinct()

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.config import SENSOR_ERROR_PM25
-from hazeline.functions.labels import holds, is_plausible
+from hazeline.functions.labels import is_plausible
+from hazeline.functions.logic import holds, present
 from hazeline.functions.numeric import descending, exact_mean
 from hazeline.functions.times import day_of
+from hazeline.operators.joins import join_summary
 from hazeline.operators.medians import exact_median
 from hazeline.operators.totals import CITY_DAY
 from hazeline.sources.scratch import materialize
@@ -25,11 +27,11 @@ def station_failover(raw_air: DataFrame, registry: DataFrame) -> DataFrame:
     """
     usable = raw_air.where(is_plausible(F.col("value")))
     per_station = (
-        usable.dropna(subset=["city", "location_id", "recorded_at"])
+        usable.where(present("city", "location_id", "recorded_at"))
         .groupBy("city", "inserted_at", "location_id")
         .agg(F.max(F.struct("recorded_at", "id", "value")).alias("latest"))
     )
-    preference = F.struct(
+    priority = F.struct(
         "latest.recorded_at",
         "is_current",
         descending(F.col("location_id")),
@@ -37,7 +39,7 @@ def station_failover(raw_air: DataFrame, registry: DataFrame) -> DataFrame:
         "latest.value",
     )
     polls = _mark_current(per_station, registry).groupBy("city", "inserted_at")
-    return polls.agg(F.max(preference).alias("winner"), F.count("*").alias("stations")).select(
+    return polls.agg(F.max(priority).alias("winner"), F.count("*").alias("stations")).select(
         "city",
         "inserted_at",
         "winner.location_id",
@@ -51,7 +53,7 @@ def station_failover(raw_air: DataFrame, registry: DataFrame) -> DataFrame:
 def station_scorecard(raw_air: DataFrame, registry: DataFrame) -> DataFrame:
     """Which stations have served each city, for how long, and how sound their readings were."""
     value = F.col("value")
-    stations = raw_air.dropna(subset=["city", "location_id"]).groupBy("city", "location_id")
+    stations = raw_air.where(present("city", "location_id")).groupBy("city", "location_id")
     scores = stations.agg(
         F.min("inserted_at").alias("first_loaded_at"),
         F.max("inserted_at").alias("last_loaded_at"),
@@ -70,39 +72,37 @@ def frozen_stations(raw_air: DataFrame, min_duration: timedelta = timedelta(hour
 
     ``frozen_at`` is the newest measurement loaded so far, so a late row never moves it back.
     """
-    polls = (
-        raw_air.dropna(subset=["location_id", "recorded_at"])
-        .groupBy("location_id", "inserted_at")
-        .agg(F.max("recorded_at").alias("newest"))
-        .withColumn("day", day_of("inserted_at"))
-    )
-    so_far_today = Window.partitionBy("location_id", "day").orderBy("inserted_at")
-    pieces = materialize(
-        polls.withColumn("newest", F.max("newest").over(so_far_today))
-        .groupBy("location_id", "day", "newest")
-        .agg(
-            F.min("inserted_at").alias("first_poll_at"),
-            F.max("inserted_at").alias("last_poll_at"),
-            F.count("*").alias("polls"),
-        )
+    rows = raw_air.where(present("location_id", "recorded_at"))
+    day = day_of("inserted_at").alias("day")
+    station = Window.partitionBy("location_id")
+    days = rows.groupBy("location_id", day).agg(F.max("recorded_at").alias("newest_today"))
+    days = days.withColumns(
+        {
+            "newest_before": F.max("newest_today").over(
+                station.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            "newest_ever": F.max("newest_today").over(station),
+        }
     )
 
-    station = Window.partitionBy("location_id")
-    earlier_days = station.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = pieces.groupBy("location_id", "day").agg(
-        F.max(F.max("newest")).over(earlier_days).alias("newest_before"),
-        F.max(F.max("newest")).over(station).alias("newest_ever"),
+    so_far_today = F.max("newest").over(
+        Window.partitionBy("location_id", "day").orderBy("inserted_at")
     )
-    periods = (
-        pieces.join(days, ["location_id", "day"])
-        .withColumn("frozen_at", F.greatest("newest", "newest_before"))
-        .groupBy("location_id", "frozen_at")
-        .agg(
-            F.min("first_poll_at").alias("first_poll_at"),
-            F.max("last_poll_at").alias("last_poll_at"),
-            F.sum("polls").alias("polls"),
-            F.bool_or(F.col("frozen_at") == F.col("newest_ever")).alias("is_ongoing"),
-        )
+    polls = (
+        rows.groupBy("location_id", "inserted_at")
+        .agg(F.max("recorded_at").alias("newest"), day)
+        .join(days, ["location_id", "day"])
+        .withColumn("frozen_at", F.greatest(so_far_today, "newest_before"))
+    )
+    frozen_at = F.col("frozen_at")
+    if min_duration >= timedelta(days=1):
+        # Nearly all periods begin and end within one day; they are too short to be worth a shuffle.
+        polls = polls.where(frozen_at.isin(F.col("newest_before"), F.col("newest_today")))
+    periods = polls.groupBy("location_id", frozen_at).agg(
+        F.min("inserted_at").alias("first_poll_at"),
+        F.max("inserted_at").alias("last_poll_at"),
+        F.count("*").alias("polls"),
+        F.bool_or(frozen_at == F.col("newest_ever")).alias("is_ongoing"),
     )
     return periods.where(F.col("last_poll_at") - F.col("first_poll_at") >= F.lit(min_duration))
 
@@ -135,7 +135,7 @@ def stuck_value_runs(raw_air: DataFrame, min_length: int = 6) -> DataFrame:
 def station_peer_deviation(raw_air: DataFrame, min_stations: int = 3) -> DataFrame:
     """Each station's daily mean against the median of its city's stations, to expose drift."""
     station_days = materialize(
-        raw_air.dropna(subset=["city", "location_id", "value", "recorded_at"])
+        raw_air.where(present("city", "location_id", "value", "recorded_at"))
         .groupBy("city", day_of("recorded_at").alias("reading_date"), "location_id")
         .agg(exact_mean(F.col("value")).alias("station_pm25"))
     )
@@ -146,21 +146,19 @@ def station_peer_deviation(raw_air: DataFrame, min_stations: int = 3) -> DataFra
     )
     median = F.col("city_median_pm25")
     ratio = F.when(median > 0, F.try_divide("station_pm25", median))
-    return station_days.join(peers, CITY_DAY).withColumn("ratio", ratio)
+    return join_summary(station_days, peers, CITY_DAY).withColumn("ratio", ratio)
 
 
 def _mark_current(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``is_current``: whether the row's station is the one its city is configured with."""
-    configured = registry.select("city", F.col("location_id").alias("configured_id")).dropna()
-    is_current = holds(F.col("location_id") == F.col("configured_id"))
-    marked = rows.join(configured, "city", "left").withColumn("is_current", is_current)
-    return marked.drop("configured_id")
+    configured = registry.select("city", "location_id", F.lit(True).alias("is_current"))
+    return rows.join(configured, ["city", "location_id"], "left").fillna({"is_current": False})
 
 
 def _runs_within_days(raw_air: DataFrame) -> DataFrame:
     """Runs of equal values, cut at midnight. A null value is a run of its own."""
     measurements = (
-        raw_air.dropna(subset=["location_id", "recorded_at"])
+        raw_air.where(present("location_id", "recorded_at"))
         .groupBy("location_id", "recorded_at")
         .agg(F.max_by("value", "id").alias("value"))
         .withColumn("day", day_of("recorded_at"))

@@ -12,9 +12,9 @@ from hazeline.config import (
     STATIONS_PER_CITY,
 )
 from hazeline.functions.geo import distance_m, has_position, to_point
-from hazeline.functions.labels import holds
+from hazeline.functions.logic import holds
 from hazeline.functions.times import time_literal
-from hazeline.operators.proximity import grid_join
+from hazeline.operators.joins import grid_join
 
 _SPOT = ["latitude", "longitude"]
 

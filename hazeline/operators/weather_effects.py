@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.config import ALERT_PM25, HUMID_PERCENT, WINDY_M_PER_S
+from hazeline.functions.logic import present
 from hazeline.functions.numeric import pearson
 from hazeline.functions.times import time_block
-from hazeline.operators.totals import CITY_DAY
+from hazeline.operators.totals import CITY_DAY, WEATHER_MEANS
 
 _CORRELATED = {
     "wind_corr": "avg_wind_speed",
@@ -39,7 +40,7 @@ def spike_rate_by_weather(pairs: DataFrame, level: int = ALERT_PM25) -> DataFram
     """How often a day above ``level`` follows a windy or calm, humid or dry day."""
     spikes = F.count_if(F.col("next_day_pm25") > level)
     return (
-        pairs.dropna(subset=["avg_wind_speed", "avg_humidity"])
+        pairs.where(present("avg_wind_speed", "avg_humidity"))
         .groupBy(
             (F.col("avg_wind_speed") > WINDY_M_PER_S).alias("is_windy"),
             (F.col("avg_humidity") > HUMID_PERCENT).alias("is_humid"),
@@ -62,22 +63,16 @@ def readings_with_weather(
     can have any number, receive it through an equi-join that Spark can split.
     """
     moment = ["city", "recorded_at"]
-    asked = raw_air.select(*moment).dropna().distinct()
+    asked = raw_air.where(present(*moment)).select(*moment).distinct()
     observation = F.struct(
-        F.col("id").alias("weather_id"), "temperature", "humidity", "wind_speed", "recorded_at"
-    )
-    observed = raw_weather.dropna(subset=moment).groupBy(*moment)
-    matches = _last_observed(asked, observed.agg(F.max(observation).alias("weather")), max_age)
-    return raw_air.join(matches, moment, "left").select(
-        "id",
-        "city",
-        "value",
-        "recorded_at",
-        "weather.weather_id",
-        "weather.temperature",
-        "weather.humidity",
-        "weather.wind_speed",
+        F.max("id").alias("weather_id"),
+        *(F.max_by(measure, "id").alias(measure) for measure in WEATHER_MEANS),
+        F.col("recorded_at").alias("observed_at"),
     )
+    dated = raw_weather.where(present(*moment))
+    observed = dated.groupBy(*moment).agg(observation.alias("weather"))
+    matched = raw_air.join(_last_observed(asked, observed, max_age), moment, "left")
+    return matched.select("id", "city", "value", "recorded_at", "weather.*").drop("observed_at")
 
 
 def _last_observed(asked: DataFrame, observed: DataFrame, max_age: timedelta) -> DataFrame:
@@ -100,5 +95,5 @@ def _last_observed(asked: DataFrame, observed: DataFrame, max_age: timedelta) ->
     carried = timeline.withColumn("is_asked", F.col("weather").isNull()).withColumn(
         "weather", F.last("weather", ignorenulls=True).over(so_far)
     )
-    recent_enough = time - F.col("weather.recorded_at") <= F.lit(max_age)
+    recent_enough = time - F.col("weather.observed_at") <= F.lit(max_age)
     return carried.where(F.col("is_asked") & recent_enough).select("city", time, "weather")

@@ -6,13 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.times import day_of
 from hazeline.operators import dump
-from hazeline.operators.measurements import missing_measurements
-from hazeline.plans.raw_tables import append_keeping_ids, start_raw_tables, with_new_ids
+from hazeline.operators.measurements import dumped_measurements, missing_measurements
+from hazeline.plans.raw_tables import start_raw_tables, with_new_ids
 from hazeline.schemas import RAW_AIR, RAW_TABLES
 from hazeline.session import run_together
 from hazeline.sources.dump_files import write_lines
-from hazeline.sources.store import Store
+from hazeline.sources.scratch import materialize
+from hazeline.sources.store import Store, covering
 
 DAMAGED_LINES = "damaged_dump_lines"
 
@@ -20,8 +22,8 @@ DAMAGED_LINES = "damaged_dump_lines"
 def export_dump(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
     """Write each raw table as dump text into a new subfolder, and return those by table."""
     paths = {table: f"{folder}/{table}" for table in tables}
-    for table, rows in tables.items():
-        write_lines(dump.dump_lines(rows, table), paths[table])
+    writes = [partial(write_lines, dump.dump_lines(tables[t], t), paths[t]) for t in tables]
+    run_together(next(iter(tables.values())).sparkSession, writes)
     return paths
 
 
@@ -30,13 +32,14 @@ def restore_dump(lines: DataFrame, store: Store) -> None:
 
     Damaged data lines go to ``damaged_dump_lines``. Statements in the dump are never executed.
     """
+    parsed = dump.parse_dump(lines)
+    tables = {table: dump.sound_rows(parsed, table) for table in RAW_TABLES}
     with store.commit() as commit:
-        tables = {table: dump.load_copy_text(lines, table) for table in RAW_TABLES}
         run_together(
             store.spark,
             [
                 partial(start_raw_tables, commit, tables),
-                partial(commit.append, DAMAGED_LINES, dump.damaged_lines(lines)),
+                partial(commit.append, DAMAGED_LINES, dump.damaged_lines(parsed)),
             ],
         )
 
@@ -48,7 +51,10 @@ def backfill_from_dump(lines: DataFrame, store: Store) -> DataFrame:
     their time of measurement. A second run adds nothing.
     """
     with store.commit() as commit:
-        missing = missing_measurements(dump.load_copy_text(lines, RAW_AIR), commit.read(RAW_AIR))
+        dumped = materialize(dumped_measurements(dump.load_copy_text(lines, RAW_AIR)))
+        day = day_of("recorded_at").alias("day")
+        same_days = commit.read(RAW_AIR).select("*", day).where(covering(dumped.select(day), "day"))
+        missing = missing_measurements(dumped, same_days)
         loaded = missing.withColumn("inserted_at", F.coalesce("inserted_at", "recorded_at"))
         added = with_new_ids(commit, RAW_AIR, loaded, ["line_no"])
-        return added if added.isEmpty() else append_keeping_ids(commit, RAW_AIR, added)
+        return added if added.isEmpty() else commit.append(RAW_AIR, added)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.feed import ACCEPTED, judge_messages
+from hazeline.operators.feed import ACCEPTED, assess_messages
 from hazeline.schemas import SENSOR_FEED, require_schema
 from hazeline.session import run_together
 from hazeline.sources.scratch import materialize
@@ -27,14 +27,14 @@ def validate_feed(feed: DataFrame, stations: DataFrame, store: Store) -> dict[st
     with store.commit() as commit:
         for table in (ACCEPTED_MESSAGES, QUARANTINED_MESSAGES):
             messages = commit.unseen(table, messages, ["message_id"])
-        judged = materialize(judge_messages(messages, stations))
+        assessed = materialize(assess_messages(messages, stations))
         passed = F.col("verdict") == ACCEPTED
         counts, *_ = run_together(
             store.spark,
             [
-                judged.groupBy("verdict").count().collect,
-                partial(commit.append, ACCEPTED_MESSAGES, judged.where(passed).drop("verdict")),
-                partial(commit.append, QUARANTINED_MESSAGES, judged.where(~passed)),
+                assessed.groupBy("verdict").count().collect,
+                partial(commit.append, ACCEPTED_MESSAGES, assessed.where(passed).drop("verdict")),
+                partial(commit.append, QUARANTINED_MESSAGES, assessed.where(~passed)),
             ],
         )
     log.info("verdicts: %s", dict(counts))
@@ -42,7 +42,7 @@ def validate_feed(feed: DataFrame, stations: DataFrame, store: Store) -> dict[st
 
 
 def stored_verdicts(store: Store) -> DataFrame:
-    """Every message that has been judged, with its verdict."""
+    """Every message that has been assessed, with its verdict."""
     tables = store.snapshot()
     accepted = tables.read(ACCEPTED_MESSAGES).withColumn("verdict", F.lit(ACCEPTED))
     return accepted.unionByName(tables.read(QUARANTINED_MESSAGES))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from hazeline.config import TRACKED_POLLUTANTS
 from hazeline.operators import polls
 from hazeline.operators.polls import AIR, POLL, WEATHER
-from hazeline.plans.raw_tables import append_keeping_ids, with_new_ids
+from hazeline.plans.raw_tables import with_new_ids
 from hazeline.schemas import RAW_AIR, RAW_WEATHER, SCHEMAS
 from hazeline.session import run_together
 from hazeline.sources.scratch import materialize
@@ -100,7 +100,7 @@ def _new_requests(
 
 
 def _append(commit: Commit, table: str, rows: DataFrame, order: list[str]) -> None:
-    append_keeping_ids(commit, table, with_new_ids(commit, table, rows, order))
+    commit.append(table, with_new_ids(commit, table, rows, order))
 
 
 def _reject(commit: Commit, city_requests: DataFrame) -> dict[tuple[str, str], int]:

@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.operators import marts, quality, totals
 from hazeline.plans import models
 from hazeline.plans.ingest import ingest_polls
-from hazeline.schemas import PAYLOADS, RAW_AIR, RAW_TABLES, RAW_WEATHER, REGISTRY
+from hazeline.schemas import PAYLOADS, RAW_AIR, RAW_TABLES, REGISTRY
 from hazeline.session import run_together
-from hazeline.sources.store import Commit, Store
+from hazeline.sources.store import Store
 from hazeline.sources.tables import scan
 
 AIR_TOTALS = "daily_air_totals"
 WEATHER_TOTALS = "daily_weather_totals"
 
-_WRITES_MODELLED = "models.raw_writes"
+_MODELLED_THROUGH = "models.last_raw_folders"
+_FAILURES = "models.test_failures"
 
 
 @dataclass(frozen=True)
@@ -51,31 +52,45 @@ def scheduled_run(spark: SparkSession, locations: Locations) -> RunReport:
     skipped = ingest_polls(payloads, scan(spark, locations.registry, REGISTRY), store)
     rebuilt = update_models(store)
     models.publish_models(store.read(RAW_AIR), store)
-    return RunReport(skipped, rebuilt, models.all_passed(store.read(models.TEST_RESULTS)))
+    return RunReport(skipped, rebuilt, not any(store.snapshot().marks[_FAILURES].values()))
 
 
 def update_models(store: Store) -> bool:
-    """Rebuild and test the models if the store's raw tables have grown, and tell whether so."""
+    """Rebuild and test the models if the store's raw tables have changed, and tell whether so.
+
+    The first update reads all raw rows, and so does the first after a raw table was compacted.
+    """
     with store.commit() as commit:
-        modelled = commit.marks.get(_WRITES_MODELLED, {})
-        written = {table: len(commit.folders(table)) for table in RAW_TABLES}
-        if written == modelled:
+        modelled = commit.marks.get(_MODELLED_THROUGH, {})
+        newest = {table: commit.folders(table)[-1] for table in RAW_TABLES if table in commit}
+        if modelled and modelled == newest:
             return False
-        new = {table: commit.read_appended(table, modelled.get(table, 0)) for table in RAW_TABLES}
-        staged = marts.stage_air_quality(new[RAW_AIR])
+        resume = all(modelled.get(table) in commit.folders(table) for table in RAW_TABLES)
+        raw_air, raw_weather = (
+            commit.read_after(table, modelled[table]) if resume else commit.read(table)
+            for table in RAW_TABLES
+        )
+
+        def fold(table: str, terms: DataFrame) -> DataFrame:
+            day_totals = totals.merge_totals(terms)
+            if resume:
+                day_totals = totals.merge_totals(commit.read(table).unionByName(day_totals))
+            return commit.replace(table, day_totals)
+
+        staged = marts.stage_air_quality(raw_air)
         air, weather = run_together(
             store.spark,
             [
-                partial(_fold, commit, AIR_TOTALS, totals.air_terms(staged)),
-                partial(_fold, commit, WEATHER_TOTALS, totals.weather_terms(new[RAW_WEATHER])),
+                partial(fold, AIR_TOTALS, totals.air_terms(staged)),
+                partial(fold, WEATHER_TOTALS, totals.weather_terms(raw_weather)),
             ],
         )
         models.write_models(commit, totals.daily_air(air), totals.daily_weather(weather))
 
-        earlier = commit.read(models.TEST_RESULTS) if modelled else None
-        report = quality.quality_report(staged, commit.read(models.TRENDS), earlier)
-        commit.replace(models.TEST_RESULTS, report)
-        commit.marks[_WRITES_MODELLED] = written
+        earlier_failures = commit.marks[_FAILURES] if resume else None
+        report = quality.quality_report(staged, commit.read(models.TRENDS), earlier_failures)
+        commit.marks[_FAILURES] = models.failure_counts(commit.replace(models.TEST_RESULTS, report))
+        commit.marks[_MODELLED_THROUGH] = newest
     return True
 
 
@@ -85,10 +100,3 @@ def trends_with_weather_counts(store: Store) -> DataFrame:
     counts = tables.read(WEATHER_TOTALS).select(*totals.CITY_DAY, "weather_readings")
     joined = tables.read(models.TRENDS).join(counts, totals.CITY_DAY, "left")
     return joined.fillna({"weather_readings": 0})
-
-
-def _fold(commit: Commit, table: str, terms: DataFrame) -> DataFrame:
-    added = totals.merge_totals(terms)
-    if table in commit:
-        added = totals.merge_totals(commit.read(table).unionByName(added))
-    return commit.replace(table, added)

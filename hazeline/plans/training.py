@@ -45,7 +45,8 @@ def train_city_models(examples: DataFrame, store: Store) -> DataFrame:
     training, held_out = _split(examples)
     with store.commit() as commit:
         coefficients = commit.replace(CITY_COEFFICIENTS, city_models.fit_city_models(training))
-        return commit.replace(CITY_ACCURACY, city_models.city_model_accuracy(coefficients, held_out))
+        accuracy = city_models.city_model_accuracy(coefficients, held_out)
+        return commit.replace(CITY_ACCURACY, accuracy)
 
 
 def load_model(tables: Snapshot, name: str) -> PipelineModel:

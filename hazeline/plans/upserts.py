@@ -49,7 +49,8 @@ def update_trends(raw_air: DataFrame, store: Store) -> DataFrame:
         mark = commit.marks.get(_TRENDS_LOADED_THROUGH)
         loaded_through = time_literal(datetime.fromisoformat(mark)) if mark else F.lit(None)
         new_rows = raw_air.where(F.col("inserted_at") > loaded_through) if mark else raw_air
-        added = materialize(totals.merge_totals(totals.air_terms(marts.stage_air_quality(new_rows))))
+        terms = totals.air_terms(marts.stage_air_quality(new_rows))
+        added = materialize(totals.merge_totals(terms))
         newest = added.agg(F.max("last_inserted_at")).first()[0]
         if newest or INCREMENTAL_TRENDS not in commit:
             merged = totals.merge_totals(commit.with_stored(INCREMENTAL_TRENDS, added, DAY_CITY))
@@ -92,8 +93,9 @@ def refresh_station_catalog(payloads: DataFrame, store: Store) -> DataFrame:
 def _merge_measurements(commit: Commit, load: DataFrame) -> None:
     day = day_of("recorded_at")
     versions = measurements.measurement_versions(load).withColumn("reading_date", day)
-    merged = measurements.merge_versions(commit.with_stored(MEASUREMENTS, versions, _MEASUREMENT_KEY))
-    commit.upsert(MEASUREMENTS, merged.withColumn("reading_date", day), _MEASUREMENT_KEY)
+    competing = commit.with_stored(MEASUREMENTS, versions, _MEASUREMENT_KEY)
+    merged = measurements.merge_versions(competing).withColumn("reading_date", day)
+    commit.upsert(MEASUREMENTS, merged, _MEASUREMENT_KEY)
 
 
 def _with_trend_columns(day_totals: DataFrame) -> DataFrame:

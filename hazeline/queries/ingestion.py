@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.operators import feed, polls, provider_health, responses
+from hazeline.operators import alerts, feed, outages, polls, provider_health, responses
 from hazeline.operators.polls import AIR, WEATHER
 from hazeline.plans import feed as feed_jobs
 from hazeline.plans import ingest, scheduled
@@ -71,7 +71,8 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_all_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load PM2.5, PM10, NO2 and O3 into a raw table; returns the stored readings."""
     store = scratch_store(spark)
-    ingest.ingest_pollutants(load(spark, data_dir, PAYLOADS), load(spark, data_dir, REGISTRY), store)
+    payloads, registry = load(spark, data_dir, PAYLOADS), load(spark, data_dir, REGISTRY)
+    ingest.ingest_pollutants(payloads, registry, store)
     return ingest.polled_content(store.read(ingest.RAW_POLLUTANTS))
 
 
@@ -117,7 +118,19 @@ def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures of four pollutants per city, from the pushed messages."""
-    return feed.daily_pollutants(load(spark, data_dir, SENSOR_FEED), load(spark, data_dir, REGISTRY))
+    messages, registry = load(spark, data_dir, SENSOR_FEED), load(spark, data_dir, REGISTRY)
+    return feed.daily_pollutants(messages, registry)
+
+
+def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All health alerts in the stored messages, computed in one batch."""
+    messages, registry = load(spark, data_dir, SENSOR_FEED), load(spark, data_dir, REGISTRY)
+    return alerts.threshold_alerts(messages, registry)
+
+
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sensor outages in the stored messages, computed in one batch."""
+    return outages.sensor_outages(load(spark, data_dir, SENSOR_FEED))
 
 
 def _requests(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.operators import accounting, marts, ordering, quality
 from hazeline.operators.totals import CITY_DAY
 from hazeline.plans import models
-from hazeline.schemas import RAW_AIR, RAW_WEATHER
+from hazeline.schemas import RAW_AIR, RAW_WEATHER, REGISTRY
+from hazeline.sources.scratch import materialize
 from hazeline.sources.store import scratch_store
 from hazeline.sources.tables import load
 
@@ -52,7 +53,7 @@ def flagged_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unflagged_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """All days of the cities that never had a faulty reading."""
-    daily = daily_city_pm25(spark, data_dir)
+    daily = materialize(daily_city_pm25(spark, data_dir))
     return marts.unflagged_city_days(daily, marts.pollution_trends(daily))
 
 
@@ -113,3 +114,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, trends = stage_air_quality(spark, data_dir), pollution_trends(spark, data_dir)
     models.run_data_tests(staged, trends, store)
     return store.read(models.TEST_RESULTS)
+
+
+def weather_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw weather row that lacks a key or holds an impossible value, by id."""
+    return quality.weather_violations(load(spark, data_dir, RAW_WEATHER))
+
+
+def unregistered_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names in the raw air rows that the registry lacks, and which city each likely means."""
+    raw_air, registry = load(spark, data_dir, RAW_AIR), load(spark, data_dir, REGISTRY)
+    return quality.unregistered_cities(raw_air, registry)

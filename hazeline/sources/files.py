@@ -5,10 +5,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def count_files(spark: SparkSession, pattern: str) -> int:
-    """The number of paths that match a glob pattern."""
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the file that sorts last among those matching a glob pattern."""
     file_system, path = _resolve(spark, pattern)
-    return len(file_system.globStatus(path) or [])
+    matches = file_system.globStatus(path)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -1,15 +1,16 @@
 """Raw tables in a relational warehouse, read and written in parallel over JDBC."""
 
 import logging
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazeline.session import is_local
+from hazeline.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +33,8 @@ def configured_warehouse(spark: SparkSession) -> Warehouse:
     """The warehouse that the ``spark.hazeline.warehouse.*`` settings describe.
 
     Besides ``url`` and ``connections``, any setting (``user``, ``password``) is passed on as a
-    connection property. Without a ``url``, a local session gets a new in-memory database inside
-    its own process, which opens no port and ends with the session.
+    connection property. Without a ``url``, a local session gets a new embedded database in its
+    scratch folder, which opens no port and which only that process sees.
     """
     settings = {
         name.removeprefix(SETTINGS_PREFIX): value
@@ -47,13 +48,10 @@ def configured_warehouse(spark: SparkSession) -> Warehouse:
 
 def jdbc_table(spark: SparkSession, warehouse: Warehouse, table: str) -> DataFrame:
     """Read a table over several connections, each taking one range of its ``id`` column."""
-    properties = {**warehouse.properties, "preferTimestampNTZ": "true"}
-    properties["fetchsize"] = str(_ROWS_PER_BATCH)
-    id_range = f'(SELECT MIN("id") AS low, MAX("id") AS high FROM {table}) id_range'
-    low, high = spark.read.jdbc(warehouse.url, id_range, properties=properties).first()
-    return spark.read.jdbc(
-        warehouse.url, table, "id", low or 0, high or 0, warehouse.connections, properties=properties
-    )
+    options = {"preferTimestampNTZ": "true", "fetchsize": str(_ROWS_PER_BATCH)}
+    read = partial(spark.read.jdbc, warehouse.url, properties={**options, **warehouse.properties})
+    low, high = read(f'(SELECT MIN("id") AS low, MAX("id") AS high FROM {table}) id_range').first()
+    return read(table, "id", low or 0, high or 0, warehouse.connections)
 
 
 def jdbc_append(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
@@ -110,8 +108,9 @@ def _has_unique_id(catalog, table: str) -> bool:
 
 
 def _embedded_url(spark: SparkSession) -> str:
-    if not is_local(spark):
+    folder = urlparse(scratch_folder(spark, "warehouse"))
+    if not is_local(spark) or folder.scheme not in ("", "file"):
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return f"jdbc:derby:memory:warehouse_{uuid.uuid4().hex};create=true"
+    return f"jdbc:derby:{folder.path};create=true"

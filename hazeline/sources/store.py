@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,7 +54,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.version = files.count_files(spark, f"{root}/_commits/*.json")
+        latest = files.last_name(spark, f"{root}/_commits/*.json")
+        self.version = int(latest.removesuffix(".json")) if latest else 0
         listing = {"tables": {}, "marks": {}}
         if self.version:
             listing = json.loads(files.read_text(spark, self._commit_path(self.version)))
@@ -67,19 +69,19 @@ class Snapshot:
         return iter(sorted(self._tables))
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders of a table, one per write, oldest first."""
-        written = self._tables[name].folders if name in self else []
-        return [f"{self.root}/{name}/{folder}" for folder in written]
+        """The names of a table's folders under ``<root>/<table>``, one per write, oldest first."""
+        return self._tables[name].folders if name in self else []
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self._current(name, self._scan(name, self.folders(name)))
 
-    def read_appended(self, name: str, after: int) -> DataFrame:
-        """The rows that an append-only table gained after its first ``after`` writes."""
+    def read_after(self, name: str, folder: str) -> DataFrame:
+        """The rows that an append-only table gained after one of its ``folders`` was written."""
         if self._tables[name].key:
             raise ValueError(f"{name} is a keyed table, so its rows can change after being read")
-        return self._scan(name, self.folders(name)[after:])
+        folders = self.folders(name)
+        return self._scan(name, folders[folders.index(folder) + 1 :])
 
     def matching(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the ``on`` columns, nulls included.
@@ -108,13 +110,11 @@ class Snapshot:
         table = self._tables[name]
         schema = table.schema.add(StructField(_CHANGE, LongType())) if table.key else table.schema
         reader = self.spark.read.schema(schema)
-        if not table.partition_by or len(folders) < 2:
-            return reader.parquet(*folders)
-        # Spark discovers partitions under one base folder at a time.
-        first, *others = (reader.parquet(folder) for folder in folders)
-        for other in others:
-            first = first.unionByName(other)
-        return first
+        paths = [f"{self.root}/{name}/{folder}" for folder in folders]
+        if table.partition_by and paths:
+            # Spark discovers partitions under one base folder at a time.
+            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        return reader.parquet(*paths)
 
     def _current(self, name: str, changes: DataFrame) -> DataFrame:
         table = self._tables[name]
@@ -159,12 +159,16 @@ class Commit(Snapshot):
         self._write(name, changes.sortWithinPartitions(key[0]), key=list(key), partition_by=[])
 
     def compact(self, name: str) -> None:
-        """Rewrite a keyed table as one folder, after which reading it needs no shuffle."""
+        """Rewrite a table as one folder. A keyed table can then be read without a shuffle."""
         table = self._tables[name]
-        if table.key and len(table.folders) > 1:
-            rows = self.read(name)
-            del self._tables[name]
+        if len(table.folders) == 1:
+            return
+        rows = self.read(name)
+        del self._tables[name]
+        if table.key:
             self.upsert(name, rows, table.key)
+        else:
+            self.append(name, rows, table.partition_by)
 
     def _write(self, name: str, rows: DataFrame, key: list[str], partition_by: list[str]) -> None:
         table = self._tables.get(name, _Table({}, [], key, partition_by))
@@ -212,7 +216,7 @@ class Store:
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
-        """Publish the block's writes and marks when it ends, unless it raises or changes nothing."""
+        """Publish what the block wrote when it ends, unless it raises or changed nothing."""
         commit = Commit(self.spark, self.root)
         before = commit._listing()
         yield commit

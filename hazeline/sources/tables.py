@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.schemas import RAW_TABLES, SCHEMAS
+from hazeline.schemas import DUMP_LINES, PAYLOADS, RAW_TABLES, SCHEMAS
+
+# Their text compresses so well that a single small file can take minutes to parse.
+_PARSED_TABLES = (PAYLOADS, DUMP_LINES)
+_MAX_TASKS_PER_SPLIT = 8
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -12,7 +16,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 def scan(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read the Parquet data at ``path`` with the schema of ``table``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    return _on_more_cores(rows) if table in _PARSED_TABLES else rows
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -33,3 +38,10 @@ def scan_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def _on_more_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan by its id, but only if it has fewer splits than there are cores."""
+    splits = rows.rdd.getNumPartitions()
+    tasks = min(_MAX_TASKS_PER_SPLIT * splits, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > splits else rows

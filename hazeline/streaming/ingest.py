@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.config import PM25
 from hazeline.functions.times import to_local
 from hazeline.operators import polls
-from hazeline.operators.feed import ACCEPTED, judge_pm25_messages
+from hazeline.operators.feed import ACCEPTED, assess_pm25_messages
 from hazeline.operators.polls import AIR, POLL, REQUEST, WEATHER
 from hazeline.plans.ingest import FEED_TABLES, LOADED_POLLS, POLL_CITY, REJECTS, raw_rows
-from hazeline.plans.raw_tables import advance_sequence, append_keeping_ids, with_new_ids
+from hazeline.plans.raw_tables import with_new_ids
 from hazeline.schemas import RAW_AIR
 from hazeline.session import run_together
 from hazeline.sources.scratch import materialize
@@ -70,23 +70,24 @@ def stream_feed_ingest(
         arrival = to_local(F.col("received_utc")).alias("inserted_at")
         rows = messages.select("city", "location_id", "value", "recorded_at", arrival, "message_id")
         new_rows = commit.unseen(RAW_AIR, rows, _MESSAGE_CITY)
-        append_keeping_ids(commit, RAW_AIR, with_new_ids(commit, RAW_AIR, new_rows, _MESSAGE_CITY))
+        commit.append(RAW_AIR, with_new_ids(commit, RAW_AIR, new_rows, _MESSAGE_CITY))
 
     def refuse(commit: Commit, messages: DataFrame) -> None:
         commit.append(REFUSED_MESSAGES, commit.unseen(REFUSED_MESSAGES, messages, _MESSAGE_CITY))
 
     def apply(commit: Commit, messages: DataFrame) -> None:
-        judged = materialize(judge_pm25_messages(messages, registry))
+        assessed = materialize(assess_pm25_messages(messages, registry))
         passed = F.col("verdict") == ACCEPTED
         run_together(
             store.spark,
             [
-                partial(accept, commit, judged.where(passed)),
-                partial(refuse, commit, judged.where(~passed)),
+                partial(accept, commit, assessed.where(passed)),
+                partial(refuse, commit, assessed.where(~passed)),
             ],
         )
 
-    return write_to_store(feed.where(F.col("pollutant") == PM25), store, "feed_ingest", apply, every)
+    pm25_messages = feed.where(F.col("pollutant") == PM25)
+    return write_to_store(pm25_messages, store, "feed_ingest", apply, every)
 
 
 def _poll_times(commit: Commit, responses: DataFrame) -> DataFrame:
@@ -111,4 +112,3 @@ def _restate_rows(commit: Commit, feed: str, current: DataFrame, outdated: DataF
     table = FEED_TABLES[feed]
     rows = with_new_ids(commit, table, raw_rows(current, feed), POLL_CITY)
     commit.upsert(table, rows, POLL_CITY, remove=outdated.where(F.col("feed") == feed))
-    advance_sequence(commit, table, rows)

@@ -43,15 +43,17 @@ def stream_threshold_alerts(
     def apply(commit: Commit, messages: DataFrame) -> None:
         whole_days = commit.with_stored(ALERT_MESSAGES, messages, STATION_DAY)
         readings = materialize(alerts.final_readings(whole_days))
+        new_edges = alerts.day_edges(readings).withColumn("version", F.lit(commit.version))
         run_together(
             store.spark,
             [
                 partial(commit.append, ALERT_MESSAGES, messages.sortWithinPartitions(*STATION_DAY)),
-                partial(commit.upsert, ALERT_DAY_EDGES, alerts.day_edges(readings), STATION_DAY),
+                partial(commit.upsert, ALERT_DAY_EDGES, new_edges, STATION_DAY),
             ],
         )
         edges = commit.matching(ALERT_DAY_EDGES, readings, ["location_id"])
-        steps = alerts.with_previous_value(readings, edges)
+        openings = alerts.steps_across_days(edges, changed=F.col("version") == commit.version)
+        steps = alerts.steps_within_days(readings).union(openings)
         # Only a reading that was above the level in some version can have, or have had, an alert.
         suspects = materialize(steps.where(F.col("highest_sent") > level))
         raised = alerts.crossings(suspects, registry, level)
@@ -73,10 +75,9 @@ def stream_sensor_outages(
     """
 
     def apply(commit: Commit, messages: DataFrame) -> None:
-        earliest, feed_end = messages.agg(F.min("received_utc"), F.max("received_utc")).first()
-        if _FEED_END in commit.marks:
-            feed_end = max(feed_end or datetime.min, datetime.fromisoformat(commit.marks[_FEED_END]))
-        feed_end = feed_end or datetime.min
+        earliest, latest = messages.agg(F.min("received_utc"), F.max("received_utc")).first()
+        end_before = datetime.fromisoformat(commit.marks.get(_FEED_END, datetime.min.isoformat()))
+        feed_end = max(end_before, latest or end_before)
         commit.marks[_FEED_END] = feed_end.isoformat()
 
         spells, unsettled = outages.signs_of_life(messages, max_silence), None

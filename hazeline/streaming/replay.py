@@ -18,8 +18,9 @@ def split_by_time(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
         return [rows] + [rows.limit(0)] * (parts - 1)
     time = F.col(arrival)
     cuts = [time_literal(first + (last - first) * part / parts) for part in range(1, parts)]
-    spans = [(time >= start) & (time < end) for start, end in pairwise(cuts)]
-    return [rows.where(span) for span in [time.isNull() | (time < cuts[0]), *spans, time >= cuts[-1]]]
+    middle = [(time >= start) & (time < end) for start, end in pairwise(cuts)]
+    spans = [time.isNull() | (time < cuts[0]), *middle, time >= cuts[-1]]
+    return [rows.where(span) for span in spans]
 
 
 def replay(start: Callable[..., StreamingQuery], *sources: Sequence[DataFrame]) -> None:

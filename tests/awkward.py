@@ -18,6 +18,7 @@ from tests.builders import arrow_table, weather_body
 
 CITIES = ["Alder", "alder", " Alder", "", "Bir\tch\\n", "Céd\nar", "Céd\nar", "\\N", "ﬁr", "🌲"]
 STATION_IDS = [-(2**63), -1, 0, 1, 2, 3, 2**63 - 1]
+QUERIES = ["A,ZZ", "a,ZZ", "1", ""]
 LEVELS = [0, 15, 30, 30.05, 30.1, 39.99, 40, 50, 60, 90, 120, 120.000001, 130, 250, 250.01, 500]
 # Each span of time starts here. New York's clocks skip 02:00 to 03:00 on the first date.
 SPAN_STARTS = [datetime(2026, 3, 8), datetime(2026, 5, 30), datetime(2026, 7, 7)]
@@ -99,7 +100,7 @@ def _position(rng, spread: float):
 
 def _registry(rng):
     for city in CITIES[:-1] + [f"Candidate {n}" for n in range(12)]:
-        station, query = rng.choice(STATION_IDS + [999]), rng.choice(["A,ZZ", "a,ZZ", "1", ""])
+        station, query = rng.choice(STATION_IDS + [999]), rng.choice(QUERIES)
         yield city, _maybe(rng, station, 0.2), _maybe(rng, query, 0.2), *_position(rng, 0.2)
 
 
@@ -112,13 +113,15 @@ def _stations(rng):
 
 
 def _mistyped(rng, value):
-    return rng.choice([None, str(value), True, [value], {"v": value}]) if rng.random() < 0.08 else value
+    wrong = [None, str(value), True, [value], {"v": value}]
+    return rng.choice(wrong) if rng.random() < 0.08 else value
 
 
 def _iso_time(rng) -> dict | None:
     hour = rng.randrange(1, 4)
     utc = rng.choice([f"2026-03-08T0{hour}:30:00Z"] * 6 + [f"2026-03-08T0{hour}:30:00-01:00"])
-    utc = rng.choice([utc] * 12 + ["pending", "2026", "2026-02-30T00:00:00Z", "2019-01-01T00:00:00Z"])
+    odd = ["pending", "2026", "2026-02-30T00:00:00Z", "2019-01-01T00:00:00Z"]
+    utc = rng.choice([utc] * 12 + odd)
     local = f"2026-03-08T02:{rng.randrange(60):02}:00.5+05:30"
     return _maybe(rng, {"utc": _mistyped(rng, utc), "local": _mistyped(rng, local)})
 
@@ -169,7 +172,7 @@ def _payloads(rng):
             rng.randrange(16),
             source,
             _maybe(rng, rng.choice(STATION_IDS), 0.9 if source == "weather" else 0.05),
-            _maybe(rng, rng.choice(["A,ZZ", "a,ZZ", "1", ""]), 0.05 if source == "weather" else 0.9),
+            _maybe(rng, rng.choice(QUERIES), 0.05 if source == "weather" else 0.9),
             rng.choice([200] * 12 + [None, 404, 429, 500]),
             _body(rng, source),
             _time(rng, days=1),
@@ -198,7 +201,7 @@ def _dump(rng):
         return rng.choice(damaged if rng.random() < 0.06 else [*sound, *sound, "\\N"])
 
     def text() -> str:
-        return pick(["Alder", "", "a\\tb", "a\\\\tb", "\\\\\\n", "\\\\N", "\\x\\", "\\r\\n"], ["\t"])
+        return pick(["Alder", "", r"a\tb", r"a\\tb", r"\\\n", r"\\N", "\\x\\", r"\r\n"], ["\t"])
 
     def whole() -> str:
         return pick(["2", "-1", "007"], ["1.0", "+1", " 1", "", "9" * 20, "3000000000", "１"])
@@ -209,10 +212,12 @@ def _dump(rng):
     def moment() -> str:
         return pick(
             ["2026-03-08 02:30:00", "2026-05-30 02:30:00", "2026-05-11 00:01:46.7498"],
-            ["2026-", "2026-05-11", "2026-02-30 00:00:00", "2026-05-11 24:00:00", "2026-05-11T00:00"],
+            ["2026-", "2026-05-11", "2026-02-30 00:00:00", "2026-05-11 24:00:00"]
+            + ["2026-05-11T00:00"],
         )
 
-    others = ["", "--", "\\.", "COPY public.raw_weather (id) FROM stdin;", "12", "-1\ta\t1\t1\t\\N\t\\N"]
+    others = ["", "--", "\\.", "COPY public.raw_weather (id) FROM stdin;", "12"]
+    others.append("-1\ta\t1\t1\t\\N\t\\N")
     for line_no in range(500):
         middle = rng.choice([[whole(), number()], [number(), whole(), number(), text()]])
         data_line = "\t".join([str(rng.randrange(50)), text(), *middle, moment(), moment()])

@@ -62,9 +62,10 @@ def stations(spark: SparkSession, rows) -> DataFrame:
 
 
 def message(
-    message_id, value, observed, received=None, station=1, sensor=11, pollutant="pm25", unit=MASS_UNIT
+    message_id, value, observed, received=None, station=1, sensor=11, unit=MASS_UNIT
 ) -> tuple:
-    return message_id, station, sensor, pollutant, value, unit, observed, received or observed
+    """A PM2.5 row of the sensor feed."""
+    return message_id, station, sensor, "pm25", value, unit, observed, received or observed
 
 
 def station_body(*sensors: tuple, **fields) -> str:

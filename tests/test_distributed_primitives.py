@@ -26,7 +26,8 @@ def many_partitions(spark):
 
 
 def test_rows_are_numbered_across_partitions(spark):
-    numbered = number_rows(spark.range(1000), [F.desc("id")], "number", start=5)
+    numbered, size = number_rows(spark.range(1000), [F.desc("id")], "number", start=5)
+    assert size == 1000
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     assert rows_of(numbered) == [(999 - n, 5 + n) for n in range(1000)]
 
@@ -35,7 +36,7 @@ def test_a_tie_that_spans_partitions_shares_one_rank(spark):
     levels = [None] * 3 + [7] * 400 + list(range(200))
     rows = spark.createDataFrame(list(enumerate(levels)), "key int, level int")
     ranked = rank_descending(rows, "level", "key", "rank")
-    higher = [0 if v is None else sum(other is None or other > v for other in levels) for v in levels]
+    higher = [0 if v is None else sum(w is None or w > v for w in levels) for v in levels]
     assert sorted_rows(ranked, "key", "rank") == [(key, n + 1) for key, n in enumerate(higher)]
 
 
@@ -48,9 +49,8 @@ def test_series_are_ordered_by_code_point_with_nulls_last(spark):
 def test_medians_are_exact(spark):
     rng = random.Random(1)
     pools = [[-5.0, -0.0, 0.0, 1e9], [7.0], [50 + n / 1e4 for n in range(99)], range(-900, 900)]
-    groups = [
-        [float(v) for v in rng.choices(pool, k=size)] for pool in pools for size in (1, 2, 3, 4, 301, 302)
-    ]
+    sizes = (1, 2, 3, 4, 301, 302)
+    groups = [[float(v) for v in rng.choices(pool, k=size)] for pool in pools for size in sizes]
     rows = [(number, value) for number, values in enumerate(groups) for value in values]
     medians = exact_median(spark.createDataFrame(rows, "number int, v double"), ["number"], "v")
     assert sorted_rows(medians) == [(n, len(g), statistics.median(g)) for n, g in enumerate(groups)]

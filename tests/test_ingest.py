@@ -18,6 +18,7 @@ from tests.builders import (
     registry,
     station_body,
     stations,
+    weather,
     weather_body,
 )
 from tests.compare import assert_same, rows_of, sorted_rows
@@ -80,7 +81,8 @@ def test_ids_continue_the_table_and_a_poll_is_loaded_once(spark, store, cities):
     import_raw_tables({RAW_AIR: air(spark, [("Alder", 5, "2026-06-01")], first_id=40)}, store)
     landing = Landing().add_reading(2, 1, 10).add_reading(2, 2, 20)
     ingest.ingest_polls(landing.frame(spark), cities, store)
-    ingest.ingest_polls(landing.add_reading(1, 1, 11).add_reading(3, 1, 12).frame(spark), cities, store)
+    landing.add_reading(1, 1, 11).add_reading(3, 1, 12)
+    ingest.ingest_polls(landing.frame(spark), cities, store)
     version = store.snapshot().version
     ingest.ingest_polls(landing.frame(spark), cities, store)
 
@@ -127,6 +129,19 @@ def test_a_stopped_run_is_finished_by_the_next(spark, store, cities, tmp_path, s
     assert store.snapshot().version == version
 
 
+def test_models_count_each_row_once_after_the_raw_table_was_compacted(spark, store):
+    rows = air(spark, [("Alder", -1, "2026-06-01"), ("Alder", 9, "2026-06-01")])
+    import_raw_tables({RAW_AIR: rows.where("id = 1"), RAW_WEATHER: weather(spark, [])}, store)
+    scheduled.update_models(store)
+    with store.commit() as commit:
+        commit.append(RAW_AIR, rows.where("id = 2"))
+        commit.compact(RAW_AIR)
+
+    assert scheduled.update_models(store)
+    assert rows_of(store.read(models.TRENDS), "avg_pm25", "num_readings") == [(4, 2)]
+    assert rows_of(store.read(models.TEST_RESULTS).where("NOT passed"), "failures") == [(1,)]
+
+
 def test_messages_are_accepted_unchanged_or_quarantined_once(spark, store):
     sound = [message(1, 0, "2026-07-12"), message(2, 900, "2020-01-01", "2026-07-12")]
     faulty = [message(3, 1, "2026-07-12", unit="ppb"), message(4, 1, "2026-07-13", "2026-07-12")]

@@ -23,7 +23,8 @@ def raw(spark, awkward_dir):
 
 def test_a_build_replaces_the_last_and_can_be_queried_by_name(spark, store):
     for value in (10, 20):
-        built = models.build_models(air(spark, [("Alder", value, "2026-06-01")]), weather(spark, []), store)
+        raw_air = air(spark, [("Alder", value, "2026-06-01")])
+        built = models.build_models(raw_air, weather(spark, []), store)
     assert [spark.table(name).count() for name in built] == [1, 1, 1, 1, 1, 0]
     assert rows_of(spark.sql("SELECT overall_avg_pm25 FROM mart_city_ranking")) == [(20,)]
     assert models.run_data_tests(built[models.STAGING], built[models.TRENDS], store)
@@ -82,11 +83,16 @@ def test_a_dump_restores_to_exactly_its_source_in_another_time_zone(spark, store
 def test_damaged_lines_are_set_aside_and_statements_skipped(spark, store):
     # The statement and the damaged lines are made up for the test.
     times = "2026-05-11 00:00:00\t2026-05-11 00:01:00"
-    texts = [f"1\tAlder\t5\t1.5\t{times}", "DROP TABLE raw_weather;", "2\tAl", f"3\tA\t5\t1,5\t{times}"]
+    texts = [
+        f"1\tAlder\t5\t1.5\t{times}",
+        "DROP TABLE raw_weather;",
+        "2\tAl",
+        f"3\tAlder\t5\t1,5\t{times}",
+    ]
     lines = frame(spark, DUMP_LINES, list(enumerate(texts)))
     backup.restore_dump(lines, store)
     assert rows_of(store.read(RAW_AIR), "line_no", "id") == [(0, 1)]
-    damaged = sorted_rows(store.read(backup.DAMAGED_LINES), "line_no", "reason")
+    damaged = sorted_rows(store.read(backup.DAMAGED_LINES), "line_no", "damage")
     assert damaged == [(2, "field_count"), (3, "unreadable_field")]
     with pytest.raises(ValueError, match="already has"):
         backup.restore_dump(lines, store)
@@ -94,7 +100,8 @@ def test_damaged_lines_are_set_aside_and_statements_skipped(spark, store):
 
 def test_a_backfill_adds_only_what_is_missing_and_only_once(spark, store):
     raw_tables.import_raw_tables({RAW_AIR: air(spark, [("Alder", 1, "2026-05-11")], 70)}, store)
-    texts = [f"1\tAlder\t1\t{v}\t2026-05-{day} 00:00:00\t\\N" for v, day in ((2, 11), (3, 12), (4, 12))]
+    readings = [(2, "2026-05-11"), (3, "2026-05-12"), (4, "2026-05-12")]
+    texts = [f"1\tAlder\t1\t{value}\t{day} 00:00:00\t\\N" for value, day in readings]
     lines = frame(spark, DUMP_LINES, list(enumerate(texts)))
     assert backup.backfill_from_dump(lines, store).count() == 1
     assert backup.backfill_from_dump(lines, store).isEmpty()
@@ -145,15 +152,16 @@ def test_a_trends_update_writes_only_the_days_it_touches(spark, store):
     assert sorted_rows(updated, "city", "outcome") == [("Alder", "updated"), ("Birch", "kept")]
     assert_same(updated.drop("outcome"), marts.trends_from_raw(everything))
     folders = store.snapshot().folders(upserts.INCREMENTAL_TRENDS)
-    assert rows_of(spark.read.parquet(folders[-1]), "city") == [("Alder",)]
+    last_write = spark.read.parquet(f"{store.root}/{upserts.INCREMENTAL_TRENDS}/{folders[-1]}")
+    assert rows_of(last_write, "city") == [("Alder",)]
     assert sorted_rows(upserts.update_trends(everything, store), "outcome") == [("kept",)] * 2
     assert store.snapshot().folders(upserts.INCREMENTAL_TRENDS) == folders
 
 
 def test_a_catalog_refresh_fills_in_without_losing_anything(spark, store):
     upserts.import_stations(stations(spark, [(1, 10, 70), (2, 20, 80)]), store)
-    stale = {"utc": "2020-01-01T00:00:00Z"}
-    landing = Landing().add(1, "station", 1, station_body((7, "o3"), name="New", datetimeLast=stale))
+    stale = station_body((7, "o3"), name="New", datetimeLast={"utc": "2020-01-01T00:00:00Z"})
+    landing = Landing().add(1, "station", 1, stale)
     landing.add(2, "station", 1, '{"results": []}').add(2, "station", 3, station_body())
 
     outcomes = upserts.refresh_station_catalog(landing.frame(spark), store)

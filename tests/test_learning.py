@@ -53,7 +53,8 @@ def test_robust_lines_reach_the_least_huber_cost(spark):
     }
     series = {city: (np.array(x), np.round(y, 2)) for city, (x, y) in series.items()}
     rows = [(city, v, on_day(day)) for city, (x, y) in series.items() for day, v in zip(x, y)]
-    fits = robust_trend_forecast(marts.usable_days(marts.trends_from_raw(air(spark, rows)))).collect()
+    usable = marts.usable_days(marts.trends_from_raw(air(spark, rows)))
+    fits = robust_trend_forecast(usable).collect()
 
     assert {fit.city for fit in fits} == set(series) - {"too short"}
     for fit in fits:
@@ -72,7 +73,7 @@ def test_city_models_agree_with_numpy(spark, store):
     cities["calm"][:, 3] = 4
     cities["twin"][:, 3] = 2 * cities["twin"][:, 1] - cities["twin"][:, 2] + 7
     cities["level"][:, 0] = 65
-    days = [(c, on_day(i), *map(int, day)) for c, table in cities.items() for i, day in enumerate(table)]
+    days = [(city, on_day(i), *cities[city][i].tolist()) for city in cities for i in range(40)]
     days += [("brief", on_day(i), i, i % 3, i % 5, i % 7) for i in range(15, 40)]
     raw_air = air(spark, [(city, pm25, time) for city, time, pm25, *_ in days] + [(None, 1, None)])
     raw_weather = weather(spark, [(city, *measures, time) for city, time, _, *measures in days])
@@ -88,7 +89,8 @@ def test_city_models_agree_with_numpy(spark, store):
         error = np.sqrt(np.mean((np.maximum(design[29:] @ weights, 0) - tomorrow[29:]) ** 2))
         assert (row.train_days, row.test_days) == (29, 10)
         assert row.model_rmse == (None if row.city == "twin" else pytest.approx(error, abs=1e-8))
-        assert row.naive_rmse == pytest.approx(np.sqrt(np.mean((today[29:, 0] - tomorrow[29:]) ** 2)))
+        naive_error = np.sqrt(np.mean((today[29:, 0] - tomorrow[29:]) ** 2))
+        assert row.naive_rmse == pytest.approx(naive_error)
 
 
 def test_the_level_model_beats_guessing_no_change(store, sample):
@@ -157,7 +159,8 @@ def profile_rows(levels_by_city):
 def test_clusters_are_settled(spark):
     levels = np.random.default_rng(3).integers(1, 500, (150, 4)).tolist()
     incomplete = [[1, 2, 3], [1, 2, 3, 0], [1, 2, 3, 501], [1, 2, 3, None]]
-    cities = profiles.cluster_city_profiles(air(spark, profile_rows(levels + incomplete))).toPandas()
+    raw_air = air(spark, profile_rows(levels + incomplete))
+    cities = profiles.cluster_city_profiles(raw_air).toPandas()
 
     numbers = cities.city.str.removeprefix("City ").astype(int)
     points = cities[profiles.DAY_PARTS].to_numpy()
@@ -175,33 +178,47 @@ def test_equal_profiles_share_a_cluster_and_rare_ones_get_their_own(spark, diffe
     assert sorted(cities.cluster_id.value_counts()) == [1] * (different - 1) + [99]
 
 
+def simulated_network(rng, planted, drifting):
+    """Readings that follow the wind and a city-wide smog day, with faults made up for the test."""
+    air_rows, weather_rows = [(None, 1, None), ("Alder", None, on_day(0))], []
+    for city, members in {"Alder": [1, 2, 3, 4, 8], "Birch": [5, 6], "Cedar": [7]}.items():
+        for day in range(40):
+            wind = 14 if day == 15 else round(rng.uniform(2, 5), 1)
+            smog = 4 if day == 33 and len(members) > 1 else 1
+            level = 50 * smog * np.exp(-0.15 * wind + rng.normal(0, 0.05))
+            weather_rows.append((city, 25, 60, wind, on_day(day)))
+            for station in members:
+                drift = np.interp(day, [5, 20], [1, 2.5])
+                gain = drift if station == drifting else 1 + station / 10
+                sound = level * gain * rng.lognormal(0, 0.2, 12)
+                faulty = {
+                    "reads_high": 3 * sound,
+                    "reads_low": 0.3 * sound,
+                    "stuck": [*sound[:4], *[sound[4]] * 8],
+                    "impossible_values": [-999] * 12,
+                }
+                for hour, value in enumerate(faulty.get(planted.get((station, day)), sound)):
+                    air_rows.append((city, round(value, 1), on_day(day, hour), station))
+    return air_rows, weather_rows
+
+
 def test_planted_faults_stand_out_and_real_episodes_do_not(spark):
-    rng = np.random.default_rng(4)
     planted = {
         (1, 20): "reads_high",
         (2, 25): "reads_low",
         (5, 12): "reads_high",
-        (7, 30): "flat",
+        (7, 30): "stuck",
         (3, 8): "impossible_values",
     }
-    factors = {"reads_high": 3, "reads_low": 0.3}
-    air_rows, weather_rows = [(None, 1, None), ("Alder", None, on_day(0))], []
-    for city, members in {"Alder": [1, 2, 3, 4], "Birch": [5, 6], "Cedar": [7]}.items():
-        for day in range(40):
-            storm, smog = day == 15, day == 33 and len(members) > 1
-            wind = 14 if storm else round(rng.uniform(2, 5), 1)
-            weather_rows.append((city, 25, 60, wind, on_day(day)))
-            level = 70 * np.exp(-0.15 * wind + rng.normal(0, 0.05)) * (4 if smog else 1)
-            for station in members:
-                fault = planted.get((station, day))
-                values = level * (1 + station / 10) * factors.get(fault, 1) * rng.lognormal(0, 0.2, 12)
-                values = {"flat": [values[0]] * 12, "impossible_values": [-999] * 12}.get(fault, values)
-                air_rows += [(city, round(v, 1), on_day(day, h), station) for h, v in enumerate(values)]
-
-    scores = faults.score_sensor_faults(air(spark, air_rows * 2), weather(spark, weather_rows)).collect()
-
-    assert len(scores) == 7 * 40
-    suspects = [row for row in scores if row.is_suspect]
-    found = {(r.location_id, (r.reading_date - START.date()).days): r.likely_fault for r in suspects}
-    assert found == planted
-    assert not any(row.over_threshold for row in suspects)
+    air_rows, weather_rows = simulated_network(np.random.default_rng(4), planted, drifting=4)
+    scores = faults.score_sensor_faults(air(spark, air_rows * 2), weather(spark, weather_rows))
+
+    verdicts = {
+        (row.location_id, (row.reading_date - START.date()).days): row.likely_fault
+        for row in scores.collect()
+    }
+    assert len(verdicts) == 8 * 40
+    assert {key: fault for key, fault in verdicts.items() if fault and key[0] != 4} == planted
+    assert {verdicts[4, day] for day in range(6)} == {None}
+    assert {verdicts[4, day] for day in range(15, 40)} == {"drift"}
+    assert scores.where("over_threshold").isEmpty()

@@ -104,7 +104,8 @@ def test_an_unnamed_city_could_be_any_city(spark, unnamed_value, birch_value, ra
 
 
 def test_patterns_compare_rounded_weather_with_unrounded_pollution(joined):
-    assert sorted_rows(joined, "city", "avg_temp", "avg_wind_speed", "weather_pollution_pattern") == [
+    shown = ("city", "avg_temp", "avg_wind_speed", "weather_pollution_pattern")
+    assert sorted_rows(joined, *shown) == [
         ("Alder", 30, 5, config.NORMAL_PATTERN),
         ("Alder", 30, 6, config.WINDY_PATTERN),
         ("Birch", Decimal("20.01"), Decimal("1.50"), config.HUMID_PATTERN),
@@ -166,7 +167,8 @@ def test_data_view_is_newest_first_and_hides_flagged_days_by_default(trends):
 
 
 def test_headline_figures(trends, clean, joined):
-    assert rows_of(panels.dashboard_header(clean)) == [(date(2026, 6, 7), "07 Jun 2026", 5, 500, 575)]
+    header = panels.dashboard_header(clean)
+    assert rows_of(header) == [(date(2026, 6, 7), "07 Jun 2026", 5, 500, 575)]
     assert rows_of(panels.quality_summary(marts.trends_since(trends))) == [(13, 12, 1, 5)]
     assert rows_of(panels.weather_summary(joined)) == [(4, 3, 4.9, 63, 60, 69)]
     assert rows_of(panels.weather_correlations(joined)) == [(4, -0.61, 4, 0.82)]

@@ -1,0 +1,105 @@
+"""Properties of the physical plans that decide whether a query holds up on large input."""
+
+import re
+
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hazeline.operators.joins import join_summary
+from hazeline.operators.weather_effects import readings_with_weather
+from hazeline.queries.index import all_queries
+from tests.builders import weather
+from tests.compare import session_settings
+
+SPLIT_SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def plan(spark, data_root):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings["spark.sql.maxMetadataStringLength"] = "2000"
+    with session_settings(spark, settings):
+        yield lambda name: plan_of(all_queries()[name](spark, str(data_root / "sf0.001")))
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("stage_air_quality", 0),
+        ("quality_violations", 0),
+        ("pollution_trends", 1),
+        ("aqi_categories", 1),
+        ("pollution_weather", 2),
+        ("current_status", 2),
+        ("forecast_next_day", 2),
+        ("backtest_trend_forecast", 2),
+        ("pollution_episodes", 2),
+        ("rolling_trend", 2),
+    ],
+)
+def test_number_of_shuffles(plan, name, shuffles):
+    assert plan(name).count("Exchange") == shuffles
+
+
+def test_the_date_bound_reaches_the_scan_and_unused_columns_do_not(plan):
+    scan = plan("city_leaderboard").partition("FileScan")[2]
+    assert "GreaterThanOrEqual(recorded_at,2026-06-01T00:00)" in scan
+    assert "inserted_at" not in scan and "location_id" not in scan
+
+
+@pytest.mark.parametrize("name", ["ingest_rejects", "freshest_reading", "parse_weather"])
+def test_a_body_is_parsed_once(plan, name):
+    assert plan(name).count("parseJson") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "city_ranking",
+        "unflagged_city_days",
+        "browse_trends",
+        "ingest_rejects",
+        "discover_stations",
+        "select_city_station",
+        "station_failover",
+        "station_peer_deviation",
+        "readings_with_weather",
+        "threshold_alerts",
+    ],
+)
+def test_nothing_is_forced_through_one_task_a_broadcast_or_python(plan, name):
+    # A grand total sends one pre-aggregated row per task to a single partition; nothing else may.
+    rows_to_one_task = r"SinglePartition.*\n(?!.*keys=\[\], functions=\[partial_)"
+    assert not re.search(f"{rows_to_one_task}|Broadcast|Cartesian|EvalPython", plan(name))
+
+
+def test_spark_can_split_a_hot_group_when_its_summary_is_attached(spark):
+    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.greatest("id", F.lit(29_900)))
+    with session_settings(spark, SPLIT_SMALL_SKEW):
+        joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 30_000
+        assert "skew=true" in plan_of(joined)
+
+
+def test_spark_can_split_the_repeats_of_a_frozen_station(spark):
+    repeats = spark.range(30_000, numPartitions=8).selectExpr(
+        "id",
+        "IF(id < 29900, 'Alder', string(id)) AS city",
+        "1.5 AS value",
+        "TIMESTAMP_NTZ '2026-06-01 08:00:00' AS recorded_at",
+    )
+    with session_settings(spark, SPLIT_SMALL_SKEW):
+        observed = weather(spark, [("Alder", 20, 50, 3, "2026-06-01 05:00:00")])
+        matched = readings_with_weather(repeats, observed)
+        assert sum(row.weather_id == 1 for row in matched.collect()) == 29_900
+        assert "skew=true" in plan_of(matched)

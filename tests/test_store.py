@@ -1,7 +1,6 @@
 """Commits are atomic, nothing is overwritten, and keyed tables resolve to their latest change."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -64,8 +63,9 @@ def test_upserts_replace_remove_and_revive_keys(spark, store):
     assert sorted_rows(store.read("keyed")) == expected
 
     asked = pairs(spark, (None, "?"), (2, "?"), (3, "?"))
-    assert sorted_rows(store.snapshot().matching("keyed", asked, ["key"])) == [(None, "b"), (3, "c")]
-    assert sorted_rows(store.snapshot().unseen("keyed", asked, ["key"])) == [(2, "?")]
+    tables = store.snapshot()
+    assert sorted_rows(tables.matching("keyed", asked, ["key"])) == [(None, "b"), (3, "c")]
+    assert sorted_rows(tables.unseen("keyed", asked, ["key"])) == [(2, "?")]
 
     with store.commit() as commit:
         commit.compact("keyed")
@@ -82,7 +82,8 @@ def test_columns_may_be_added_but_not_retyped(spark, store):
         with pytest.raises(SchemaError, match="another key"):
             commit.upsert("log", pairs(spark, (3, "c")), ["key"])
     assert sorted_rows(store.read("log")) == [(1, "a", None), (2, "b", 9)]
-    assert sorted_rows(store.snapshot().read_appended("log", after=1)) == [(2, "b", 9)]
+    tables = store.snapshot()
+    assert sorted_rows(tables.read_after("log", tables.folders("log")[0])) == [(2, "b", 9)]
 
 
 def test_one_old_date_does_not_widen_a_lookup_to_all_history(spark):

@@ -13,7 +13,7 @@ from hazeline.sources.store import Commit
 from hazeline.sources.tables import load, scan_stream
 from hazeline.streaming import daily, ingest, monitors
 from tests.builders import Landing, air, frame, message, registry, weather
-from tests.compare import assert_same, rows_of, run_sql, sorted_rows
+from tests.compare import assert_same, rows_of, run_sql
 
 # Query -> its stream, the tables that it streams, the table it keeps and whether it names cities.
 STREAMS = {
@@ -163,7 +163,8 @@ def test_an_outage_is_stored_while_open_then_closed_then_disproved(spark, store,
 
 def test_a_running_stream_quarantines_a_refused_message_once(spark, store, tmp_path):
     landing = str(tmp_path / "landing")
-    messages = frame(spark, SENSOR_FEED, [message(1, -1, "2026-07-14"), message(2, 5, "2026-07-14")])
+    rows = [message(1, -1, "2026-07-14"), message(2, 5, "2026-07-14")]
+    messages = frame(spark, SENSOR_FEED, rows)
     messages.write.parquet(landing)
     feed, cities = scan_stream(spark, landing, SENSOR_FEED), registry(spark, [("Alder", 1)])
     query = ingest.stream_feed_ingest(feed, cities, store, every=timedelta(milliseconds=200))
