@@ -1,6 +1,9 @@
 """Group cities by the time of day at which their pollution peaks."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+from operator import itemgetter
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +11,14 @@ from pyspark.sql import functions as F
 from hazeline.functions.labels import is_plausible
 from hazeline.functions.logic import present
 from hazeline.functions.numeric import exact_mean
+from hazeline.session import run_together
 from hazeline.sources.scratch import materialize
 
 DAY_PARTS = ["night", "morning", "afternoon", "evening"]
 
 _MAX_ITERATIONS = 300
-_MAX_SEEDS = 20
+_STARTS_AT_ONCE = 4
+_MAX_STARTS = 40
 # Profiles that agree to this many places differ only by floating-point noise.
 _PROFILE_PLACES = 12
 
@@ -39,22 +44,30 @@ def cluster_city_profiles(raw_air: DataFrame, clusters: int = 4) -> DataFrame:
     """The profiles with a ``cluster_id`` from k-means, run until no city changes cluster.
 
     Equal profiles are clustered as one weighted point, so that many copies of one profile cannot
-    take all the starting centres. A start that leaves a cluster empty is tried again.
+    take all the starting centres.
     """
     profiles = materialize(city_profiles(raw_air))
-    features = array_to_vector(F.array(*DAY_PARTS))
     distinct = materialize(profiles.groupBy(*DAY_PARTS).count())
-    wanted = min(clusters, distinct.count())
-    if wanted < 2:
+    clusters = min(clusters, distinct.count())
+    if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
+    features = array_to_vector(F.array(*DAY_PARTS))
+    model = _tightest_clustering(distinct.withColumn("features", features), clusters)
+    return model.transform(profiles.withColumn("features", features)).drop("features")
 
-    points = distinct.withColumn("features", features)
-    kmeans = KMeans(
-        k=wanted, weightCol="count", predictionCol="cluster_id", maxIter=_MAX_ITERATIONS, tol=0.0
-    )
-    for seed in range(_MAX_SEEDS):
-        model = kmeans.setSeed(seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+
+def _tightest_clustering(points: DataFrame, clusters: int) -> KMeansModel:
+    """K-means only finds a local optimum, so several starts compete; all clusters must be used."""
+
+    def fit(seed: int) -> tuple[int, float, KMeansModel]:
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=0.0, weightCol="count")
+        model = kmeans.setPredictionCol("cluster_id").setInitMode("random").fit(points)
+        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        return unused, model.summary.trainingCost, model
+
+    for first_seed in range(0, _MAX_STARTS, _STARTS_AT_ONCE):
+        starts = [partial(fit, first_seed + offset) for offset in range(_STARTS_AT_ONCE)]
+        unused, _, model = min(run_together(points.sparkSession, starts), key=itemgetter(0, 1))
+        if not unused:
             break
-        kmeans.setInitMode("random")
-    return model.transform(profiles.withColumn("features", features)).drop("features")
+    return model

@@ -38,16 +38,18 @@ def exercise_safety(rows: DataFrame, level: str = "avg_pm25") -> DataFrame:
 
 
 def latest_per_city(clean: DataFrame) -> DataFrame:
-    """Each city's last clean day and its last known mean, which may stem from an earlier day."""
-    return _named(clean).groupBy("city").agg(
+    """Each city's last clean day and its last known mean, whose ``level_date`` may be earlier."""
+    level, cities = F.col("avg_pm25"), _named(clean).groupBy("city")
+    return cities.agg(
         F.max("reading_date").alias("reading_date"),
-        _last_known(F.col("avg_pm25")).alias("avg_pm25"),
+        F.max_by(level, _date_if_known(level)).alias("avg_pm25"),
+        F.max(_date_if_known(level)).alias("level_date"),
     )
 
 
 def current_status(clean: DataFrame) -> DataFrame:
     """Each city's latest level with its category, colour and advice."""
-    return health_advice(latest_per_city(clean))
+    return health_advice(latest_per_city(clean).drop("level_date"))
 
 
 def city_leaderboard(clean: DataFrame) -> DataFrame:
@@ -149,7 +151,7 @@ def city_overview(recent: DataFrame, joined: DataFrame) -> DataFrame:
         F.count_if(is_clean).alias("clean_days"),
         F.count_if(~is_clean).alias("flagged_days"),
         F.max(F.when(is_clean, F.col("reading_date"))).alias("latest_date"),
-        _last_known(clean_mean).alias("latest_pm25"),
+        F.max_by(clean_mean, _date_if_known(clean_mean)).alias("latest_pm25"),
         F.avg(clean_mean).alias("avg_pm25"),
     )
     with_weather = joined.groupBy("city").agg(F.count("*").alias("weather_days"))
@@ -161,8 +163,8 @@ def _named(days: DataFrame) -> DataFrame:
     return days.where(F.col("city").isNotNull())
 
 
-def _last_known(level: Column) -> Column:
-    return F.max_by(level, F.when(level.isNotNull(), F.col("reading_date")))
+def _date_if_known(level: Column) -> Column:
+    return F.when(level.isNotNull(), F.col("reading_date"))
 
 
 def _last_date_figures() -> tuple[Column, Column]:

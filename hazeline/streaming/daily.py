@@ -6,14 +6,18 @@ The state has one small entry per row of the trends mart.
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.config import RECENT_SINCE
+from hazeline.functions.logic import present
+from hazeline.functions.times import day_of
 from hazeline.operators import marts, panels, totals
 from hazeline.plans.upserts import DAY_CITY
+from hazeline.session import run_together
 from hazeline.sources.store import Commit, Store
 from hazeline.streaming.sink import write_to_store
 
@@ -22,6 +26,8 @@ LIVE_POLLUTION_WEATHER = "live_pollution_weather"
 LIVE_STATUS = "live_status"
 STATUS_DAYS = "live_status_days"
 
+_LEVEL_BY_DAY = [*totals.CITY_DAY, "avg_pm25"]
+
 
 def stream_daily_trends(
     raw_air: DataFrame, store: Store, every: timedelta | None = None
@@ -59,15 +65,33 @@ def stream_current_status(
     """Keep ``live_status`` current.
 
     When a late spike makes the shown day faulty, the city falls back to its previous clean day,
-    or disappears if it has none. Its recent days are stored for that purpose.
+    or disappears if it has none. Only then are its stored days read; otherwise the new status
+    follows from the old one and the days that changed.
     """
 
     def apply(commit: Commit, changed: DataFrame) -> None:
-        commit.upsert(STATUS_DAYS, changed, totals.CITY_DAY)
-        days = commit.matching(STATUS_DAYS, changed, ["city"])
-        status = panels.current_status(marts.clean_trends(days))
-        newly_faulty = changed.where(F.col("likely_sensor_error"))
-        commit.upsert(LIVE_STATUS, status, ["city"], remove=newly_faulty)
-
-    recent = raw_air.where(F.col("recorded_at") >= F.lit(since).cast("timestamp_ntz"))
+        spoiled = changed.where("likely_sensor_error").select("city")
+        days = marts.clean_trends(changed).select(*_LEVEL_BY_DAY)
+        if LIVE_STATUS in commit:
+            shown = commit.matching(LIVE_STATUS, changed, ["city"])
+            history = marts.clean_trends(commit.matching(STATUS_DAYS, spoiled, ["city"]))
+            earlier = _days_behind(shown).union(history.select(*_LEVEL_BY_DAY))
+            days = days.union(earlier.join(changed, totals.CITY_DAY, "left_anti"))
+        status = panels.health_advice(panels.latest_per_city(days))
+        run_together(
+            store.spark,
+            [
+                partial(commit.upsert, LIVE_STATUS, status, ["city"], remove=spoiled),
+                partial(commit.upsert, STATUS_DAYS, changed, totals.CITY_DAY),
+            ],
+        )
+
+    recent = raw_air.where(day_of("recorded_at") >= since)
     return write_to_store(marts.trends_from_raw(recent), store, LIVE_STATUS, apply, every)
+
+
+def _days_behind(status: DataFrame) -> DataFrame:
+    """The two days that decide a status: the last clean one, and the last one with a level."""
+    last_day = status.select("city", "reading_date", F.lit(None).cast("double").alias("avg_pm25"))
+    last_level = status.where(present("avg_pm25")).select("city", "level_date", "avg_pm25")
+    return last_day.union(last_level)

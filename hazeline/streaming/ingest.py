@@ -45,17 +45,22 @@ def stream_ingest(
     """
 
     def apply(commit: Commit, responses: DataFrame) -> None:
-        times, (requests, answered_before) = run_together(
+        arrived = responses.drop("fetched_at")
+        times, known = run_together(
             store.spark,
-            [partial(_poll_times, commit, responses), partial(_merge_requests, commit, responses)],
+            [partial(_poll_times, commit, responses), partial(_known_requests, commit, arrived)],
         )
-        current = materialize(polls.attach_city(requests.join(times, POLL), registry))
-        outdated = polls.attach_city(answered_before, registry)
-        reject = partial(
-            commit.upsert, REJECTS, polls.ingest_rejects(current), [*POLL_CITY, "feed"], outdated
+        requests = materialize(polls.merge_requests(arrived.unionByName(known)).join(times, POLL))
+        current, outdated = (polls.attach_city(rows, registry) for rows in (requests, known))
+        rejects = polls.ingest_rejects(current)
+        run_together(
+            store.spark,
+            [
+                partial(commit.upsert, REQUESTS, requests.drop("inserted_at"), REQUEST),
+                partial(commit.upsert, REJECTS, rejects, [*POLL_CITY, "feed"], remove=outdated),
+                *(partial(_restate_rows, commit, feed, current, outdated) for feed in feeds),
+            ],
         )
-        restate = (partial(_restate_rows, commit, feed, current, outdated) for feed in feeds)
-        run_together(store.spark, [reject, *restate])
 
     parsed = polls.parse_responses(polls.of_feeds(payloads, feeds))
     return write_to_store(parsed, store, "_".join(["ingest", *feeds]), apply, every)
@@ -97,15 +102,11 @@ def _poll_times(commit: Commit, responses: DataFrame) -> DataFrame:
     return commit.matching(LOADED_POLLS, responses, POLL)
 
 
-def _merge_requests(commit: Commit, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The batch's requests with all their responses so far, and those of them known before."""
-    arrived = responses.drop("fetched_at")
-    known = arrived.limit(0)
-    if REQUESTS in commit:
-        known = materialize(commit.matching(REQUESTS, arrived, REQUEST))
-    merged = polls.merge_requests(arrived.unionByName(known))
-    commit.upsert(REQUESTS, merged, REQUEST)
-    return merged, known
+def _known_requests(commit: Commit, arrived: DataFrame) -> DataFrame:
+    """The responses that earlier batches brought for the requests of this one."""
+    if REQUESTS not in commit:
+        return arrived.limit(0)
+    return materialize(commit.matching(REQUESTS, arrived, REQUEST))
 
 
 def _restate_rows(commit: Commit, feed: str, current: DataFrame, outdated: DataFrame) -> None:
