@@ -102,8 +102,11 @@ def scheduled_run(work: Workspace) -> bool:
 
 
 def refresh_dashboard(work: Workspace) -> None:
-    """Publish every dashboard panel."""
-    dashboard.refresh_dashboard(work.table(RAW_AIR), work.table(RAW_WEATHER), work.store)
+    """Publish every dashboard panel, from the store's marts if it has them."""
+    if models.TRENDS in work.store.snapshot():
+        dashboard.refresh_from_models(work.store)
+    else:
+        dashboard.refresh_dashboard(work.table(RAW_AIR), work.table(RAW_WEATHER), work.store)
 
 
 def validate_feed(work: Workspace) -> None:
@@ -265,7 +268,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    tests_passed = JOBS[args.name](Workspace(spark, args.data, Store(spark, args.store), args.dump))
+    store = Store(spark, args.store)
+    tests_passed = JOBS[args.name](Workspace(spark, args.data, store, args.dump))
+    if args.database:
+        served = set(store.snapshot()) & {*models.STORED_MODELS, *dashboard.TABLES}
+        store.register_in_catalog(args.database, served)
     return TESTS_FAILED if tests_passed is False else 0
 
 
@@ -296,6 +303,11 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _listing(functions: dict[str, Callable]) -> str:
+    summaries = {name: inspect.getdoc(f).splitlines()[0] for name, f in functions.items()}
+    return "\n".join(f"  {name:<32}{summary}" for name, summary in summaries.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     session, data, store, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     session.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -308,13 +320,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hazeline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, summary: str, handler: Callable, options: list, choices: dict = {}):
-        listing = (f"  {key:<32}{inspect.getdoc(f).splitlines()[0]}" for key, f in choices.items())
+    def command(name: str, summary: str, handler: Callable, options: list, choices=None):
         sub = commands.add_parser(
             name,
             help=summary,
             parents=[*options, session],
-            epilog="\n".join(listing),
+            epilog=_listing(choices or {}),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         if choices:
@@ -325,6 +336,7 @@ def _parser() -> argparse.ArgumentParser:
     command("query", "compute one result", _query, [data, output], all_queries())
     run = command("run", "run a batch job", _run, [data, store], JOBS)
     run.add_argument("--dump", help="file or folder of dump text")
+    run.add_argument("--database", help="metastore database in which to show models and panels")
     stream = command("stream", "run a streaming job", _stream, [data, store], STREAMS)
     stream.add_argument("--every", type=float, help="keep running, with seconds between batches")
     stream.add_argument("--files-per-batch", type=int, help="limit the size of a batch")

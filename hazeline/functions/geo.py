@@ -29,8 +29,11 @@ def to_point(latitude: Column, longitude: Column) -> Column:
     A grid over these coordinates has no seam at the date line and no crowding at the poles.
     """
     lat, lon = F.radians(latitude), F.radians(longitude)
-    direction = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return F.struct(*((EARTH_RADIUS_M * part).alias(axis) for axis, part in zip(AXES, direction)))
+    return F.struct(
+        (EARTH_RADIUS_M * F.cos(lat) * F.cos(lon)).alias("x"),
+        (EARTH_RADIUS_M * F.cos(lat) * F.sin(lon)).alias("y"),
+        (EARTH_RADIUS_M * F.sin(lat)).alias("z"),
+    )
 
 
 def grid_cell(point: Column, side: float) -> Column:

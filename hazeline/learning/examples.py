@@ -24,7 +24,7 @@ def weather_means(raw_weather: DataFrame) -> DataFrame:
     means = (totals.mean_of(measure).cast("double").alias(measure) for measure in WEATHER_MEANS)
     bounded = (clamp(F.col(measure), *limits) for measure, limits in FEATURE_RANGES.items())
     days = day_totals.select(*CITY_DAY, *means).dropna()
-    return days.withColumns(dict(zip(WEATHER_FEATURES, bounded)))
+    return days.withColumns(dict(zip(WEATHER_FEATURES, bounded, strict=True)))
 
 
 def next_day_examples(
@@ -44,7 +44,7 @@ def next_day_examples(
         marts.usable_days(marts.trends_from_raw(raw_air))
         .join(weather_means(raw_weather), CITY_DAY, "left")
         .withColumn("day_number", F.unix_date("reading_date"))
-        .withColumns(dict(zip(HISTORY_FEATURES, history)))
+        .withColumns(dict(zip(HISTORY_FEATURES, history, strict=True)))
         .withColumn("actual_pm25", F.max("avg_pm25").over(by_date.rangeBetween(1, 1)))
     )
     return (

@@ -61,9 +61,9 @@ def load_copy_text(lines: DataFrame, table: str) -> DataFrame:
 
 
 def _typed_row(texts: Column, table: str) -> Column:
-    schema = SCHEMAS[table]
-    values = (parse_field(texts[i], field.dataType) for i, field in enumerate(schema))
-    return F.struct(*(value.alias(name) for value, name in zip(values, schema.names)))
+    fields = enumerate(SCHEMAS[table])
+    values = (parse_field(texts[i], field.dataType).alias(field.name) for i, field in fields)
+    return F.struct(*values)
 
 
 def _lost_a_field(texts: Column, table: str) -> Column:

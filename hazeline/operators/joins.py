@@ -31,7 +31,7 @@ def grid_join(
     """
     side = 2 * reach
     cells = [f"_cell_{axis}" for axis in AXES]
-    for cell, axis in zip(cells, AXES):
+    for cell, axis in zip(cells, AXES, strict=True):
         lowest = F.floor((probe_point[axis] - reach) / side)
         probes = probes.withColumn(cell, F.explode(F.array(lowest, lowest + 1)))
         targets = targets.withColumn(cell, F.floor(target_point[axis] / side))

@@ -21,9 +21,6 @@ WEATHER_MEANS = {
     "wind_speed": "avg_wind_speed",
 }
 
-# Columns that merge by taking an extreme; all others are added up.
-_EXTREMES = {"max_pm25": F.max, "first_inserted_at": F.min, "last_inserted_at": F.max}
-
 
 def air_terms(staged: DataFrame) -> DataFrame:
     """Each staged PM2.5 row as a total of its own."""
@@ -33,8 +30,6 @@ def air_terms(staged: DataFrame) -> DataFrame:
         *_sum_and_count("pm25_value", "pm25"),
         F.col("pm25_value").alias("max_pm25"),
         F.lit(1).cast("long").alias("num_readings"),
-        F.col("inserted_at").alias("first_inserted_at"),
-        F.col("inserted_at").alias("last_inserted_at"),
     )
 
 
@@ -49,7 +44,10 @@ def weather_terms(raw_weather: DataFrame) -> DataFrame:
 
 
 def merge_totals(totals: DataFrame) -> DataFrame:
-    """One row per city-day; a null city or date forms groups of its own."""
+    """One row per city-day; a null city or date forms groups of its own.
+
+    Columns named ``min_*`` and ``max_*`` keep their extreme, and all others are added up.
+    """
     measures = [field for field in totals.schema if field.name not in CITY_DAY]
     return totals.groupBy(*CITY_DAY).agg(*(_merged(field).alias(field.name) for field in measures))
 
@@ -87,7 +85,9 @@ def _sum_and_count(column: str, measure: str) -> tuple[Column, Column]:
 
 
 def _merged(field: StructField) -> Column:
-    if field.name in _EXTREMES:
-        return _EXTREMES[field.name](field.name)
+    if field.name.startswith("min_"):
+        return F.min(field.name)
+    if field.name.startswith("max_"):
+        return F.max(field.name)
     total = F.sum(field.name)
     return total.cast(TOTAL) if isinstance(field.dataType, DecimalType) else total

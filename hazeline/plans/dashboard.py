@@ -1,4 +1,4 @@
-"""Publish every dashboard panel as a table."""
+"""Publish every dashboard panel as a table. All panels change together, in one commit."""
 
 from datetime import date
 from functools import partial
@@ -8,48 +8,62 @@ from pyspark.sql import DataFrame
 from hazeline.config import RECENT_SINCE
 from hazeline.operators import marts, panels
 from hazeline.operators.forecast import forecast_next_day
+from hazeline.plans import models
 from hazeline.session import run_together
 from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Commit, Store
 
 OVERVIEW = "city_overview"
+
+# Panel -> its operator and the inputs that it takes; ``operators.panels`` explains their names.
+PANELS = {
+    OVERVIEW: (panels.city_overview, "recent", "joined"),
+    "browse_trends": (partial(panels.browse_trends, include_flagged=True), "recent"),
+    "quality_summary": (panels.quality_summary, "recent"),
+    "dashboard_header": (panels.dashboard_header, "clean"),
+    "city_list": (panels.city_list, "clean"),
+    "current_status": (panels.current_status, "clean"),
+    "city_leaderboard": (panels.city_leaderboard, "clean"),
+    "city_series": (panels.city_series, "clean"),
+    "forecast_next_day": (forecast_next_day, "clean"),
+    "weather_summary": (panels.weather_summary, "joined"),
+    "pattern_counts": (panels.pattern_counts, "joined"),
+    "weather_correlations": (panels.weather_correlations, "joined"),
+}
 WEATHER_SCATTER = "weather_scatter"
+TABLES = (*PANELS, WEATHER_SCATTER)
 
 
 def refresh_dashboard(
     raw_air: DataFrame, raw_weather: DataFrame, store: Store, since: date = RECENT_SINCE
 ) -> DataFrame:
-    """Replace all panels at once and return the overview per city.
+    """Replace all panels from the raw tables and return the overview per city.
 
     Each raw table is read a single time, so all panels show the same state of the data.
     """
     trends = materialize(marts.trends_from_raw(raw_air))
+    joined = marts.pollution_weather(trends, marts.daily_city_weather(raw_weather))
+    with store.commit() as commit:
+        return _write_panels(commit, marts.trends_since(trends, since), joined)
+
+
+def refresh_from_models(store: Store, since: date = RECENT_SINCE) -> DataFrame:
+    """Do the same from the store's latest marts, without reading any raw row."""
     with store.commit() as commit:
-        joined = marts.pollution_weather(trends, marts.daily_city_weather(raw_weather))
-        joined = commit.replace(WEATHER_SCATTER, joined)
-        write_panels(commit, marts.trends_since(trends, since), joined)
-    return store.read(OVERVIEW)
-
-
-def write_panels(commit: Commit, recent: DataFrame, joined: DataFrame) -> None:
-    """Write the panels, side by side, from the recent trends and the weather mart."""
-    clean = marts.clean_trends(recent)
-    builders = {
-        OVERVIEW: partial(panels.city_overview, recent, joined),
-        "browse_trends": partial(panels.browse_trends, recent, include_flagged=True),
-        "dashboard_header": partial(panels.dashboard_header, clean),
-        "city_list": partial(panels.city_list, clean),
-        "current_status": partial(panels.current_status, clean),
-        "city_leaderboard": partial(panels.city_leaderboard, clean),
-        "city_series": partial(panels.city_series, clean),
-        "forecast_next_day": partial(forecast_next_day, clean),
-        "weather_summary": partial(panels.weather_summary, joined),
-        "pattern_counts": partial(panels.pattern_counts, joined),
-        "weather_correlations": partial(panels.weather_correlations, joined),
-        "quality_summary": partial(panels.quality_summary, recent),
+        recent = marts.trends_since(commit.read(models.TRENDS), since)
+        return _write_panels(commit, recent, commit.read(models.POLLUTION_WEATHER))
+
+
+def _write_panels(commit: Commit, recent: DataFrame, joined: DataFrame) -> DataFrame:
+    inputs = {
+        "recent": recent,
+        "clean": marts.clean_trends(recent),
+        "joined": commit.replace(WEATHER_SCATTER, joined),
     }
 
     def write(panel: str) -> None:
-        commit.replace(panel, builders[panel]())
+        operator, *takes = PANELS[panel]
+        commit.replace(panel, operator(*(inputs[name] for name in takes)))
 
-    run_together(commit.spark, [partial(write, panel) for panel in builders])
+    run_together(commit.spark, [partial(write, panel) for panel in PANELS])
+    return commit.read(OVERVIEW)

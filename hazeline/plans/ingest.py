@@ -8,11 +8,13 @@ jobs handle responses that trickle in.
 import logging
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from hazeline.config import TRACKED_POLLUTANTS
 from hazeline.operators import polls
+from hazeline.operators.joins import join_summary
 from hazeline.operators.polls import AIR, POLL, WEATHER
 from hazeline.plans.raw_tables import with_new_ids
 from hazeline.schemas import RAW_AIR, RAW_WEATHER, SCHEMAS
@@ -30,6 +32,11 @@ FEED_TABLES = {AIR: RAW_AIR, WEATHER: RAW_WEATHER}
 POLL_CITY = ["poll_id", "city"]
 
 
+class _NewPolls(NamedTuple):
+    times: DataFrame
+    city_requests: DataFrame
+
+
 def ingest_polls(
     payloads: DataFrame, registry: DataFrame, store: Store, feeds: Sequence[str] = (AIR, WEATHER)
 ) -> dict[tuple[str, str], int]:
@@ -38,14 +45,18 @@ def ingest_polls(
     Returns the number of skipped cities per feed and reason.
     """
     with store.commit() as commit:
-        requests = _new_requests(commit, LOADED_POLLS, polls.of_feeds(payloads, feeds), registry)
-        if requests is None:
+        new = _new_polls(commit, LOADED_POLLS, polls.of_feeds(payloads, feeds), registry)
+        if new is None:
             return {}
-        appends = (
-            partial(_append, commit, FEED_TABLES[feed], raw_rows(requests, feed), POLL_CITY)
-            for feed in feeds
+        rows = {FEED_TABLES[feed]: raw_rows(new.city_requests, feed) for feed in feeds}
+        skipped, *_ = run_together(
+            store.spark,
+            [
+                partial(_reject, commit, new.city_requests),
+                partial(commit.append, LOADED_POLLS, new.times),
+                *(partial(_append, commit, table, rows[table], POLL_CITY) for table in rows),
+            ],
         )
-        skipped, *_ = run_together(store.spark, [partial(_reject, commit, requests), *appends])
     for (feed, reason), cities in sorted(skipped.items()):
         log.info("%s: skipped a city %d times: %s", feed, cities, reason)
     return skipped
@@ -59,14 +70,20 @@ def ingest_pollutants(
 ) -> None:
     """Append the freshest reading per new poll, city and pollutant to ``raw_pollutants``."""
     with store.commit() as commit:
-        air_payloads = polls.of_feeds(payloads, [AIR])
-        requests = _new_requests(commit, LOADED_POLLUTANT_POLLS, air_payloads, registry)
-        if requests is not None:
-            key = [*POLL_CITY, "pollutant"]
-            rows = polls.air_readings(requests, pollutants).select(
-                *key, "location_id", "sensor_id", "value", "recorded_at", "inserted_at"
-            )
-            _append(commit, RAW_POLLUTANTS, rows, key)
+        new = _new_polls(commit, LOADED_POLLUTANT_POLLS, polls.of_feeds(payloads, [AIR]), registry)
+        if new is None:
+            return
+        key = [*POLL_CITY, "pollutant"]
+        rows = polls.air_readings(new.city_requests, pollutants).select(
+            *key, "location_id", "sensor_id", "value", "recorded_at", "inserted_at"
+        )
+        run_together(
+            store.spark,
+            [
+                partial(commit.append, LOADED_POLLUTANT_POLLS, new.times),
+                partial(_append, commit, RAW_POLLUTANTS, rows, key),
+            ],
+        )
 
 
 def raw_rows(city_requests: DataFrame, feed: str) -> DataFrame:
@@ -82,21 +99,21 @@ def polled_content(stored: DataFrame) -> DataFrame:
     return stored.select("poll_id", *(name for name in stored.columns if name not in bookkeeping))
 
 
-def _new_requests(
+def _new_polls(
     commit: Commit, ledger: str, payloads: DataFrame, registry: DataFrame
-) -> DataFrame | None:
-    """List the polls that ``ledger`` lacks and return their requests per city, if there are any.
+) -> _NewPolls | None:
+    """The polls that ``ledger`` lacks, if there are any.
 
     Finding them reads no bodies, and bodies outside their range of ids are never parsed.
     """
-    new_polls = polls.poll_times(payloads)
+    times = polls.poll_times(payloads)
     if ledger in commit:
-        new_polls = materialize(new_polls.join(commit.read(ledger), POLL, "left_anti"))
-        if new_polls.isEmpty():
+        times = materialize(times.join(commit.read(ledger), POLL, "left_anti"))
+        if times.isEmpty():
             return None
-        payloads = payloads.where(covering(new_polls, "poll_id"))
-    requests = polls.poll_requests(payloads).join(commit.append(ledger, new_polls), POLL)
-    return materialize(polls.attach_city(requests, registry))
+        payloads = payloads.where(covering(times, "poll_id"))
+    requests = join_summary(polls.poll_requests(payloads), times, POLL)
+    return _NewPolls(times, materialize(polls.attach_city(requests, registry)))
 
 
 def _append(commit: Commit, table: str, rows: DataFrame, order: list[str]) -> None:

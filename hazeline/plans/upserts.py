@@ -1,11 +1,9 @@
 """Tables that are kept current by merging each load into the rows it touches."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import day_of, time_literal
+from hazeline.functions.times import day_of
 from hazeline.operators import catalog, marts, measurements, totals
 from hazeline.schemas import STATIONS, require_schema
 from hazeline.session import run_together
@@ -19,7 +17,7 @@ INCREMENTAL_TRENDS = "incremental_trends"
 # Keys lead with the date, by which lookups skip the days that a load does not touch.
 DAY_CITY = ["reading_date", "city"]
 _MEASUREMENT_KEY = ["reading_date", *measurements.MEASUREMENT]
-_TRENDS_LOADED_THROUGH = f"{INCREMENTAL_TRENDS}.loaded_through"
+_TRENDS_PROGRESS = f"{INCREMENTAL_TRENDS}.merged_through"
 
 
 def upsert_measurements(load: DataFrame, store: Store) -> None:
@@ -42,23 +40,23 @@ def upsert_measurements(load: DataFrame, store: Store) -> None:
 def update_trends(raw_air: DataFrame, store: Store) -> DataFrame:
     """Merge the rows loaded since the last update into the stored trends, however old their day.
 
-    Progress is kept as the highest ``inserted_at`` seen, so rows must appear in that order.
-    Returns the whole table with the ``outcome`` of this update for each city-day.
+    A row is new if its ``inserted_at`` or its ``id`` is higher than any merged before; the id
+    catches backfills, which keep their old load times. Returns the whole table with the
+    ``outcome`` of this update for each city-day.
     """
     with store.commit() as commit:
-        mark = commit.marks.get(_TRENDS_LOADED_THROUGH)
-        loaded_through = time_literal(datetime.fromisoformat(mark)) if mark else F.lit(None)
-        new_rows = raw_air.where(F.col("inserted_at") > loaded_through) if mark else raw_air
-        terms = totals.air_terms(marts.stage_air_quality(new_rows))
-        added = materialize(totals.merge_totals(terms))
-        newest = added.agg(F.max("last_inserted_at")).first()[0]
-        if newest or INCREMENTAL_TRENDS not in commit:
-            merged = totals.merge_totals(commit.with_stored(INCREMENTAL_TRENDS, added, DAY_CITY))
-            commit.upsert(INCREMENTAL_TRENDS, _with_trend_columns(merged), DAY_CITY)
-            commit.marks[_TRENDS_LOADED_THROUGH] = newest and newest.isoformat()
+        this_update = F.lit(commit.version)
+        new_rows = _take_new_rows(commit, raw_air)
+        if new_rows is not None:
+            added = totals.merge_totals(totals.air_terms(marts.stage_air_quality(new_rows)))
+            added = added.withColumns({"min_update": this_update, "max_update": this_update})
+            if INCREMENTAL_TRENDS in commit:
+                touched = commit.with_stored(INCREMENTAL_TRENDS, materialize(added), DAY_CITY)
+                added = totals.merge_totals(touched)
+            commit.upsert(INCREMENTAL_TRENDS, _with_trend_columns(added), DAY_CITY)
     outcome = (
-        F.when(F.col("last_inserted_at") <= loaded_through, "kept")
-        .when(F.col("first_inserted_at") <= loaded_through, "updated")
+        F.when(F.col("max_update") < this_update, "kept")
+        .when(F.col("min_update") < this_update, "updated")
         .otherwise("inserted")
     )
     return store.read(INCREMENTAL_TRENDS).select(
@@ -98,6 +96,22 @@ def _merge_measurements(commit: Commit, load: DataFrame) -> None:
     commit.upsert(MEASUREMENTS, merged, _MEASUREMENT_KEY)
 
 
+def _take_new_rows(commit: Commit, raw_air: DataFrame) -> DataFrame | None:
+    """The rows beyond the progress mark, which is moved past them; None if nothing is to do."""
+    mark = commit.marks.get(_TRENDS_PROGRESS, {})
+    if mark:
+        loaded_later = F.col("inserted_at") > F.lit(mark["inserted_at"]).cast("timestamp_ntz")
+        raw_air = raw_air.where(loaded_later | (F.col("id") > mark["id"]))
+    last_id, last_load = raw_air.agg(F.max("id"), F.max("inserted_at")).first()
+    if last_id is None:
+        return None if INCREMENTAL_TRENDS in commit else raw_air
+    reached = {"id": last_id, "inserted_at": last_load.isoformat(timespec="microseconds")}
+    commit.marks[_TRENDS_PROGRESS] = {
+        column: max(highest, mark.get(column, highest)) for column, highest in reached.items()
+    }
+    return raw_air
+
+
 def _with_trend_columns(day_totals: DataFrame) -> DataFrame:
     """The stored trends keep their sums and counts, so that a later row can be merged in."""
     mean = totals.mean_of("pm25").cast("double")

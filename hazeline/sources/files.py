@@ -5,6 +5,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with its file system and from its root, so that it means the same everywhere."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name of the file that sorts last among those matching a glob pattern."""
     file_system, path = _resolve(spark, pattern)

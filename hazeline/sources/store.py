@@ -99,10 +99,13 @@ class Snapshot:
         return rows.union(self.matching(name, rows, on).select(*rows.columns))
 
     def unseen(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` that agree with no stored row in the ``on`` columns."""
+        """Those of ``rows`` that agree with no stored row in the ``on`` columns.
+
+        Finding the matches first lets Spark broadcast a small batch and leave the table unshuffled.
+        """
         if name not in self or not set(on) <= set(self._tables[name].columns):
             return rows
-        return _filter_join(rows, self.read(name).where(covering(rows, on[0])), on, "anti")
+        return _filter_join(rows, self.matching(name, rows, on), on, "anti")
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         if name not in self:
@@ -214,6 +217,19 @@ class Store:
         for name in snapshot if names is None else names:
             snapshot.read(name).createOrReplaceTempView(name)
 
+    def register_in_catalog(self, database: str, names: Iterable[str]) -> None:
+        """Point lasting views in the metastore at tables that jobs replace whole.
+
+        Other sessions and BI tools then find them by name. Call this again after each commit.
+        """
+        snapshot = self.snapshot()
+        for name in names:
+            if len(folders := snapshot.folders(name)) != 1:
+                raise ValueError(f"{name} is not stored as a single folder")
+            view = f"{database}.{name}"
+            source = f"parquet.`{files.qualified(self.spark, self.root)}/{name}/{folders[0]}`"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
+
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Publish what the block wrote when it ends, unless it raises or changed nothing."""

@@ -33,7 +33,7 @@ def replay(start: Callable[..., StreamingQuery], *sources: Sequence[DataFrame])
     landings = [scratch_folder(spark, "landing") for _ in sources]
     for deliveries in zip(*sources, strict=True):
         streams = []
-        for delivery, landing in zip(deliveries, landings):
+        for delivery, landing in zip(deliveries, landings, strict=True):
             delivery.write.parquet(landing, mode="append")
             streams.append(spark.readStream.schema(delivery.schema).parquet(landing))
         start(*streams).awaitTermination()

@@ -25,15 +25,19 @@ def write_to_store(
 
     The stream looks for input ``every`` so often; without that it ends once it has caught up.
     """
-    last_batch = f"{name}.last_batch"
+    progress = f"{name}.progress"
 
     def process(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Even a skipped batch has to be computed, for that is what advances the stream's state.
         rows = materialize(batch)
         with store.commit() as commit:
-            if number > commit.marks.get(last_batch, -1):
+            applied = commit.marks.get(progress, {"stream_id": stream_id, "batch": -1})
+            if applied["stream_id"] != stream_id:
+                raise RuntimeError(f"{name} lost its checkpoint; start it again in a new store")
+            if number > applied["batch"]:
                 apply(commit, rows)
-                commit.marks[last_batch] = number
+                commit.marks[progress] = {"stream_id": stream_id, "batch": number}
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -27,9 +27,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     actual, expected = _table(actual), _table(expected)
     assert _columns(actual) == _columns(expected)
     found, wanted = _sorted_rows(actual), _sorted_rows(expected)
-    for row, other in zip(found, wanted):
+    for row, other in zip(found, wanted, strict=True):
         assert all(map(_equal, row, other)), f"{actual.column_names}\n{row}\n!=\n{other}"
-    assert len(found) == len(wanted)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -74,7 +73,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
     order = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in order])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
 
 
 def _sort_key(row: tuple) -> list[tuple]:

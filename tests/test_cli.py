@@ -20,10 +20,11 @@ def test_a_query_is_written_as_parquet(spark, data_root, tmp_path):
     assert spark.read.parquet(output).where("pollution_rank = 1").count() > 0
 
 
-def test_jobs_build_on_one_another_and_report_failed_tests(store, places, capsys):
+def test_jobs_build_on_one_another_and_report_failed_tests(spark, store, places, capsys):
     assert cli.main(["run", "import_raw", *places]) == 0
     imported = store.read(RAW_AIR).count()
-    assert cli.main(["run", "scheduled_run", *places]) == cli.TESTS_FAILED
+    assert cli.main(["run", "scheduled_run", "--database", "default", *places]) == cli.TESTS_FAILED
+    assert spark.newSession().table("default.mart_city_ranking").count() > 0
     assert store.read(RAW_AIR).count() > imported
 
     assert cli.main(["sql", "--store", store.root, "SELECT count(*) FROM stg_air_quality"]) == 0

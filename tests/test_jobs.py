@@ -31,9 +31,11 @@ def test_a_build_replaces_the_last_and_can_be_queried_by_name(spark, store):
 
 
 def test_a_refresh_replaces_every_panel(spark, store, raw, awkward_dir):
-    dashboard.refresh_dashboard(air(spark, [("Gone", 1, "2026-06-01")]), weather(spark, []), store)
+    models.build_models(air(spark, [("Gone", 1, "2026-06-01")]), weather(spark, []), store)
+    assert rows_of(dashboard.refresh_from_models(store), "city", "clean_days") == [("Gone", 1)]
     dashboard.refresh_dashboard(raw[RAW_AIR], raw[RAW_WEATHER], store)
-    panels = set(store.snapshot()) - {dashboard.OVERVIEW, dashboard.WEATHER_SCATTER}
+    others = {dashboard.OVERVIEW, dashboard.WEATHER_SCATTER, *models.STORED_MODELS}
+    panels = set(store.snapshot()) - others
     assert len(panels) == 11
     for panel in panels:
         assert_same(store.read(panel), run_sql(equivalent_sql()[panel], awkward_dir))
@@ -158,6 +160,14 @@ def test_a_trends_update_writes_only_the_days_it_touches(spark, store):
     assert store.snapshot().folders(upserts.INCREMENTAL_TRENDS) == folders
 
 
+def test_a_trends_update_notices_rows_with_an_old_load_time_or_a_low_id(spark, store):
+    raw_air = air(spark, [])
+    for row_id, loaded in ((5, "2026-06-02"), (6, "2020-01-01"), (1, "2026-06-03")):
+        raw_air = raw_air.union(air(spark, [("Alder", 10, "2020-01-01", 1, loaded)], row_id))
+        updated = upserts.update_trends(raw_air, store)
+        assert rows_of(updated, "num_readings") == [(raw_air.count(),)]
+
+
 def test_a_catalog_refresh_fills_in_without_losing_anything(spark, store):
     upserts.import_stations(stations(spark, [(1, 10, 70), (2, 20, 80)]), store)
     stale = station_body((7, "o3"), name="New", datetimeLast={"utc": "2020-01-01T00:00:00Z"})

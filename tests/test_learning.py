@@ -52,7 +52,7 @@ def test_robust_lines_reach_the_least_huber_cost(spark):
         "too short": ([0, 1, 2], [1, 2, 3]),
     }
     series = {city: (np.array(x), np.round(y, 2)) for city, (x, y) in series.items()}
-    rows = [(city, v, on_day(day)) for city, (x, y) in series.items() for day, v in zip(x, y)]
+    rows = [(city, y[i], on_day(x[i])) for city, (x, y) in series.items() for i in range(len(x))]
     usable = marts.usable_days(marts.trends_from_raw(air(spark, rows)))
     fits = robust_trend_forecast(usable).collect()
 
@@ -135,7 +135,7 @@ def test_a_forecast_uses_nothing_from_its_own_day_on(sample):
 
 @pytest.mark.parametrize("first_day", [31, 28, 27])
 def test_models_cope_with_no_or_hardly_any_training_examples(spark, store, first_day):
-    levels = list(zip(range(first_day, 35), [130, -5, 130, 20, 20, 20, 20, 20]))
+    levels = list(enumerate([130, -5, 130, 20, 20, 20, 20, 20], first_day))
     raw_air = air(spark, [("Alder", level, on_day(day)) for day, level in levels])
     raw_weather = weather(spark, [("Alder", 20, 50, 3, on_day(day)) for day, _ in levels])
     examples = next_day_examples(raw_air, raw_weather)

@@ -8,7 +8,7 @@ import pytest
 from hazeline import config
 from hazeline.operators import marts, panels, quality
 from hazeline.operators.forecast import forecast_next_day
-from tests.builders import air, weather
+from tests.builders import air, registry, weather
 from tests.compare import rows_of, sorted_rows
 
 
@@ -203,3 +203,15 @@ def test_a_missing_flag_fails_but_a_needless_one_passes(spark):
     assert rows_of(quality.check_flag_consistency(stored)) == [(501, False)]
     report = quality.quality_report(marts.stage_air_quality(air(spark, [])), stored)
     assert rows_of(report.where("NOT passed")) == [("flag_consistency", 1, False)]
+
+
+def test_a_respelled_name_is_matched_only_to_an_unambiguous_city(spark):
+    cities = registry(spark, [("Cédar Hill", 1), ("Elm", 2), ("ELM", 3)])
+    names = ["Cédar Hill", "cedar  hill\u00a0", "Ce\u0301dar Hill", "elm", "Fir", None]
+    found = quality.unregistered_cities(air(spark, [(name, 1, None) for name in names]), cities)
+    assert dict(rows_of(found, "city", "likely_city")) == {
+        names[1]: "Cédar Hill",
+        names[2]: "Cédar Hill",
+        "elm": None,
+        "Fir": None,
+    }

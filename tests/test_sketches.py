@@ -39,7 +39,7 @@ def test_pm25_percentiles(raw):
 
 def test_load_lag(raw):
     lags = {}
-    for feed, table in zip(("air", "weather"), raw):
+    for feed, table in zip(("air", "weather"), raw, strict=True):
         rows = as_pandas(table).dropna(subset=["recorded_at"])
         seconds = (rows.inserted_at - rows.recorded_at) // np.timedelta64(1, "s")
         lags |= {(feed, day): part for day, part in seconds.groupby(rows.inserted_at.dt.date)}

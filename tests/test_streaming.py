@@ -94,6 +94,14 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(
             assert stored.select("id").dropna().distinct().count() == expected.num_rows
 
 
+def test_a_stream_without_its_checkpoint_fails_rather_than_skip_batches(spark, store, tmp_path):
+    with store.commit() as commit:
+        commit.marks[f"{daily.LIVE_TRENDS}.progress"] = {"stream_id": "an earlier one", "batch": 9}
+    feeder = Feeder(spark, tmp_path, partial(daily.stream_daily_trends, store=store), [RAW_AIR])
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        feeder.deliver(raw_air_quality=air(spark, [("Alder", 10, "2026-06-01")]))
+
+
 def test_a_late_spike_makes_a_city_fall_back_and_then_disappear(spark, store, tmp_path):
     feeder = Feeder(spark, tmp_path, partial(daily.stream_current_status, store=store), [RAW_AIR])
 
@@ -174,5 +182,6 @@ def test_a_running_stream_quarantines_a_refused_message_once(spark, store, tmp_p
         query.processAllAvailable()
     finally:
         query.stop()
+    assert store.snapshot().marks["feed_ingest.progress"]["stream_id"] == query.id
     assert rows_of(store.read(ingest.REFUSED_MESSAGES), "verdict") == [("negative_value",)]
     assert rows_of(store.read(RAW_AIR), "recorded_at") == [(datetime(2026, 7, 14, 5, 30),)]
