@@ -38,7 +38,7 @@ from hazeline.sources import jdbc
 from hazeline.sources.dump_files import read_lines
 from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Store
-from hazeline.sources.tables import load, load_raw_tables, scan_stream, table_path
+from hazeline.sources.tables import load, load_raw_tables, locate, scan_stream, table_path
 from hazeline.streaming import daily, monitors
 from hazeline.streaming import ingest as live_ingest
 
@@ -65,7 +65,8 @@ class Workspace:
 
     def arrivals(self, name: str) -> DataFrame:
         """The files that land in an input table's folder, as a stream."""
-        return scan_stream(self.spark, table_path(self.data_dir, name), name, self.files_per_batch)
+        path = locate(self.spark, self.data_dir, name)
+        return scan_stream(self.spark, path, name, self.files_per_batch)
 
 
 def import_raw(work: Workspace) -> None:
@@ -96,7 +97,7 @@ def build_models(work: Workspace) -> bool:
 
 def scheduled_run(work: Workspace) -> bool:
     """Load new polls, update the models from the new rows and run the data tests."""
-    paths = (table_path(work.data_dir, table) for table in (PAYLOADS, REGISTRY))
+    paths = (locate(work.spark, work.data_dir, table) for table in (PAYLOADS, REGISTRY))
     locations = scheduled.Locations(*paths, work.store.root)
     return scheduled.scheduled_run(work.spark, locations).tests_passed
 

@@ -1,6 +1,7 @@
 """Finding, choosing and auditing the stations that serve each city."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,12 +12,16 @@ from hazeline.config import (
     SEARCH_RADIUS_M,
     STATIONS_PER_CITY,
 )
-from hazeline.functions.geo import distance_m, has_position, to_point
+from hazeline.functions.geo import distance_m, grid_cell, has_position, to_point
 from hazeline.functions.logic import holds
 from hazeline.functions.times import time_literal
 from hazeline.operators.joins import grid_join
+from hazeline.sources.scratch import materialize
 
 _SPOT = ["latitude", "longitude"]
+_CROWD = 2000
+_WIDENING = 4
+_SMALLEST_RADIUS_M = 10
 
 
 def active_stations(stations: DataFrame, as_of: datetime, max_age: timedelta) -> DataFrame:
@@ -54,12 +59,27 @@ def discover_stations(
 ) -> DataFrame:
     """The ``limit`` nearest stations with the parameter within ``radius_m`` of each city centre.
 
-    Stations at one and the same spot tie for every city, so only the lowest ``limit`` ids of a
-    spot can be listed. Setting the others aside first keeps a crowded spot out of the join.
+    Where stations crowd, pairing a city with all of them would be wasted work. The search then
+    starts with a small radius and widens it only for the cities whose list is not yet full.
+    Stations at one and the same spot tie for every city, so only their lowest ids take part.
     """
-    measuring = stations.where(_measures(parameter_id))
-    contenders = _first_per_group(measuring, _SPOT, ["location_id"], limit).drop("station_rank")
-    return top_stations(stations_near(registry, contenders, radius_m, parameter_id), limit)
+    contenders = stations.where(_measures(parameter_id))
+    radii = [radius_m]
+    if _is_crowded(contenders, radius_m):
+        contenders = materialize(_first_per_group(contenders, _SPOT, ["location_id"], limit))
+        while radii[0] > _SMALLEST_RADIUS_M and _is_crowded(contenders, radii[0]):
+            radii.insert(0, radii[0] / _WIDENING)
+
+    def nearest(cities: DataFrame, radius: float) -> DataFrame:
+        return top_stations(stations_near(cities, contenders, radius, parameter_id), limit)
+
+    lists, waiting = [], registry
+    for radius in radii[:-1]:
+        found = materialize(nearest(waiting, radius))
+        full = found.where(F.col("station_rank") == limit).select("city")
+        lists.append(found.join(full, "city", "left_semi"))
+        waiting = waiting.join(full, "city", "left_anti")
+    return reduce(DataFrame.unionByName, lists, nearest(waiting, radius_m))
 
 
 def select_city_station(
@@ -136,6 +156,13 @@ def _within_radius(registry: DataFrame, places: DataFrame, radius_m: float) -> D
     return measured.where(F.col("distance_m") <= radius_m)
 
 
+def _is_crowded(stations: DataFrame, radius_m: float) -> bool:
+    """Whether any grid cell as wide as the radius holds more than a crowd's worth of stations."""
+    spot = (F.col("latitude"), F.col("longitude"))
+    cells = stations.where(has_position(*spot)).groupBy(grid_cell(to_point(*spot), radius_m + 1))
+    return not cells.count().where(F.col("count") > _CROWD).isEmpty()
+
+
 def _first_per_group(
     rows: DataFrame, group: list[str], order: list[Column | str], limit: int
 ) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Input tables in Parquet, always read with their declared schema."""
+"""Input tables in Parquet or JSON lines, always read with their declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.schemas import DUMP_LINES, PAYLOADS, RAW_TABLES, SCHEMAS
+from hazeline.sources import files
 
 # Their text compresses so well that a single small file can take minutes to parse.
 _PARSED_TABLES = (PAYLOADS, DUMP_LINES)
@@ -10,19 +11,25 @@ _MAX_TASKS_PER_SPLIT = 8
 
 
 def table_path(data_dir: str, table: str) -> str:
-    """Where a folder of input tables keeps ``table``, as one file or as a folder of files."""
+    """Where a folder of input tables keeps ``table`` in Parquet, as a file or a folder of files."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def locate(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The same, unless the folder has the table only as ``<table>.json``."""
+    name = files.last_name(spark, f"{data_dir}/{table}.{{json,parquet}}")
+    return f"{data_dir.rstrip('/')}/{name}" if name else table_path(data_dir, table)
+
+
 def scan(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read the Parquet data at ``path`` with the schema of ``table``."""
-    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    """Read the data at ``path`` with the schema of ``table``."""
+    rows = spark.read.load(path, schema=SCHEMAS[table], **_format(path))
     return _on_more_cores(rows) if table in _PARSED_TABLES else rows
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table from a folder of input tables."""
-    return scan(spark, table_path(data_dir, table), table)
+    return scan(spark, locate(spark, data_dir, table), table)
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -37,7 +44,14 @@ def scan_stream(
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.load(path, **_format(path))
+
+
+def _format(path: str) -> dict[str, str]:
+    """By default Spark would turn a broken JSON line into a row of nulls."""
+    if path.rstrip("/").endswith(".json"):
+        return {"format": "json", "mode": "FAILFAST"}
+    return {"format": "parquet"}
 
 
 def _on_more_cores(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Numbering, medians and site grouping against brute force, spread over many partitions."""
+"""Numbering, medians and spatial searches against brute force, spread over many partitions."""
 
 import math
 import random
@@ -13,7 +13,8 @@ from hazeline.operators.components import connected_components
 from hazeline.operators.medians import exact_median
 from hazeline.operators.ordering import number_rows, order_series, rank_descending
 from hazeline.operators.sites import colocated_station_groups
-from tests.builders import stations
+from hazeline.operators.stations import discover_stations
+from tests.builders import registry, stations
 from tests.compare import rows_of, session_settings, sorted_rows
 
 METRE = math.degrees(1 / EARTH_RADIUS_M)
@@ -64,11 +65,33 @@ def test_a_long_chain_and_a_large_star_are_two_components(spark):
     assert sorted_rows(extents, "first", "nodes") == [(0, 501), (1000, 2000)]
 
 
+def all_distances(origins, positions) -> np.ndarray:
+    (from_lat, from_lon), (lat, lon) = np.radians(origins).T[:, :, None], np.radians(positions).T
+    across = np.cos(from_lat) * np.cos(lat) * np.sin((from_lon - lon) / 2) ** 2
+    haversine = np.sin((from_lat - lat) / 2) ** 2 + across
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+
+
+def test_the_widening_search_finds_the_same_stations_as_a_full_one(spark):
+    rng = random.Random(3)
+    positions = [(rng.gauss(10, 200 * METRE), rng.gauss(70, 200 * METRE)) for _ in range(4000)]
+    positions += [(10.1, 70.0)] * 2500 + [(10.4, 70.0), (10.45, 70.0)]
+    centres = [(10 + north / 100, 70.0) for north in (0, 1, 3, 9, 30, 40, 90)]
+    cities = registry(spark, [(str(i), None, None, *centre) for i, centre in enumerate(centres)])
+    catalog = stations(spark, [(number, *position) for number, position in enumerate(positions)])
+
+    expected = [
+        (str(city), rank, station)
+        for city, distances in enumerate(all_distances(centres, positions))
+        for rank, station in enumerate(np.argsort(distances, kind="stable")[:20], start=1)
+        if distances[station] <= 25_000
+    ]
+    found = discover_stations(cities, catalog)
+    assert sorted_rows(found, "city", "station_rank", "location_id") == expected
+
+
 def brute_force_sites(positions) -> list[int]:
-    lat, lon = np.radians(positions).T
-    across = np.cos(lat)[:, None] * np.cos(lat) * np.sin((lon[:, None] - lon) / 2) ** 2
-    haversine = np.sin((lat[:, None] - lat) / 2) ** 2 + across
-    linked = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(haversine, 1))) <= 100
+    linked = all_distances(positions, positions) <= 100
     sites = np.arange(len(positions))
     while ((lowest := np.where(linked, sites, len(sites)).min(axis=1)) != sites).any():
         sites = lowest

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hazeline.operators import marts
 from hazeline.plans import backup, dashboard, models, raw_tables, upserts
 from hazeline.queries.index import equivalent_sql
-from hazeline.schemas import DUMP_LINES, RAW_AIR, RAW_WEATHER, STATIONS, SchemaError
+from hazeline.schemas import DUMP_LINES, PAYLOADS, RAW_AIR, RAW_WEATHER, STATIONS, SchemaError
 from hazeline.sources import jdbc
 from hazeline.sources.dump_files import read_lines
-from hazeline.sources.tables import load_raw_tables
+from hazeline.sources.tables import load, load_raw_tables
 from tests.builders import Landing, air, frame, station_body, stations, weather
 from tests.compare import assert_same, rows_of, run_sql, session_settings, sorted_rows
 
@@ -21,6 +21,14 @@ def raw(spark, awkward_dir):
     return load_raw_tables(spark, str(awkward_dir))
 
 
+@pytest.mark.parametrize("table", [PAYLOADS, RAW_WEATHER])
+def test_a_table_may_land_as_json_lines(spark, awkward_dir, tmp_path, table):
+    source = load(spark, str(awkward_dir), table)
+    with_micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    source.write.option("timestampNTZFormat", with_micros).json(str(tmp_path / f"{table}.json"))
+    assert_same(load(spark, str(tmp_path), table), source)
+
+
 def test_a_build_replaces_the_last_and_can_be_queried_by_name(spark, store):
     for value in (10, 20):
         raw_air = air(spark, [("Alder", value, "2026-06-01")])
