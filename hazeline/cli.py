@@ -1,245 +1,20 @@
 """Run a query, a batch job or a stream on a folder of input tables."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-from hazeline.learning.examples import next_day_examples
-from hazeline.plans import (
-    backup,
-    dashboard,
-    feed,
-    ingest,
-    models,
-    raw_tables,
-    scheduled,
-    training,
-    upserts,
-)
+
+from hazeline.commands import JOBS, STREAMS, Workspace
+from hazeline.config import HOLDOUT_FROM, RECENT_SINCE
+from hazeline.plans import dashboard, models
 from hazeline.queries.index import all_queries
-from hazeline.schemas import (
-    DUMP_LINES,
-    PAYLOADS,
-    RAW_AIR,
-    RAW_TABLES,
-    RAW_WEATHER,
-    REGISTRY,
-    SENSOR_FEED,
-    STATIONS,
-)
+from hazeline.schemas import RAW_AIR
 from hazeline.session import build_session
-from hazeline.sources import jdbc
-from hazeline.sources.dump_files import read_lines
-from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Store
-from hazeline.sources.tables import load, load_raw_tables, locate, scan_stream, table_path
-from hazeline.streaming import daily, monitors
-from hazeline.streaming import ingest as live_ingest
-
-
-@dataclass(frozen=True)
-class Workspace:
-    """The folder of input tables that a job or stream reads, and the store that it writes."""
-
-    spark: SparkSession
-    data_dir: str
-    store: Store
-    dump_dir: str | None = None
-    every: timedelta | None = None
-    files_per_batch: int | None = None
-
-    def table(self, name: str) -> DataFrame:
-        """An input table; from the store if that keeps one, so that jobs build on one another."""
-        tables = self.store.snapshot()
-        return tables.read(name) if name in tables else load(self.spark, self.data_dir, name)
-
-    def raw_tables(self) -> dict[str, DataFrame]:
-        """Both raw tables, by name."""
-        return {name: self.table(name) for name in RAW_TABLES}
-
-    def arrivals(self, name: str) -> DataFrame:
-        """The files that land in an input table's folder, as a stream."""
-        path = locate(self.spark, self.data_dir, name)
-        return scan_stream(self.spark, path, name, self.files_per_batch)
-
-
-def import_raw(work: Workspace) -> None:
-    """Start the store's raw tables from the input folder, keeping ids and load times."""
-    raw_tables.import_raw_tables(load_raw_tables(work.spark, work.data_dir), work.store)
-
-
-def migrate_raw(work: Workspace) -> None:
-    """Append the input folder's raw tables to the store under new ids and a new load time."""
-    raw_tables.copy_raw_tables(load_raw_tables(work.spark, work.data_dir), work.store)
-
-
-def ingest_polls(work: Workspace) -> None:
-    """Load new air and weather polls into the raw tables."""
-    ingest.ingest_polls(work.table(PAYLOADS), work.table(REGISTRY), work.store)
-
-
-def ingest_pollutants(work: Workspace) -> None:
-    """Load four pollutants from new air polls."""
-    ingest.ingest_pollutants(work.table(PAYLOADS), work.table(REGISTRY), work.store)
-
-
-def build_models(work: Workspace) -> bool:
-    """Rebuild the six models in full and run the data tests."""
-    built = models.build_models(work.table(RAW_AIR), work.table(RAW_WEATHER), work.store)
-    return models.run_data_tests(built[models.STAGING], built[models.TRENDS], work.store)
-
-
-def scheduled_run(work: Workspace) -> bool:
-    """Load new polls, update the models from the new rows and run the data tests."""
-    paths = (locate(work.spark, work.data_dir, table) for table in (PAYLOADS, REGISTRY))
-    locations = scheduled.Locations(*paths, work.store.root)
-    return scheduled.scheduled_run(work.spark, locations).tests_passed
-
-
-def refresh_dashboard(work: Workspace) -> None:
-    """Publish every dashboard panel, from the store's marts if it has them."""
-    if models.TRENDS in work.store.snapshot():
-        dashboard.refresh_from_models(work.store)
-    else:
-        dashboard.refresh_dashboard(work.table(RAW_AIR), work.table(RAW_WEATHER), work.store)
-
-
-def validate_feed(work: Workspace) -> None:
-    """Accept or quarantine new sensor messages."""
-    messages = work.spark.read.parquet(table_path(work.data_dir, SENSOR_FEED))
-    feed.validate_feed(messages, work.table(STATIONS), work.store)
-
-
-def refresh_catalog(work: Workspace) -> None:
-    """Merge the landed station responses into the station catalog."""
-    if STATIONS not in work.store.snapshot():
-        upserts.import_stations(work.table(STATIONS), work.store)
-    upserts.refresh_station_catalog(work.table(PAYLOADS), work.store)
-
-
-def upsert_measurements(work: Workspace) -> None:
-    """Merge the raw air rows into the table with one row per measurement."""
-    upserts.upsert_measurements(work.table(RAW_AIR), work.store)
-
-
-def update_trends(work: Workspace) -> None:
-    """Merge newly loaded air rows into the incremental trends table."""
-    upserts.update_trends(work.table(RAW_AIR), work.store)
-
-
-def archive_by_day(work: Workspace) -> None:
-    """Store the raw tables by day of measurement."""
-    raw_tables.store_raw_by_day(work.raw_tables(), work.store)
-
-
-def export_dump(work: Workspace) -> None:
-    """Back up the raw tables as text into the new folder --dump."""
-    backup.export_dump(work.raw_tables(), work.dump_dir)
-
-
-def restore_dump(work: Workspace) -> None:
-    """Fill the raw tables from the text files at --dump, or else from the dump_lines table."""
-    lines = read_lines(work.spark, work.dump_dir) if work.dump_dir else work.table(DUMP_LINES)
-    backup.restore_dump(lines, work.store)
-
-
-def backfill(work: Workspace) -> None:
-    """Add the measurements of the dump_lines table that the store's raw air table lacks."""
-    backup.backfill_from_dump(work.table(DUMP_LINES), work.store)
-
-
-def load_warehouse(work: Workspace) -> None:
-    """Append the raw rows that the database at spark.hazeline.warehouse.url lacks."""
-    warehouse = jdbc.configured_warehouse(work.spark)
-    for name, rows in work.raw_tables().items():
-        jdbc.jdbc_append(rows, warehouse, name)
-
-
-def train_models(work: Workspace) -> None:
-    """Train, save and evaluate the level, spike and per-city models."""
-    examples = materialize(next_day_examples(work.table(RAW_AIR), work.table(RAW_WEATHER)))
-    training.train_level_model(examples, work.store)
-    training.train_spike_model(examples, work.store)
-    training.train_city_models(examples, work.store)
-
-
-def live_polls(work: Workspace) -> StreamingQuery:
-    """Ingest responses as they land."""
-    payloads, registry = work.arrivals(PAYLOADS), work.table(REGISTRY)
-    return live_ingest.stream_ingest(payloads, registry, work.store, work.every)
-
-
-def live_feed(work: Workspace) -> StreamingQuery:
-    """Turn pushed PM2.5 messages into raw rows."""
-    messages, registry = work.arrivals(SENSOR_FEED), work.table(REGISTRY)
-    return live_ingest.stream_feed_ingest(messages, registry, work.store, work.every)
-
-
-def live_trends(work: Workspace) -> StreamingQuery:
-    """Keep the daily trends current."""
-    return daily.stream_daily_trends(work.arrivals(RAW_AIR), work.store, work.every)
-
-
-def live_pollution_weather(work: Workspace) -> StreamingQuery:
-    """Keep the pollution and weather mart current."""
-    air, weather = work.arrivals(RAW_AIR), work.arrivals(RAW_WEATHER)
-    return daily.stream_pollution_weather(air, weather, work.store, work.every)
-
-
-def live_status(work: Workspace) -> StreamingQuery:
-    """Keep each city's status current."""
-    return daily.stream_current_status(work.arrivals(RAW_AIR), work.store, work.every)
-
-
-def live_alerts(work: Workspace) -> StreamingQuery:
-    """Raise health alerts from pushed messages."""
-    messages, registry = work.arrivals(SENSOR_FEED), work.table(REGISTRY)
-    return monitors.stream_threshold_alerts(messages, registry, work.store, work.every)
-
-
-def live_outages(work: Workspace) -> StreamingQuery:
-    """Notice sensors going silent and coming back."""
-    return monitors.stream_sensor_outages(work.arrivals(SENSOR_FEED), work.store, work.every)
-
-
-def _by_name(*functions: Callable) -> dict[str, Callable]:
-    return {function.__name__: function for function in functions}
-
-
-JOBS = _by_name(
-    import_raw,
-    migrate_raw,
-    ingest_polls,
-    ingest_pollutants,
-    build_models,
-    scheduled_run,
-    refresh_dashboard,
-    validate_feed,
-    refresh_catalog,
-    upsert_measurements,
-    update_trends,
-    archive_by_day,
-    export_dump,
-    restore_dump,
-    backfill,
-    load_warehouse,
-    train_models,
-)
-STREAMS = _by_name(
-    live_polls,
-    live_feed,
-    live_trends,
-    live_pollution_weather,
-    live_status,
-    live_alerts,
-    live_outages,
-)
 
 # The exit status of a job that did its work but whose data tests found failures.
 TESTS_FAILED = 3
@@ -251,97 +26,113 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "run" and args.name == "export_dump" and not args.dump:
         parser.error("export_dump needs --dump")
+    if args.command == "query":
+        accepted = inspect.signature(all_queries()[args.name]).parameters
+        for option in _query_options(args).keys() - accepted.keys():
+            parser.error(f"{args.name} does not take --{option.replace('_', '-')}")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("hazeline").setLevel(logging.INFO)
     return args.handler(build_session(args.master, dict(args.conf)), args) or 0
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _emit(all_queries()[args.name](spark, args.data), args)
-
-
-def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = Store(spark, args.store)
-    store.register_views()
-    if RAW_AIR in store.snapshot() and models.DAILY in store.snapshot():
-        models.publish_models(store.read(RAW_AIR), store)
-    _emit(spark.sql(args.statement), args)
+def _query(spark: SparkSession, args: Namespace) -> None:
+    _emit(all_queries()[args.name](spark, args.data, **_query_options(args)), args)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+def _run(spark: SparkSession, args: Namespace) -> int:
     store = Store(spark, args.store)
-    tests_passed = JOBS[args.name](Workspace(spark, args.data, store, args.dump))
+    work = Workspace(spark, args.data, store, args.dump, args.since, args.holdout_from)
+    tests_passed = JOBS[args.name](work)
     if args.database:
         served = set(store.snapshot()) & {*models.STORED_MODELS, *dashboard.TABLES}
         store.register_in_catalog(args.database, served)
     return TESTS_FAILED if tests_passed is False else 0
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: Namespace) -> None:
     every = None if args.every is None else timedelta(seconds=args.every)
     store = Store(spark, args.store)
     work = Workspace(spark, args.data, store, every=every, files_per_batch=args.files_per_batch)
     STREAMS[args.name](work).awaitTermination()
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    store = Store(spark, args.store)
+    store.register_views()
+    if {RAW_AIR, models.DAILY} <= set(store.snapshot()):
+        models.publish_models(store.read(RAW_AIR), store)
+    _emit(spark.sql(args.statement), args)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
     with Store(spark, args.store).commit() as commit:
         for table in args.tables or commit:
             commit.compact(table)
 
 
-def _emit(result: DataFrame, args: argparse.Namespace) -> None:
+def _query_options(args: Namespace) -> dict:
+    given = {"as_of": args.as_of, "cities": args.cities}
+    return {name: value for name, value in given.items() if value is not None}
+
+
+def _emit(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=40)
 
 
-def _setting(text: str) -> tuple[str, str]:
-    name, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
-    return name, value
-
-
-def _listing(functions: dict[str, Callable]) -> str:
-    summaries = {name: inspect.getdoc(f).splitlines()[0] for name, f in functions.items()}
-    return "\n".join(f"  {name:<32}{summary}" for name, summary in summaries.items())
-
-
-def _parser() -> argparse.ArgumentParser:
-    session, data, store, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+def _parser() -> ArgumentParser:
+    session, data, store, output = (ArgumentParser(add_help=False) for _ in range(4))
     session.add_argument("--master", help="Spark master, unless spark-submit sets it")
     session.add_argument("--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE")
-    data.add_argument("--data", required=True, help="folder with one <table>.parquet per input")
+    data.add_argument("--data", required=True, help="folder of input tables")
     store.add_argument("--store", required=True, help="folder in which results are kept")
     output.add_argument("--output", help="write Parquet into this new folder instead of printing")
     output.add_argument("--rows", type=int, default=20, help="rows to print")
 
-    parser = argparse.ArgumentParser(prog="hazeline", description=__doc__)
+    parser = ArgumentParser(prog="hazeline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, summary: str, handler: Callable, options: list, choices=None):
-        sub = commands.add_parser(
-            name,
-            help=summary,
-            parents=[*options, session],
-            epilog=_listing(choices or {}),
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        if choices:
-            sub.add_argument("name", choices=choices, metavar="NAME", help="one of those below")
-        sub.set_defaults(handler=handler)
-        return sub
-
-    command("query", "compute one result", _query, [data, output], all_queries())
-    run = command("run", "run a batch job", _run, [data, store], JOBS)
+    def command(name: str, summary: str, handler: Callable, *options: ArgumentParser):
+        added = commands.add_parser(name, help=summary, parents=[*options, session])
+        added.set_defaults(handler=handler)
+        return added
+
+    query = _choosing(all_queries(), command("query", "compute one result", _query, data, output))
+    query.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time of the catalog")
+    query.add_argument("--cities", nargs="*", help="the cities of city_series")
+
+    run = _choosing(JOBS, command("run", "run a batch job", _run, data, store))
     run.add_argument("--dump", help="file or folder of dump text")
     run.add_argument("--database", help="metastore database in which to show models and panels")
-    stream = command("stream", "run a streaming job", _stream, [data, store], STREAMS)
+    day = date.fromisoformat
+    run.add_argument("--since", type=day, default=RECENT_SINCE, help="first day on the dashboard")
+    run.add_argument("--holdout-from", type=day, default=HOLDOUT_FROM, help="first held-out day")
+
+    stream = _choosing(STREAMS, command("stream", "run a streaming job", _stream, data, store))
     stream.add_argument("--every", type=float, help="keep running, with seconds between batches")
     stream.add_argument("--files-per-batch", type=int, help="limit the size of a batch")
-    command("sql", "query a store's tables", _sql, [store, output]).add_argument("statement")
-    compact = command("compact", "rewrite tables into few large files", _compact, [store])
+
+    sql = command("sql", "query a store's tables", _sql, store, output)
+    sql.add_argument("statement")
+
+    compact = command("compact", "rewrite tables into few large files", _compact, store)
     compact.add_argument("tables", nargs="*", help="by default, all")
     return parser
+
+
+def _choosing(functions: dict[str, Callable], command: ArgumentParser) -> ArgumentParser:
+    """Make a command take the name of one of ``functions``, and list them in its help."""
+    summaries = {name: inspect.getdoc(f).splitlines()[0] for name, f in functions.items()}
+    command.add_argument("name", choices=functions, metavar="NAME", help="one of those below")
+    command.epilog = "\n".join(f"  {name:<32}{summary}" for name, summary in summaries.items())
+    command.formatter_class = RawDescriptionHelpFormatter
+    return command
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.config import HOLDOUT_FROM
+from hazeline.functions.logic import present
 from hazeline.functions.numeric import clamp
 from hazeline.operators import marts, totals
 from hazeline.operators.totals import CITY_DAY, WEATHER_MEANS
@@ -27,29 +28,42 @@ def weather_means(raw_weather: DataFrame) -> DataFrame:
     return days.withColumns(dict(zip(WEATHER_FEATURES, bounded, strict=True)))
 
 
-def next_day_examples(
-    raw_air: DataFrame, raw_weather: DataFrame, holdout_from: date = HOLDOUT_FROM
-) -> DataFrame:
-    """The usable city-days that have weather and a usable next day, the ``forecast_date``.
+def day_features(raw_air: DataFrame, raw_weather: DataFrame) -> DataFrame:
+    """The usable city-days that have weather, each as the eve of its ``forecast_date``.
 
     Features look backwards only. Pollution varies by factors rather than by amounts, so its
     history is given as mean logarithms. A negative mean, which an error code among the readings
-    causes, gives way to the mean of a longer span. ``is_training`` splits the examples by time.
+    causes, gives way to the mean of a longer span. ``actual_pm25`` is the next day's mean, if any.
     """
     by_date = Window.partitionBy("city").orderBy("day_number")
     log_level = F.when(F.col("avg_pm25") >= 0, F.log1p("avg_pm25"))
     means = [F.avg(log_level).over(by_date.rangeBetween(1 - span, 0)) for span in HISTORY_SPANS]
-    history = (F.coalesce(*means[i:], F.lit(0.0)) for i in range(len(means)))
-    days = (
+    history = {name: F.coalesce(*means[i:], F.lit(0.0)) for i, name in enumerate(HISTORY_FEATURES)}
+    return (
         marts.usable_days(marts.trends_from_raw(raw_air))
         .join(weather_means(raw_weather), CITY_DAY, "left")
         .withColumn("day_number", F.unix_date("reading_date"))
-        .withColumns(dict(zip(HISTORY_FEATURES, history, strict=True)))
-        .withColumn("actual_pm25", F.max("avg_pm25").over(by_date.rangeBetween(1, 1)))
-    )
-    return (
-        days.dropna()
+        .withColumns({**history, "actual_pm25": F.max("avg_pm25").over(by_date.rangeBetween(1, 1))})
+        .where(present(*WEATHER_FEATURES))
         .withColumn("forecast_date", F.date_add("reading_date", 1))
-        .withColumn("is_training", F.col("forecast_date") < holdout_from)
         .drop("day_number", "reading_date")
     )
+
+
+def next_day_examples(
+    raw_air: DataFrame, raw_weather: DataFrame, holdout_from: date = HOLDOUT_FROM
+) -> DataFrame:
+    """Examples straight from the raw tables."""
+    return with_known_outcome(day_features(raw_air, raw_weather), holdout_from)
+
+
+def with_known_outcome(features: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
+    """The days whose next day is usable too; ``is_training`` splits them by time."""
+    is_training = F.col("forecast_date") < holdout_from
+    return features.where(present("actual_pm25")).withColumn("is_training", is_training)
+
+
+def latest_days(features: DataFrame) -> DataFrame:
+    """Each city's last day, from which its coming day is forecast."""
+    recency = F.row_number().over(Window.partitionBy("city").orderBy(F.desc("forecast_date")))
+    return features.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")

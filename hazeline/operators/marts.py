@@ -51,7 +51,7 @@ def trends_from_raw(raw_air: DataFrame) -> DataFrame:
 
 def trends_since(trends: DataFrame, since: date = config.RECENT_SINCE) -> DataFrame:
     """The city-days from ``since`` on. Spark pushes this bound down to the raw scan."""
-    return trends.where(F.col("reading_date") >= F.lit(since.isoformat()).cast("date"))
+    return trends.where(F.col("reading_date") >= since)
 
 
 def clean_trends(trends: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from hazeline.operators import marts, panels
 from hazeline.operators.forecast import forecast_next_day
 from hazeline.plans import models
 from hazeline.session import run_together
-from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Commit, Store
 
 OVERVIEW = "city_overview"
@@ -33,6 +32,8 @@ PANELS = {
 WEATHER_SCATTER = "weather_scatter"
 TABLES = (*PANELS, WEATHER_SCATTER)
 
+_TRENDS_SHOWN = "dashboard_trends"
+
 
 def refresh_dashboard(
     raw_air: DataFrame, raw_weather: DataFrame, store: Store, since: date = RECENT_SINCE
@@ -41,9 +42,10 @@ def refresh_dashboard(
 
     Each raw table is read a single time, so all panels show the same state of the data.
     """
-    trends = materialize(marts.trends_from_raw(raw_air))
-    joined = marts.pollution_weather(trends, marts.daily_city_weather(raw_weather))
     with store.commit() as commit:
+        by_date = marts.trends_from_raw(raw_air).sortWithinPartitions("reading_date")
+        trends = commit.replace(_TRENDS_SHOWN, by_date)
+        joined = marts.pollution_weather(trends, marts.daily_city_weather(raw_weather))
         return _write_panels(commit, marts.trends_since(trends, since), joined)
 
 

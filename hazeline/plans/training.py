@@ -1,4 +1,4 @@
-"""Train the next-day models, keep them, and publish how they do on held-out days."""
+"""Train the next-day models, keep them with their held-out accuracy, and apply them."""
 
 import logging
 import uuid
@@ -7,6 +7,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from hazeline.learning import city_models, pooled
+from hazeline.learning.examples import latest_days
+from hazeline.operators.panels import health_advice
 from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Commit, Snapshot, Store
 
@@ -16,6 +18,7 @@ LEVEL_MODEL = "level_model"
 SPIKE_MODEL = "spike_model"
 CITY_COEFFICIENTS = "city_model_coefficients"
 CITY_ACCURACY = "city_model_accuracy"
+OUTLOOK = "next_day_outlook"
 
 
 def train_level_model(examples: DataFrame, store: Store) -> DataFrame:
@@ -49,6 +52,17 @@ def train_city_models(examples: DataFrame, store: Store) -> DataFrame:
         return commit.replace(CITY_ACCURACY, accuracy)
 
 
+def publish_outlook(features: DataFrame, store: Store) -> DataFrame:
+    """Apply the saved level and spike models to each city's last day, and store the result."""
+    latest = materialize(latest_days(features))
+    with store.commit() as commit:
+        levels = pooled.forecast_levels(load_model(commit, LEVEL_MODEL), latest)
+        spikes = pooled.forecast_spikes(load_model(commit, SPIKE_MODEL), latest)
+        key = ["city", "forecast_date"]
+        both = levels.join(spikes, key).select(*key, "predicted_pm25", "spike_probability")
+        return commit.replace(OUTLOOK, health_advice(both, "predicted_pm25"))
+
+
 def load_model(tables: Snapshot, name: str) -> PipelineModel:
     """The model that was last saved under ``name``."""
     return PipelineModel.load(f"{tables.root}/{name}/{tables.marks[name]}")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import day_of
 from hazeline.operators import catalog, marts, measurements, totals
+from hazeline.operators.totals import DAY_CITY
+from hazeline.plans.raw_tables import take_new_rows
 from hazeline.schemas import STATIONS, require_schema
 from hazeline.session import run_together
 from hazeline.sources.scratch import materialize
@@ -14,10 +16,7 @@ MEASUREMENTS = "measurements"
 UNIDENTIFIED_ROWS = "unidentified_rows"
 INCREMENTAL_TRENDS = "incremental_trends"
 
-# Keys lead with the date, by which lookups skip the days that a load does not touch.
-DAY_CITY = ["reading_date", "city"]
 _MEASUREMENT_KEY = ["reading_date", *measurements.MEASUREMENT]
-_TRENDS_PROGRESS = f"{INCREMENTAL_TRENDS}.merged_through"
 
 
 def upsert_measurements(load: DataFrame, store: Store) -> None:
@@ -40,13 +39,12 @@ def upsert_measurements(load: DataFrame, store: Store) -> None:
 def update_trends(raw_air: DataFrame, store: Store) -> DataFrame:
     """Merge the rows loaded since the last update into the stored trends, however old their day.
 
-    A row is new if its ``inserted_at`` or its ``id`` is higher than any merged before; the id
-    catches backfills, which keep their old load times. Returns the whole table with the
-    ``outcome`` of this update for each city-day.
+    Only the city-days that new rows touch are written, and a rerun writes nothing. Returns the
+    whole table with the ``outcome`` of this update for each city-day.
     """
     with store.commit() as commit:
         this_update = F.lit(commit.version)
-        new_rows = _take_new_rows(commit, raw_air)
+        new_rows = take_new_rows(commit, INCREMENTAL_TRENDS, raw_air)
         if new_rows is not None:
             added = totals.merge_totals(totals.air_terms(marts.stage_air_quality(new_rows)))
             added = added.withColumns({"min_update": this_update, "max_update": this_update})
@@ -96,22 +94,6 @@ def _merge_measurements(commit: Commit, load: DataFrame) -> None:
     commit.upsert(MEASUREMENTS, merged, _MEASUREMENT_KEY)
 
 
-def _take_new_rows(commit: Commit, raw_air: DataFrame) -> DataFrame | None:
-    """The rows beyond the progress mark, which is moved past them; None if nothing is to do."""
-    mark = commit.marks.get(_TRENDS_PROGRESS, {})
-    if mark:
-        loaded_later = F.col("inserted_at") > F.lit(mark["inserted_at"]).cast("timestamp_ntz")
-        raw_air = raw_air.where(loaded_later | (F.col("id") > mark["id"]))
-    last_id, last_load = raw_air.agg(F.max("id"), F.max("inserted_at")).first()
-    if last_id is None:
-        return None if INCREMENTAL_TRENDS in commit else raw_air
-    reached = {"id": last_id, "inserted_at": last_load.isoformat(timespec="microseconds")}
-    commit.marks[_TRENDS_PROGRESS] = {
-        column: max(highest, mark.get(column, highest)) for column, highest in reached.items()
-    }
-    return raw_air
-
-
 def _with_trend_columns(day_totals: DataFrame) -> DataFrame:
     """The stored trends keep their sums and counts, so that a later row can be merged in."""
     mean = totals.mean_of("pm25").cast("double")

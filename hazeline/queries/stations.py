@@ -1,4 +1,9 @@
-"""The station catalog, and the health of the stations behind the raw rows."""
+"""The station catalog, and the health of the stations behind the raw rows.
+
+``as_of`` is the UTC time at which the catalog was taken.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +15,19 @@ from hazeline.sources.store import scratch_store
 from hazeline.sources.tables import load
 
 
-def active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_stations(
+    spark: SparkSession, data_dir: str, as_of: datetime = CATALOG_AS_OF
+) -> DataFrame:
     """The stations that reported in the week before the catalog was taken."""
-    return stations.active_stations(load(spark, data_dir, STATIONS), CATALOG_AS_OF, ACTIVE_WITHIN)
+    return stations.active_stations(load(spark, data_dir, STATIONS), as_of, ACTIVE_WITHIN)
 
 
-def stations_near(spark: SparkSession, data_dir: str) -> DataFrame:
+def stations_near(
+    spark: SparkSession, data_dir: str, as_of: datetime = CATALOG_AS_OF
+) -> DataFrame:
     """Each city's PM2.5 stations within 25 km, marked as active or stale."""
     nearby = stations.stations_near(*_registry_and_catalog(spark, data_dir))
-    return stations.mark_active(nearby, CATALOG_AS_OF).drop("name", "last_seen_utc")
+    return stations.mark_active(nearby, as_of).drop("name", "last_seen_utc")
 
 
 def discover_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,21 +35,24 @@ def discover_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.discover_stations(*_registry_and_catalog(spark, data_dir))
 
 
-def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stations(spark: SparkSession, data_dir: str, as_of: datetime = CATALOG_AS_OF) -> DataFrame:
     """The same shortlist, drawn from the active stations only."""
-    return stations.discover_stations(
-        load(spark, data_dir, REGISTRY), active_stations(spark, data_dir)
-    )
+    active = active_stations(spark, data_dir, as_of)
+    return stations.discover_stations(load(spark, data_dir, REGISTRY), active)
 
 
-def select_city_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_city_station(
+    spark: SparkSession, data_dir: str, as_of: datetime = CATALOG_AS_OF
+) -> DataFrame:
     """A proposed station and a backup for each city."""
-    return stations.select_city_station(*_registry_and_catalog(spark, data_dir), CATALOG_AS_OF)
+    return stations.select_city_station(*_registry_and_catalog(spark, data_dir), as_of)
 
 
-def audit_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_registry(
+    spark: SparkSession, data_dir: str, as_of: datetime = CATALOG_AS_OF
+) -> DataFrame:
     """Whether each configured station exists, measures PM2.5, is active and is near."""
-    return stations.audit_registry(*_registry_and_catalog(spark, data_dir), CATALOG_AS_OF)
+    return stations.audit_registry(*_registry_and_catalog(spark, data_dir), as_of)
 
 
 def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,10 +142,10 @@ class Commit(Snapshot):
         self._write(name, rows, key=[], partition_by=list(partition_by))
         return self._scan(name, self.folders(name)[-1:]).select(*rows.columns)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table and return them as read back."""
         self._tables.pop(name, None)
-        return self.append(name, rows, partition_by)
+        return self.append(name, rows)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None

@@ -16,7 +16,7 @@ from hazeline.config import RECENT_SINCE
 from hazeline.functions.logic import present
 from hazeline.functions.times import day_of
 from hazeline.operators import marts, panels, totals
-from hazeline.plans.upserts import DAY_CITY
+from hazeline.operators.totals import DAY_CITY
 from hazeline.session import run_together
 from hazeline.sources.store import Commit, Store
 from hazeline.streaming.sink import write_to_store

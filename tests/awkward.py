@@ -22,6 +22,8 @@ QUERIES = ["A,ZZ", "a,ZZ", "1", ""]
 LEVELS = [0, 15, 30, 30.05, 30.1, 39.99, 40, 50, 60, 90, 120, 120.000001, 130, 250, 250.01, 500]
 # Each span of time starts here. New York's clocks skip 02:00 to 03:00 on the first date.
 SPAN_STARTS = [datetime(2026, 3, 8), datetime(2026, 5, 30), datetime(2026, 7, 7)]
+LOWEST = "-999999999999.999999"
+REMOTE_TIMES = ["0001-01-02", "1582-10-10 03:00", "1969-12-31 23:59:59.5", "9999-12-30"]
 BROKEN_BODIES = [None, "", "<html>", '{"results": [', "[]", "null", "{}", '{"results": {"a": 1}}']
 
 
@@ -72,6 +74,8 @@ def _air(rng):
         if station == 2:
             recorded_at = rng.choice(SPAN_STARTS) + timedelta(days=rng.randrange(2), hours=2.5)
         yield row_id, city, _maybe(rng, station), value, _maybe(rng, recorded_at), inserted_at
+    for row_id, recorded_at in enumerate(REMOTE_TIMES, 10**6):
+        yield row_id, " Alder", 3, rng.choice([LOWEST, 0.000001]), recorded_at, _time(rng)
 
 
 def _weather(rng):
@@ -87,6 +91,8 @@ def _weather(rng):
             _maybe(rng, _time(rng)),
             _time(rng),
         )
+    for row_id, recorded_at in enumerate(REMOTE_TIMES * 3, 10**6):
+        yield row_id, " Alder", LOWEST, 2**31 - 1, 3.3, "", recorded_at, _time(rng)
 
 
 def _position(rng, spread: float):

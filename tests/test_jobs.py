@@ -42,8 +42,7 @@ def test_a_refresh_replaces_every_panel(spark, store, raw, awkward_dir):
     models.build_models(air(spark, [("Gone", 1, "2026-06-01")]), weather(spark, []), store)
     assert rows_of(dashboard.refresh_from_models(store), "city", "clean_days") == [("Gone", 1)]
     dashboard.refresh_dashboard(raw[RAW_AIR], raw[RAW_WEATHER], store)
-    others = {dashboard.OVERVIEW, dashboard.WEATHER_SCATTER, *models.STORED_MODELS}
-    panels = set(store.snapshot()) - others
+    panels = set(dashboard.PANELS) - {dashboard.OVERVIEW}
     assert len(panels) == 11
     for panel in panels:
         assert_same(store.read(panel), run_sql(equivalent_sql()[panel], awkward_dir))
@@ -70,7 +69,8 @@ def test_a_migration_brings_both_tables_or_neither(store, raw):
 
 def test_a_date_range_is_read_without_the_other_days(spark, store, tmp_path):
     rows = [("Alder", day, f"2026-06-0{day} 23:59:59") for day in (1, 2, 3)] + [("Alder", 9, None)]
-    raw_tables.store_raw_by_day({RAW_AIR: air(spark, rows)}, store)
+    for loaded in (rows[:2], rows, rows):
+        raw_tables.store_raw_by_day({RAW_AIR: air(spark, loaded)}, store)
     assert_same(raw_tables.read_days(store, RAW_AIR).drop("reading_date"), air(spark, rows))
 
     for file in tmp_path.rglob("*.parquet"):

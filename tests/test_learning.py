@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.config import HOLDOUT_FROM
 from hazeline.learning import faults, pooled, profiles
-from hazeline.learning.examples import next_day_examples
+from hazeline.learning.examples import day_features, next_day_examples
 from hazeline.learning.robust_trend import robust_trend_forecast
 from hazeline.operators import marts
 from hazeline.plans import training
@@ -114,6 +114,21 @@ def test_the_spike_model_beats_both_baselines(store, sample):
     assert brier < 0.8 * min(accuracy.no_change_brier, accuracy.base_rate_brier)
 
 
+def test_the_outlook_on_a_days_eve_is_the_forecast_later_evaluated_for_that_day(store, sample):
+    examples, day = next_day_examples(*sample), date(2026, 7, 5)
+    evaluated = training.train_level_model(examples, store).join(
+        training.train_spike_model(examples, store), ["city", "forecast_date"]
+    )
+    known_by_then = [raw.where(F.col("recorded_at").cast("date") < day) for raw in sample]
+    outlook = training.publish_outlook(day_features(*known_by_then), store)
+
+    assert outlook.count() == outlook.select("city").distinct().count()
+    figures = ["city", "forecast_date", "predicted_pm25", "spike_probability"]
+    expected = evaluated.where(F.col("forecast_date") == day).select(*figures)
+    assert expected.count() > 20
+    assert_same(outlook.join(expected, "city", "left_semi").select(*figures), expected)
+
+
 def test_a_forecast_uses_nothing_from_its_own_day_on(sample):
     raw_air, raw_weather = sample
     day = date(2026, 7, 5)
