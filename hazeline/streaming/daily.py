@@ -37,7 +37,8 @@ def stream_daily_trends(
     def apply(commit: Commit, changed: DataFrame) -> None:
         commit.upsert(LIVE_TRENDS, changed, DAY_CITY)
 
-    return write_to_store(marts.trends_from_raw(raw_air), store, LIVE_TRENDS, apply, every)
+    trends = marts.trends_from_raw(raw_air)
+    return write_to_store(trends, store, LIVE_TRENDS, apply, every, compact=[LIVE_TRENDS])
 
 
 def stream_pollution_weather(
@@ -56,7 +57,8 @@ def stream_pollution_weather(
         flagged = trends.where("likely_sensor_error")
         commit.upsert(LIVE_POLLUTION_WEATHER, joined, DAY_CITY, remove=flagged)
 
-    return write_to_store(totals.merge_totals(both), store, LIVE_POLLUTION_WEATHER, apply, every)
+    name = LIVE_POLLUTION_WEATHER
+    return write_to_store(totals.merge_totals(both), store, name, apply, every, compact=[name])
 
 
 def stream_current_status(
@@ -86,8 +88,9 @@ def stream_current_status(
             ],
         )
 
-    recent = raw_air.where(day_of("recorded_at") >= since)
-    return write_to_store(marts.trends_from_raw(recent), store, LIVE_STATUS, apply, every)
+    recent = marts.trends_from_raw(raw_air.where(day_of("recorded_at") >= since))
+    restated = [LIVE_STATUS, STATUS_DAYS]
+    return write_to_store(recent, store, LIVE_STATUS, apply, every, compact=restated)
 
 
 def _days_behind(status: DataFrame) -> DataFrame:

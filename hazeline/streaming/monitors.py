@@ -59,7 +59,8 @@ def stream_threshold_alerts(
         raised = alerts.crossings(suspects, registry, level)
         commit.upsert(ALERTS, raised, ["observed_utc", "city"], with_city(suspects, registry))
 
-    return write_to_store(alerts.alert_messages(feed), store, ALERTS, apply, every)
+    relevant = alerts.alert_messages(feed)
+    return write_to_store(relevant, store, ALERTS, apply, every, compact=[ALERTS, ALERT_DAY_EDGES])
 
 
 def stream_sensor_outages(
@@ -96,4 +97,5 @@ def stream_sensor_outages(
             ],
         )
 
-    return write_to_store(feed.select("sensor_id", "received_utc"), store, OUTAGES, apply, every)
+    arrivals = feed.select("sensor_id", "received_utc")
+    return write_to_store(arrivals, store, OUTAGES, apply, every, compact=[OUTAGES, SPELLS])

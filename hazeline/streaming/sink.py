@@ -1,6 +1,6 @@
 """Apply each micro-batch to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Commit, Store
 
+BATCHES_PER_COMPACTION = 50
+
 
 def write_to_store(
     stream: DataFrame,
@@ -16,6 +18,7 @@ def write_to_store(
     name: str,
     apply: Callable[[Commit, DataFrame], None],
     every: timedelta | None = None,
+    compact: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start a stream whose new or updated rows ``apply`` writes, one commit per batch.
 
@@ -24,6 +27,7 @@ def write_to_store(
     the store, so that the two cannot be separated.
 
     The stream looks for input ``every`` so often; without that it ends once it has caught up.
+    Now and then it rewrites the tables in ``compact``, whose rows most batches restate.
     """
     progress = f"{name}.progress"
 
@@ -37,6 +41,9 @@ def write_to_store(
                 raise RuntimeError(f"{name} lost its checkpoint; start it again in a new store")
             if number > applied["batch"]:
                 apply(commit, rows)
+                if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                    for table in compact:
+                        commit.compact(table)
                 commit.marks[progress] = {"stream_id": stream_id, "batch": number}
 
     writer = (

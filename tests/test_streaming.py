@@ -11,7 +11,7 @@ from hazeline.queries.index import equivalent_sql
 from hazeline.schemas import PAYLOADS, RAW_AIR, RAW_WEATHER, REGISTRY, SENSOR_FEED
 from hazeline.sources.store import Commit
 from hazeline.sources.tables import load, scan_stream
-from hazeline.streaming import daily, ingest, monitors
+from hazeline.streaming import daily, ingest, monitors, sink
 from tests.builders import Landing, air, frame, message, registry, weather
 from tests.compare import assert_same, rows_of, run_sql
 
@@ -59,9 +59,10 @@ class Feeder:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_stops_do_not_change_the_result(
-    spark, store, tmp_path, awkward_dir, name
+def test_shuffled_batches_stops_and_compaction_do_not_change_the_result(
+    spark, store, tmp_path, awkward_dir, monkeypatch, name
 ):
+    monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 2)
     stream, inputs, output, names_cities = STREAMS[name]
     start = partial(stream, store=store)
     if names_cities:
