@@ -9,6 +9,7 @@ The packages build on one another in this order:
 * ``plans``: batch jobs that combine operators and store their results.
 * ``streaming``: the same work kept current with Structured Streaming.
 * ``queries``: one-call entry points over a folder of input tables.
+* ``commands`` and ``cli``: the command line.
 """
 
 __version__ = "0.1.0"

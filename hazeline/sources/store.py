@@ -21,7 +21,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from hazeline.schemas import SchemaError
 from hazeline.sources import files
@@ -249,10 +249,12 @@ def covering(rows: DataFrame, name: str) -> Column:
     """A filter that Parquet scans can apply and that keeps every value ``rows`` have in a column.
 
     Dates are listed one by one, as a single reading from years ago would stretch a range over
-    the whole history.
+    the whole history. Names are spread over all files, so no filter on them is worth computing.
     """
-    column = F.col(name)
-    if isinstance(rows.schema[name].dataType, DateType):
+    column, kind = F.col(name), rows.schema[name].dataType
+    if isinstance(kind, StringType):
+        return F.lit(True)
+    if isinstance(kind, DateType):
         days = rows.select(F.unix_date(column)).dropna().distinct().take(_MAX_LISTED_DATES + 1)
         if 0 < len(days) <= _MAX_LISTED_DATES:
             listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
