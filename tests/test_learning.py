@@ -28,6 +28,26 @@ def sample(spark, data_root):
     return list(load_raw_tables(spark, str(data_root / "sf0.01")).values())
 
 
+@pytest.fixture(scope="module", params=["simulated", "sample"])
+def history(request, spark, sample):
+    """The sample tables, or made-up cities whose air the wind clears, with odd rows mixed in."""
+    if request.param == "sample":
+        return sample
+    rng = np.random.default_rng(0)
+    air_rows = [(None, 80, on_day(3)), ("City 0", 80, None), ("City 1", None, on_day(3))]
+    air_rows += [("City 2", 900, on_day(5)), ("City 3", -999, on_day(7))]
+    weather_rows = [("City 4", 301.15, 140, -3, on_day(9)), ("City 5", None, None, None, on_day(9))]
+    for number in range(16):
+        departure = 0
+        for day in range(55):
+            wind = round(rng.uniform(1, 9), 1)
+            level = round((50 + 5 * number) * np.exp(departure), 2)
+            air_rows += [(f"City {number}", level, on_day(day))] * 2
+            weather_rows.append((f"City {number}", 25, 60, wind, on_day(day)))
+            departure = 0.6 * departure - 0.1 * (wind - 5) + rng.normal(0, 0.1)
+    return air(spark, air_rows), weather(spark, weather_rows)
+
+
 def huber_cost(residuals) -> float:
     size = np.abs(residuals)
     return np.where(size <= 10, size**2 / 2, 10 * size - 50).sum()
@@ -40,6 +60,13 @@ def convex_minimum(cost, low: float, high: float) -> float:
     return cost(low)
 
 
+def least_huber_cost(x, y) -> float:
+    def best_with_slope(slope: float) -> float:
+        return convex_minimum(lambda intercept: huber_cost(y - intercept - slope * x), -2000, 2000)
+
+    return convex_minimum(best_with_slope, -200, 200)
+
+
 def test_robust_lines_reach_the_least_huber_cost(spark):
     rng = np.random.default_rng(1)
     gappy = np.sort(rng.choice(60, 30, replace=False))
@@ -59,9 +86,7 @@ def test_robust_lines_reach_the_least_huber_cost(spark):
     assert {fit.city for fit in fits} == set(series) - {"too short"}
     for fit in fits:
         x, y = series[fit.city]
-        least = convex_minimum(
-            lambda b: convex_minimum(lambda a: huber_cost(y - a - b * x), -2000, 2000), -200, 200
-        )
+        least = least_huber_cost(x, y)
         assert huber_cost(y - fit.intercept - fit.slope * x) <= 1.0001 * least + 1e-6
         assert fit.forecast_date == on_day(x[-1] + 1).date()
         assert fit.predicted_pm25 == pytest.approx(max(0, fit.intercept + fit.slope * (x[-1] + 1)))
@@ -93,8 +118,8 @@ def test_city_models_agree_with_numpy(spark, store):
         assert row.naive_rmse == pytest.approx(naive_error)
 
 
-def test_the_level_model_beats_guessing_no_change(store, sample):
-    forecasts = training.train_level_model(next_day_examples(*sample), store).toPandas()
+def test_the_level_model_beats_guessing_no_change(store, history):
+    forecasts = training.train_level_model(next_day_examples(*history), store).toPandas()
     model_error, naive_error = (
         np.sqrt(np.mean((forecasts[guess] - forecasts.actual_pm25) ** 2))
         for guess in ("predicted_pm25", "naive_pm25")
@@ -105,8 +130,8 @@ def test_the_level_model_beats_guessing_no_change(store, sample):
     assert published == [pytest.approx((len(forecasts), model_error, naive_error))]
 
 
-def test_the_spike_model_beats_both_baselines(store, sample):
-    forecasts = training.train_spike_model(next_day_examples(*sample), store).toPandas()
+def test_the_spike_model_beats_both_baselines(store, history):
+    forecasts = training.train_spike_model(next_day_examples(*history), store).toPandas()
     accuracy = store.read("spike_model_accuracy").first()
     assert forecasts.spike_probability.between(0, 1).all()
     brier = np.mean((forecasts.spike_probability - forecasts.is_spike) ** 2)

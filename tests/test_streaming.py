@@ -1,7 +1,7 @@
 """Streams under any order and batching, after stops, and between batches."""
 
 from datetime import date, datetime, timedelta
-from functools import partial
+from functools import partial, partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -80,7 +80,7 @@ def test_shuffled_batches_stops_and_compaction_do_not_change_the_result(
     feeder.deliver(**first)
     for delivery, after_publishing in ((second, False), ({}, True)):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Commit, "_publish", lambda commit: stop(commit, after_publishing))
+            patch.setattr(Commit, "_publish", partialmethod(stop, after_publishing))
             feeder.deliver(**delivery)
     feeder.deliver(**third)
 
