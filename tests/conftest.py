@@ -9,18 +9,29 @@ from hazeline.session import build_session
 from hazeline.sources.store import Store
 from tests import awkward
 
+# The tests run thousands of tiny jobs. Their time goes into compiling and into creating files,
+# which Hadoop's local file system does by starting a process for each.
+TINY_JOB_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.default.parallelism": "2",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.driver.memory": "4g",
-        # Hundreds of tiny queries never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session("local[*]", TINY_JOB_SETTINGS | catalog)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
