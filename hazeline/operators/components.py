@@ -8,7 +8,9 @@ of passes (Bögeholz, Brand and Todor, "In-database connected component analysis
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.sources.scratch import materialize
+from hazeline.sources.scratch import stored
+
+_PASSES_PER_ORDER = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,38 +18,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A label is the id of some member, so it differs from the id of every node outside.
     """
-    edges = materialize(_simplified(edges))
+    edges = stored(_simplified(edges), "edges")
     merges = []
     while not edges.isEmpty():
-        merge = materialize(_merge_targets(edges, seed=len(merges)))
+        merge = stored(_merge_targets(edges, turn=len(merges)), "merges")
         merges.append(merge)
-        edges = materialize(_simplified(_follow(_follow(edges, "a", merge), "b", merge)))
+        edges = stored(_simplified(relabel(relabel(edges, "a", merge), "b", merge)), "edges")
 
     if not merges:
         return edges.toDF("node", "component")
     # Later merges cover fewer nodes, so they are resolved first.
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = _follow(merge, "component", labels)
+        labels = relabel(merge, "component", labels)
     return labels
 
 
+def relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+    """Replace the node ids in ``column`` by what they were merged into, if anything."""
+    moved = rows.join(merge.toDF("_from", "_to"), F.col(column) == F.col("_from"), "left")
+    return moved.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
+def _merge_targets(edges: DataFrame, turn: int) -> DataFrame:
+    # Two passes in the same order fold up a star of any size; a new order would only halve it.
+    rank_a, rank_b = (F.xxhash64(F.lit(turn // _PASSES_PER_ORDER), end) for end in "ab")
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("component"),
         F.least(rank_a, rank_b).alias("rank"),
     )
     return offers.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
-
-
-def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the node ids in ``column`` by what they were merged into, if anything."""
-    moved = rows.join(merge.toDF("_from", "_to"), F.col(column) == F.col("_from"), "left")
-    return moved.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
