@@ -9,7 +9,9 @@ import numpy as np
 from hazeline.llm.text_features import Features
 
 _STEPS = 150
-_LEARNING_RATE = 0.3
+_LEARNING_RATE = 0.5
+# Weaker slopes are not scaled up to a full step, or every rare feature would chase its few rows.
+_LEAST_SLOPE = 0.5
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -23,9 +25,9 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds for grades from 0 up, each of which must occur.
 
-    Lowers the negative log-likelihood plus ``penalty`` times the absolute weights by a fixed
-    schedule of proximal Adam steps. The thresholds are the first one plus exponential increments,
-    which keeps them in order.
+    Lowers the negative log-likelihood plus a lasso ``penalty`` by a fixed schedule of proximal Adam
+    steps. A feature is charged by its spread, since that is how well it fits noise by chance. The
+    thresholds are the first one plus exponential increments, which keeps them in order.
     """
     n_rows, n_cuts = len(grades), int(grades.max())
     at_most = np.cumsum(np.bincount(grades))[:-1] / n_rows
@@ -40,7 +42,8 @@ def fit_cumulative_link(
         tails = tail_probabilities(features.dot(weights, n_rows), thresholds())
         own, higher = (tails[np.arange(n_rows), grades + step] for step in (0, 1))
         by_score = own + higher - 1
-        by_weight = np.bincount(features.columns, by_score[features.rows] * features.values, n_columns)
+        by_entry = by_score[features.rows] * features.values
+        by_weight = np.bincount(features.columns, by_entry, n_columns)
         # Rows of a middle grade push their two thresholds apart.
         apart = np.concatenate([[0], 1 / np.expm1(np.diff(thresholds())), [0]])[grades]
         by_cut = (
@@ -49,13 +52,15 @@ def fit_cumulative_link(
         by_increment = np.cumsum(by_cut[::-1])[::-1] * np.exp([0, *increments[1:]])
         return np.concatenate([by_weight, by_increment])
 
+    total, squares = (np.bincount(features.columns, features.values**n, n_columns) for n in (1, 2))
+    charges = penalty * (1 + np.sqrt(np.maximum(squares - total**2 / n_rows, 0)))
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         slope = gradient()
         momentum += 0.2 * (slope - momentum)
         energy += 0.1 * (slope**2 - energy)
         schedule = _LEARNING_RATE * min(step / 10, 1, 4 * (1 - (step - 1) / _STEPS))
-        rate = schedule / (np.sqrt(energy) + penalty)
+        rate = schedule / (np.sqrt(energy) + _LEAST_SLOPE)
         parameters -= rate * momentum
-        weights -= np.clip(weights, -penalty * rate[:n_columns], penalty * rate[:n_columns])
+        weights -= np.clip(weights, -charges * rate[:n_columns], charges * rate[:n_columns])
     return weights, thresholds()

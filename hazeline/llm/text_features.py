@@ -12,6 +12,7 @@ from hazeline.llm.words import Words, scramble
 FEATURE_BITS = 20
 N_FEATURES = 1 << FEATURE_BITS
 
+_USUAL_TERMS = 150
 _LOWER = string.ascii_lowercase.encode() + bytes(range(128, 256))
 _SHAPE_OF_BYTE = bytes.maketrans(
     _LOWER + string.ascii_uppercase.encode() + string.digits.encode(),
@@ -34,12 +35,13 @@ class Features(NamedTuple):
 def hashed_features(texts: pa.Array) -> Features:
     """Which terms a text has, how its words are shaped, and how much they repeat.
 
-    A term counts 1 however long the text is, since a single insult matters. Shapes and repetition
-    count by the square root of their share of the words.
+    A term counts as in BM25: less with each repeat and less in a longer text, so that a score does
+    not grow with length. Shapes and repetition count by the square root of their share of words.
     """
     terms, words = Words.of(texts, TERM, lower=True), Words.of(texts)
     term_rows, term_columns, repeats = _counted(terms, terms.hashes())
-    present = Features(term_rows, term_columns, np.ones(len(repeats)))
+    damping = 0.5 + 1.5 * terms.counts[term_rows] / _USUAL_TERMS
+    present = Features(term_rows, term_columns, 3 * repeats / (repeats + damping))
 
     # Level 1 is a term that makes up over half of its text, 2 over a quarter; 0 comes just once.
     rarity = np.log2(terms.counts[term_rows] / repeats).astype(np.uint64) + 1
