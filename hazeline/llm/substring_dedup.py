@@ -24,11 +24,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hazeline.llm.documents import DOCUMENT, annotate, identified, text_of
+from hazeline.llm.expressions import or_empty
 from hazeline.llm.lempel_ziv import ReferenceBlock
 from hazeline.llm.passages import Passages
 from hazeline.llm.words import Words, lists_of, map_texts, struct_of
@@ -89,11 +90,12 @@ def remove_repeated_spans(
         )
     )
 
-    def describe(found):
+    def describe(found: Column) -> Column:
         rest = map_texts(partial(_cut, min_words), _REMAINDER, text_of(), found["spans"])
-        return rest.withField("source_ids", F.coalesce(found["source_ids"], F.array()))
+        return rest.withField("source_ids", found["source_ids"])
 
-    return annotate(docs, spans, describe)
+    source_ids = or_empty(F.when(F.col("n_removed") > 0, F.col("source_ids")))
+    return annotate(docs, spans, describe).withColumn("source_ids", source_ids)
 
 
 def _with_first_copy(docs: DataFrame) -> DataFrame:
