@@ -4,20 +4,25 @@
 (McCullagh, "Regression models for ordinal data", 1980).
 """
 
+import logging
+
 import numpy as np
 
 from hazeline.llm.text_features import Features
+from hazeline.llm.words import offsets_of
+
+log = logging.getLogger(__name__)
 
-_STEPS = 150
-_LEARNING_RATE = 0.5
-# Weaker slopes are not scaled up to a full step, or every rare feature would chase its few rows.
-_LEAST_SLOPE = 0.5
+_MAX_SWEEPS = 1000
+# The fit ends with a sweep that changes the objective by less than this share.
+_TOLERANCE = 5e-4
+# Newton steps are cut to this length, since the loss is nearly flat where a row is far off.
+_MAX_STEP = 1.0
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """``P(grade >= k)`` per score, for ``k`` from 0, where it is 1, to one past the top grade."""
-    cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
-    return 0.5 + 0.5 * np.tanh((scores[:, None] - cuts) / 2)
+    return _logistic(scores[:, None] - _with_ends(thresholds))
 
 
 def fit_cumulative_link(
@@ -25,42 +30,67 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds for grades from 0 up, each of which must occur.
 
-    Lowers the negative log-likelihood plus a lasso ``penalty`` by a fixed schedule of proximal Adam
-    steps. A feature is charged by its spread, since that is how well it fits noise by chance. The
-    thresholds are the first one plus exponential increments, which keeps them in order.
+    Minimises the negative log-likelihood plus a lasso ``penalty`` by coordinate descent. A feature
+    is charged by its spread, since that is how well it fits noise by chance. Each sweep visits the
+    weights that are not zero, and a few more among those that would gain the most.
     """
-    n_rows, n_cuts = len(grades), int(grades.max())
-    at_most = np.cumsum(np.bincount(grades))[:-1] / n_rows
-    prior = np.log(at_most / (1 - at_most))
-    parameters = np.concatenate([np.zeros(n_columns), prior[:1], np.log(np.diff(prior))])
-    weights, increments = parameters[:n_columns], parameters[n_columns:]
-
-    def thresholds() -> np.ndarray:
-        return np.cumsum(np.concatenate([increments[:1], np.exp(increments[1:])]))
-
-    def gradient() -> np.ndarray:
-        tails = tail_probabilities(features.dot(weights, n_rows), thresholds())
-        own, higher = (tails[np.arange(n_rows), grades + step] for step in (0, 1))
-        by_score = own + higher - 1
-        by_entry = by_score[features.rows] * features.values
-        by_weight = np.bincount(features.columns, by_entry, n_columns)
-        # Rows of a middle grade push their two thresholds apart.
-        apart = np.concatenate([[0], 1 / np.expm1(np.diff(thresholds())), [0]])[grades]
-        by_cut = (
-            np.bincount(grades, 1 - own + apart)[1:] - np.bincount(grades, higher + apart)[:n_cuts]
-        )
-        by_increment = np.cumsum(by_cut[::-1])[::-1] * np.exp([0, *increments[1:]])
-        return np.concatenate([by_weight, by_increment])
-
-    total, squares = (np.bincount(features.columns, features.values**n, n_columns) for n in (1, 2))
+    n_rows, by_column = len(grades), np.argsort(features.columns, kind="stable")
+    rows, values = features.rows[by_column], features.values[by_column].astype(float)
+    ends = offsets_of(np.bincount(features.columns, minlength=n_columns))
+    total, squares = (np.add.reduceat(values**power, ends[:-1]) for power in (1, 2))
     charges = penalty * (1 + np.sqrt(np.maximum(squares - total**2 / n_rows, 0)))
-    momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, _STEPS + 1):
-        slope = gradient()
-        momentum += 0.2 * (slope - momentum)
-        energy += 0.1 * (slope**2 - energy)
-        schedule = _LEARNING_RATE * min(step / 10, 1, 4 * (1 - (step - 1) / _STEPS))
-        rate = schedule / (np.sqrt(energy) + _LEAST_SLOPE)
-        parameters -= rate * momentum
-        weights -= np.clip(weights, -charges * rate[:n_columns], charges * rate[:n_columns])
-    return weights, thresholds()
+
+    at_most = np.cumsum(np.bincount(grades))[:-1] / n_rows
+    thresholds = np.log(at_most / (1 - at_most))
+    weights, scores, objective = np.zeros(n_columns), np.zeros(n_rows), np.inf
+    for _ in range(_MAX_SWEEPS):
+        cuts = _with_ends(thresholds)[[grades, grades + 1]]
+        tails = _logistic(scores - cuts)
+        likelihoods = np.maximum(tails[0] - tails[1], np.finfo(float).tiny)
+        previous, objective = objective, charges @ np.abs(weights) - np.log(likelihoods).sum()
+        if abs(previous - objective) < _TOLERANCE * objective:
+            return weights, thresholds
+
+        slopes = np.add.reduceat((tails.sum(axis=0) - 1)[rows] * values, ends[:-1])
+        urge, active = np.abs(slopes) / charges, np.flatnonzero(weights)
+        waiting = np.flatnonzero((urge > 1) & (weights == 0))
+        for column in [*active, *waiting[np.argsort(-urge[waiting])[: 8 + len(active)]]]:
+            own, value = (entries[ends[column] : ends[column + 1]] for entries in (rows, values))
+            tails = _logistic(scores[own] - cuts[:, own])
+            curvature = (tails * (1 - tails)).sum(axis=0) @ value**2 + 1e-9
+            free = weights[column] * curvature - (tails.sum(axis=0) - 1) @ value
+            best = np.sign(free) * max(abs(free) - charges[column], 0) / curvature
+            step = min(max(best - weights[column], -_MAX_STEP), _MAX_STEP)
+            weights[column] += step
+            np.add.at(scores, own, step * value)
+        thresholds = _improved_thresholds(thresholds, scores, grades)
+    log.warning("the fit has not settled within %d sweeps", _MAX_SWEEPS)
+    return weights, thresholds
+
+
+def _improved_thresholds(
+    thresholds: np.ndarray, scores: np.ndarray, grades: np.ndarray
+) -> np.ndarray:
+    """One Newton step, short enough to keep the order."""
+    own, higher = _logistic(scores - _with_ends(thresholds)[[grades, grades + 1]])
+
+    def per_threshold(from_above: np.ndarray, from_below: np.ndarray) -> np.ndarray:
+        return np.bincount(grades, from_above)[1:] + np.bincount(grades, from_below)[:-1]
+
+    # The rows of a middle grade push their two thresholds apart.
+    gaps, between = np.diff(np.eye(len(thresholds)), axis=0), np.bincount(grades)[1:-1]
+    push = 1 / np.expm1(gaps @ thresholds)
+    slope = per_threshold(1 - own, -higher) - (between * push) @ gaps
+    curvature = np.diag(per_threshold(own * (1 - own), higher * (1 - higher)) + 1e-9)
+    step = np.linalg.solve(curvature + gaps.T * between * push * (1 + push) @ gaps, -slope)
+    while np.abs(step).max() > _MAX_STEP or (np.diff(thresholds + step) <= 0).any():
+        step /= 2
+    return thresholds + step
+
+
+def _with_ends(thresholds: np.ndarray) -> np.ndarray:
+    return np.concatenate([[-np.inf], thresholds, [np.inf]])
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(values / 2)

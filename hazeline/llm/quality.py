@@ -59,7 +59,7 @@ def fit_quality_model(
     ratings: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     max_bytes: int = MAX_TRAINING_BYTES,
-    penalty: float = 0.15,
+    penalty: float = 0.05,
 ) -> QualityModel:
     """Fit on ``ratings`` (``doc_id``, ``grade``), which may use any numeric scale.
 
