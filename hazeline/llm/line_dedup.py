@@ -54,7 +54,8 @@ def repeated_windows(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     )
 
     place, same_lines = F.struct(*DOCUMENT, "first_line"), ["fingerprint", "extension"]
-    sources = matches.groupBy(*same_lines).agg(F.min(place).alias("source"), F.count("*").alias("n"))
+    earliest = F.min(place).alias("source")
+    sources = matches.groupBy(*same_lines).agg(earliest, F.count("*").alias("n"))
     return (
         join_summary(matches, sources.where(F.col("n") > 1), same_lines)
         .where(place > F.col("source"))
@@ -119,8 +120,9 @@ def _without(removed: Column) -> Column:
     def describe(lines: Column) -> Column:
         kept = F.transform(F.array_except(indices(F.size(lines)), removed), lambda at: lines[at])
         runs = F.arrays_zip(run_ends(1).alias("first_line"), run_ends(-1).alias("last_line"))
+        text = F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(text_of())
         return F.struct(
-            F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(text_of()).alias("text"),
+            text.alias("text"),
             F.size(or_empty(lines)).cast("long").alias("n_lines"),
             F.size(removed).cast("long").alias("n_removed_lines"),
             runs.alias("removed_runs"),

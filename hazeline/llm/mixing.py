@@ -27,8 +27,8 @@ SHARD_BLOCKS = 1024
 MAX_EPOCHS = 3
 
 _SHUFFLE_ROUNDS = 48
-# Running totals within a source are taken over stretches of about this many rows.
-_STRETCH_ROWS = 512
+# A source's draws are numbered in stretches of this many shards.
+_STRETCH_SHARDS = 512
 
 
 class Mixture(NamedTuple):
@@ -78,7 +78,7 @@ def mix_sources(
     name. A null or negative weight counts as 0.
     """
     if min(max_epochs, block_words, shard_blocks) < 1 or share < 0:
-        raise ValueError("epochs, block and shard sizes must be positive and the share not negative")
+        raise ValueError("epochs and sizes must be positive, and the share not negative")
     size = F.size(words_of(F.col("text"))).cast("long").alias("size")
     sized = identified(docs, "source").select(*DOCUMENT, F.col("source").cast("string"), size)
     documents = stored(
@@ -90,7 +90,8 @@ def mix_sources(
 
     counts = stored(_shard_counts(sources, shard_blocks, seed), "mix-counts")
     slots = _slots(counts, sources, block_words, seed)
-    pieces = join_summary(_blocks(documents, sources, block_words, seed), slots, ["source", "block"])
+    blocks = _blocks(documents, sources, block_words, seed)
+    pieces = join_summary(blocks, slots, ["source", "block"])
     within_slot = F.least("n_words", F.col("slot_words") - F.col("at"))
     return Mixture(
         sources.select("source", "source_size", "weight", "target"),
@@ -202,7 +203,8 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     # With as many cells as sources, a ticket's cell holds two sources on average.
     width = n_slots // max(n_sources, 1) + 1
     first, last = F.col("first_ticket"), F.col("first_ticket") + F.col("draws") - 1
-    owners = drawing.withColumn("cell", F.explode(F.sequence(_div(first, width), _div(last, width))))
+    cells = F.sequence(_div(first, width), _div(last, width))
+    owners = drawing.withColumn("cell", F.explode(cells))
     tickets = sources.sparkSession.range(n_slots).select(
         _div(F.col("id"), shard_blocks).alias("shard"),
         permuted(F.col("id"), F.lit(n_slots), F.lit(seed)).alias("ticket"),
@@ -217,7 +219,7 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
 
 def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
     """One row per slot, with the block that fills it and how many words it may take from it."""
-    numbered = _running_total(counts, _div(F.col("shard"), _STRETCH_ROWS), ["shard"], "count")
+    numbered = _running_total(counts, _div(F.col("shard"), _STRETCH_SHARDS), ["shard"], "count")
     own_draws = F.sequence(F.col("before"), F.col("before") + F.col("count") - 1)
     draws = join_summary(numbered, sources, ["source"]).withColumn("draw", F.explode(own_draws))
 

@@ -54,7 +54,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
     ``component_id`` is the smallest id that links lead to, and that document is kept. A text that
     is null or has no words is linked with nothing. So is a row without an id, which has no
-    component and is kept. Different texts under one id can join their classes, as the id names both.
+    component and is kept. An id with different texts can join the classes of these texts.
     """
     sketches = stored(_sketches(docs, likeness), "sketches")
     linkable = sketches.where(F.col("digest").isNotNull())
@@ -120,8 +120,9 @@ def _star_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
 
     def confirm(spokes: pa.Array, hubs: pa.Array) -> pa.Array:
         own, other = (ShingleSets.of(side, likeness.shingle_words) for side in (spokes, hubs))
-        common = [np.intersect1d(*pair, assume_unique=True) for pair in zip(own, other, strict=True)]
-        return pa.array(likeness.links(np.array([*map(len, common)]), own.sizes, other.sizes))
+        pairs = zip(own, other, strict=True)
+        overlaps = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
+        return pa.array(likeness.links(overlaps, own.sizes, other.sizes))
 
     hubs = members.groupBy("bucket").agg(F.min(F.struct("rank", "n_shingles")).alias("hub"))
     sizes = F.col("n_shingles"), F.col("hub.n_shingles")

@@ -19,7 +19,7 @@ _SEED_MASK = (1 << 48) - 1
 
 
 class Passages(NamedTuple):
-    """Per passage its text, first word, number of words, seed, and whether it has the seed twice."""
+    """Per passage its text, first word, size and seed, and whether it has that seed twice."""
 
     owners: np.ndarray
     starts: np.ndarray

@@ -25,7 +25,7 @@ _DAY_GROUPS, _DAYS_PER_GROUP = 17, 4297
 
 @dataclass(frozen=True)
 class Format:
-    """``fields`` of a match is null or out of range if it is invalid; ``write`` takes new values."""
+    """``fields`` is null or out of range for an invalid match; ``write`` takes new values."""
 
     kind: str
     pattern: str
@@ -103,14 +103,14 @@ def _iban() -> Format:
     def account(value: Column) -> list[Column]:
         return _halves(F.substr(_digits(value), F.lit(3)))
 
+    def remainder(so_far: Column, digits: Column) -> Column:
+        return F.concat(so_far.cast("string"), digits).cast("int") % 97
+
     def check_digits(value: Column) -> Column:
         moved = F.concat(F.substr(value, F.lit(5)), F.substring(value, 1, 2), F.lit("00"))
         symbols = F.split(F.replace(moved, F.lit(" ")), "")
         numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10))
-        rest = F.aggregate(
-            numbers, F.lit(0), lambda head, more: F.concat(head.cast("string"), more).cast("int") % 97
-        )
-        return _padded(98 - rest, 2)
+        return _padded(98 - F.aggregate(numbers, F.lit(0), remainder), 2)
 
     def fields(value: Column) -> Column:
         valid = F.substring(value, 3, 2) == check_digits(value)

@@ -1,6 +1,6 @@
 """Replace personal data by keyed pseudonyms of the same format. Built-in functions only.
 
-A value is validated, taken apart into numeric fields, sent through a Feistel permutation and written
+A value is validated, split into numeric fields, sent through a Feistel permutation and written
 back into its own layout. Equal values get equal pseudonyms in every document and different values
 different ones, so counts and joins still work. It takes one pass, with no table and no shuffle.
 """
@@ -66,9 +66,8 @@ def _replaced(value: Column, key: str, formats: Sequence[Format], inverse: bool)
             numbers = feistel.permute(fields, key, kind, inverse)
             new = bind(numbers, lambda moved: by_format(lambda form: form.write(value, moved)))
             valid = feistel.in_range(fields)
-            return F.struct(
-                F.when(valid, kind).alias("kind"), F.when(valid, new).otherwise(value).alias("value")
-            )
+            written = F.when(valid, new).otherwise(value)
+            return F.struct(F.when(valid, kind).alias("kind"), written.alias("value"))
 
         return bind(by_format(lambda form: form.fields(value)), convert)
 

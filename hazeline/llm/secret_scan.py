@@ -127,7 +127,7 @@ def find_secrets(
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``secrets``: the spans of ``find_secrets``, by start and then in the order of ``rules``."""
+    """Add ``secrets``: the spans of ``find_secrets``, by start and then by rule."""
     rank = F.array_position(F.lit([rule.kind for rule in rules]), F.col("kind"))
     in_order = F.sort_array(F.collect_list(F.struct("start", rank.alias("rank"), "end", "kind")))
     spans = F.transform(in_order, lambda span: span.dropFields("rank"))

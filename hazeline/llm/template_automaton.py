@@ -74,7 +74,7 @@ class Automaton:
         if isinstance(step, _Skip):
             return self.first_terms(state + 1) | self.first_terms(step.target)
         if not isinstance(step, bytes):
-            raise ValueError("a template must begin with fixed wording and have some that is needed")
+            raise ValueError("every match of a template must begin with fixed wording")
         return {step}
 
     def spans(self, text: np.ndarray, codes: Mapping[bytes, int]) -> tuple[np.ndarray, np.ndarray]:

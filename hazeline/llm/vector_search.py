@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -54,10 +54,10 @@ def top_k(
     queries, corpus = (stored(_usable(side, number), "vectors") for side in (queries, corpus))
     n_query_blocks, n_row_blocks = (side.count() // block_rows + 1 for side in (queries, corpus))
 
-    def own(n_blocks: int):
+    def own(n_blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
 
-    def every(n_blocks: int):
+    def every(n_blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
     def search(asking: pa.Table, rows: pa.Table) -> pa.Table:
@@ -131,8 +131,8 @@ def _search_block(
             other = queries.ids[query] != rows.ids[row]
             query, row = query[other], row[other]
         cost = _exact_costs(queries, rows, query, row, metric)
-        good = cost <= limits[query]
-        query, row, cost = (np.append(*pair) for pair in zip(best, (query[good], row[good], cost[good])))
+        contenders = [column[cost <= limits[query]] for column in (query, row, cost)]
+        query, row, cost = map(np.append, best, contenders)
         order = np.lexsort((row, cost, query))
         rank = enumerate_ranges(np.bincount(query))[1]
         limits[query[order[rank == k - 1]]] = cost[order[rank == k - 1]]

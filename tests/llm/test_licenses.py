@@ -46,7 +46,10 @@ def test_an_automaton_accepts_what_the_same_regular_expression_does(template, te
 
 @pytest.mark.parametrize(
     "markup",
-    ["", "<<var>> a", "a <<endOptional>>", "a <<beginOptional>> b", "a <<x>>", optional(("a", ""))[0]],
+    [
+        *("", "<<var>> a", "<<beginOptional>> a <<endOptional>>"),
+        *("a <<endOptional>>", "a <<beginOptional>> b", "a <<unknown>>"),
+    ],
 )
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError):
@@ -69,7 +72,8 @@ def test_every_template_matches_its_variants_but_no_changed_wording(spark):
 def test_odd_rows(spark):
     rows = [(1, "under the MIT"), (2, "License"), (3, None), (4, ""), (None, "cc cc-BY-nc 4.0 é")]
     rows += [(5, "x " * 300_000 + "mit license")] * 2 + [(6, "submit license, MİT license")]
-    scanned = scan_licenses(with_clashes(documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id")))
+    side_by_side = documents(spark, rows, partitions=1).sortWithinPartitions("doc_id")
+    scanned = scan_licenses(with_clashes(side_by_side))
     assert_clashes_survive(scanned.collect())
     assert sorted_rows(scanned, "doc_id", "n_words", "license_spans", "license_share") == [
         (None, 7, [(1, 3, "cc-by"), (1, 6, "cc-by-nc")], 5 / 7),

@@ -11,7 +11,7 @@ from tests.llm.corpora import assert_clashes_survive, documents, later_windows,
 
 def brute_force(texts: dict[int, str], min_run: int) -> list[tuple]:
     lines = {doc_id: text.split("\n") for doc_id, text in texts.items()}
-    filled = {doc_id: [n for n, line in enumerate(own) if line.strip()] for doc_id, own in lines.items()}
+    filled = {key: [n for n, line in enumerate(lines[key]) if line.strip()] for key in lines}
     content = {doc_id: [lines[doc_id][n].strip() for n in own] for doc_id, own in filled.items()}
     result = []
     for doc_id, starts in sorted(later_windows(content, min_run).items()):

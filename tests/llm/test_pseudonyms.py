@@ -67,7 +67,8 @@ def samples(rng: random.Random) -> list[tuple[str, str]]:
         for layout in layouts[kind]
     ]
     day = date(1900, 1, 1) + timedelta(rng.randrange(73_049))
-    return [*found, ("date", str(day)), ("ip_address", str(ipaddress.ip_address(rng.getrandbits(32))))]
+    address = ipaddress.ip_address(rng.getrandbits(32))
+    return [*found, ("date", str(day)), ("ip_address", str(address))]
 
 
 def test_pseudonyms_are_valid_distinct_linked_and_reversible(spark):

@@ -32,8 +32,9 @@ def test_held_out_documents_are_graded_in_order_and_the_clean_are_kept(spark, da
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), t) for t in ("documents", "labels"))
     ratings = quality.ratings_from_labels(labels)
     model = quality.fit_quality_model(docs, ratings.where("doc_id % 3 > 0"))
-    held_out = quality.grade_documents(docs.join(ratings.where("doc_id % 3 = 0"), "doc_id"), model, CLEAN)
-    means = held_out.toPandas().groupby("grade")[["keep", "expected_grade"]].mean()
+    held_out = docs.join(ratings.where("doc_id % 3 = 0"), "doc_id")
+    graded = quality.grade_documents(held_out, model, CLEAN)
+    means = graded.toPandas().groupby("grade")[["keep", "expected_grade"]].mean()
     assert means.keep[CLEAN] > 0.99 and means.keep[TOXIC] < 0.15 and means.keep[JUNK] < 0.05
     assert list(means.expected_grade) == pytest.approx([JUNK, TOXIC, CLEAN], abs=0.25)
 
@@ -43,7 +44,8 @@ def rated(spark):
     rng = random.Random(0)
     grades = list(TELLING_WORDS) * 50
     rows = [(n, f"{prose(rng, 20, 99)} {TELLING_WORDS[grade]}") for n, grade in enumerate(grades)]
-    docs = with_clashes(documents(spark, [*rows, rows[0], (None, "superb"), (900, None), (901, "")]))
+    rows += [rows[0], (None, "superb"), (900, None), (901, "")]
+    docs = with_clashes(documents(spark, rows))
     odd_ratings = [(0, 1.0), (None, 5.0), (1, None), (900, 5.0), (901, 1.0), (999, 3.0)]
     return docs, spark.createDataFrame([*enumerate(grades), *odd_ratings], ["doc_id", "grade"])
 
@@ -77,7 +79,7 @@ def test_too_few_grades_reject_nothing_that_they_do_not_know_to_be_poor(spark, r
     for known, figures in ((F.lit(False), (None, None)), (F.col("grade") == 4, (4, 1))):
         model = quality.fit_quality_model(docs, ratings.where(known))
         graded = quality.grade_documents(documents(spark, [(1, "text")]), model, 3)
-        assert sorted_rows(graded, "expected_grade", "tail_probability", "keep") == [(*figures, True)]
+        assert sorted_rows(graded.where("keep"), "expected_grade", "tail_probability") == [figures]
 
 
 def test_flags_become_grades(spark):

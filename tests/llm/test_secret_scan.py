@@ -22,7 +22,8 @@ from tests.llm.corpora import assert_clashes_survive, documents, with_clashes
 
 FRAGMENTS = [
     *("token", "PassWord", "api_key", "APIKEY", "secret'", "toKen", " = ", ":", '"', " ", "\n"),
-    *("abc12", "abc123", "🌲é", "İ", "AKIA", "AKIA" + "Z" * 15, "AKIA" + "7" * 16, "0a" * 12, "f" * 23),
+    *("abc12", "abc123", "🌲é", "İ", "AKIA", "AKIA" + "Z" * 15, "AKIA" + "7" * 16),
+    *("0a" * 12, "f" * 23),
     *("ghp_" + "x" * 36, "-----BEGIN RSA PRIVATE KEY-----", "db://me:made-up@host", "." * 500),
 ]
 PATTERNS = [rule.pattern for rule in RULES] + [
