@@ -29,7 +29,7 @@ def weather_means(raw_weather: DataFrame) -> DataFrame:
 
 
 def day_features(raw_air: DataFrame, raw_weather: DataFrame) -> DataFrame:
-    """The usable city-days that have weather, each as the eve of its ``forecast_date``.
+    """The usable city-days with their weather, if any, each as the eve of its ``forecast_date``.
 
     Features look backwards only. Pollution varies by factors rather than by amounts, so its
     history is given as mean logarithms. A negative mean, which an error code among the readings
@@ -44,7 +44,6 @@ def day_features(raw_air: DataFrame, raw_weather: DataFrame) -> DataFrame:
         .join(weather_means(raw_weather), CITY_DAY, "left")
         .withColumn("day_number", F.unix_date("reading_date"))
         .withColumns({**history, "actual_pm25": F.max("avg_pm25").over(by_date.rangeBetween(1, 1))})
-        .where(present(*WEATHER_FEATURES))
         .withColumn("forecast_date", F.date_add("reading_date", 1))
         .drop("day_number", "reading_date")
     )
@@ -58,12 +57,23 @@ def next_day_examples(
 
 
 def with_known_outcome(features: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
-    """The days whose next day is usable too; ``is_training`` splits them by time."""
+    """The days with weather whose next day is usable too; ``is_training`` splits them by time."""
     is_training = F.col("forecast_date") < holdout_from
-    return features.where(present("actual_pm25")).withColumn("is_training", is_training)
+    complete = features.where(present("actual_pm25", *WEATHER_FEATURES))
+    return complete.withColumn("is_training", is_training)
 
 
 def latest_days(features: DataFrame) -> DataFrame:
-    """Each city's last day, from which its coming day is forecast."""
-    recency = F.row_number().over(Window.partitionBy("city").orderBy(F.desc("forecast_date")))
-    return features.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
+    """Each city's last usable day, from which its coming day is forecast.
+
+    If that day lacks weather, the city's mean weather stands in, or else that of all cities.
+    """
+    city = Window.partitionBy("city")
+    everywhere = features.agg(*map(F.avg, WEATHER_FEATURES)).first()
+    weather = {
+        name: F.coalesce(name, F.avg(name).over(city), F.lit(overall))
+        for name, overall in zip(WEATHER_FEATURES, everywhere, strict=True)
+    }
+    recency = F.row_number().over(city.orderBy(F.desc("forecast_date")))
+    filled = features.withColumns({**weather, "recency": recency})
+    return filled.where(F.col("recency") == 1).drop("recency")

@@ -2,13 +2,15 @@
 
 import logging
 import uuid
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from hazeline.learning import city_models, pooled
-from hazeline.learning.examples import latest_days
+from hazeline.learning.examples import latest_days, with_known_outcome
 from hazeline.operators.panels import health_advice
+from hazeline.session import run_together
 from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Commit, Snapshot, Store
 
@@ -53,11 +55,17 @@ def train_city_models(examples: DataFrame, store: Store) -> DataFrame:
 
 
 def publish_outlook(features: DataFrame, store: Store) -> DataFrame:
-    """Apply the saved level and spike models to each city's last day, and store the result."""
-    latest = materialize(latest_days(features))
+    """Forecast and store the day after each city's last usable one.
+
+    Holding days out serves evaluation only, so both models are fitted anew on all known examples.
+    """
+    features = materialize(features)
+    examples, latest = with_known_outcome(features), latest_days(features)
+    fits = [partial(fit, examples) for fit in (pooled.fit_level_model, pooled.fit_spike_model)]
+    level_model, spike_model = run_together(store.spark, fits)
     with store.commit() as commit:
-        levels = pooled.forecast_levels(load_model(commit, LEVEL_MODEL), latest)
-        spikes = pooled.forecast_spikes(load_model(commit, SPIKE_MODEL), latest)
+        levels = pooled.forecast_levels(level_model, latest)
+        spikes = pooled.forecast_spikes(spike_model, latest)
         key = ["city", "forecast_date"]
         both = levels.join(spikes, key).select(*key, "predicted_pm25", "spike_probability")
         return commit.replace(OUTLOOK, health_advice(both, "predicted_pm25"))

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.learning import faults, profiles, robust_trend
-from hazeline.learning.examples import day_features, next_day_examples, with_known_outcome
+from hazeline.learning.examples import day_features, next_day_examples
 from hazeline.operators import forecast, marts
 from hazeline.plans import training
 from hazeline.queries.dashboard import clean_trends, trends_since
 from hazeline.schemas import RAW_AIR, RAW_WEATHER
-from hazeline.sources.scratch import materialize
 from hazeline.sources.store import scratch_store
 from hazeline.sources.tables import load
 
@@ -46,10 +45,7 @@ def predict_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both pooled models; returns each city's coming day with its advice and spike risk."""
     raw_air, raw_weather = load(spark, data_dir, RAW_AIR), load(spark, data_dir, RAW_WEATHER)
-    features, store = materialize(day_features(raw_air, raw_weather)), scratch_store(spark)
-    training.train_level_model(with_known_outcome(features), store)
-    training.train_spike_model(with_known_outcome(features), store)
-    return training.publish_outlook(features, store)
+    return training.publish_outlook(day_features(raw_air, raw_weather), scratch_store(spark))
 
 
 def cluster_city_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
