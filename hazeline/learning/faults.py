@@ -7,10 +7,11 @@ is expected to be the sum of three parts:
 2. **Weather**: the effect of that day's and the previous day's weather, fitted over all stations.
 3. **Peers**: how far the city's other stations were from their own expectation that day.
 
-What remains is split into a slow part, its running median, and the rest. A slow part that has moved
-since the station's first days is *drift*; a large rest is a day that *reads high* or *low*. Both
-are measured against the spread that is normal for the station. Values that repeat far more often
-than they do for that station, and impossible values, are scored as well.
+What remains is split into a slow part, its running median, and the rest. A large rest is a day that
+*reads high* or *low*. A slow part that has moved within the last quarter is *drift*, since peers
+share the seasons. Without peers it must have moved within three weeks, faster than a season does.
+Both are measured against the spread that is normal for the station. Values that repeat far more
+often than they do for that station, and impossible values, are scored as well.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -40,6 +41,8 @@ _MIN_SIGMA = 0.1
 _MIN_HISTORY_DAYS = 7
 # The running median takes in this many days on either side.
 _SMOOTHING_DAYS = 7
+# Drift is measured against the station's level this many days earlier.
+_BASELINE_DAYS_WITH_PEERS, _BASELINE_DAYS_ALONE = 90, 21
 # Departures beyond this are clipped before they can influence the weather fit.
 _MAX_DEPARTURE = 1.5
 # Limits on the learned chance that a sound sensor repeats its previous value.
@@ -77,7 +80,7 @@ def score_sensor_faults(raw_air: DataFrame, raw_weather: DataFrame) -> DataFrame
         "measurements",
         "peers",
         "station_pm25",
-        F.expm1(expected + F.col("opening")).alias("expected_pm25"),
+        F.expm1(expected + F.col("baseline")).alias("expected_pm25"),
         "level_score",
         "drift_score",
         "stuck_score",
@@ -166,11 +169,18 @@ def _with_level_scores(days: DataFrame) -> DataFrame:
     smoothed = days.withColumn("slow", F.when(known, running_median))
 
     slow, rest = F.col("slow"), F.col("residual") - F.col("slow")
-    opening = F.min_by(slow, F.when(slow.isNotNull(), F.col("reading_date")))
-    spread = F.median(F.abs(rest)).over(Window.partitionBy(*_STATION, F.col("peers") > 0))
+    has_peers = F.col("peers") > 0
+
+    def earliest_level(comparable: Column, days: int) -> Column:
+        day = F.when(comparable & slow.isNotNull(), F.col("reading_date"))
+        return F.min_by(slow, day).over(by_date.rangeBetween(-days, 0))
+
+    baseline = F.when(has_peers, earliest_level(has_peers, _BASELINE_DAYS_WITH_PEERS))
+    baseline = baseline.otherwise(earliest_level(~has_peers, _BASELINE_DAYS_ALONE))
+    spread = F.median(F.abs(rest)).over(Window.partitionBy(*_STATION, has_peers))
     sigma = F.greatest(_MAD_TO_SIGMA * spread, F.lit(_MIN_SIGMA))
-    return smoothed.withColumn("opening", opening.over(_whole_station())).withColumns(
-        {"level_score": rest / sigma, "drift_score": (slow - F.col("opening")) / sigma}
+    return smoothed.withColumn("baseline", baseline).withColumns(
+        {"level_score": rest / sigma, "drift_score": (slow - F.col("baseline")) / sigma}
     )
 
 

@@ -1,5 +1,6 @@
 """Group cities by the time of day at which their pollution peaks."""
 
+import logging
 from functools import partial
 from operator import itemgetter
 
@@ -14,6 +15,8 @@ from hazeline.functions.numeric import exact_mean
 from hazeline.session import run_together
 from hazeline.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 DAY_PARTS = ["night", "morning", "afternoon", "evening"]
 
 _MAX_ITERATIONS = 300
@@ -70,4 +73,8 @@ def _tightest_clustering(points: DataFrame, clusters: int) -> KMeansModel:
         unused, _, model = min(run_together(points.sparkSession, starts), key=itemgetter(0, 1))
         if not unused:
             break
+    else:
+        log.warning("%d clusters are still empty after %d starts", unused, _MAX_STARTS)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("the clusters have not settled within %d iterations", _MAX_ITERATIONS)
     return model

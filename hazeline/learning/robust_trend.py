@@ -9,15 +9,20 @@ from hazeline.config import MIN_FORECAST_DAYS
 from hazeline.functions.numeric import at_least_zero
 
 HUBER_DELTA = 10.0
+MAX_STEPS = 1_000_000
 
 
 def robust_trend_forecast(
-    usable: DataFrame, delta: float = HUBER_DELTA, min_days: int = MIN_FORECAST_DAYS
+    usable: DataFrame,
+    delta: float = HUBER_DELTA,
+    min_days: int = MIN_FORECAST_DAYS,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Fit each city's line under the Huber loss and extend it to the day after its last one.
 
     A residual counts quadratically up to ``delta`` and linearly beyond. The line is given over
     calendar days since the city's first day. A series has one point per date, so it fits a row.
+    The job fails if a line has not settled after ``max_steps``.
     """
     point = F.struct(F.unix_date("reading_date").alias("day"), F.col("avg_pm25").alias("level"))
     series = usable.groupBy("city").agg(
@@ -26,7 +31,7 @@ def robust_trend_forecast(
         F.date_add(F.max("reading_date"), 1).alias("forecast_date"),
         F.sort_array(F.collect_list(point)).alias("points"),
     )
-    line = _huber_line(F.col("points.day"), F.col("points.level"), delta)
+    line = _huber_line(F.col("points.day"), F.col("points.level"), delta, max_steps)
     fitted = series.where(F.col("n_days") >= max(min_days, 2)).withColumn("line", line)
     days_ahead = F.datediff("forecast_date", "first_date")
     predicted = at_least_zero(F.col("line.intercept") + F.col("line.slope") * days_ahead)
@@ -36,7 +41,7 @@ def robust_trend_forecast(
 
 
 def _huber_line(
-    days: Column, levels: Column, delta: float, tolerance: float = 1e-7, max_steps: int = 5000
+    days: Column, levels: Column, delta: float, max_steps: int, tolerance: float = 1e-7
 ) -> Column:
     """Iteratively reweighted least squares, for a whole Arrow batch of series at once.
 
@@ -64,6 +69,8 @@ def _huber_line(
             previous, fitted = fitted, intercept[series] + slope[series] * x
             moving = np.isin(series, series[np.abs(fitted - previous) > tolerance])
             series, x, y, fitted = series[moving], x[moving], y[moving], fitted[moving]
+        if len(series):
+            raise ArithmeticError(f"a trend line has not settled within {max_steps} steps")
         return pa.StructArray.from_arrays([intercept, slope], ["intercept", "slope"])
 
     return fit(days, levels)

@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from hazeline.config import HOLDOUT_FROM
@@ -140,7 +141,8 @@ def test_the_spike_model_beats_both_baselines(store, history):
 
 
 def test_the_outlook_on_a_days_eve_is_the_forecast_later_evaluated_for_that_day(store, sample):
-    examples, day = next_day_examples(*sample), date(2026, 7, 5)
+    day = date(2026, 7, 5)
+    examples = next_day_examples(*sample, holdout_from=day)
     evaluated = training.train_level_model(examples, store).join(
         training.train_spike_model(examples, store), ["city", "forecast_date"]
     )
@@ -154,6 +156,21 @@ def test_the_outlook_on_a_days_eve_is_the_forecast_later_evaluated_for_that_day(
     assert_same(outlook.join(expected, "city", "left_semi").select(*figures), expected)
 
 
+def test_every_city_with_a_usable_day_gets_an_outlook_for_the_day_after(spark, store, history):
+    cities = ("No weather", "None of late")
+    extra_air = air(spark, [(city, 40 + day, on_day(day)) for city in cities for day in range(9)])
+    extra_weather = weather(spark, [(cities[1], 20, 50, 3, on_day(day)) for day in range(5)])
+    raw_air, raw_weather = history[0].union(extra_air), history[1].union(extra_weather)
+
+    outlook = training.publish_outlook(day_features(raw_air, raw_weather), store)
+
+    usable = marts.usable_days(marts.trends_from_raw(raw_air)).groupBy("city")
+    expected = usable.agg(F.date_add(F.max("reading_date"), 1).alias("forecast_date"))
+    assert_same(outlook.dropna().select("city", "forecast_date"), expected)
+    levels = rows_of(outlook.where(F.col("city").isin(*cities)), "predicted_pm25")
+    assert levels == [(pytest.approx(48, rel=0.5),)] * 2
+
+
 def test_a_forecast_uses_nothing_from_its_own_day_on(sample):
     raw_air, raw_weather = sample
     day = date(2026, 7, 5)
@@ -218,6 +235,18 @@ def test_equal_profiles_share_a_cluster_and_rare_ones_get_their_own(spark, diffe
     assert sorted(cities.cluster_id.value_counts()) == [1] * (different - 1) + [99]
 
 
+def test_reaching_a_limit_on_iterations_is_reported(spark, monkeypatch, caplog):
+    levels = np.random.default_rng(3).integers(1, 500, (60, 4)).tolist()
+    monkeypatch.setattr(profiles, "_MAX_ITERATIONS", 1)
+    profiles.cluster_city_profiles(air(spark, profile_rows(levels)))
+    assert "not settled within 1 iterations" in caplog.text
+
+    raw_air = air(spark, [("Alder", row[0], on_day(day)) for day, row in enumerate(levels)])
+    usable = marts.usable_days(marts.trends_from_raw(raw_air))
+    with pytest.raises(PythonException, match="not settled within 2 steps"):
+        robust_trend_forecast(usable, max_steps=2).collect()
+
+
 def simulated_network(rng, planted, drifting):
     """Readings that follow the wind and a city-wide smog day, with faults made up for the test."""
     air_rows, weather_rows = [(None, 1, None), ("Alder", None, on_day(0))], []
@@ -262,3 +291,24 @@ def test_planted_faults_stand_out_and_real_episodes_do_not(spark):
     assert {verdicts[4, day] for day in range(6)} == {None}
     assert {verdicts[4, day] for day in range(15, 40)} == {"drift"}
     assert scores.where("over_threshold").isEmpty()
+
+
+def test_a_season_is_no_drift_but_a_drifting_sensor_is_found_in_any_season(spark):
+    rng, rows = np.random.default_rng(5), []
+    # The drift is made up for the test: slow for a station with peers, quick for one without.
+    ramps = {3: (150, 210), 6: (250, 262)}
+    for city, members in {"Alder": [1, 2, 3, 4], "Birch": [5], "Cedar": [6], "Elm": [7, 8]}.items():
+        for day in range(365):
+            level = 90 * 2 ** np.cos(2 * np.pi * (day - 60) / 365) * rng.lognormal(0, 0.08)
+            for station in members:
+                gain = np.interp(day, ramps[station], [1, 2.5]) if station in ramps else 1
+                value = round(level * gain * rng.lognormal(0, 0.05), 1)
+                rows.append((city, value, on_day(day), station))
+    scores = faults.score_sensor_faults(air(spark, rows), weather(spark, [])).toPandas()
+
+    healthy = scores[~scores.location_id.isin(ramps)]
+    assert healthy.groupby("location_id").is_suspect.mean().max() < 0.05
+    for station, (first, last) in ramps.items():
+        days = scores[(scores.location_id == station) & (scores.likely_fault == "drift")]
+        assert days.reading_date.min() >= on_day(first).date()
+        assert on_day(last).date() in set(days.reading_date)
