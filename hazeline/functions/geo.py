@@ -41,6 +41,16 @@ def grid_cell(point: Column, side: float) -> Column:
     return F.struct(*(F.floor(point[axis] / side).alias(axis) for axis in AXES))
 
 
+def z_order(latitude: Column, longitude: Column) -> Column:
+    """The place of a position on a Z-shaped curve through a grid of a few centimetres."""
+
+    def spread_bits(degrees: Column) -> Column:
+        step = F.floor((degrees + 180) / 361 * 2**30)
+        return F.conv(F.bin(step), 4, 10).cast("long")
+
+    return 2 * spread_bits(latitude) + spread_bits(longitude)
+
+
 def chord_m(arc_m: float) -> float:
     """The straight-line distance between two points that lie ``arc_m`` apart on the surface."""
     return 2 * EARTH_RADIUS_M * math.sin(arc_m / (2 * EARTH_RADIUS_M))

@@ -1,12 +1,21 @@
 """Joins that stay spread over tasks when one key, or one place, holds most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from hazeline.functions.geo import AXES
 
+_CELL = [f"_cell_{axis}" for axis in AXES]
+# A crowded cell is joined in blocks of about this many rows from either side.
+_BLOCK_ROWS = 256
+_TASKS_PER_BLOCK = 4
+_LEAST_TASK_LIMIT = 64
+_MAX_LISTED_DATES = 1000
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
     """Attach to each row the ``summary`` that was aggregated over its group; nulls form a group.
@@ -20,6 +29,28 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> Data
     return rows.join(summary.withColumnsRenamed(keys), same_group).drop(*keys.values())
 
 
+def filter_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A ``semi`` or ``anti`` join in which nulls match each other."""
+    keys = others.select(*(F.col(name).alias(f"_{name}") for name in on))
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in on], how)
+
+
+def covering(rows: DataFrame, name: str) -> Column:
+    """A filter that Parquet scans can apply and that keeps every value ``rows`` have in a column.
+
+    Dates are listed one by one, as a single reading from years ago would stretch a range over
+    the whole history.
+    """
+    column = F.col(name)
+    if isinstance(rows.schema[name].dataType, DateType):
+        days = rows.select(F.unix_date(column)).dropna().distinct().take(_MAX_LISTED_DATES + 1)
+        if 0 < len(days) <= _MAX_LISTED_DATES:
+            listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
+            return F.expr(f"`{name}` IN ({listed})") | column.isNull()
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return column.between(low, high) | column.isNull()
+
+
 def grid_join(
     probes: DataFrame, probe_point: Column, targets: DataFrame, target_point: Column, reach: float
 ) -> DataFrame:
@@ -29,10 +60,47 @@ def grid_join(
     reach touches, so no pair comes twice. The caller applies the exact distance test. The two
     sides must not share column names.
     """
+    probes, targets = _in_cells(probes, probe_point, targets, target_point, reach)
+    return probes.join(targets, _CELL).drop(*_CELL)
+
+
+def salted_grid_join(
+    probes: DataFrame, probe_point: Column, targets: DataFrame, target_point: Column, reach: float
+) -> DataFrame:
+    """The same pairs, for places where both sides may crowd into one cube.
+
+    Spark finds skew by the size of a join's input, so it misses a small cube with a vast number of
+    pairs. Here each side of a cube is dealt into blocks, and the pairs of blocks are dealt out to
+    a number of tasks that follows the number of pairs.
+    """
+    probes, targets = _in_cells(probes, probe_point, targets, target_point, reach)
+    both = probes.select(*_CELL, F.lit(True).alias("probe"))
+    both = both.union(targets.select(*_CELL, F.lit(False)))
+    key = [*_CELL, "_probes", "_targets"]
+    cells = both.groupBy(*_CELL).agg(F.count_if("probe"), F.count_if(~F.col("probe"))).toDF(*key)
+    blocks = F.col("_probes") / _BLOCK_ROWS * F.col("_targets") / _BLOCK_ROWS
+    most, total = cells.agg(F.max(blocks), F.sum(blocks)).first()
+    if not most or most <= 1:
+        return probes.join(targets, _CELL).drop(*_CELL)
+    shuffle_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(_TASKS_PER_BLOCK * math.ceil(total), max(shuffle_tasks, _LEAST_TASK_LIMIT))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(*side.columns), F.ceil(F.col(own) / _BLOCK_ROWS))
+        other_blocks = F.sequence(F.lit(0), F.ceil(F.col(other) / _BLOCK_ROWS) - 1)
+        salted = join_summary(side, cells.where(blocks > 0), _CELL).withColumn(own, own_block)
+        return salted.withColumn(other, F.explode(other_blocks)).repartition(tasks, *key)
+
+    sides = dealt(probes, "_probes", "_targets"), dealt(targets, "_targets", "_probes")
+    return sides[0].join(sides[1], key).drop(*key)
+
+
+def _in_cells(
+    probes: DataFrame, probe_point: Column, targets: DataFrame, target_point: Column, reach: float
+) -> tuple[DataFrame, DataFrame]:
     side = 2 * reach
-    cells = [f"_cell_{axis}" for axis in AXES]
-    for cell, axis in zip(cells, AXES, strict=True):
+    for cell, axis in zip(_CELL, AXES, strict=True):
         lowest = F.floor((probe_point[axis] - reach) / side)
         probes = probes.withColumn(cell, F.explode(F.array(lowest, lowest + 1)))
         targets = targets.withColumn(cell, F.floor(target_point[axis] / side))
-    return probes.join(targets, cells).drop(*cells)
+    return probes, targets

@@ -1,7 +1,6 @@
 """Finding, choosing and auditing the stations that serve each city."""
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,16 +11,16 @@ from hazeline.config import (
     SEARCH_RADIUS_M,
     STATIONS_PER_CITY,
 )
-from hazeline.functions.geo import distance_m, grid_cell, has_position, to_point
+from hazeline.functions.geo import distance_m, has_position, to_point
 from hazeline.functions.logic import holds
 from hazeline.functions.times import time_literal
-from hazeline.operators.joins import grid_join
+from hazeline.operators.joins import salted_grid_join
+from hazeline.operators.patches import PATCH_STATIONS, in_patches, is_crowded, max_spread_m
 from hazeline.sources.scratch import materialize
 
 _SPOT = ["latitude", "longitude"]
-_CROWD = 2000
-_WIDENING = 4
-_SMALLEST_RADIUS_M = 10
+_CENTRE = ["centre_latitude", "centre_longitude"]
+_NEARBY = ["city", "location_id", "name", "last_seen_utc", "distance_m"]
 
 
 def active_stations(stations: DataFrame, as_of: datetime, max_age: timedelta) -> DataFrame:
@@ -37,7 +36,7 @@ def stations_near(
 ) -> DataFrame:
     """Every city with each station within ``radius_m`` of its centre that has the parameter."""
     pairs = _within_radius(registry, stations.where(_measures(parameter_id)), radius_m)
-    return pairs.select("city", "location_id", "name", "last_seen_utc", "distance_m")
+    return pairs.select(*_NEARBY)
 
 
 def mark_active(rows: DataFrame, as_of: datetime, max_age: timedelta = ACTIVE_WITHIN) -> DataFrame:
@@ -59,27 +58,29 @@ def discover_stations(
 ) -> DataFrame:
     """The ``limit`` nearest stations with the parameter within ``radius_m`` of each city centre.
 
-    Where stations crowd, pairing a city with all of them would be wasted work. The search then
-    starts with a small radius and widens it only for the cities whose list is not yet full.
-    Stations at one and the same spot tie for every city, so only their lowest ids take part.
+    Where stations crowd, pairing a city with all of them would be wasted work. A patch that could
+    fill the list alone then bounds how far the last entry can be, and only the patches within that
+    bound are opened. Stations at one and the same spot tie for every city, so only their lowest
+    ids take part.
     """
     contenders = stations.where(_measures(parameter_id))
-    radii = [radius_m]
-    if _is_crowded(contenders, radius_m):
-        contenders = materialize(_first_per_group(contenders, _SPOT, ["location_id"], limit))
-        while radii[0] > _SMALLEST_RADIUS_M and _is_crowded(contenders, radii[0]):
-            radii.insert(0, radii[0] / _WIDENING)
-
-    def nearest(cities: DataFrame, radius: float) -> DataFrame:
-        return top_stations(stations_near(cities, contenders, radius, parameter_id), limit)
-
-    lists, waiting = [], registry
-    for radius in radii[:-1]:
-        found = materialize(nearest(waiting, radius))
-        full = found.where(F.col("station_rank") == limit).select("city")
-        lists.append(found.join(full, "city", "left_semi"))
-        waiting = waiting.join(full, "city", "left_anti")
-    return reduce(DataFrame.unionByName, lists, nearest(waiting, radius_m))
+    if not is_crowded(contenders, radius_m):
+        return top_stations(stations_near(registry, contenders, radius_m, parameter_id), limit)
+
+    contenders = _first_per_group(contenders, _SPOT, ["location_id"], limit)
+    listed = contenders.select("location_id", "name", "last_seen_utc", *_SPOT)
+    patches = in_patches(listed, radius_m, max(limit, PATCH_STATIONS))
+    pairs = _within_radius(registry, patches, radius_m + max_spread_m(radius_m))
+    distance, spread = F.col("distance_m"), F.col("spread_m")
+    filled_within = F.min(F.when(F.size("members") >= limit, distance + spread))
+    bounds = pairs.groupBy("city").agg(F.least(filled_within, F.lit(radius_m)).alias("bound"))
+    opened = (
+        pairs.join(materialize(bounds), "city")
+        .where(distance - spread <= F.col("bound"))
+        .select("city", *_CENTRE, "bound", F.inline("members"))
+        .withColumn("distance_m", _distance_from_centre())
+    )
+    return top_stations(opened.where(distance <= F.col("bound")).select(*_NEARBY), limit)
 
 
 def select_city_station(
@@ -89,34 +90,42 @@ def select_city_station(
     max_age: timedelta = ACTIVE_WITHIN,
     radius_m: float = SEARCH_RADIUS_M,
 ) -> DataFrame:
-    """Propose for each city the nearby active PM2.5 station that reported last, and a backup."""
+    """Propose for each city the nearby active PM2.5 station that reported last, and a backup.
+
+    A patch that lies wholly within the radius adds its size and its best two stations unopened.
+    """
     eligible = active_stations(stations, as_of, max_age).where(_measures(PM25_PARAMETER_ID))
-    spots = eligible.groupBy(*_SPOT).agg(F.count("*").alias("candidates"))
-    counts = (
-        _within_radius(registry, spots, radius_m)
-        .groupBy("city")
-        .agg(F.sum("candidates").alias("candidates"))
-    )
+    silence = (time_literal(as_of) - F.col("last_seen_utc")).alias("silence")
+    patches = in_patches(eligible.select(silence, "location_id", *_SPOT), radius_m)
+    freshest_first = patches.withColumn("members", F.sort_array("members"))
+
+    def is_near(member: Column) -> Column:
+        return distance_m(*map(F.col, _CENTRE), *(member[name] for name in _SPOT)) <= radius_m
 
-    freshest_first = [F.desc("last_seen_utc"), "location_id"]
-    contenders = _first_per_group(eligible, _SPOT, freshest_first, 2)
-    nearby = _within_radius(registry, contenders, radius_m)
-    rank, station = F.col("station_rank"), F.col("location_id")
+    distance, spread = F.col("distance_m"), F.col("spread_m")
+    whole = F.when(distance + spread <= radius_m, F.col("members"))
+    first, second = F.col("first"), F.col("second")
+    overall_first = F.min(first).over(Window.partitionBy("city"))
     choices = (
-        _first_per_group(nearby, ["city"], freshest_first, 2)
+        _within_radius(registry, freshest_first, radius_m + max_spread_m(radius_m))
+        .where(distance - spread <= radius_m)
+        .withColumn("near", whole.otherwise(F.filter("members", is_near)))
+        .select("city", F.size("near"), F.get("near", 0), F.get("near", 1))
+        .toDF("city", "size", "first", "second")
+        .withColumn("runner_up", F.when(first == overall_first, second).otherwise(first))
         .groupBy("city")
         .agg(
-            F.max(F.when(rank == 1, station)).alias("primary_location_id"),
-            F.max(F.when(rank == 2, station)).alias("backup_location_id"),
+            F.sum("size").alias("candidates"),
+            F.min(first)["location_id"].alias("primary_location_id"),
+            F.min("runner_up")["location_id"].alias("backup_location_id"),
         )
     )
-    proposals = registry.join(counts, "city", "left").join(choices, "city", "left")
-    return proposals.select(
+    return registry.join(choices, "city", "left").select(
         "city",
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
         "primary_location_id",
         "backup_location_id",
-        holds(F.col("primary_location_id") == station).alias("keeps_current"),
+        holds(F.col("primary_location_id") == F.col("location_id")).alias("keeps_current"),
     )
 
 
@@ -151,18 +160,11 @@ def _within_radius(registry: DataFrame, places: DataFrame, radius_m: float) -> D
     cities = _with_centre(registry).select("city", *centre).where(has_position(*centre))
     located = places.where(has_position(*spot))
     # The extra metre covers rounding in the grid coordinates.
-    pairs = grid_join(cities, to_point(*centre), located, to_point(*spot), reach=radius_m + 1)
+    pairs = salted_grid_join(cities, to_point(*centre), located, to_point(*spot), radius_m + 1)
     measured = pairs.withColumn("distance_m", _distance_from_centre())
     return measured.where(F.col("distance_m") <= radius_m)
 
 
-def _is_crowded(stations: DataFrame, radius_m: float) -> bool:
-    """Whether any grid cell as wide as the radius holds more than a crowd's worth of stations."""
-    spot = (F.col("latitude"), F.col("longitude"))
-    cells = stations.where(has_position(*spot)).groupBy(grid_cell(to_point(*spot), radius_m + 1))
-    return not cells.count().where(F.col("count") > _CROWD).isEmpty()
-
-
 def _first_per_group(
     rows: DataFrame, group: list[str], order: list[Column | str], limit: int
 ) -> DataFrame:
@@ -176,7 +178,7 @@ def _with_centre(registry: DataFrame) -> DataFrame:
 
 
 def _distance_from_centre() -> Column:
-    return distance_m(*map(F.col, ["centre_latitude", "centre_longitude", *_SPOT]))
+    return distance_m(*map(F.col, [*_CENTRE, *_SPOT]))
 
 
 def _measures(parameter_id: int) -> Column:
