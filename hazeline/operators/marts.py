@@ -17,9 +17,8 @@ from hazeline.functions.logic import holds, present
 from hazeline.functions.numeric import mean_of_means
 from hazeline.functions.times import day_of
 from hazeline.operators import totals
-from hazeline.operators.ordering import order_by_metric, rank_descending
+from hazeline.operators.ordering import number_rows, order_by_metric, rank_ties
 from hazeline.operators.totals import CITY_DAY
-from hazeline.sources.scratch import materialize
 
 
 def stage_air_quality(raw_air: DataFrame) -> DataFrame:
@@ -109,10 +108,16 @@ def city_ranking(trends: DataFrame) -> DataFrame:
 
     The rank follows the unrounded mean, and cities without any value come first.
     """
-    cities = materialize(city_overall_stats(trends))
-    sound = _surely_unflagged(cities.where("NOT ever_flagged"), cities.where("ever_flagged"))
-    ranked = rank_descending(sound, "unrounded_avg_pm25", key="city", name="pollution_rank")
-    return order_by_metric(ranked.drop("unrounded_avg_pm25", "ever_flagged"), "pollution_rank")
+    mean, place, flagged = "unrounded_avg_pm25", F.col("pollution_rank"), F.col("ever_flagged")
+    # Sorting by city as well lets a large tie spread over many partitions.
+    order = [flagged, F.desc_nulls_first(mean), "city"]
+    cities = number_rows(city_overall_stats(trends), order, "pollution_rank").rows
+    sound = _surely_unflagged(cities.where(~flagged), cities.where(flagged))
+    # Any flag rules out the unnamed city, and those behind it move up.
+    vacated = cities.agg(F.when(F.bool_or(flagged), F.min(F.when(F.isnull("city"), place))))
+    closed_up = place - holds(place > vacated.scalar()).cast("int")
+    ranked = rank_ties(sound.withColumn("pollution_rank", closed_up), mean, "pollution_rank")
+    return order_by_metric(ranked.drop(mean, "ever_flagged"), "pollution_rank")
 
 
 def weather_pattern(days: DataFrame) -> DataFrame:

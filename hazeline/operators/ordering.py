@@ -52,11 +52,7 @@ def number_rows(rows: DataFrame, order: list[Column | str], name: str, start: in
     return Numbered(numbered, sum(sizes.values()))
 
 
-def rank_descending(rows: DataFrame, metric: str, key: str, name: str) -> DataFrame:
-    """Rank rows from the highest metric down, nulls first; ties share a rank and leave a gap.
-
-    Sorting by the unique ``key`` as well lets a large tie spread over many partitions.
-    """
-    numbered = number_rows(rows, [F.desc_nulls_first(metric), key], "_number").rows
-    ranks = numbered.groupBy(metric).agg(F.min("_number").alias(name))
-    return join_summary(numbered, ranks, [metric]).drop("_number")
+def rank_ties(numbered: DataFrame, metric: str, name: str) -> DataFrame:
+    """Turn the row numbers in ``name`` into ranks: ties in ``metric`` share their lowest number."""
+    ranks = numbered.groupBy(metric).agg(F.min(name).alias(name))
+    return join_summary(numbered.drop(name), ranks, [metric])

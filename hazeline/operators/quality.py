@@ -16,6 +16,12 @@ def check_not_null(staged: DataFrame, column: str) -> DataFrame:
     return staged.where(F.col(column).isNull())
 
 
+def missing_values(staged: DataFrame) -> DataFrame:
+    """The same for all required columns in one pass: each row once per ``null_column``."""
+    checks = {column: F.col(column).isNull() for column in REQUIRED_COLUMNS}
+    return _violations(staged, checks).withColumnRenamed("check_name", "null_column")
+
+
 def check_non_negative(staged: DataFrame) -> DataFrame:
     """The rows with a negative PM2.5 value. Zero and null pass."""
     return staged.where(_is_negative())

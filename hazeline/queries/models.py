@@ -93,9 +93,7 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that lack a required value, once per ``null_column``."""
-    staged = stage_air_quality(spark, data_dir)
-    failing = {name: quality.check_not_null(staged, name) for name in quality.REQUIRED_COLUMNS}
-    return accounting.stack(failing, label="null_column")
+    return quality.missing_values(stage_air_quality(spark, data_dir))
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from hazeline.functions.geo import EARTH_RADIUS_M
 from hazeline.operators.components import connected_components
 from hazeline.operators.medians import exact_median
-from hazeline.operators.ordering import number_rows, order_series, rank_descending
+from hazeline.operators.ordering import number_rows, order_series, rank_ties
 from hazeline.operators.sites import colocated_station_groups
-from hazeline.operators.stations import discover_stations
+from hazeline.operators.stations import discover_stations, select_city_station, stations_near
 from tests.builders import registry, stations
 from tests.compare import rows_of, session_settings, sorted_rows
 
@@ -36,7 +37,8 @@ def test_rows_are_numbered_across_partitions(spark):
 def test_a_tie_that_spans_partitions_shares_one_rank(spark):
     levels = [None] * 3 + [7] * 400 + list(range(200))
     rows = spark.createDataFrame(list(enumerate(levels)), "key int, level int")
-    ranked = rank_descending(rows, "level", "key", "rank")
+    numbered = number_rows(rows, [F.desc_nulls_first("level"), "key"], "rank").rows
+    ranked = rank_ties(numbered, "level", "rank")
     higher = [0 if v is None else sum(w is None or w > v for w in levels) for v in levels]
     assert sorted_rows(ranked, "key", "rank") == [(key, n + 1) for key, n in enumerate(higher)]
 
@@ -72,7 +74,7 @@ def all_distances(origins, positions) -> np.ndarray:
     return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
 
 
-def test_the_widening_search_finds_the_same_stations_as_a_full_one(spark):
+def test_the_pruned_search_finds_the_same_stations_as_a_full_one(spark):
     rng = random.Random(3)
     positions = [(rng.gauss(10, 200 * METRE), rng.gauss(70, 200 * METRE)) for _ in range(4000)]
     positions += [(10.1, 70.0)] * 2500 + [(10.4, 70.0), (10.45, 70.0)]
@@ -90,6 +92,38 @@ def test_the_widening_search_finds_the_same_stations_as_a_full_one(spark):
     assert sorted_rows(found, "city", "station_rank", "location_id") == expected
 
 
+@pytest.mark.parametrize("away_m", [0, 15_000, 25_000])
+def test_cities_in_or_beside_a_crowd_are_spread_over_tasks_and_lose_no_station(spark, away_m):
+    rng, as_of = np.random.default_rng(away_m), datetime(2026, 7, 14)
+    positions = rng.normal((10, 70), 1000 * METRE, (12_000, 2)).tolist()
+    centres = rng.normal((10 + away_m * METRE, 70), 1000 * METRE, (600, 2)).tolist()
+    silent_hours = rng.integers(0, 100, len(positions))
+    seen = [as_of - timedelta(hours=hours) for hours in silent_hours.tolist()]
+    cities = registry(spark, [(f"{n:03}", None, None, *centre) for n, centre in enumerate(centres)])
+    catalog = stations(spark, [(n, *position, seen[n]) for n, position in enumerate(positions)])
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        by_task = rows_of(stations_near(cities, catalog).groupBy(F.spark_partition_id()).count())
+        shortlists = discover_stations(cities, catalog)
+        nearest = sorted_rows(shortlists, "city", "station_rank", "location_id")
+        chosen = sorted_rows(select_city_station(cities, catalog, as_of))
+
+    distances = all_distances(centres, positions)
+    near = distances <= 25_000
+    assert sum(pairs for _, pairs in by_task) == near.sum()
+    assert max(pairs for _, pairs in by_task) <= near.sum() / 10
+    assert nearest == [
+        (f"{city:03}", rank, station)
+        for city, order in enumerate(np.argsort(distances)[:, :20])
+        for rank, station in enumerate(order[near[city, order]], start=1)
+    ]
+    freshest = np.argsort(silent_hours, kind="stable")
+    assert chosen == [
+        (f"{city:03}", reached.sum(), *[*freshest[reached[freshest]][:2], None, None][:2], False)
+        for city, reached in enumerate(near)
+    ]
+
+
 def brute_force_sites(positions) -> list[int]:
     linked = all_distances(positions, positions) <= 100
     sites = np.arange(len(positions))
