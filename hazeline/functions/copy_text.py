@@ -23,7 +23,10 @@ def format_field(value: Column, data_type: DataType) -> Column:
 
 
 def parse_field(field: Column, data_type: DataType) -> Column:
-    """Read a field as ``data_type``; null both for the null marker and for unreadable text."""
+    """Read a field as ``data_type``; null both for the null marker and for unreadable text.
+
+    A decimal with more places than its type is rounded, halves away from zero.
+    """
     if isinstance(data_type, StringType):
         return F.when(field != NULL_FIELD, _unescape(field))
     # A bare cast would also take exponents, padding and cut-off timestamps such as "2026".
@@ -32,7 +35,7 @@ def parse_field(field: Column, data_type: DataType) -> Column:
 
 def _spelling(data_type: DataType) -> str:
     if isinstance(data_type, DecimalType):
-        return rf"-?\d+(\.\d{{1,{data_type.scale}}}0*)?"
+        return r"-?\d+(\.\d+)?"
     if isinstance(data_type, TimestampNTZType):
         return r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?"
     return r"-?\d+"

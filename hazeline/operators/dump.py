@@ -27,10 +27,11 @@ def parse_dump(lines: DataFrame, tables: Sequence[str] = RAW_TABLES) -> DataFram
     """The data lines with their ``table_name``, a typed struct per table, and any ``damage``.
 
     ``damage`` is ``field_count`` if a line fits none of the tables, or ``unreadable_field``.
+    Only a damaged line keeps its ``line_text``.
     """
     line, name, texts = F.col("line_text"), F.col("table_name"), F.col("_texts")
     width = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(_SEPARATOR))) + 1
-    data_lines = lines.where(line.rlike(r"\A\d+(\t|\z)")).withColumns(
+    data_lines = lines.where(line.rlike(r"\A-?\d+(\t|\z)")).withColumns(
         {
             "table_name": F.coalesce(*(F.when(width == len(SCHEMAS[t]), t) for t in tables)),
             "_texts": F.split(line, _SEPARATOR),
@@ -41,7 +42,7 @@ def parse_dump(lines: DataFrame, tables: Sequence[str] = RAW_TABLES) -> DataFram
     for table in tables:
         damage = damage.when((name == table) & _lost_a_field(texts, table), "unreadable_field")
     typed = data_lines.withColumns(rows).withColumn("damage", evaluated_once(damage))
-    return typed.drop("_texts")
+    return typed.withColumn("line_text", F.when(F.col("damage").isNotNull(), line)).drop("_texts")
 
 
 def sound_rows(parsed: DataFrame, table: str) -> DataFrame:

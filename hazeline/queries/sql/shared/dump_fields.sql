@@ -2,7 +2,7 @@
 SELECT line_no,
        [f = '\N' FOR f IN fields] AS is_null,
        [if(regexp_full_match(f, '-?\d+'), try_cast(f AS BIGINT), NULL) FOR f IN fields] AS whole,
-       [if(regexp_full_match(f, '-?\d+(\.\d{1,6}0*)?'), try_cast(f AS DECIMAL(18, 6)), NULL)
+       [if(regexp_full_match(f, '-?\d+(\.\d+)?'), try_cast(f AS DECIMAL(18, 6)), NULL)
         FOR f IN fields] AS number,
        [if(regexp_full_match(f, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?'),
            try_cast(f AS TIMESTAMP), NULL)
@@ -12,4 +12,4 @@ SELECT line_no,
              FOR part IN string_split(f, '\\')], '\'))
         FOR f IN fields] AS words
 FROM (SELECT line_no, string_split(line_text, chr(9)) AS fields FROM dump_lines)
-WHERE regexp_full_match(fields[1], '\d+')
+WHERE regexp_full_match(fields[1], '-?\d+')

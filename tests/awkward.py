@@ -213,7 +213,8 @@ def _dump(rng):
         return pick(["2", "-1", "007"], ["1.0", "+1", " 1", "", "9" * 20, "3000000000", "１"])
 
     def number() -> str:
-        return pick(["53.0", "-0.25", "7"], ["12,5", "1e3", ".5", "5.", "NaN", "1" + "0" * 12])
+        sound = ["53.0", "-0.25", "7", "-7.1234565"]
+        return pick(sound, ["12,5", "1e3", ".5", "5.", "NaN", "1" + "0" * 12])
 
     def moment() -> str:
         return pick(
