@@ -14,6 +14,7 @@ from hazeline.plans import dashboard, models
 from hazeline.queries.index import all_queries
 from hazeline.schemas import RAW_AIR
 from hazeline.session import build_session
+from hazeline.sources.parts import merge_loads
 from hazeline.sources.store import Store
 
 # The exit status of a job that did its work but whose data tests found failures.
@@ -67,7 +68,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     with Store(spark, args.store).commit() as commit:
         for table in args.tables or commit:
-            commit.compact(table)
+            merge_loads(commit, table)
 
 
 def _query_options(args: Namespace) -> dict:
@@ -117,7 +118,7 @@ def _parser() -> ArgumentParser:
     sql = command("sql", "query a store's tables", _sql, store, output)
     sql.add_argument("statement")
 
-    compact = command("compact", "rewrite tables into few large files", _compact, store)
+    compact = command("compact", "merge the loads of tables into one folder", _compact, store)
     compact.add_argument("tables", nargs="*", help="by default, all")
     return parser
 

@@ -19,6 +19,7 @@ from hazeline.plans import (
     scheduled,
     training,
     upserts,
+    warehouses,
 )
 from hazeline.schemas import (
     DUMP_LINES,
@@ -29,12 +30,14 @@ from hazeline.schemas import (
     REGISTRY,
     SENSOR_FEED,
     STATIONS,
+    require_schema,
 )
 from hazeline.sources import jdbc
 from hazeline.sources.dump_files import read_lines
+from hazeline.sources.loads import Loads
 from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Store
-from hazeline.sources.tables import load, load_raw_tables, locate, scan_stream, table_path
+from hazeline.sources.tables import load, load_as_written, load_raw_tables, locate, scan_stream
 from hazeline.streaming import daily, monitors
 from hazeline.streaming import ingest as live_ingest
 
@@ -55,7 +58,16 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         """An input table; from the store if that keeps one, so that jobs build on one another."""
         tables = self.store.snapshot()
-        return tables.read(name) if name in tables else load(self.spark, self.data_dir, name)
+        if name in tables:
+            return require_schema(tables.read(name), name)
+        return load(self.spark, self.data_dir, name)
+
+    def loads(self, name: str) -> Loads:
+        """The same raw table as the folders or files that it arrived in."""
+        tables = self.store.snapshot()
+        if name in tables:
+            return Loads.in_store(tables, name)
+        return Loads.in_folder(self.spark, self.data_dir, name)
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """Both raw tables, by name."""
@@ -111,7 +123,7 @@ def refresh_dashboard(work: Workspace) -> None:
 
 def validate_feed(work: Workspace) -> None:
     """Accept or quarantine new sensor messages."""
-    messages = work.spark.read.parquet(table_path(work.data_dir, SENSOR_FEED))
+    messages = load_as_written(work.spark, work.data_dir, SENSOR_FEED)
     feed.validate_feed(messages, work.table(STATIONS), work.store)
 
 
@@ -129,12 +141,12 @@ def upsert_measurements(work: Workspace) -> None:
 
 def update_trends(work: Workspace) -> None:
     """Merge newly loaded air rows into the incremental trends table."""
-    upserts.update_trends(work.table(RAW_AIR), work.store)
+    upserts.update_trends(work.loads(RAW_AIR), work.store)
 
 
 def archive_by_day(work: Workspace) -> None:
     """Add new raw rows to the archive that is arranged by day of measurement."""
-    raw_tables.store_raw_by_day(work.raw_tables(), work.store)
+    raw_tables.store_raw_by_day(map(work.loads, RAW_TABLES), work.store)
 
 
 def export_dump(work: Workspace) -> None:
@@ -155,9 +167,24 @@ def backfill(work: Workspace) -> None:
 
 def load_warehouse(work: Workspace) -> None:
     """Append the raw rows that the database at spark.hazeline.warehouse.url lacks."""
-    warehouse = jdbc.configured_warehouse(work.spark)
-    for name, rows in work.raw_tables().items():
-        jdbc.jdbc_append(rows, warehouse, name)
+    warehouses.load_raw_tables(work.raw_tables(), jdbc.configured_warehouse(work.spark))
+
+
+def import_warehouse(work: Workspace) -> None:
+    """Start the store's raw tables from those of that database, keeping ids and load times."""
+    tables = warehouses.read_raw_tables(work.spark, jdbc.configured_warehouse(work.spark))
+    raw_tables.import_raw_tables(tables, work.store)
+
+
+def warehouse_marts(work: Workspace) -> None:
+    """Build the four marts from the raw tables of that database, and replace them there."""
+    warehouses.publish_marts(work.spark, jdbc.configured_warehouse(work.spark))
+
+
+def migrate_warehouse(work: Workspace) -> None:
+    """Append the raw tables at spark.hazeline.source_warehouse.url to those of that database."""
+    source = jdbc.configured_warehouse(work.spark, jdbc.SOURCE_SETTINGS_PREFIX)
+    warehouses.migrate(work.spark, source, jdbc.configured_warehouse(work.spark))
 
 
 def train_models(work: Workspace) -> None:
@@ -170,7 +197,7 @@ def train_models(work: Workspace) -> None:
 
 
 def publish_outlook(work: Workspace) -> None:
-    """Forecast each city's coming day with the saved models."""
+    """Forecast each city's coming day with models fitted on all that is known."""
     features = day_features(work.table(RAW_AIR), work.table(RAW_WEATHER))
     training.publish_outlook(features, work.store)
 
@@ -181,6 +208,12 @@ def live_polls(work: Workspace) -> StreamingQuery:
     return live_ingest.stream_ingest(payloads, registry, work.store, work.every)
 
 
+def live_run(work: Workspace) -> StreamingQuery:
+    """Ingest responses as they land, and keep both dashboard marts current from the raw tables."""
+    payloads, registry = work.arrivals(PAYLOADS), work.table(REGISTRY)
+    return live_ingest.stream_ingest(payloads, registry, work.store, work.every, with_marts=True)
+
+
 def live_feed(work: Workspace) -> StreamingQuery:
     """Turn pushed PM2.5 messages into raw rows."""
     messages, registry = work.arrivals(SENSOR_FEED), work.table(REGISTRY)
@@ -235,11 +268,15 @@ JOBS = _by_name(
     restore_dump,
     backfill,
     load_warehouse,
+    import_warehouse,
+    warehouse_marts,
+    migrate_warehouse,
     train_models,
     publish_outlook,
 )
 STREAMS = _by_name(
     live_polls,
+    live_run,
     live_feed,
     live_trends,
     live_pollution_weather,

@@ -43,6 +43,15 @@ def day_edges(readings: DataFrame) -> DataFrame:
     )
 
 
+def adjoining_days(station_days: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Each station-day, and the one before and after it among its station's ``days`` with data."""
+    day = F.col("observed_date")
+    before = F.array_max(F.filter("days", lambda other: other < day))
+    after = F.array_min(F.filter("days", lambda other: other > day))
+    adjoining = F.explode(F.array_compact(F.array(before, day, after))).alias("observed_date")
+    return station_days.join(calendars, "location_id").select(adjoining, "location_id")
+
+
 def steps_within_days(readings: DataFrame) -> DataFrame:
     """All readings but the first of each day, with their ``previous_value``."""
     in_day = Window.partitionBy(*STATION_DAY).orderBy("observed_utc")
@@ -53,7 +62,8 @@ def steps_within_days(readings: DataFrame) -> DataFrame:
 def steps_across_days(edges: DataFrame, changed: Column | None = None) -> DataFrame:
     """The first reading of each day with its ``previous_value``, from all days of the stations.
 
-    Given a condition for the days that ``changed``, keeps only the steps that those can affect.
+    Given a condition for the days that ``changed``, keeps only the steps that those can affect, and
+    needs only the ``adjoining_days`` of those.
     """
     by_date = Window.partitionBy("location_id").orderBy("observed_date")
     affected = F.lit(True) if changed is None else changed | F.lag(changed).over(by_date)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hazeline.config import LOCAL_UTC_OFFSET, PM25
 from hazeline.functions.json_fields import json_array, json_as_text
+from hazeline.functions.logic import all_of
 from hazeline.operators import responses
 from hazeline.operators.responses import HTTP_OK, LATEST_SOURCE, STATION_SOURCE, WEATHER_SOURCE
 
@@ -82,8 +83,16 @@ def merge_requests(requests: DataFrame) -> DataFrame:
 
     A retry replaces the earlier attempt even if it is worse. Merging is repeatable in any order.
     """
-    final = (F.max_by(name, f"{name}.payload_id").alias(name) for name in _SOURCES)
-    return requests.groupBy(*REQUEST).agg(*final)
+    return requests.groupBy(*REQUEST).agg(*_final_responses())
+
+
+def updated_requests(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Merge responses into ``known`` requests, and keep only the requests that this changes."""
+    both = known.withColumn("known", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
+    ids = (F.col(name)["payload_id"] for name in _SOURCES)
+    as_before = all_of(F.max(one).eqNullSafe(F.max(F.when(F.col("known"), one))) for one in ids)
+    merged = both.groupBy(*REQUEST).agg(*_final_responses(), as_before.alias("as_before"))
+    return merged.where(~F.col("as_before")).drop("as_before")
 
 
 def attach_city(requests: DataFrame, registry: DataFrame) -> DataFrame:
@@ -117,11 +126,7 @@ def freshest_reading(candidates: DataFrame) -> DataFrame:
 
     Stations keep listing sensors that died years ago, so the first match is often not the live one.
     """
-    ranked = F.transform(
-        "candidates",
-        lambda reading, pos: F.struct(reading["observed_utc"], -pos, reading.alias("reading")),
-    )
-    winner = F.array_compact(F.array(F.array_max(ranked)["reading"]))
+    winner = F.array_compact(F.array(_freshest(F.col("candidates"))))
     return candidates.select("*", F.inline(winner)).drop("candidates")
 
 
@@ -137,25 +142,65 @@ def weather_readings(requests: DataFrame) -> DataFrame:
     return accepted.select("*", f"{WEATHER_SOURCE}.observation.*").drop("feed", "target", *_SOURCES)
 
 
-def ingest_rejects(city_requests: DataFrame) -> DataFrame:
-    """Why a city that a poll asked about got no PM2.5 or weather row."""
-    pm25_ids, answer = _sensor_ids(PM25), F.col(WEATHER_SOURCE)
+def outcomes(city_requests: DataFrame) -> DataFrame:
+    """Reduce each city's request to its raw row, or to a ``reason`` and ``detail``."""
+    pm25_ids, reading, answer = F.col("pm25_ids"), F.col("reading"), F.col(WEATHER_SOURCE)
     air_reason = (
         F.when(pm25_ids.isNull(), "malformed")
         .when(F.array_size(pm25_ids) == 0, "no_pm25_sensor")
         .when(F.col(LATEST_SOURCE)["readings"].isNull(), "malformed")
-        .when(F.array_size(_candidates(pm25_ids)) == 0, "no_reading")
+        .when(reading.isNull(), "no_reading")
+    )
+    is_air, failed, observation = F.col("feed") == AIR, ~answer["succeeded"], answer["observation"]
+    weather_reason = F.when(failed, "api_error").when(observation.isNull(), "malformed")
+    measures = ("temperature", "humidity", "wind_speed", "weather_description")
+    columns = {
+        "reason": F.when(is_air, air_reason).otherwise(weather_reason),
+        "detail": F.when(failed, F.coalesce(answer["message"], F.lit(_DEFAULT_ERROR_MESSAGE))),
+        "location_id": F.when(is_air, F.col("target").try_cast("long")),
+        "value": reading["value"],
+        "recorded_at": F.coalesce(reading["recorded_at"], observation["recorded_at"]),
+        **{name: observation[name] for name in measures},
+    }
+    listed = city_requests.withColumn("pm25_ids", _sensor_ids(PM25))
+    chosen = listed.withColumn("reading", _freshest(_candidates(pm25_ids)))
+    return chosen.withColumns(columns).drop("target", "pm25_ids", "reading", *_SOURCES)
+
+
+def accepted(city_outcomes: DataFrame, feed: str) -> DataFrame:
+    """The outcomes that become raw rows of a feed."""
+    return city_outcomes.where(F.col("reason").isNull() & (F.col("feed") == feed))
+
+
+def rejected(city_outcomes: DataFrame, *more_columns: str) -> DataFrame:
+    """The outcomes that become no row."""
+    failures = city_outcomes.where(F.col("reason").isNotNull())
+    return failures.select("poll_id", "city", "feed", "reason", "detail", *more_columns)
+
+
+def ingest_rejects(city_requests: DataFrame) -> DataFrame:
+    """Why a city that a poll asked about got no PM2.5 or weather row."""
+    return rejected(outcomes(city_requests))
+
+
+def late_responses(feed_payloads: DataFrame, registry: DataFrame) -> DataFrame:
+    """Responses as rejects of the cities that they concern, for polls that are already closed."""
+    addressed = feed_payloads.select(*POLL, _target(F.col("feed")).alias("target"), "payload_id")
+    detail = F.concat(F.lit("payload "), F.col("payload_id").cast("string"))
+    late = attach_city(addressed.distinct(), registry)
+    return rejected(late.withColumns({"reason": F.lit("late_response"), "detail": detail}))
+
+
+def _final_responses() -> list[Column]:
+    return [F.max_by(name, f"{name}.payload_id").alias(name) for name in _SOURCES]
+
+
+def _freshest(candidates: Column) -> Column:
+    ranked = F.transform(
+        candidates,
+        lambda reading, pos: F.struct(reading["observed_utc"], -pos, reading.alias("reading")),
     )
-    failed = ~answer["succeeded"]
-    weather_reason = F.when(failed, "api_error").when(answer["observation"].isNull(), "malformed")
-    message = F.coalesce(answer["message"], F.lit(_DEFAULT_ERROR_MESSAGE))
-    return city_requests.select(
-        "poll_id",
-        "city",
-        "feed",
-        F.when(F.col("feed") == AIR, air_reason).otherwise(weather_reason).alias("reason"),
-        F.when(failed, message).alias("detail"),
-    ).where(F.col("reason").isNotNull())
+    return F.array_max(ranked)["reading"]
 
 
 def _feed() -> Column:

@@ -37,10 +37,9 @@ def with_document(payloads: DataFrame) -> DataFrame:
     """Add ``document``: the parsed body, or null unless the whole body is one JSON value.
 
     Spark's parser ignores whatever follows the first value. Parsing the body as the first element
-    of a list, with a known second element, shows whether anything did. The parser also refuses a
-    repeated key, which JSON allows, and only a session setting can make it take the last one.
+    of a list, with a known second element, shows whether anything did. A body with a repeated key
+    is read only after ``session.allow_repeated_json_keys``.
     """
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]')))
     pair = F.col("_pair")
     document = F.when(json_as_text(pair, "$[1]") == _END_OF_BODY, json_value(pair, "$[0]"))

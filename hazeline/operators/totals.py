@@ -13,8 +13,6 @@ from hazeline.functions.numeric import TOTAL, mean_from_total
 from hazeline.functions.times import day_of
 
 CITY_DAY = ["city", "reading_date"]
-# Stored tables lead with the date, by which lookups skip the days that a load does not touch.
-DAY_CITY = ["reading_date", "city"]
 
 # Raw weather column -> its daily mean.
 WEATHER_MEANS = {

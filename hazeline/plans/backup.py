@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import day_of
 from hazeline.operators import dump
+from hazeline.operators.joins import covering
 from hazeline.operators.measurements import dumped_measurements, missing_measurements
-from hazeline.plans.raw_tables import start_raw_tables, with_new_ids
+from hazeline.plans.raw_tables import as_stored, start_raw_tables, with_new_ids
 from hazeline.schemas import RAW_AIR, RAW_TABLES
 from hazeline.session import run_together
 from hazeline.sources.dump_files import write_lines
-from hazeline.sources.scratch import materialize
-from hazeline.sources.store import Store, covering
+from hazeline.sources.scratch import materialize, stored
+from hazeline.sources.store import Store
 
 DAMAGED_LINES = "damaged_dump_lines"
 
@@ -32,7 +33,7 @@ def restore_dump(lines: DataFrame, store: Store) -> None:
 
     Damaged data lines go to ``damaged_dump_lines``. Statements in the dump are never executed.
     """
-    parsed = dump.parse_dump(lines)
+    parsed = stored(dump.parse_dump(lines), "parsed-dump")
     tables = {table: dump.sound_rows(parsed, table) for table in RAW_TABLES}
     with store.commit() as commit:
         run_together(
@@ -48,8 +49,10 @@ def backfill_from_dump(lines: DataFrame, store: Store) -> DataFrame:
     """Append the dump's air measurements that the raw table lacks, and return the added rows.
 
     They get new ids and keep the time at which the old database loaded them, or failing that
-    their time of measurement. A second run adds nothing.
+    their time of measurement. A second run adds nothing. Lines whose id is not plain digits are
+    not measurements of the old database's sequence, and are left out.
     """
+    lines = lines.where(~F.col("line_text").startswith("-"))
     with store.commit() as commit:
         dumped = materialize(dumped_measurements(dump.load_copy_text(lines, RAW_AIR)))
         day = day_of("recorded_at").alias("day")
@@ -57,4 +60,4 @@ def backfill_from_dump(lines: DataFrame, store: Store) -> DataFrame:
         missing = missing_measurements(dumped, same_days)
         loaded = missing.withColumn("inserted_at", F.coalesce("inserted_at", "recorded_at"))
         added = with_new_ids(commit, RAW_AIR, loaded, ["line_no"])
-        return added if added.isEmpty() else commit.append(RAW_AIR, added)
+        return added if added.isEmpty() else commit.append(RAW_AIR, as_stored(added, RAW_AIR))

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from hazeline.operators.feed import ACCEPTED, assess_messages
 from hazeline.schemas import SENSOR_FEED, require_schema
 from hazeline.session import run_together
+from hazeline.sources.parts import PartedTable, by_date
 from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-ACCEPTED_MESSAGES = "accepted_messages"
-QUARANTINED_MESSAGES = "quarantined_messages"
+# A message that comes again is an exact copy, so it meets the part that has it already.
+ACCEPTED_MESSAGES, QUARANTINED_MESSAGES = (
+    PartedTable(name, ["received_utc", "message_id"], {"received_utc": by_date})
+    for name in ("accepted_messages", "quarantined_messages")
+)
 
 
 def validate_feed(feed: DataFrame, stations: DataFrame, store: Store) -> dict[str, int]:
@@ -26,15 +30,15 @@ def validate_feed(feed: DataFrame, stations: DataFrame, store: Store) -> dict[st
     messages = require_schema(feed, SENSOR_FEED)
     with store.commit() as commit:
         for table in (ACCEPTED_MESSAGES, QUARANTINED_MESSAGES):
-            messages = commit.unseen(table, messages, ["message_id"])
+            messages = table.unseen(commit, messages)
         assessed = materialize(assess_messages(messages, stations))
         passed = F.col("verdict") == ACCEPTED
         counts, *_ = run_together(
             store.spark,
             [
                 assessed.groupBy("verdict").count().collect,
-                partial(commit.append, ACCEPTED_MESSAGES, assessed.where(passed).drop("verdict")),
-                partial(commit.append, QUARANTINED_MESSAGES, assessed.where(~passed)),
+                partial(ACCEPTED_MESSAGES.add, commit, assessed.where(passed).drop("verdict")),
+                partial(QUARANTINED_MESSAGES.add, commit, assessed.where(~passed)),
             ],
         )
     log.info("verdicts: %s", dict(counts))
@@ -44,5 +48,5 @@ def validate_feed(feed: DataFrame, stations: DataFrame, store: Store) -> dict[st
 def stored_verdicts(store: Store) -> DataFrame:
     """Every message that has been assessed, with its verdict."""
     tables = store.snapshot()
-    accepted = tables.read(ACCEPTED_MESSAGES).withColumn("verdict", F.lit(ACCEPTED))
-    return accepted.unionByName(tables.read(QUARANTINED_MESSAGES))
+    accepted = tables.read(ACCEPTED_MESSAGES.name).withColumn("verdict", F.lit(ACCEPTED))
+    return accepted.unionByName(tables.read(QUARANTINED_MESSAGES.name))

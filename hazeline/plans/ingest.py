@@ -1,8 +1,9 @@
 """Load landed polls into the raw tables.
 
-Rows, rejects and the list of loaded polls are published in one commit. A poll is therefore stored
-whole or not at all, and a run that sees it again skips it. Polls must land whole; the streaming
-jobs handle responses that trickle in.
+Rows, rejects and the list of loaded responses are published in one commit. A poll is therefore
+stored whole or not at all, and a run that sees it again skips it. Polls should land whole: a
+response that comes after its poll was loaded is reported as a reject. The streaming jobs handle
+responses that trickle in.
 """
 
 import logging
@@ -11,30 +12,37 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazeline.config import TRACKED_POLLUTANTS
 from hazeline.operators import polls
-from hazeline.operators.joins import join_summary
+from hazeline.operators.joins import covering, join_summary
+from hazeline.operators.ordering import number_rows
 from hazeline.operators.polls import AIR, POLL, WEATHER
-from hazeline.plans.raw_tables import with_new_ids
-from hazeline.schemas import RAW_AIR, RAW_WEATHER, SCHEMAS
+from hazeline.plans.raw_tables import ORIGINS, as_stored, reserve_ids, with_new_ids
+from hazeline.schemas import RAW_AIR, RAW_WEATHER
 from hazeline.session import run_together
 from hazeline.sources.scratch import materialize
-from hazeline.sources.store import Commit, Store, covering
+from hazeline.sources.store import Commit, Store
 
 log = logging.getLogger(__name__)
 
-LOADED_POLLS = "loaded_polls"
+LOADED_RESPONSES = "loaded_responses"
+STREAMED_POLLS = "streamed_polls"
 REJECTS = "ingest_rejects"
 RAW_POLLUTANTS = "raw_pollutants"
-LOADED_POLLUTANT_POLLS = "loaded_pollutant_polls"
+LOADED_POLLUTANT_RESPONSES = "loaded_pollutant_responses"
+LATE_POLLUTANT_RESPONSES = "late_pollutant_responses"
 FEED_TABLES = {AIR: RAW_AIR, WEATHER: RAW_WEATHER}
 POLL_CITY = ["poll_id", "city"]
 
 
-class _NewPolls(NamedTuple):
-    times: DataFrame
+class _Arrivals(NamedTuple):
+    """The ids of the new responses, the requests of new polls, and what came for older ones."""
+
+    responses: DataFrame
     city_requests: DataFrame
+    late: DataFrame
 
 
 def ingest_polls(
@@ -42,24 +50,33 @@ def ingest_polls(
 ) -> dict[tuple[str, str], int]:
     """Append at most one row per new poll, feed and city, and store why the other cities got none.
 
-    Returns the number of skipped cities per feed and reason.
+    Returns the number of rejects per feed and reason. Ids follow the order of the polls, because
+    a higher id marks a later revision of a measurement.
     """
     with store.commit() as commit:
-        new = _new_polls(commit, LOADED_POLLS, polls.of_feeds(payloads, feeds), registry)
+        if STREAMED_POLLS in commit:
+            raise ValueError(f"a stream loads the polls of {store.root}; this would double them")
+        new = _arrivals(commit, LOADED_RESPONSES, polls.of_feeds(payloads, feeds), registry)
         if new is None:
             return {}
-        rows = {FEED_TABLES[feed]: raw_rows(new.city_requests, feed) for feed in feeds}
-        skipped, *_ = run_together(
-            store.spark,
-            [
-                partial(_reject, commit, new.city_requests),
-                partial(commit.append, LOADED_POLLS, new.times),
-                *(partial(_append, commit, table, rows[table], POLL_CITY) for table in rows),
-            ],
-        )
-    for (feed, reason), cities in sorted(skipped.items()):
+        verdicts = polls.outcomes(new.city_requests).unionByName(new.late, allowMissingColumns=True)
+        accepted_first = ["reason", "feed", *POLL_CITY]
+        outcomes = number_rows(verdicts, accepted_first, "id", start=0).rows
+        tally = outcomes.groupBy("feed", "reason").count().collect()
+        counts = {(feed, reason): cities for feed, reason, cities in tally}
+
+        tables = {LOADED_RESPONSES: new.responses, REJECTS: polls.rejected(outcomes)}
+        numbered_before = 0
+        for feed in sorted(feeds):
+            table, size = FEED_TABLES[feed], counts.pop((feed, None), 0)
+            shift = reserve_ids(commit, table, size) - numbered_before
+            rows = polls.accepted(outcomes, feed).withColumn("id", F.col("id") + shift)
+            tables[table] = as_stored(rows, table)
+            numbered_before += size
+        run_together(store.spark, [partial(commit.append, *table) for table in tables.items()])
+    for (feed, reason), cities in sorted(counts.items()):
         log.info("%s: skipped a city %d times: %s", feed, cities, reason)
-    return skipped
+    return counts
 
 
 def ingest_pollutants(
@@ -70,57 +87,45 @@ def ingest_pollutants(
 ) -> None:
     """Append the freshest reading per new poll, city and pollutant to ``raw_pollutants``."""
     with store.commit() as commit:
-        new = _new_polls(commit, LOADED_POLLUTANT_POLLS, polls.of_feeds(payloads, [AIR]), registry)
+        about_air = polls.of_feeds(payloads, [AIR])
+        new = _arrivals(commit, LOADED_POLLUTANT_RESPONSES, about_air, registry)
         if new is None:
             return
         key = [*POLL_CITY, "pollutant"]
         rows = polls.air_readings(new.city_requests, pollutants).select(
             *key, "location_id", "sensor_id", "value", "recorded_at", "inserted_at"
         )
-        run_together(
-            store.spark,
-            [
-                partial(commit.append, LOADED_POLLUTANT_POLLS, new.times),
-                partial(_append, commit, RAW_POLLUTANTS, rows, key),
-            ],
-        )
-
-
-def raw_rows(city_requests: DataFrame, feed: str) -> DataFrame:
-    """A feed's raw rows, still without ids, each with the ``poll_id`` it came from."""
-    readings = polls.air_readings if feed == AIR else polls.weather_readings
-    columns = [name for name in SCHEMAS[FEED_TABLES[feed]].names if name != "id"]
-    return readings(city_requests).select(*columns, "poll_id")
+        tables = {
+            LOADED_POLLUTANT_RESPONSES: new.responses,
+            LATE_POLLUTANT_RESPONSES: new.late,
+            RAW_POLLUTANTS: with_new_ids(commit, RAW_POLLUTANTS, rows, key),
+        }
+        run_together(store.spark, [partial(commit.append, *table) for table in tables.items()])
 
 
 def polled_content(stored: DataFrame) -> DataFrame:
     """What each poll delivered: stored rows without the id and load time that loading added."""
-    bookkeeping = ("poll_id", "id", "inserted_at")
-    return stored.select("poll_id", *(name for name in stored.columns if name not in bookkeeping))
+    return stored.select("poll_id", *stored.drop("id", "inserted_at", *ORIGINS).columns)
 
 
-def _new_polls(
+def _arrivals(
     commit: Commit, ledger: str, payloads: DataFrame, registry: DataFrame
-) -> _NewPolls | None:
-    """The polls that ``ledger`` lacks, if there are any.
+) -> _Arrivals | None:
+    """What ``ledger`` lacks, if anything.
 
-    Finding them reads no bodies, and bodies outside their range of ids are never parsed.
+    Finding it reads no bodies, and bodies outside its range of polls are never parsed.
     """
-    times = polls.poll_times(payloads)
+    responses = payloads.select(*POLL, "payload_id")
+    timely, late = payloads, payloads.limit(0)
     if ledger in commit:
-        times = materialize(times.join(commit.read(ledger), POLL, "left_anti"))
-        if times.isEmpty():
+        loaded = commit.read(ledger).where(covering(responses, "poll_id"))
+        responses = materialize(responses.join(loaded, responses.columns, "left_anti"))
+        if responses.isEmpty():
             return None
-        payloads = payloads.where(covering(times, "poll_id"))
-    requests = join_summary(polls.poll_requests(payloads), times, POLL)
-    return _NewPolls(times, materialize(polls.attach_city(requests, registry)))
-
-
-def _append(commit: Commit, table: str, rows: DataFrame, order: list[str]) -> None:
-    commit.append(table, with_new_ids(commit, table, rows, order))
-
-
-def _reject(commit: Commit, city_requests: DataFrame) -> dict[tuple[str, str], int]:
-    rejects = commit.append(REJECTS, polls.ingest_rejects(city_requests))
-    counts = rejects.groupBy("feed", "reason").count().collect()
-    return {(feed, reason): cities for feed, reason, cities in counts}
+        in_range = covering(responses, "poll_id")
+        unseen = payloads.where(in_range).join(responses, "payload_id", "left_semi")
+        closed = loaded.where(in_range).select(*POLL).distinct()
+        timely, late = (unseen.join(closed, POLL, how) for how in ("left_anti", "left_semi"))
+    requests = join_summary(polls.poll_requests(timely), polls.poll_times(timely), POLL)
+    city_requests = polls.attach_city(requests, registry)
+    return _Arrivals(responses, city_requests, polls.late_responses(late, registry))

@@ -1,7 +1,7 @@
 """The recurring run: ingest new polls, bring the models up to date and test them.
 
-The run reads only the raw rows that were appended since the last one. It folds them into stored
-city-day totals and rebuilds the models from those, with the same result as a full build.
+The run reads only the loads that came since the last one. It folds them into the stored city-day
+totals of their dates and rebuilds the models from those, with the same result as a full build.
 
 Ingestion and modelling are separate commits that each record how far they got. A run that stops
 anywhere is finished by the next one, and a failing model build does not hold up ingestion.
@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import marts, quality, totals
 from hazeline.plans import models
+from hazeline.plans.day_totals import city_day_table, fold_changes
 from hazeline.plans.ingest import ingest_polls
-from hazeline.schemas import PAYLOADS, RAW_AIR, RAW_TABLES, REGISTRY
+from hazeline.schemas import PAYLOADS, RAW_AIR, RAW_WEATHER, REGISTRY
 from hazeline.session import run_together
-from hazeline.sources.store import Store
+from hazeline.sources.loads import Changes, Loads, take_changes
+from hazeline.sources.store import Commit, Store
 from hazeline.sources.tables import scan
 
-AIR_TOTALS = "daily_air_totals"
-WEATHER_TOTALS = "daily_weather_totals"
+TOTALS = {
+    RAW_AIR: city_day_table("daily_air_totals"),
+    RAW_WEATHER: city_day_table("daily_weather_totals"),
+}
 
-_MODELLED_THROUGH = "models.last_raw_folders"
 _FAILURES = "models.test_failures"
 
 
@@ -56,47 +59,38 @@ def scheduled_run(spark: SparkSession, locations: Locations) -> RunReport:
 
 
 def update_models(store: Store) -> bool:
-    """Rebuild and test the models if the store's raw tables have changed, and tell whether so.
+    """Rebuild and test the models if the store's raw tables have changed, and tell whether so."""
+
+    def follow(commit: Commit, raw_table: str) -> Changes | None:
+        source = Loads.in_store(commit, raw_table)
+        if changes := take_changes(commit, TOTALS[raw_table].name, source):
+            fold_changes(commit, TOTALS[raw_table], source, changes)
+        return changes
 
-    The first update reads all raw rows, and so does the first after a raw table was compacted.
-    """
     with store.commit() as commit:
-        modelled = commit.marks.get(_MODELLED_THROUGH, {})
-        newest = {table: commit.folders(table)[-1] for table in RAW_TABLES if table in commit}
-        if modelled and modelled == newest:
+        changes = run_together(store.spark, [partial(follow, commit, table) for table in TOTALS])
+        if not any(changes):
             return False
-        resume = all(modelled.get(table) in commit.folders(table) for table in RAW_TABLES)
-        raw_air, raw_weather = (
-            commit.read_after(table, modelled[table]) if resume else commit.read(table)
-            for table in RAW_TABLES
-        )
-
-        def fold(table: str, terms: DataFrame) -> DataFrame:
-            day_totals = totals.merge_totals(terms)
-            if resume:
-                day_totals = totals.merge_totals(commit.read(table).unionByName(day_totals))
-            return commit.replace(table, day_totals)
-
-        staged = marts.stage_air_quality(raw_air)
-        air, weather = run_together(
-            store.spark,
-            [
-                partial(fold, AIR_TOTALS, totals.air_terms(staged)),
-                partial(fold, WEATHER_TOTALS, totals.weather_terms(raw_weather)),
-            ],
-        )
+        air, weather = (commit.read(table.name) for table in TOTALS.values())
         models.write_models(commit, totals.daily_air(air), totals.daily_weather(weather))
-
-        earlier_failures = commit.marks[_FAILURES] if resume else None
-        report = quality.quality_report(staged, commit.read(models.TRENDS), earlier_failures)
-        commit.marks[_FAILURES] = models.failure_counts(commit.replace(models.TEST_RESULTS, report))
-        commit.marks[_MODELLED_THROUGH] = newest
+        _test_models(commit, changes[0] or Changes(commit.read(RAW_AIR, [])))
     return True
 
 
 def trends_with_weather_counts(store: Store) -> DataFrame:
     """The stored trends, each day with the number of weather rows behind it."""
     tables = store.snapshot()
-    counts = tables.read(WEATHER_TOTALS).select(*totals.CITY_DAY, "weather_readings")
+    counts = tables.read(TOTALS[RAW_WEATHER].name).select(*totals.CITY_DAY, "weather_readings")
     joined = tables.read(models.TRENDS).join(counts, totals.CITY_DAY, "left")
     return joined.fillna({"weather_readings": 0})
+
+
+def _test_models(commit: Commit, air: Changes) -> None:
+    """Test only the raw rows that came or went, and carry the failures of the others forward."""
+    trends = commit.read(models.TRENDS)
+    earlier = {} if air.from_scratch else commit.marks[_FAILURES]
+    if air.lost is not None:
+        withdrawn = quality.quality_report(marts.stage_air_quality(air.lost), trends.limit(0))
+        earlier = {name: earlier[name] - count for name, count, _ in withdrawn.collect()}
+    report = quality.quality_report(marts.stage_air_quality(air.gained), trends, earlier)
+    commit.marks[_FAILURES] = models.failure_counts(commit.replace(models.TEST_RESULTS, report))

@@ -1,22 +1,26 @@
-"""Tables that are kept current by merging each load into the rows it touches."""
+"""Tables that are kept current by merging each load into the parts that it touches."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hazeline.functions.times import day_of
-from hazeline.operators import catalog, marts, measurements, totals
-from hazeline.operators.totals import DAY_CITY
-from hazeline.plans.raw_tables import take_new_rows
-from hazeline.schemas import STATIONS, require_schema
+from hazeline.operators import accounting, catalog, marts, measurements, totals
+from hazeline.operators.joins import filter_join
+from hazeline.operators.totals import CITY_DAY
+from hazeline.plans.day_totals import city_day_table, fold_changes
+from hazeline.schemas import RAW_AIR, STATIONS, require_schema
 from hazeline.session import run_together
+from hazeline.sources.loads import Loads, take_changes
+from hazeline.sources.parts import PartedTable, by_bucket, by_date
 from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Commit, Store
 
-MEASUREMENTS = "measurements"
-UNIDENTIFIED_ROWS = "unidentified_rows"
-INCREMENTAL_TRENDS = "incremental_trends"
-
-_MEASUREMENT_KEY = ["reading_date", *measurements.MEASUREMENT]
+MEASUREMENTS = PartedTable("measurements", measurements.MEASUREMENT, {"recorded_at": by_date})
+UNIDENTIFIED_ROWS = PartedTable(
+    "unidentified_rows", ["inserted_at", "id"], {"inserted_at": by_date}
+)
+INCREMENTAL_TRENDS = city_day_table("incremental_trends")
+CATALOG = PartedTable(STATIONS, ["location_id"], {"location_id": by_bucket})
 
 
 def upsert_measurements(load: DataFrame, store: Store) -> None:
@@ -25,52 +29,46 @@ def upsert_measurements(load: DataFrame, store: Store) -> None:
     Rows that lack a city, station or time go to ``unidentified_rows``. Loads may come in any
     order and more than once.
     """
+    unidentified = require_schema(load, RAW_AIR).where(~measurements.is_identified())
     with store.commit() as commit:
-        unidentified = load.where(~measurements.is_identified())
         run_together(
             store.spark,
             [
-                lambda: _merge_measurements(commit, load),
-                lambda: commit.upsert(UNIDENTIFIED_ROWS, unidentified, ["id"]),
+                partial(_merge_measurements, commit, load),
+                partial(UNIDENTIFIED_ROWS.upsert, commit, unidentified),
             ],
         )
 
 
-def update_trends(raw_air: DataFrame, store: Store) -> DataFrame:
-    """Merge the rows loaded since the last update into the stored trends, however old their day.
+def update_trends(raw_air: Loads, store: Store) -> DataFrame:
+    """Merge the loads not taken yet into the stored trends, however old their days.
 
-    Only the city-days that new rows touch are written, and a rerun writes nothing. Returns the
-    whole table with the ``outcome`` of this update for each city-day.
+    Only the dates that they touch are written, and a rerun writes nothing. Returns the whole table
+    with the ``outcome`` of this update for each city-day.
     """
+    name, before = INCREMENTAL_TRENDS.name, store.snapshot()
     with store.commit() as commit:
-        this_update = F.lit(commit.version)
-        new_rows = take_new_rows(commit, INCREMENTAL_TRENDS, raw_air)
-        if new_rows is not None:
-            added = totals.merge_totals(totals.air_terms(marts.stage_air_quality(new_rows)))
-            added = added.withColumns({"min_update": this_update, "max_update": this_update})
-            if INCREMENTAL_TRENDS in commit:
-                touched = commit.with_stored(INCREMENTAL_TRENDS, materialize(added), DAY_CITY)
-                added = totals.merge_totals(touched)
-            commit.upsert(INCREMENTAL_TRENDS, _with_trend_columns(added), DAY_CITY)
-    outcome = (
-        F.when(F.col("max_update") < this_update, "kept")
-        .when(F.col("min_update") < this_update, "updated")
-        .otherwise("inserted")
-    )
-    return store.read(INCREMENTAL_TRENDS).select(
-        *totals.CITY_DAY,
-        "avg_pm25",
-        "max_pm25",
-        "num_readings",
-        "likely_sensor_error",
-        outcome.alias("outcome"),
+        if changes := take_changes(commit, name, raw_air):
+            touched = fold_changes(commit, INCREMENTAL_TRENDS, raw_air, changes, _as_trends)
+        else:
+            touched = commit.read(name, [])
+    trends = commit.read(name).select(
+        *CITY_DAY, "avg_pm25", "max_pm25", "num_readings", "likely_sensor_error"
     )
+    earlier = before.read(name) if name in before else touched.limit(0)
+    changed = filter_join(trends, touched, CITY_DAY, "semi")
+    outcomes = {
+        "kept": filter_join(trends, touched, CITY_DAY, "anti"),
+        "updated": filter_join(changed, earlier, CITY_DAY, "semi"),
+        "inserted": filter_join(changed, earlier, CITY_DAY, "anti"),
+    }
+    return accounting.stack(outcomes, label="outcome").select(*trends.columns, "outcome")
 
 
 def import_stations(stations: DataFrame, store: Store) -> None:
     """Put a provider's catalog into the store, replacing the entries with the same ids."""
     with store.commit() as commit:
-        commit.upsert(STATIONS, require_schema(stations, STATIONS), ["location_id"])
+        CATALOG.upsert(commit, require_schema(stations, STATIONS))
 
 
 def refresh_station_catalog(payloads: DataFrame, store: Store) -> DataFrame:
@@ -81,20 +79,17 @@ def refresh_station_catalog(payloads: DataFrame, store: Store) -> DataFrame:
     with store.commit() as commit:
         updates = catalog.station_updates(payloads)
         changed = materialize(catalog.apply_updates(commit.read(STATIONS), updates))
-        commit.upsert(STATIONS, changed.drop("outcome"), ["location_id"])
+        CATALOG.upsert(commit, changed.drop("outcome"))
     outcomes = changed.select("location_id", "outcome")
     return store.read(STATIONS).join(outcomes, "location_id", "left").fillna({"outcome": "kept"})
 
 
 def _merge_measurements(commit: Commit, load: DataFrame) -> None:
-    day = day_of("recorded_at")
-    versions = measurements.measurement_versions(load).withColumn("reading_date", day)
-    competing = commit.with_stored(MEASUREMENTS, versions, _MEASUREMENT_KEY)
-    merged = measurements.merge_versions(competing).withColumn("reading_date", day)
-    commit.upsert(MEASUREMENTS, merged, _MEASUREMENT_KEY)
+    competing = MEASUREMENTS.with_stored(commit, measurements.measurement_versions(load))
+    MEASUREMENTS.upsert(commit, materialize(measurements.merge_versions(competing)))
 
 
-def _with_trend_columns(day_totals: DataFrame) -> DataFrame:
+def _as_trends(day_totals: DataFrame) -> DataFrame:
     """The stored trends keep their sums and counts, so that a later row can be merged in."""
     mean = totals.mean_of("pm25").cast("double")
     return marts.pollution_trends(day_totals.withColumn("avg_pm25", mean))

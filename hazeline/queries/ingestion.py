@@ -8,17 +8,18 @@ from hazeline.operators.polls import AIR, WEATHER
 from hazeline.plans import feed as feed_jobs
 from hazeline.plans import ingest, scheduled
 from hazeline.plans.raw_tables import import_raw_tables
-from hazeline.schemas import PAYLOADS, REGISTRY, SENSOR_FEED, STATIONS
+from hazeline.queries.inputs import load_payloads
+from hazeline.schemas import REGISTRY, SENSOR_FEED, STATIONS
 from hazeline.sources.scratch import scratch_folder
 from hazeline.sources.store import scratch_store
-from hazeline.sources.tables import load, load_raw_tables, table_path
+from hazeline.sources.tables import load, load_as_written, load_raw_tables, locate
 
 _READING = ("poll_id", "location_id", "sensor_id", "value", "observed_utc", "recorded_at")
 
 
 def parse_station_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensors that the station responses list."""
-    return responses.parse_station_sensors(load(spark, data_dir, PAYLOADS))
+    return responses.parse_station_sensors(load_payloads(spark, data_dir))
 
 
 def pm25_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +30,12 @@ def pm25_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed readings in the latest-reading responses."""
-    return responses.parse_latest_readings(load(spark, data_dir, PAYLOADS))
+    return responses.parse_latest_readings(load_payloads(spark, data_dir))
 
 
 def parse_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed observations in the weather responses."""
-    return responses.parse_weather(load(spark, data_dir, PAYLOADS))
+    return responses.parse_weather(load_payloads(spark, data_dir))
 
 
 def readings_for_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_all_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load PM2.5, PM10, NO2 and O3 into a raw table; returns the stored readings."""
     store = scratch_store(spark)
-    payloads, registry = load(spark, data_dir, PAYLOADS), load(spark, data_dir, REGISTRY)
+    payloads, registry = load_payloads(spark, data_dir), load(spark, data_dir, REGISTRY)
     ingest.ingest_pollutants(payloads, registry, store)
     return ingest.polled_content(store.read(ingest.RAW_POLLUTANTS))
 
@@ -81,9 +82,9 @@ def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     import_raw_tables(load_raw_tables(spark, data_dir), store)
     landing = scratch_folder(spark, "landing")
-    locations = scheduled.Locations(landing, table_path(data_dir, REGISTRY), store.root)
+    locations = scheduled.Locations(landing, locate(spark, data_dir, REGISTRY), store.root)
 
-    payloads = load(spark, data_dir, PAYLOADS)
+    payloads = load_payloads(spark, data_dir)
     middle_poll = payloads.agg(F.percentile_approx("poll_id", 0.5)).first()[0]
     is_early = F.col("poll_id") <= middle_poll
     for delivery in (payloads.where(is_early), payloads.where(~is_early)):
@@ -94,24 +95,23 @@ def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors, timeouts and retries per source and hour."""
-    return provider_health.request_health(load(spark, data_dir, PAYLOADS))
+    return provider_health.request_health(load_payloads(spark, data_dir))
 
 
 def dead_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed sensors that stopped long before the rest of their station."""
-    return provider_health.dead_sensors(load(spark, data_dir, PAYLOADS))
+    return provider_health.dead_sensors(load_payloads(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and types that each source sends, and since when."""
-    return provider_health.payload_schema_drift(load(spark, data_dir, PAYLOADS))
+    return provider_health.payload_schema_drift(load_payloads(spark, data_dir))
 
 
 def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or quarantine each pushed message; returns the stored verdicts."""
     store = scratch_store(spark)
-    # Read without the declared schema, which would disguise a missing column as nulls.
-    messages = spark.read.parquet(table_path(data_dir, SENSOR_FEED))
+    messages = load_as_written(spark, data_dir, SENSOR_FEED)
     feed_jobs.validate_feed(messages, load(spark, data_dir, STATIONS), store)
     return feed_jobs.stored_verdicts(store).select("message_id", "location_id", "verdict")
 
@@ -134,7 +134,7 @@ def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
-    return polls.poll_requests(polls.of_feeds(load(spark, data_dir, PAYLOADS), feeds))
+    return polls.poll_requests(polls.of_feeds(load_payloads(spark, data_dir), feeds))
 
 
 def _city_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +144,6 @@ def _city_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, data_dir: str, feed_name: str) -> DataFrame:
     store = scratch_store(spark)
-    payloads, registry = load(spark, data_dir, PAYLOADS), load(spark, data_dir, REGISTRY)
+    payloads, registry = load_payloads(spark, data_dir), load(spark, data_dir, REGISTRY)
     ingest.ingest_polls(payloads, registry, store, [feed_name])
     return ingest.polled_content(store.read(ingest.FEED_TABLES[feed_name]))

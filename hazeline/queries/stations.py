@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.config import ACTIVE_WITHIN, CATALOG_AS_OF
 from hazeline.operators import sites, station_health, stations
 from hazeline.plans import upserts
-from hazeline.schemas import PAYLOADS, RAW_AIR, REGISTRY, STATIONS
+from hazeline.queries.inputs import load_payloads
+from hazeline.schemas import RAW_AIR, REGISTRY, STATIONS
 from hazeline.sources.store import scratch_store
 from hazeline.sources.tables import load
 
@@ -64,7 +65,7 @@ def refresh_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed station responses into a stored catalog; returns that catalog."""
     store = scratch_store(spark)
     upserts.import_stations(load(spark, data_dir, STATIONS), store)
-    return upserts.refresh_station_catalog(load(spark, data_dir, PAYLOADS), store)
+    return upserts.refresh_station_catalog(load_payloads(spark, data_dir), store)
 
 
 def station_failover(spark: SparkSession, data_dir: str) -> DataFrame:

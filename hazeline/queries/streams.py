@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import accounting
 from hazeline.operators.polls import AIR, WEATHER
+from hazeline.plans.day_totals import live_trends_with_weather
 from hazeline.plans.ingest import FEED_TABLES, polled_content
+from hazeline.plans.raw_tables import import_raw_tables
+from hazeline.queries.inputs import load_payloads
 from hazeline.schemas import PAYLOADS, RAW_AIR, RAW_WEATHER, REGISTRY, SENSOR_FEED
 from hazeline.sources.store import scratch_store
-from hazeline.sources.tables import load
+from hazeline.sources.tables import load, load_raw_tables
 from hazeline.streaming import daily, ingest, monitors
 from hazeline.streaming.replay import replay, split_by_time
 
@@ -26,6 +29,15 @@ _ARRIVAL_COLUMN = {
 }
 
 
+def live_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the history and stream the responses into it; returns both marts, joined."""
+    store, registry = scratch_store(spark), load(spark, data_dir, REGISTRY)
+    import_raw_tables(load_raw_tables(spark, data_dir), store)
+    start = partial(ingest.stream_ingest, registry=registry, store=store, with_marts=True)
+    replay(start, _deliveries(spark, data_dir, PAYLOADS))
+    return live_trends_with_weather(store.snapshot())
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of both feeds, ingested by one stream of landed responses."""
     return accounting.stack(_ingest(spark, data_dir, AIR, WEATHER), label="feed")
@@ -53,7 +65,7 @@ def stream_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trends mart, kept current as raw rows arrive."""
     store = scratch_store(spark)
     replay(partial(daily.stream_daily_trends, store=store), _deliveries(spark, data_dir, RAW_AIR))
-    return store.read(daily.LIVE_TRENDS)
+    return store.read(daily.LIVE_TRENDS.name)
 
 
 def stream_pollution_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +73,15 @@ def stream_pollution_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     air, weather = _deliveries(spark, data_dir, RAW_AIR), _deliveries(spark, data_dir, RAW_WEATHER)
     replay(partial(daily.stream_pollution_weather, store=store), air, weather)
-    return store.read(daily.LIVE_POLLUTION_WEATHER)
+    return store.read(daily.LIVE_POLLUTION_WEATHER.name)
 
 
 def stream_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest clean level and category, kept current as raw rows arrive."""
     store = scratch_store(spark)
     replay(partial(daily.stream_current_status, store=store), _deliveries(spark, data_dir, RAW_AIR))
-    return store.read(daily.LIVE_STATUS).select("city", "reading_date", "avg_pm25", "aqi_category")
+    status = store.read(daily.LIVE_STATUS.name)
+    return status.select("city", "reading_date", "avg_pm25", "aqi_category")
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +89,7 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     store, registry = scratch_store(spark), load(spark, data_dir, REGISTRY)
     start = partial(monitors.stream_threshold_alerts, registry=registry, store=store)
     replay(start, _deliveries(spark, data_dir, SENSOR_FEED))
-    return store.read(monitors.ALERTS)
+    return store.read(monitors.ALERTS.name)
 
 
 def stream_sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +97,7 @@ def stream_sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     start = partial(monitors.stream_sensor_outages, store=store)
     replay(start, _deliveries(spark, data_dir, SENSOR_FEED))
-    return store.read(monitors.OUTAGES)
+    return store.read(monitors.OUTAGES.name)
 
 
 def _ingest(spark: SparkSession, data_dir: str, *feeds: str) -> dict[str, DataFrame]:
@@ -95,4 +108,5 @@ def _ingest(spark: SparkSession, data_dir: str, *feeds: str) -> dict[str, DataFr
 
 
 def _deliveries(spark: SparkSession, data_dir: str, table: str) -> list[DataFrame]:
-    return split_by_time(load(spark, data_dir, table), _ARRIVAL_COLUMN[table], _DELIVERIES)
+    rows = load_payloads(spark, data_dir) if table == PAYLOADS else load(spark, data_dir, table)
+    return split_by_time(rows, _ARRIVAL_COLUMN[table], _DELIVERIES)

@@ -38,7 +38,17 @@ def build_session(
     builder = SparkSession.builder.appName("hazeline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    allow_repeated_json_keys(spark)
+    return spark
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser take the last of a repeated key, which it would else refuse.
+
+    JSON allows such keys. Without this, a response that has one counts as malformed.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -11,6 +11,18 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders that match a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return [match.getPath().getName() for match in file_system.globStatus(path) or ()]
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name of the file that sorts last among those matching a glob pattern."""
     file_system, path = _resolve(spark, pattern)

@@ -1,25 +1,36 @@
-"""Raw tables in a relational warehouse, read and written in parallel over JDBC."""
+"""Tables in a relational warehouse, read and written in parallel over JDBC."""
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StructType
 
-from hazeline.session import is_local
-from hazeline.sources.scratch import scratch_folder
+from hazeline.operators.joins import covering
+from hazeline.session import is_local, run_together
+from hazeline.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.hazeline.warehouse."
+SOURCE_SETTINGS_PREFIX = "spark.hazeline.source_warehouse."
 
 _ROWS_PER_BATCH = 10_000
 _APPEND_ATTEMPTS = 3
 
 
+class IdConflictError(ValueError):
+    """Two different rows claim the same id."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A database's JDBC address, its connection properties and the connections it can bear."""
@@ -29,43 +40,67 @@ class Warehouse:
     connections: int = 8
 
 
-def configured_warehouse(spark: SparkSession) -> Warehouse:
-    """The warehouse that the ``spark.hazeline.warehouse.*`` settings describe.
+def configured_warehouse(spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> Warehouse:
+    """The warehouse that the session's settings under ``prefix`` describe.
 
     Besides ``url`` and ``connections``, any setting (``user``, ``password``) is passed on as a
     connection property. Without a ``url``, a local session gets a new embedded database in its
     scratch folder, which opens no port and which only that process sees.
     """
     settings = {
-        name.removeprefix(SETTINGS_PREFIX): value
+        name.removeprefix(prefix): value
         for name, value in spark.conf.getAll.items()
-        if name.startswith(SETTINGS_PREFIX)
+        if name.startswith(prefix)
     }
-    url = settings.pop("url", None) or _embedded_url(spark)
+    url = settings.pop("url", None) or _embedded_url(spark, prefix)
     connections = int(settings.pop("connections", Warehouse.connections))
     return Warehouse(url, settings, connections)
 
 
 def jdbc_table(spark: SparkSession, warehouse: Warehouse, table: str) -> DataFrame:
-    """Read a table over several connections, each taking one range of its ``id`` column."""
-    options = {"preferTimestampNTZ": "true", "fetchsize": str(_ROWS_PER_BATCH)}
-    read = partial(spark.read.jdbc, warehouse.url, properties={**options, **warehouse.properties})
-    low, high = read(f'(SELECT MIN("id") AS low, MAX("id") AS high FROM {table}) id_range').first()
-    return read(table, "id", low or 0, high or 0, warehouse.connections)
+    """Read a table over several connections, by ranges of its first integer or date column."""
+    whole = _read(spark, warehouse, table)
+    if not (column := _range_column(whole.schema)):
+        return whole
+    low, high = value_range(spark, warehouse, table, column)
+    if low is None:
+        return whole
+    ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high}
+    return _read(spark, warehouse, table, numPartitions=warehouse.connections, **ranges)
+
+
+def value_range(spark: SparkSession, warehouse: Warehouse, table: str, column: str) -> tuple:
+    """The least and greatest value of a column, as the database finds them."""
+    query = f'(SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table}) bounds'
+    return tuple(_read(spark, warehouse, query).first())
+
+
+def ensure_table(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
+    """Let Spark create a table for ``rows`` in the database's dialect; an ``id`` must be unique."""
+    rows.limit(0).write.jdbc(warehouse.url, table, "ignore", dict(warehouse.properties))
+    with _transaction(rows.sparkSession, warehouse) as sql:
+        if "id" in rows.columns and not _has_unique_id(sql.getConnection().getMetaData(), table):
+            sql.execute(f'CREATE UNIQUE INDEX {table.rpartition(".")[2]}_id ON {table} ("id")')
 
 
 def jdbc_append(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
-    """Add the rows whose ``id`` the table lacks, creating the table if need be.
+    """Add the rows that the table lacks, each once, creating the table if need be.
+
+    Raises IdConflictError, and adds nothing, if an ``id`` would stand for two different rows.
 
     Each task commits on its own, so one that is lost just after committing would run again and
     double its rows. A unique index makes it fail instead, and the next attempt adds what is still
     missing. For the same reason an interrupted load can simply be repeated.
     """
-    spark = rows.sparkSession
-    _ensure_table(rows, warehouse, table)
+    ensure_table(rows, warehouse, table)
+    same_ids = covering(rows, "id")
     for attempt in range(1, _APPEND_ATTEMPTS + 1):
-        stored = jdbc_table(spark, warehouse, table).select("id")
-        missing = rows if stored.isEmpty() else rows.join(stored, "id", "left_anti")
+        held = jdbc_table(rows.sparkSession, warehouse, table).where(same_ids)
+        held = materialize(held.select(*rows.columns))
+        missing = materialize(rows.subtract(held))
+        claims = missing.select("id").union(held.select("id")).groupBy("id").count()
+        if clash := claims.where(F.col("count") > 1).first():
+            raise IdConflictError(f"{table} would have different rows under the id {clash.id}")
         try:
             _insert(missing, warehouse, table)
             return
@@ -75,25 +110,76 @@ def jdbc_append(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
             log.warning("attempt %d to load %s failed; adding the missing rows", attempt, table)
 
 
+def jdbc_publish(
+    spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: Warehouse, replace: bool
+) -> dict[str, int]:
+    """Append to several tables, or replace their rows, all at once; returns the rows written.
+
+    Tasks fill staging tables in parallel, and one transaction inside the database moves their rows
+    over. A staging table whose count shows that a task ran twice is filled again.
+    """
+    staging = {table: f"{table}_{uuid.uuid4().hex[:8]}" for table in tables}
+    created = []
+
+    def stage(table: str) -> int:
+        rows = materialize(tables[table])
+        size = rows.count()
+        ensure_table(rows, warehouse, table)
+        rows.limit(0).write.jdbc(warehouse.url, staging[table], "error", dict(warehouse.properties))
+        created.append(staging[table])
+        for _ in range(_APPEND_ATTEMPTS):
+            _insert(rows, warehouse, staging[table])
+            counted = f"(SELECT COUNT(*) AS size FROM {staging[table]}) staged"
+            if _read(spark, warehouse, counted).first()[0] == size:
+                return size
+            with _transaction(spark, warehouse) as sql:
+                sql.execute(f"DELETE FROM {staging[table]}")
+        raise RuntimeError(f"rows for {table} were doubled in every attempt to stage them")
+
+    try:
+        sizes = run_together(spark, [partial(stage, table) for table in tables])
+        with _transaction(spark, warehouse) as sql:
+            for table, rows in tables.items():
+                names = ", ".join(f'"{name}"' for name in rows.columns)
+                if replace:
+                    sql.execute(f"DELETE FROM {table}")
+                sql.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging[table]}")
+    finally:
+        with _transaction(spark, warehouse) as sql:
+            for name in created:
+                sql.execute(f"DROP TABLE {name}")
+    return dict(zip(tables, sizes, strict=True))
+
+
+def _read(spark: SparkSession, warehouse: Warehouse, source: str, **options) -> DataFrame:
+    reader = spark.read.format("jdbc").options(preferTimestampNTZ=True, fetchsize=_ROWS_PER_BATCH)
+    return reader.options(**warehouse.properties).load(url=warehouse.url, dbtable=source, **options)
+
+
+def _range_column(schema: StructType) -> str | None:
+    return next((f.name for f in schema if isinstance(f.dataType, IntegralType | DateType)), None)
+
+
 def _insert(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
-    # Disjoint ascending ranges keep the writers off each other's index pages.
-    ranges = rows.repartitionByRange(warehouse.connections, "id").sortWithinPartitions("id")
-    writer = ranges.write.option("batchsize", _ROWS_PER_BATCH)
+    if "id" in rows.columns:
+        # Disjoint ascending ranges keep the writers off each other's index pages.
+        rows = rows.repartitionByRange(warehouse.connections, "id").sortWithinPartitions("id")
+    writer = rows.write.options(batchsize=_ROWS_PER_BATCH, numPartitions=warehouse.connections)
     writer.jdbc(warehouse.url, table, "append", dict(warehouse.properties))
 
 
-def _ensure_table(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
-    """Let Spark create the table in the database's dialect, and add the unique index on ``id``."""
-    rows.limit(0).write.jdbc(warehouse.url, table, "ignore", dict(warehouse.properties))
-    jvm = rows.sparkSession._jvm
-    properties = jvm.java.util.Properties()
+@contextmanager
+def _transaction(spark: SparkSession, warehouse: Warehouse) -> Iterator[JavaObject]:
+    """A JDBC statement whose work is committed when the block ends, unless that raises."""
+    properties = spark._jvm.java.util.Properties()
     properties.putAll(dict(warehouse.properties))
-    connection = jvm.java.sql.DriverManager.getConnection(warehouse.url, properties)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(warehouse.url, properties)
     try:
-        if not _has_unique_id(connection.getMetaData(), table):
-            index = table.rpartition(".")[2] + "_id"
-            connection.createStatement().execute(f'CREATE UNIQUE INDEX {index} ON {table} ("id")')
+        connection.setAutoCommit(False)
+        yield connection.createStatement()
+        connection.commit()
     finally:
+        connection.rollback()
         connection.close()
 
 
@@ -107,10 +193,10 @@ def _has_unique_id(catalog, table: str) -> bool:
     return False
 
 
-def _embedded_url(spark: SparkSession) -> str:
+def _embedded_url(spark: SparkSession, prefix: str) -> str:
     folder = urlparse(scratch_folder(spark, "warehouse"))
     if not is_local(spark) or folder.scheme not in ("", "file"):
-        raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+        raise RuntimeError(f"set {prefix}url to a database that all executors can reach")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     return f"jdbc:derby:{folder.path};create=true"

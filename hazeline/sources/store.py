@@ -4,62 +4,45 @@ A Parquet append is not atomic, yet a poll must be stored whole and a dashboard
 refreshes. Each write therefore goes to a new folder, and a job ends by adding one small file that
 lists the folders of every table::
 
-    <root>/<table>/<random name>/*.parquet
-    <root>/_commits/<number>.json
+    <root>/<table>/<random name>[/part=<name>]/*.parquet
+    <root>/_commits/<thousands>/<number>.json
 
-A job that stops earlier leaves the store as it was. Nothing is overwritten or deleted, so running
-readers keep a consistent view. A store takes one writer at a time.
+A table is the rows of its listed folders, read as they are. A job that stops earlier leaves the
+store as it was. Nothing is overwritten or deleted, so running readers keep a consistent view. A
+store takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from functools import reduce
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from hazeline.schemas import SchemaError
 from hazeline.sources import files
 from hazeline.sources.scratch import scratch_folder
 
-# In a keyed table's n-th folder this column is 2n for a removed key and 2n + 1 for a row.
-_CHANGE = "_change"
-_MAX_LISTED_DATES = 1000
+_PART = "part"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. This job published nothing and can be run again."""
 
 
-@dataclass(frozen=True)
-class _Table:
-    columns: dict[str, str]
-    folders: list[str]
-    key: list[str]
-    partition_by: list[str]
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(", ".join(f"`{n}` {kind}" for n, kind in self.columns.items()))
-
-
 class Snapshot:
     """The tables and progress marks of a store as of its latest commit."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        latest = files.last_name(spark, f"{root}/_commits/*.json")
-        self.version = int(latest.removesuffix(".json")) if latest else 0
+        self.version = self._latest_version()
         listing = {"tables": {}, "marks": {}}
         if self.version:
             listing = json.loads(files.read_text(spark, self._commit_path(self.version)))
-        self._tables = {name: _Table(**table) for name, table in listing["tables"].items()}
+        self._tables: dict[str, dict] = listing["tables"]
         self.marks: dict[str, Any] = listing["marks"]
 
     def __contains__(self, name: str) -> bool:
@@ -69,66 +52,25 @@ class Snapshot:
         return iter(sorted(self._tables))
 
     def folders(self, name: str) -> list[str]:
-        """The names of a table's folders under ``<root>/<table>``, one per write, oldest first."""
-        return self._tables[name].folders if name in self else []
-
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        return self._current(name, self._scan(name, self.folders(name)))
-
-    def read_after(self, name: str, folder: str) -> DataFrame:
-        """The rows that an append-only table gained after one of its ``folders`` was written."""
-        if self._tables[name].key:
-            raise ValueError(f"{name} is a keyed table, so its rows can change after being read")
-        folders = self.folders(name)
-        return self._scan(name, folders[folders.index(folder) + 1 :])
-
-    def matching(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in the ``on`` columns, nulls included.
-
-        The first ``on`` column should be a date or an id that rises with time: Parquet statistics
-        on it let the scan skip most of the history. For a keyed table, ``on`` is part of the key.
-        """
-        nearby = self._scan(name, self.folders(name)).where(covering(rows, on[0]))
-        return self._current(name, _filter_join(nearby, rows.select(*on).distinct(), on, "semi"))
-
-    def with_stored(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """``rows`` together with the stored rows that match them, ready to be merged."""
-        if name not in self:
-            return rows
-        return rows.union(self.matching(name, rows, on).select(*rows.columns))
-
-    def unseen(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` that agree with no stored row in the ``on`` columns.
+        """The folders under ``<root>/<table>`` that make up a table, oldest first."""
+        return self._tables[name]["folders"] if name in self else []
 
-        Finding the matches first lets Spark broadcast a small batch and leave the table unshuffled.
-        """
-        if name not in self or not set(on) <= set(self._tables[name].columns):
-            return rows
-        return _filter_join(rows, self.matching(name, rows, on), on, "anti")
-
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+    def read(self, name: str, folders: Iterable[str] | None = None) -> DataFrame:
+        """A table, or just some of its ``folders``, as one scan."""
         if name not in self:
             raise KeyError(f"the store at {self.root} has no table {name}")
-        table = self._tables[name]
-        schema = table.schema.add(StructField(_CHANGE, LongType())) if table.key else table.schema
-        reader = self.spark.read.schema(schema)
-        paths = [f"{self.root}/{name}/{folder}" for folder in folders]
-        if table.partition_by and paths:
-            # Spark discovers partitions under one base folder at a time.
-            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
-        return reader.parquet(*paths)
-
-    def _current(self, name: str, changes: DataFrame) -> DataFrame:
-        table = self._tables[name]
-        if not table.key or len(table.folders) == 1:
-            return changes.select(*table.columns)
-        values = (F.max_by(c, _CHANGE).alias(c) for c in table.columns if c not in table.key)
-        latest = changes.groupBy(*table.key).agg(F.max(_CHANGE).alias(_CHANGE), *values)
-        return latest.where(F.col(_CHANGE).bitwiseAND(1) == 1).select(*table.columns)
+        chosen = self.folders(name) if folders is None else folders
+        reader = self.spark.read.schema(self._tables[name]["schema"])
+        return reader.parquet(*(f"{self.root}/{name}/{folder}" for folder in chosen))
+
+    def _latest_version(self) -> int:
+        for thousands in reversed(files.names(self.spark, f"{self.root}/_commits/*")):
+            if latest := files.last_name(self.spark, f"{self.root}/_commits/{thousands}/*.json"):
+                return int(latest.removesuffix(".json"))
+        return 0
 
     def _commit_path(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:010d}.json"
+        return f"{self.root}/_commits/{version // 1000:07d}/{version:010d}.json"
 
 
 class Commit(Snapshot):
@@ -137,57 +79,38 @@ class Commit(Snapshot):
     Different tables may be written from different threads.
     """
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table and return them as read back. New columns are null in older rows."""
-        self._write(name, rows, key=[], partition_by=list(partition_by))
-        return self._scan(name, self.folders(name)[-1:]).select(*rows.columns)
+    def write(
+        self, name: str, rows: DataFrame, part: Column | None = None, instead_of: Iterable[str] = ()
+    ) -> list[str]:
+        """Write and list one new folder, or one per value of ``part``, and return them."""
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+        if name in self and schema != self._tables[name]["schema"]:
+            raise SchemaError(f"{name} has {self._tables[name]['schema']}, not {schema}")
+        folder = uuid.uuid4().hex
+        path, written = f"{self.root}/{name}/{folder}", [folder]
+        if part is None:
+            rows.write.parquet(path)
+        else:
+            # Rebalancing gives a small part a single file and splits a huge one over several tasks.
+            balanced = rows.withColumn(_PART, part).hint("rebalance", _PART)
+            balanced.write.parquet(path, partitionBy=_PART)
+            written = [f"{folder}/{leaf}" for leaf in files.names(self.spark, f"{path}/{_PART}=*")]
+        outdated = set(instead_of)
+        kept = [earlier for earlier in self.folders(name) if earlier not in outdated]
+        self._tables[name] = {"schema": schema, "folders": kept + written}
+        return written
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table and return them as read back."""
+        return self.read(name, self.write(name, rows))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table and return them as read back."""
         self._tables.pop(name, None)
         return self.append(name, rows)
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
-    ) -> None:
-        """Drop the keys in ``remove``, then insert or replace ``rows``, which are unique by key.
-
-        Only these changes are written; readers take the latest change of each key.
-        """
-        earlier_writes = len(self.folders(name))
-        changes = rows.withColumn(_CHANGE, F.lit(2 * earlier_writes + 1).cast("long"))
-        if remove is not None and earlier_writes:
-            removals = remove.select(*key, F.lit(2 * earlier_writes).cast("long").alias(_CHANGE))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(name, changes.sortWithinPartitions(key[0]), key=list(key), partition_by=[])
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one folder. A keyed table can then be read without a shuffle."""
-        table = self._tables[name]
-        if len(table.folders) == 1:
-            return
-        rows = self.read(name)
-        del self._tables[name]
-        if table.key:
-            self.upsert(name, rows, table.key)
-        else:
-            self.append(name, rows, table.partition_by)
-
-    def _write(self, name: str, rows: DataFrame, key: list[str], partition_by: list[str]) -> None:
-        table = self._tables.get(name, _Table({}, [], key, partition_by))
-        if (table.key, table.partition_by) != (key, partition_by):
-            raise SchemaError(f"{name} was created with another key or partitioning")
-        columns = dict(table.columns)
-        for column, kind in rows.drop(_CHANGE).dtypes:
-            if columns.setdefault(column, kind) != kind:
-                raise SchemaError(f"{name}: column {column} is {kind}, not {columns[column]}")
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
-        self._tables[name] = _Table(columns, [*table.folders, folder], key, partition_by)
-
     def _listing(self) -> str:
-        tables = {name: asdict(self._tables[name]) for name in self}
-        return json.dumps({"tables": tables, "marks": self.marks}, indent=1)
+        return json.dumps({"tables": self._tables, "marks": self.marks}, indent=1, sort_keys=True)
 
     def _publish(self) -> None:
         try:
@@ -243,27 +166,3 @@ class Store:
 def scratch_store(spark: SparkSession) -> Store:
     """A new, empty store in the shared scratch folder."""
     return Store(spark, scratch_folder(spark, "store"))
-
-
-def covering(rows: DataFrame, name: str) -> Column:
-    """A filter that Parquet scans can apply and that keeps every value ``rows`` have in a column.
-
-    Dates are listed one by one, as a single reading from years ago would stretch a range over
-    the whole history. Names are spread over all files, so no filter on them is worth computing.
-    """
-    column, kind = F.col(name), rows.schema[name].dataType
-    if isinstance(kind, StringType):
-        return F.lit(True)
-    if isinstance(kind, DateType):
-        days = rows.select(F.unix_date(column)).dropna().distinct().take(_MAX_LISTED_DATES + 1)
-        if 0 < len(days) <= _MAX_LISTED_DATES:
-            listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
-            return F.expr(f"`{name}` IN ({listed})") | column.isNull()
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return column.between(low, high) | column.isNull()
-
-
-def _filter_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which nulls match each other."""
-    keys = right.select(*(F.col(name).alias(f"_{name}") for name in on))
-    return left.join(keys, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in on], how)

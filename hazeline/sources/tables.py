@@ -1,5 +1,7 @@
 """Input tables in Parquet or JSON lines, always read with their declared schema."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.schemas import DUMP_LINES, PAYLOADS, RAW_TABLES, SCHEMAS
@@ -21,9 +23,12 @@ def locate(spark: SparkSession, data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}" if name else table_path(data_dir, table)
 
 
-def scan(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read the data at ``path`` with the schema of ``table``."""
-    rows = spark.read.load(path, schema=SCHEMAS[table], **_format(path))
+def scan(
+    spark: SparkSession, path: str, table: str, only: Iterable[str] | None = None
+) -> DataFrame:
+    """Read the data at ``path``, or ``only`` some paths below it, with the schema of ``table``."""
+    paths = path if only is None else sorted(only)
+    rows = spark.read.load(paths, schema=SCHEMAS[table], **_format(path))
     return _on_more_cores(rows) if table in _PARSED_TABLES else rows
 
 
@@ -32,6 +37,13 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return scan(spark, locate(spark, data_dir, table), table)
 
 
+def load_as_written(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read Parquet with its own schema, since the declared one would hide a missing column."""
+    path = locate(spark, data_dir, table)
+    is_parquet = path == table_path(data_dir, table)
+    return spark.read.parquet(path) if is_parquet else scan(spark, path, table)
+
+
 def load_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Read the raw air and weather tables, by name."""
     return {table: load(spark, data_dir, table) for table in RAW_TABLES}

@@ -16,15 +16,18 @@ from hazeline.config import RECENT_SINCE
 from hazeline.functions.logic import present
 from hazeline.functions.times import day_of
 from hazeline.operators import marts, panels, totals
-from hazeline.operators.totals import DAY_CITY
+from hazeline.plans.day_totals import LIVE_POLLUTION_WEATHER, LIVE_TRENDS
 from hazeline.session import run_together
+from hazeline.sources.parts import PartedTable, by_bucket, by_week
+from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Commit, Store
 from hazeline.streaming.sink import write_to_store
 
-LIVE_TRENDS = "live_trends"
-LIVE_POLLUTION_WEATHER = "live_pollution_weather"
-LIVE_STATUS = "live_status"
-STATUS_DAYS = "live_status_days"
+LIVE_STATUS = PartedTable("live_status", ["city"], {"city": by_bucket})
+# A batch rewrites only its weeks, and looking up a city's past reads only its bucket.
+STATUS_DAYS = PartedTable(
+    "live_status_days", totals.CITY_DAY, {"reading_date": by_week, "city": by_bucket}
+)
 
 _LEVEL_BY_DAY = [*totals.CITY_DAY, "avg_pm25"]
 
@@ -33,12 +36,8 @@ def stream_daily_trends(
     raw_air: DataFrame, store: Store, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep ``live_trends`` current; a late spike flags a day that was already written."""
-
-    def apply(commit: Commit, changed: DataFrame) -> None:
-        commit.upsert(LIVE_TRENDS, changed, DAY_CITY)
-
     trends = marts.trends_from_raw(raw_air)
-    return write_to_store(trends, store, LIVE_TRENDS, apply, every, compact=[LIVE_TRENDS])
+    return write_to_store(trends, store, LIVE_TRENDS.name, LIVE_TRENDS.upsert, every)
 
 
 def stream_pollution_weather(
@@ -55,10 +54,10 @@ def stream_pollution_weather(
         trends = marts.pollution_trends(totals.daily_air(changed))
         joined = marts.pollution_weather(trends, totals.daily_weather(changed))
         flagged = trends.where("likely_sensor_error")
-        commit.upsert(LIVE_POLLUTION_WEATHER, joined, DAY_CITY, remove=flagged)
+        LIVE_POLLUTION_WEATHER.upsert(commit, joined, remove=flagged)
 
-    name = LIVE_POLLUTION_WEATHER
-    return write_to_store(totals.merge_totals(both), store, name, apply, every, compact=[name])
+    name = LIVE_POLLUTION_WEATHER.name
+    return write_to_store(totals.merge_totals(both), store, name, apply, every)
 
 
 def stream_current_status(
@@ -74,23 +73,22 @@ def stream_current_status(
     def apply(commit: Commit, changed: DataFrame) -> None:
         spoiled = changed.where("likely_sensor_error").select("city")
         days = marts.clean_trends(changed).select(*_LEVEL_BY_DAY)
-        if LIVE_STATUS in commit:
-            shown = commit.matching(LIVE_STATUS, changed, ["city"])
-            history = marts.clean_trends(commit.matching(STATUS_DAYS, spoiled, ["city"]))
+        if LIVE_STATUS.name in commit:
+            shown = LIVE_STATUS.matching(commit, changed)
+            history = marts.clean_trends(STATUS_DAYS.matching(commit, spoiled, ["city"]))
             earlier = _days_behind(shown).union(history.select(*_LEVEL_BY_DAY))
             days = days.union(earlier.join(changed, totals.CITY_DAY, "left_anti"))
-        status = panels.health_advice(panels.latest_per_city(days))
+        status = materialize(panels.health_advice(panels.latest_per_city(days)))
         run_together(
             store.spark,
             [
-                partial(commit.upsert, LIVE_STATUS, status, ["city"], remove=spoiled),
-                partial(commit.upsert, STATUS_DAYS, changed, totals.CITY_DAY),
+                partial(LIVE_STATUS.upsert, commit, status, remove=spoiled),
+                partial(STATUS_DAYS.upsert, commit, changed),
             ],
         )
 
     recent = marts.trends_from_raw(raw_air.where(day_of("recorded_at") >= since))
-    restated = [LIVE_STATUS, STATUS_DAYS]
-    return write_to_store(recent, store, LIVE_STATUS, apply, every, compact=restated)
+    return write_to_store(recent, store, LIVE_STATUS.name, apply, every)
 
 
 def _days_behind(status: DataFrame) -> DataFrame:

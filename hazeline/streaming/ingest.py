@@ -1,7 +1,8 @@
 """Continuous ingestion of landed responses and of pushed messages.
 
 What these streams must remember has no time limit and grows with every message. It is therefore
-kept in Parquet rather than in executor state, and looked up by the batch's range of ids.
+kept in Parquet rather than in executor state, by the hour of loading. They write to the raw tables
+that hold the store's history, whose own folders they never touch.
 """
 
 from collections.abc import Sequence
@@ -16,19 +17,31 @@ from hazeline.config import PM25
 from hazeline.functions.times import to_local
 from hazeline.operators import polls
 from hazeline.operators.feed import ACCEPTED, assess_pm25_messages
+from hazeline.operators.joins import covering, join_summary
 from hazeline.operators.polls import AIR, POLL, REQUEST, WEATHER
-from hazeline.plans.ingest import FEED_TABLES, LOADED_POLLS, POLL_CITY, REJECTS, raw_rows
-from hazeline.plans.raw_tables import with_new_ids
+from hazeline.plans import ingest
+from hazeline.plans.day_totals import update_live_marts
+from hazeline.plans.ingest import FEED_TABLES, POLL_CITY, STREAMED_POLLS
+from hazeline.plans.raw_tables import as_stored, with_new_ids
 from hazeline.schemas import RAW_AIR
 from hazeline.session import run_together
+from hazeline.sources import parts
+from hazeline.sources.parts import PartedTable, by_hour
 from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Commit, Store
 from hazeline.streaming.sink import write_to_store
 
-REQUESTS = "poll_requests"
-REFUSED_MESSAGES = "refused_messages"
 
-_MESSAGE_CITY = ["message_id", "city"]
+def _by_load_hour(name: str, *key: str) -> PartedTable:
+    """A poll or message keeps its ``inserted_at``, so what comes again meets the same part."""
+    return PartedTable(name, ["inserted_at", *key], {"inserted_at": by_hour})
+
+
+REQUESTS = _by_load_hour("poll_requests", *REQUEST)
+REJECTS = _by_load_hour(ingest.REJECTS, *POLL_CITY, "feed")
+REFUSED_MESSAGES = _by_load_hour("refused_messages", "message_id", "city")
+
+_PUSHED_ROWS = _by_load_hour(RAW_AIR, "message_id", "city")
 
 
 def stream_ingest(
@@ -37,30 +50,32 @@ def stream_ingest(
     store: Store,
     every: timedelta | None = None,
     feeds: Sequence[str] = (AIR, WEATHER),
+    with_marts: bool = False,
 ) -> StreamingQuery:
     """Keep one raw row, or one reject, per poll, feed and city as responses land in any order.
 
-    A station's two responses may arrive apart, and a retry may replace or withdraw a stored row.
-    The raw tables of this store are therefore keyed by poll and city instead of append-only.
+    A station's two responses may arrive apart. A redelivery changes nothing. A retry corrects its
+    row, which keeps its id, or withdraws it. ``with_marts`` also updates ``live_trends`` and
+    ``live_pollution_weather`` from the raw tables, history included, in the commit of each batch.
     """
+    if ingest.LOADED_RESPONSES in store.snapshot():
+        raise ValueError(f"a batch job loads the polls of {store.root}; this would double them")
 
     def apply(commit: Commit, responses: DataFrame) -> None:
-        arrived = responses.drop("fetched_at")
-        times, known = run_together(
-            store.spark,
-            [partial(_poll_times, commit, responses), partial(_known_requests, commit, arrived)],
-        )
-        requests = materialize(polls.merge_requests(arrived.unionByName(known)).join(times, POLL))
-        current, outdated = (polls.attach_city(rows, registry) for rows in (requests, known))
-        rejects = polls.ingest_rejects(current)
-        run_together(
-            store.spark,
-            [
-                partial(commit.upsert, REQUESTS, requests.drop("inserted_at"), REQUEST),
-                partial(commit.upsert, REJECTS, rejects, [*POLL_CITY, "feed"], remove=outdated),
-                *(partial(_restate_rows, commit, feed, current, outdated) for feed in feeds),
-            ],
-        )
+        requests = _changed_requests(commit, responses)
+        if REQUESTS.name not in commit or not requests.isEmpty():
+            outcomes = materialize(polls.outcomes(polls.attach_city(requests, registry)))
+            rejects = polls.rejected(outcomes, "inserted_at")
+            run_together(
+                store.spark,
+                [
+                    partial(REQUESTS.upsert, commit, requests),
+                    partial(REJECTS.upsert, commit, rejects, remove=outcomes),
+                    *(partial(_restate_rows, commit, feed, outcomes) for feed in feeds),
+                ],
+            )
+        if with_marts:
+            update_live_marts(commit)
 
     parsed = polls.parse_responses(polls.of_feeds(payloads, feeds))
     return write_to_store(parsed, store, "_".join(["ingest", *feeds]), apply, every)
@@ -72,16 +87,16 @@ def stream_feed_ingest(
     """Append pushed PM2.5 messages to the raw air table, each once however late it comes again."""
 
     def accept(commit: Commit, messages: DataFrame) -> None:
-        arrival = to_local(F.col("received_utc")).alias("inserted_at")
-        rows = messages.select("city", "location_id", "value", "recorded_at", arrival, "message_id")
-        new_rows = commit.unseen(RAW_AIR, rows, _MESSAGE_CITY)
-        commit.append(RAW_AIR, with_new_ids(commit, RAW_AIR, new_rows, _MESSAGE_CITY))
+        new = _PUSHED_ROWS.unseen(commit, messages)
+        numbered = with_new_ids(commit, RAW_AIR, new, ["message_id", "city"])
+        _PUSHED_ROWS.add(commit, as_stored(numbered, RAW_AIR))
 
     def refuse(commit: Commit, messages: DataFrame) -> None:
-        commit.append(REFUSED_MESSAGES, commit.unseen(REFUSED_MESSAGES, messages, _MESSAGE_CITY))
+        REFUSED_MESSAGES.add(commit, REFUSED_MESSAGES.unseen(commit, messages))
 
     def apply(commit: Commit, messages: DataFrame) -> None:
-        assessed = materialize(assess_pm25_messages(messages, registry))
+        verdicts = assess_pm25_messages(messages, registry)
+        assessed = materialize(verdicts.withColumn("inserted_at", to_local(F.col("received_utc"))))
         passed = F.col("verdict") == ACCEPTED
         run_together(
             store.spark,
@@ -95,21 +110,29 @@ def stream_feed_ingest(
     return write_to_store(pm25_messages, store, "feed_ingest", apply, every)
 
 
-def _poll_times(commit: Commit, responses: DataFrame) -> DataFrame:
-    """The ``inserted_at`` of the batch's polls, which the first batch to see a poll decides."""
-    seen = polls.poll_times(responses)
-    commit.append(LOADED_POLLS, commit.unseen(LOADED_POLLS, seen, POLL))
-    return commit.matching(LOADED_POLLS, responses, POLL)
-
-
-def _known_requests(commit: Commit, arrived: DataFrame) -> DataFrame:
-    """The responses that earlier batches brought for the requests of this one."""
-    if REQUESTS not in commit:
-        return arrived.limit(0)
-    return materialize(commit.matching(REQUESTS, arrived, REQUEST))
+def _changed_requests(commit: Commit, responses: DataFrame) -> DataFrame:
+    """The requests for which the batch brings a first or a better response, as they now stand."""
+    times = _poll_times(commit, responses)
+    arrived = join_summary(responses.drop("fetched_at"), times, POLL)
+    known = REQUESTS.matching(commit, arrived) if REQUESTS.name in commit else arrived.limit(0)
+    return materialize(join_summary(polls.updated_requests(known, arrived), times, POLL))
 
 
-def _restate_rows(commit: Commit, feed: str, current: DataFrame, outdated: DataFrame) -> None:
-    table = FEED_TABLES[feed]
-    rows = with_new_ids(commit, table, raw_rows(current, feed), POLL_CITY)
-    commit.upsert(table, rows, POLL_CITY, remove=outdated.where(F.col("feed") == feed))
+def _poll_times(commit: Commit, responses: DataFrame) -> DataFrame:
+    """The ``inserted_at`` of the batch's polls, which the first batch to see a poll decides."""
+    new = polls.poll_times(responses)
+    if STREAMED_POLLS in commit:
+        new = new.join(commit.read(STREAMED_POLLS), POLL, "left_anti")
+    if STREAMED_POLLS not in commit or not new.isEmpty():
+        commit.append(STREAMED_POLLS, new)
+        parts.merge_loads(commit, STREAMED_POLLS, at_least=parts.MAX_FOLDERS_PER_PART)
+    return commit.read(STREAMED_POLLS).where(covering(responses, "poll_id"))
+
+
+def _restate_rows(commit: Commit, feed: str, outcomes: DataFrame) -> None:
+    table = _by_load_hour(FEED_TABLES[feed], *POLL_CITY)
+    rows = with_new_ids(commit, table.name, polls.accepted(outcomes, feed), POLL_CITY)
+    if table.name in commit:
+        ids = table.matching(commit, rows).select(*POLL_CITY, F.col("id").alias("stored_id"))
+        rows = rows.join(ids, POLL_CITY, "left").withColumn("id", F.coalesce("stored_id", "id"))
+    table.upsert(commit, as_stored(rows, table.name), remove=outcomes.where(F.col("feed") == feed))

@@ -13,19 +13,22 @@ from hazeline.operators import alerts, outages
 from hazeline.operators.alerts import STATION_DAY
 from hazeline.operators.feed import with_city
 from hazeline.session import run_together
+from hazeline.sources.parts import PartedTable, by_bucket, by_date
 from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Commit, Store
 from hazeline.streaming.sink import write_to_store
 
-ALERTS = "threshold_alerts"
-ALERT_MESSAGES = "alert_messages"
-ALERT_DAY_EDGES = "alert_day_edges"
-OUTAGES = "sensor_outages"
-SPELLS = "sensor_spells"
+ALERTS = PartedTable("threshold_alerts", ["observed_utc", "city"], {"observed_utc": by_date})
+ALERT_MESSAGES = PartedTable("alert_messages", STATION_DAY, {"observed_date": by_date})
+ALERT_DAY_EDGES = PartedTable("alert_day_edges", STATION_DAY, {"observed_date": by_date})
+ALERT_CALENDARS = PartedTable("alert_calendars", ["location_id"], {"location_id": by_bucket})
 
-# Keyed by the end of the silence, so that those which ended before a batch are never read.
-_SILENCE_KEY = ["resumed_at", "sensor_id"]
-_FEED_END = f"{OUTAGES}.feed_end"
+# Kept by the end of the silence, so that those which ended before a batch are never read.
+_SILENCE = ["resumed_at", "sensor_id"]
+OUTAGES = PartedTable("sensor_outages", _SILENCE, {"resumed_at": by_date})
+SPELLS = PartedTable("sensor_spells", _SILENCE, {"resumed_at": by_date, "sensor_id": by_bucket})
+
+_FEED_END = f"{OUTAGES.name}.feed_end"
 
 
 def stream_threshold_alerts(
@@ -37,30 +40,30 @@ def stream_threshold_alerts(
 ) -> StreamingQuery:
     """Keep ``threshold_alerts`` current. Late and corrected messages add, change or withdraw some.
 
-    A batch rereads the messages of the station-days it touches, and one row per other day.
+    A batch rereads the messages of the station-days it touches, and one row each for the days with
+    data before and after them, which it finds in the station's calendar.
     """
 
     def apply(commit: Commit, messages: DataFrame) -> None:
-        whole_days = commit.with_stored(ALERT_MESSAGES, messages, STATION_DAY)
-        readings = materialize(alerts.final_readings(whole_days))
+        readings = materialize(alerts.final_readings(ALERT_MESSAGES.with_stored(commit, messages)))
         new_edges = alerts.day_edges(readings).withColumn("version", F.lit(commit.version))
-        run_together(
+        calendars, *_ = run_together(
             store.spark,
             [
-                partial(commit.append, ALERT_MESSAGES, messages.sortWithinPartitions(*STATION_DAY)),
-                partial(commit.upsert, ALERT_DAY_EDGES, new_edges, STATION_DAY),
+                partial(_extend_calendars, commit, readings),
+                partial(ALERT_MESSAGES.add, commit, messages),
+                partial(ALERT_DAY_EDGES.upsert, commit, new_edges),
             ],
         )
-        edges = commit.matching(ALERT_DAY_EDGES, readings, ["location_id"])
+        edges = ALERT_DAY_EDGES.matching(commit, alerts.adjoining_days(new_edges, calendars))
         openings = alerts.steps_across_days(edges, changed=F.col("version") == commit.version)
         steps = alerts.steps_within_days(readings).union(openings)
         # Only a reading that was above the level in some version can have, or have had, an alert.
         suspects = materialize(steps.where(F.col("highest_sent") > level))
         raised = alerts.crossings(suspects, registry, level)
-        commit.upsert(ALERTS, raised, ["observed_utc", "city"], with_city(suspects, registry))
+        ALERTS.upsert(commit, raised, remove=with_city(suspects, registry))
 
-    relevant = alerts.alert_messages(feed)
-    return write_to_store(relevant, store, ALERTS, apply, every, compact=[ALERTS, ALERT_DAY_EDGES])
+    return write_to_store(alerts.alert_messages(feed), store, ALERTS.name, apply, every)
 
 
 def stream_sensor_outages(
@@ -71,8 +74,8 @@ def stream_sensor_outages(
 ) -> StreamingQuery:
     """Keep ``sensor_outages`` current: opened while a sensor is silent, closed when it returns.
 
-    Time is the feed's own, never the clock. A batch restates only the silences that were not yet
-    over when its earliest message was received.
+    Time is the feed's own, never the clock. A batch restates the spells of its own sensors, as
+    far back as its earliest message reaches, and lengthens the open outages of the others.
     """
 
     def apply(commit: Commit, messages: DataFrame) -> None:
@@ -81,21 +84,40 @@ def stream_sensor_outages(
         feed_end = max(end_before, latest or end_before)
         commit.marks[_FEED_END] = feed_end.isoformat()
 
-        spells, unsettled = outages.signs_of_life(messages, max_silence), None
-        if SPELLS in commit:
-            resumed = F.col("resumed_at")
-            in_reach = resumed.isNull() | (resumed >= time_literal(earliest or feed_end))
-            unsettled = materialize(commit.read(SPELLS).where(in_reach))
-            spells = spells.unionByName(unsettled.select(*outages.SPELL))
+        spells = outages.signs_of_life(messages, max_silence)
+        unsettled = outages.merge_spells(spells, max_silence).limit(0)
+        if SPELLS.name in commit:
+            since, resumed = earliest or feed_end, F.col("resumed_at")
+            recent = SPELLS.read_days(commit, since.date(), None, undated=True)
+            unsettled = recent.where(resumed.isNull() | (resumed >= time_literal(since)))
+        heard = spells.select("sensor_id").distinct()
+        reopened = materialize(unsettled.join(heard, "sensor_id", "left_semi"))
+        unheard = unsettled.where("resumed_at IS NULL").join(heard, "sensor_id", "left_anti")
+
+        spells = spells.unionByName(reopened.select(*outages.SPELL))
         spells = materialize(outages.merge_spells(spells, max_silence))
-        silences = outages.silences(spells, time_literal(feed_end), max_silence)
+        restated = spells.unionByName(unheard)
+        silences = outages.silences(restated, time_literal(feed_end), max_silence)
         run_together(
             store.spark,
             [
-                partial(commit.upsert, SPELLS, spells, _SILENCE_KEY, remove=unsettled),
-                partial(commit.upsert, OUTAGES, silences, _SILENCE_KEY, remove=unsettled),
+                partial(SPELLS.upsert, commit, spells, remove=reopened),
+                partial(OUTAGES.upsert, commit, silences, remove=reopened),
             ],
         )
 
     arrivals = feed.select("sensor_id", "received_utc")
-    return write_to_store(arrivals, store, OUTAGES, apply, every, compact=[OUTAGES, SPELLS])
+    return write_to_store(arrivals, store, OUTAGES.name, apply, every)
+
+
+def _extend_calendars(commit: Commit, readings: DataFrame) -> DataFrame:
+    """All ``days`` with data of the batch's stations. Only calendars that grew are written."""
+    seen = readings.groupBy("location_id").agg(F.collect_set("observed_date").alias("days"))
+    both = seen.withColumn("known", F.lit(0))
+    if ALERT_CALENDARS.name in commit:
+        stored = ALERT_CALENDARS.matching(commit, seen)
+        both = both.union(stored.withColumn("known", F.size("days")))
+    days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
+    calendars = materialize(both.groupBy("location_id").agg(days, F.max("known").alias("known")))
+    ALERT_CALENDARS.upsert(commit, calendars.where(F.size("days") > F.col("known")).drop("known"))
+    return calendars

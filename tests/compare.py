@@ -41,6 +41,11 @@ def sorted_rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows_of(frame, *columns), key=_sort_key)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Change session settings for the length of a block."""

@@ -31,7 +31,7 @@ def test_jobs_build_on_one_another_and_report_failed_tests(spark, store, places,
     assert str(store.read(RAW_AIR).count()) in capsys.readouterr().out
 
 
-def test_a_stream_catches_up_with_a_landing_folder_and_can_be_compacted(store, data_root, tmp_path):
+def test_a_stream_catches_up_with_a_landing_folder(store, data_root, tmp_path):
     landing = tmp_path / f"{RAW_AIR}.parquet"
     landing.mkdir()
     for name in ("first.parquet", "second.parquet"):
@@ -39,9 +39,17 @@ def test_a_stream_catches_up_with_a_landing_folder_and_can_be_compacted(store, d
     places = ["--data", str(tmp_path), "--store", store.root]
 
     assert cli.main(["stream", "live_trends", "--files-per-batch", "1", *places]) == 0
-    assert len(store.snapshot().folders("live_trends")) == 2
+    assert store.snapshot().version == 2
+    assert store.read("live_trends").where("num_readings % 2 = 1").isEmpty()
+
+
+def test_the_loads_of_a_table_can_be_merged(store, places):
+    for _ in range(2):
+        assert cli.main(["run", "migrate_raw", *places]) == 0
+    rows = store.read(RAW_AIR).count()
+    assert len(store.snapshot().folders(RAW_AIR)) == 2
     assert cli.main(["compact", "--store", store.root]) == 0
-    assert len(store.snapshot().folders("live_trends")) == 1
+    assert len(store.snapshot().folders(RAW_AIR)) == 1 and store.read(RAW_AIR).count() == rows
 
 
 def test_an_export_needs_a_destination(places):

@@ -6,8 +6,9 @@ import pytest
 
 from hazeline.operators import marts, polls, quality
 from hazeline.plans import feed, ingest, models, scheduled
-from hazeline.plans.raw_tables import import_raw_tables
+from hazeline.plans.raw_tables import as_stored, import_raw_tables
 from hazeline.schemas import RAW_AIR, RAW_WEATHER, SENSOR_FEED, SchemaError
+from hazeline.sources.parts import merge_loads
 from hazeline.sources.store import Commit
 from tests.builders import (
     Landing,
@@ -99,6 +100,16 @@ def test_ids_continue_the_table_and_a_poll_is_loaded_once(spark, store, cities):
     assert rows_of(load_times) == [(datetime(2026, 7, 15, 2, 4),)]
 
 
+def test_a_response_that_comes_after_its_poll_was_loaded_is_reported_once(spark, store, cities):
+    payloads = Landing().add_reading(1, 1, 10).add_reading(1, 2, 20).frame(spark)
+    assert ingest.ingest_polls(payloads.where("location_id = 2"), cities, store) == {}
+    assert ingest.ingest_polls(payloads, cities, store) == {("air", "late_response"): 2}
+    assert ingest.ingest_polls(payloads, cities, store) == {}
+    late = sorted_rows(store.read(ingest.REJECTS), "city", "detail")
+    assert late == [("Alder", "payload 1"), ("Alder", "payload 2")]
+    assert sorted_rows(store.read(RAW_AIR), "city") == [("Birch",), ("Cedar",)]
+
+
 @pytest.mark.parametrize("stop_after", [RAW_AIR, models.TEST_RESULTS])
 def test_a_stopped_run_is_finished_by_the_next(spark, store, cities, tmp_path, stop_after):
     locations = scheduled.Locations(str(tmp_path / "in"), str(tmp_path / "cities"), store.root)
@@ -134,8 +145,8 @@ def test_models_count_each_row_once_after_the_raw_table_was_compacted(spark, sto
     import_raw_tables({RAW_AIR: rows.where("id = 1"), RAW_WEATHER: weather(spark, [])}, store)
     scheduled.update_models(store)
     with store.commit() as commit:
-        commit.append(RAW_AIR, rows.where("id = 2"))
-        commit.compact(RAW_AIR)
+        commit.append(RAW_AIR, as_stored(rows.where("id = 2"), RAW_AIR))
+        merge_loads(commit, RAW_AIR)
 
     assert scheduled.update_models(store)
     assert rows_of(store.read(models.TRENDS), "avg_pm25", "num_readings") == [(4, 2)]
@@ -150,8 +161,8 @@ def test_messages_are_accepted_unchanged_or_quarantined_once(spark, store):
     counts = feed.validate_feed(frame(spark, SENSOR_FEED, (sound + faulty) * 2), catalog, store)
     assert counts == {"ok": 2, "bad_unit": 1, "future_time": 1}
     assert feed.validate_feed(frame(spark, SENSOR_FEED, sound + faulty), catalog, store) == {}
-    assert_same(store.read(feed.ACCEPTED_MESSAGES), frame(spark, SENSOR_FEED, sound))
-    assert sorted_rows(store.read(feed.QUARANTINED_MESSAGES), "message_id") == [(3,), (4,)]
+    assert_same(store.read(feed.ACCEPTED_MESSAGES.name), frame(spark, SENSOR_FEED, sound))
+    assert sorted_rows(store.read(feed.QUARANTINED_MESSAGES.name), "message_id") == [(3,), (4,)]
 
 
 def test_a_changed_feed_schema_fails_before_anything_is_stored(spark, store):

@@ -11,6 +11,7 @@ from hazeline.queries.index import equivalent_sql
 from hazeline.schemas import DUMP_LINES, PAYLOADS, RAW_AIR, RAW_WEATHER, STATIONS, SchemaError
 from hazeline.sources import jdbc
 from hazeline.sources.dump_files import read_lines
+from hazeline.sources.loads import Loads
 from hazeline.sources.tables import load, load_raw_tables
 from tests.builders import Landing, air, frame, station_body, stations, weather
 from tests.compare import assert_same, rows_of, run_sql, session_settings, sorted_rows
@@ -21,6 +22,13 @@ def raw(spark, awkward_dir):
     return load_raw_tables(spark, str(awkward_dir))
 
 
+def landed(load, folder) -> Loads:
+    """Add a load to a folder of input tables, whose name needs escaping in a URI."""
+    data_dir = folder / "landed input"
+    load.write.parquet(str(data_dir / f"{RAW_AIR}.parquet"), mode="append")
+    return Loads.in_folder(load.sparkSession, str(data_dir), RAW_AIR)
+
+
 @pytest.mark.parametrize("table", [PAYLOADS, RAW_WEATHER])
 def test_a_table_may_land_as_json_lines(spark, awkward_dir, tmp_path, table):
     source = load(spark, str(awkward_dir), table)
@@ -51,8 +59,10 @@ def test_a_refresh_replaces_every_panel(spark, store, raw, awkward_dir):
 def test_a_second_migration_appends_everything_again_in_the_same_order(spark, store):
     source = air(spark, [("Alder", 1, None), ("Alder", 2, None)], first_id=500)
     far_apart = source.withColumn("id", F.when(F.col("id") == 500, -(2**63)).otherwise(2**63 - 1))
-    for day, rows in enumerate((source, far_apart), start=1):
-        raw_tables.copy_raw_tables({RAW_AIR: rows}, store, datetime(2026, 8, day))
+    for day in (1, 2):
+        raw_tables.copy_raw_tables({RAW_AIR: source}, store, datetime(2026, 8, day))
+    with pytest.raises(OverflowError, match="no room"):
+        raw_tables.copy_raw_tables({RAW_AIR: far_apart}, store)
     assert sorted_rows(store.read(RAW_AIR), "id", "value", F.day("inserted_at")) == [
         (1, 1, 1),
         (2, 2, 1),
@@ -69,12 +79,14 @@ def test_a_migration_brings_both_tables_or_neither(store, raw):
 
 def test_a_date_range_is_read_without_the_other_days(spark, store, tmp_path):
     rows = [("Alder", day, f"2026-06-0{day} 23:59:59") for day in (1, 2, 3)] + [("Alder", 9, None)]
-    for loaded in (rows[:2], rows, rows):
-        raw_tables.store_raw_by_day({RAW_AIR: air(spark, loaded)}, store)
+    for load in (air(spark, rows[:2]), air(spark, rows[2:], first_id=3)):
+        source = landed(load, tmp_path)
+        raw_tables.store_raw_by_day([source], store)
+    raw_tables.store_raw_by_day([source], store)
     assert_same(raw_tables.read_days(store, RAW_AIR).drop("reading_date"), air(spark, rows))
 
-    for file in tmp_path.rglob("*.parquet"):
-        if file.parent.name != "reading_date=2026-06-02":
+    for file in tmp_path.rglob("part-*.parquet"):
+        if file.parent.name != "part=2026-06-02":
             file.write_text("damaged on purpose, so that reading it would fail")
     second = date(2026, 6, 2)
     assert rows_of(raw_tables.read_days(store, RAW_AIR, second, second), "value") == [(2,)]
@@ -119,6 +131,16 @@ def test_a_backfill_adds_only_what_is_missing_and_only_once(spark, store):
     assert store.read(RAW_AIR).where("inserted_at IS NULL").isEmpty()
 
 
+def test_a_seventh_decimal_place_is_rounded_and_a_negative_id_restored(spark, store):
+    values = ["5.0", "7.1234567", "21.600000381469727", "-0.0000005", "999999999999.9999995"]
+    times = "2026-05-11 00:00:00\t\\N"
+    texts = [f"{n}\tAlder\t{max(n, 1)}\t{value}\t{times}" for n, value in enumerate(values)]
+    backup.restore_dump(frame(spark, DUMP_LINES, [(0, "-7\t\\N\t9\t0.0000014\t\\N\t\\N")]), store)
+    backup.backfill_from_dump(frame(spark, DUMP_LINES, list(enumerate(texts))), store)
+    stored = sorted_rows(store.read(RAW_AIR), "id", F.col("value").cast("double"))
+    assert stored == [(-7, 0.000001), (1, 7.123457), (2, 21.6), (3, -0.000001)]
+
+
 def test_a_warehouse_load_survives_a_task_that_runs_twice(spark, monkeypatch):
     rows = air(spark, [("Alder", value, "2026-06-01") for value in range(20)])
     warehouse, insert = jdbc.configured_warehouse(spark), jdbc._insert
@@ -148,32 +170,42 @@ def test_measurements_do_not_depend_on_the_order_or_repetition_of_loads(store, r
     for load in (loads[2], loads[0], loads[2], loads[1]):
         upserts.upsert_measurements(load, store)
     expected = run_sql(equivalent_sql()["upsert_measurements"], awkward_dir)
-    assert_same(store.read(upserts.MEASUREMENTS).drop("reading_date"), expected)
+    assert_same(store.read(upserts.MEASUREMENTS.name), expected)
     incomplete = raw[RAW_AIR].where("city IS NULL OR location_id IS NULL OR recorded_at IS NULL")
-    assert_same(store.read(upserts.UNIDENTIFIED_ROWS), incomplete)
+    assert_same(store.read(upserts.UNIDENTIFIED_ROWS.name), incomplete)
 
 
-def test_a_trends_update_writes_only_the_days_it_touches(spark, store):
-    early = [("Alder", 10, "2021-03-01", 1, "2026-06-01"), ("Birch", 20, None, 1, "2026-06-01")]
-    everything = air(spark, [*early, ("Alder", 900, "2021-03-01", 1, "2026-06-02")])
-    upserts.update_trends(air(spark, early), store)
+def test_a_trends_update_writes_only_the_days_it_touches(spark, store, tmp_path):
+    name = upserts.INCREMENTAL_TRENDS.name
+    early = air(spark, [("Alder", 10, "2021-03-01"), ("Birch", 20, None)])
+    upserts.update_trends(landed(early, tmp_path), store)
+    before = store.snapshot().folders(name)
+    everything = landed(air(spark, [("Alder", 900, "2021-03-01")], first_id=3), tmp_path)
     updated = upserts.update_trends(everything, store)
 
     assert sorted_rows(updated, "city", "outcome") == [("Alder", "updated"), ("Birch", "kept")]
-    assert_same(updated.drop("outcome"), marts.trends_from_raw(everything))
-    folders = store.snapshot().folders(upserts.INCREMENTAL_TRENDS)
-    last_write = spark.read.parquet(f"{store.root}/{upserts.INCREMENTAL_TRENDS}/{folders[-1]}")
-    assert rows_of(last_write, "city") == [("Alder",)]
+    assert_same(updated.drop("outcome"), marts.trends_from_raw(everything.read()))
+    after = store.snapshot()
+    assert rows_of(after.read(name, set(after.folders(name)) - set(before)), "city") == [("Alder",)]
     assert sorted_rows(upserts.update_trends(everything, store), "outcome") == [("kept",)] * 2
-    assert store.snapshot().folders(upserts.INCREMENTAL_TRENDS) == folders
+    assert store.snapshot().version == after.version
+
+
+def test_a_row_with_a_low_id_an_old_load_time_or_both_is_taken_once(spark, store, tmp_path):
+    loads = ((5, "2026-06-02"), (6, "2020-01-01"), (1, "2026-06-03"), (2, "2026-06-01"))
+    for count, (row_id, loaded) in enumerate(loads, start=1):
+        source = landed(air(spark, [("Alder", 10, "2020-01-01", 1, loaded)], row_id), tmp_path)
+        assert rows_of(upserts.update_trends(source, store), "num_readings") == [(count,)]
+        raw_tables.store_raw_by_day([source], store)
+    assert sorted_rows(raw_tables.read_days(store, RAW_AIR), "id") == [(1,), (2,), (5,), (6,)]
 
 
-def test_a_trends_update_notices_rows_with_an_old_load_time_or_a_low_id(spark, store):
-    raw_air = air(spark, [])
-    for row_id, loaded in ((5, "2026-06-02"), (6, "2020-01-01"), (1, "2026-06-03")):
-        raw_air = raw_air.union(air(spark, [("Alder", 10, "2020-01-01", 1, loaded)], row_id))
-        updated = upserts.update_trends(raw_air, store)
-        assert rows_of(updated, "num_readings") == [(raw_air.count(),)]
+def test_trends_start_afresh_when_a_load_that_they_took_is_gone(spark, store, tmp_path):
+    source = landed(air(spark, [("Alder", 10, None)]), tmp_path)
+    upserts.update_trends(source, store)
+    air(spark, [("Birch", 20, None)]).write.parquet(source.location, mode="overwrite")
+    rebuilt = upserts.update_trends(landed(air(spark, []), tmp_path), store)
+    assert rows_of(rebuilt, "city", "num_readings") == [("Birch", 1)]
 
 
 def test_a_catalog_refresh_fills_in_without_losing_anything(spark, store):

@@ -1,16 +1,16 @@
 """Properties of the physical plans that decide whether a query holds up on large input."""
 
 import re
+from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import join_summary
 from hazeline.operators.weather_effects import readings_with_weather
 from hazeline.queries.index import all_queries
 from tests.builders import weather
-from tests.compare import session_settings
+from tests.compare import plan_of, session_settings
 
 SPLIT_SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -20,10 +20,6 @@ SPLIT_SMALL_SKEW = {
 }
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def plan(spark, data_root):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -57,6 +53,24 @@ def test_the_date_bound_reaches_the_scan_and_unused_columns_do_not(plan):
     assert "inserted_at" not in scan and "location_id" not in scan
 
 
+def test_all_required_columns_are_checked_in_one_scan(plan):
+    assert plan("check_not_null").count("FileScan") == 1
+
+
+def test_station_selection_pairs_cities_with_stations_once(plan):
+    assert len(re.findall(r"Join \[_cell_x", plan("select_city_station"))) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "checkpoints"), [("ingest_air_quality", 1), ("ingest_weather", 1), ("city_ranking", 1)]
+)
+def test_number_of_checkpoints(spark, plan, name, checkpoints):
+    frame = type(spark.range(0))
+    with mock.patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as spy:
+        plan(name)
+    assert spy.call_count == checkpoints
+
+
 @pytest.mark.parametrize("name", ["ingest_rejects", "freshest_reading", "parse_weather"])
 def test_a_body_is_parsed_once(plan, name):
     assert plan(name).count("parseJson") == 1

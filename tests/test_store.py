@@ -1,4 +1,4 @@
-"""Commits are atomic, nothing is overwritten, and keyed tables resolve to their latest change."""
+"""Commits are atomic, nothing is overwritten, and a change rewrites only its parts."""
 
 from datetime import date
 from types import SimpleNamespace
@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.operators.joins import covering
 from hazeline.schemas import SchemaError
 from hazeline.sources import scratch
-from hazeline.sources.store import ConcurrentWriteError, covering
-from tests.compare import sorted_rows
+from hazeline.sources.parts import MAX_FOLDERS_PER_PART, PartedTable, by_bucket, by_date
+from hazeline.sources.store import ConcurrentWriteError
+from tests.compare import plan_of, sorted_rows
 
 
 def pairs(spark, *rows):
@@ -54,36 +56,48 @@ def test_the_slower_of_two_writers_fails(spark, store):
 
 
 def test_upserts_replace_remove_and_revive_keys(spark, store):
+    table = PartedTable("keyed", ["key"], {"key": by_bucket})
     with store.commit() as commit:
-        commit.upsert("keyed", pairs(spark, (None, "a"), (1, "a"), (2, "a"), (3, "a")), ["key"])
+        table.upsert(commit, pairs(spark, (None, "a"), (1, "a"), (2, "a"), (3, "a"), (4, "a")))
         gone = pairs(spark, (1, ""), (2, ""), (3, ""))
-        commit.upsert("keyed", pairs(spark, (None, "b"), (1, "b")), ["key"], remove=gone)
-        commit.upsert("keyed", pairs(spark, (3, "c")), ["key"])
-    expected = [(None, "b"), (1, "b"), (3, "c")]
-    assert sorted_rows(store.read("keyed")) == expected
+        table.upsert(commit, pairs(spark, (None, "b"), (1, "b")), remove=gone)
+        table.upsert(commit, pairs(spark, (3, "c")))
+    assert sorted_rows(store.read("keyed")) == [(None, "b"), (1, "b"), (3, "c"), (4, "a")]
+    assert "Exchange" not in plan_of(store.read("keyed"))
 
     asked = pairs(spark, (None, "?"), (2, "?"), (3, "?"))
-    tables = store.snapshot()
-    assert sorted_rows(tables.matching("keyed", asked, ["key"])) == [(None, "b"), (3, "c")]
-    assert sorted_rows(tables.unseen("keyed", asked, ["key"])) == [(2, "?")]
+    assert sorted_rows(table.matching(store.snapshot(), asked)) == [(None, "b"), (3, "c")]
+    assert sorted_rows(table.unseen(store.snapshot(), asked)) == [(2, "?")]
 
+
+def test_one_day_is_one_scan_of_a_few_of_its_own_files_after_200_loads(spark, store):
+    table, day = PartedTable("log", ["day", "load"], {"day": by_date}), date(2026, 6, 2)
+    for load in range(200):
+        with store.commit() as commit:
+            table.add(commit, spark.sql(f"SELECT DATE '2026-06-01' + {load % 3} day, {load} load"))
+    rows = table.read_days(store.snapshot(), day, day)
+    assert sorted_rows(rows) == [(day, load) for load in range(1, 200, 3)]
+    assert plan_of(rows).count("FileScan") == 1 and "Exchange" not in plan_of(rows)
+    assert len(rows.inputFiles()) <= MAX_FOLDERS_PER_PART
+    assert all(f"part={day}/" in path for path in rows.inputFiles())
+
+
+def test_the_latest_commit_is_found_behind_a_folder_that_a_stopped_job_left(spark, store, tmp_path):
     with store.commit() as commit:
-        commit.compact("keyed")
-    assert len(store.snapshot().folders("keyed")) == 1
-    assert sorted_rows(store.read("keyed")) == expected
+        commit.marks["progress"] = 1
+    (tmp_path / "store" / "_commits" / "0000001").mkdir()
+    assert store.snapshot().marks == {"progress": 1}
 
 
-def test_columns_may_be_added_but_not_retyped(spark, store):
+def test_a_table_keeps_its_columns_until_it_is_replaced(spark, store):
+    rows = pairs(spark, (1, "a"))
     with store.commit() as commit:
-        commit.append("log", pairs(spark, (1, "a")))
-        commit.append("log", pairs(spark, (2, "b")).withColumn("origin", F.lit(9)))
-        with pytest.raises(SchemaError, match="column value is int, not string"):
-            commit.append("log", pairs(spark, (3, "c")).withColumn("value", F.lit(0)))
-        with pytest.raises(SchemaError, match="another key"):
-            commit.upsert("log", pairs(spark, (3, "c")), ["key"])
-    assert sorted_rows(store.read("log")) == [(1, "a", None), (2, "b", 9)]
-    tables = store.snapshot()
-    assert sorted_rows(tables.read_after("log", tables.folders("log")[0])) == [(2, "b", 9)]
+        commit.append("log", rows)
+        for other in (rows.withColumn("value", F.lit(0)), rows.withColumn("origin", F.lit(9))):
+            with pytest.raises(SchemaError, match="log has"):
+                commit.append("log", other)
+        commit.replace("log", other)
+    assert sorted_rows(store.read("log")) == [(1, "a", 9)]
 
 
 def test_one_old_date_does_not_widen_a_lookup_to_all_history(spark):

@@ -6,23 +6,36 @@ from functools import partial, partialmethod
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hazeline.plans.ingest import REJECTS
+from hazeline.operators import marts
+from hazeline.plans import models, raw_tables, scheduled, upserts
+from hazeline.plans.ingest import REJECTS, ingest_polls
 from hazeline.queries.index import equivalent_sql
 from hazeline.schemas import PAYLOADS, RAW_AIR, RAW_WEATHER, REGISTRY, SENSOR_FEED
+from hazeline.sources import parts
+from hazeline.sources.loads import Loads
 from hazeline.sources.store import Commit
 from hazeline.sources.tables import load, scan_stream
-from hazeline.streaming import daily, ingest, monitors, sink
-from tests.builders import Landing, air, frame, message, registry, weather
-from tests.compare import assert_same, rows_of, run_sql
+from hazeline.streaming import daily, ingest, monitors
+from tests.builders import (
+    Landing,
+    air,
+    frame,
+    latest_body,
+    message,
+    registry,
+    weather,
+    weather_body,
+)
+from tests.compare import assert_same, rows_of, run_sql, sorted_rows
 
 # Query -> its stream, the tables that it streams, the table it keeps and whether it names cities.
 STREAMS = {
-    "stream_daily_trends": (daily.stream_daily_trends, [RAW_AIR], daily.LIVE_TRENDS, False),
-    "stream_current_status": (daily.stream_current_status, [RAW_AIR], daily.LIVE_STATUS, False),
+    "stream_daily_trends": (daily.stream_daily_trends, [RAW_AIR], daily.LIVE_TRENDS.name, False),
+    "stream_current_status": (daily.stream_current_status, [RAW_AIR], "live_status", False),
     "stream_pollution_weather": (
         daily.stream_pollution_weather,
         [RAW_AIR, RAW_WEATHER],
-        daily.LIVE_POLLUTION_WEATHER,
+        daily.LIVE_POLLUTION_WEATHER.name,
         False,
     ),
     "stream_ingest_air_quality": (ingest.stream_ingest, [PAYLOADS], RAW_AIR, True),
@@ -30,13 +43,13 @@ STREAMS = {
     "stream_threshold_alerts": (
         monitors.stream_threshold_alerts,
         [SENSOR_FEED],
-        monitors.ALERTS,
+        monitors.ALERTS.name,
         True,
     ),
     "stream_sensor_outages": (
         monitors.stream_sensor_outages,
         [SENSOR_FEED],
-        monitors.OUTAGES,
+        monitors.OUTAGES.name,
         False,
     ),
 }
@@ -62,7 +75,7 @@ class Feeder:
 def test_shuffled_batches_stops_and_compaction_do_not_change_the_result(
     spark, store, tmp_path, awkward_dir, monkeypatch, name
 ):
-    monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(parts, "MAX_FOLDERS_PER_PART", 2)
     stream, inputs, output, names_cities = STREAMS[name]
     start = partial(stream, store=store)
     if names_cities:
@@ -97,7 +110,7 @@ def test_shuffled_batches_stops_and_compaction_do_not_change_the_result(
 
 def test_a_stream_without_its_checkpoint_fails_rather_than_skip_batches(spark, store, tmp_path):
     with store.commit() as commit:
-        commit.marks[f"{daily.LIVE_TRENDS}.progress"] = {"stream_id": "an earlier one", "batch": 9}
+        commit.marks["live_trends.progress"] = {"stream_id": "an earlier one", "batch": 9}
     feeder = Feeder(spark, tmp_path, partial(daily.stream_daily_trends, store=store), [RAW_AIR])
     with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
         feeder.deliver(raw_air_quality=air(spark, [("Alder", 10, "2026-06-01")]))
@@ -108,7 +121,7 @@ def test_a_late_spike_makes_a_city_fall_back_and_then_disappear(spark, store, tm
 
     def status_after(*rows):
         feeder.deliver(raw_air_quality=air(spark, [("Alder", *row) for row in rows]))
-        return rows_of(store.read(daily.LIVE_STATUS), "reading_date", "aqi_category")
+        return rows_of(store.read(daily.LIVE_STATUS.name), "reading_date", "aqi_category")
 
     assert status_after((10, "2026-06-01"), (100, "2026-06-02")) == [(date(2026, 6, 2), "Poor")]
     assert status_after((900, "2026-06-02")) == [(date(2026, 6, 1), "Good")]
@@ -121,7 +134,7 @@ def test_a_joined_day_appears_with_its_second_side_and_leaves_when_flagged(spark
 
     def days_after(**delivery):
         feeder.deliver(**delivery)
-        return store.read(daily.LIVE_POLLUTION_WEATHER).count()
+        return store.read(daily.LIVE_POLLUTION_WEATHER.name).count()
 
     assert days_after(raw_weather=weather(spark, [("Alder", 20, 50, 6, "2021-03-01")])) == 0
     assert days_after(raw_air_quality=air(spark, [("Alder", 10, "2021-03-01")])) == 1
@@ -142,6 +155,43 @@ def test_a_reading_waits_for_its_station_and_a_failed_retry_withdraws_it(spark,
     assert stored_after(retry, latest) == ([], [("malformed",)])
 
 
+def test_live_polls_join_the_history_and_retries_reach_every_follower(spark, store, tmp_path):
+    history = air(spark, [("Alder", 5, "2026-07-14"), ("Alder", 7, "2021-03-01")], first_id=40)
+    observed = weather(spark, [("Alder", 20, 50, 6, "2026-07-14")])
+    raw_tables.import_raw_tables({RAW_AIR: history, RAW_WEATHER: observed}, store)
+    cities = registry(spark, [("Alder", 1, "Alder,ZZ"), ("Birch", 2)])
+    start = partial(ingest.stream_ingest, registry=cities, store=store, with_marts=True)
+    feeder = Feeder(spark, tmp_path, start, [PAYLOADS])
+
+    def raw_after(rows):
+        feeder.deliver(payloads=frame(spark, PAYLOADS, rows))
+        loads = Loads.in_store(store.snapshot(), RAW_AIR)
+        trends = marts.trends_from_raw(loads.read())
+        joined = marts.pollution_weather(trends, marts.daily_city_weather(store.read(RAW_WEATHER)))
+        assert_same(store.read(daily.LIVE_TRENDS.name), trends)
+        assert_same(store.read(daily.LIVE_POLLUTION_WEATHER.name), joined)
+        assert_same(upserts.update_trends(loads, store).drop("outcome"), trends)
+        raw_tables.store_raw_by_day([loads], store)
+        assert_same(raw_tables.read_days(store, RAW_AIR).drop("reading_date"), loads.read())
+        scheduled.update_models(store)
+        assert_same(store.read(models.TRENDS), trends)
+        failures = sum(count for (count,) in rows_of(store.read(models.TEST_RESULTS), "failures"))
+        return sorted_rows(loads.read(), "id", "value"), failures
+
+    landing = Landing().add_reading(1, 1, 900).add_reading(1, 2, -3)
+    first = list(landing.add(1, "weather", "Alder,ZZ", weather_body()).rows)
+    assert raw_after(first) == ([(40, 5), (41, 7), (42, 900), (43, -3)], 1)
+
+    before = store.snapshot()
+    feeder.deliver(payloads=frame(spark, PAYLOADS, first))
+    assert all(store.snapshot().folders(table) == before.folders(table) for table in before)
+
+    landing.add(1, "latest", 1, latest_body((7, 15, 1))).add(1, "latest", 2, None, None)
+    assert raw_after(landing.rows) == ([(40, 5), (41, 7), (42, 15)], 0)
+    with pytest.raises(ValueError, match="would double"):
+        ingest_polls(landing.frame(spark), cities, store)
+
+
 def test_late_and_corrected_messages_move_an_alert_across_days(spark, store, tmp_path):
     cities = registry(spark, [("Alder", 1)])
     start = partial(monitors.stream_threshold_alerts, registry=cities, store=store)
@@ -149,7 +199,7 @@ def test_late_and_corrected_messages_move_an_alert_across_days(spark, store, tmp
 
     def alerts_after(*row):
         feeder.deliver(sensor_feed=frame(spark, SENSOR_FEED, [message(*row)]))
-        return rows_of(store.read(monitors.ALERTS), "observed_utc", "value", "previous_value")
+        return rows_of(store.read(monitors.ALERTS.name), "observed_utc", "value", "previous_value")
 
     assert alerts_after(1, 150, "2026-07-14") == [(datetime(2026, 7, 14), 150, None)]
     assert alerts_after(2, 130, "2026-07-10") == [(datetime(2026, 7, 10), 130, None)]
@@ -163,7 +213,8 @@ def test_an_outage_is_stored_while_open_then_closed_then_disproved(spark, store,
     def outages_after(*signs):
         rows = [message(hour, 1, datetime(2026, 7, 14, hour), sensor=s) for s, hour in signs]
         feeder.deliver(sensor_feed=frame(spark, SENSOR_FEED, rows))
-        return rows_of(store.read(monitors.OUTAGES), "sensor_id", "resumed_at", "silent_minutes")
+        stored = store.read(monitors.OUTAGES.name)
+        return rows_of(stored, "sensor_id", "resumed_at", "silent_minutes")
 
     assert outages_after((1, 0), (None, 9)) == [(1, None, 540)]
     assert outages_after((1, 16)) == [(1, datetime(2026, 7, 14, 16), 960)]
@@ -184,5 +235,5 @@ def test_a_running_stream_quarantines_a_refused_message_once(spark, store, tmp_p
     finally:
         query.stop()
     assert store.snapshot().marks["feed_ingest.progress"]["stream_id"] == query.id
-    assert rows_of(store.read(ingest.REFUSED_MESSAGES), "verdict") == [("negative_value",)]
+    assert rows_of(store.read(ingest.REFUSED_MESSAGES.name), "verdict") == [("negative_value",)]
     assert rows_of(store.read(RAW_AIR), "recorded_at") == [(datetime(2026, 7, 14, 5, 30),)]
