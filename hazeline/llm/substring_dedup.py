@@ -131,9 +131,8 @@ def _shared_passages(
         )
         return lists_of(found.owners, fields, len(texts))
 
-    texts = identified(docs)
     seed_list = map_texts(list_seeds, "array<long>", "text")
-    seeds = texts.select("version", F.explode(seed_list).alias("seed"))
+    seeds = identified(docs).select("version", F.explode(seed_list).alias("seed"))
     blocks_needed = F.ceil(F.col("count") / block_passages).alias("n_blocks")
     repeated = seeds.groupBy("seed").count().where(F.col("count") > 1).select("seed", blocks_needed)
     wanted = (
@@ -142,8 +141,9 @@ def _shared_passages(
         .agg(F.collect_set(F.struct("seed", "n_blocks")).alias("shared"))
         .join(originals.select(*DOCUMENT), "version")
     )
+    # This join deals out the texts just as the final one does, so Spark shuffles them only once.
     return (
-        annotate(texts, wanted, how="inner")
+        identified(annotate(docs, wanted, how="inner"), "shared")
         .select(*DOCUMENT, F.inline(map_texts(list_passages, _PASSAGES, "text", "shared")))
         .withColumn("block", F.pmod(F.xxhash64(*DOCUMENT, "start"), F.col("n_blocks")))
     )
