@@ -14,6 +14,7 @@ from hazeline.sources.store import Commit, Snapshot
 BUCKETS = 8
 MAX_FOLDERS_PER_PART = 16
 
+_MANY_PARTS, _SMALL_PART_ROWS = 32, 1_000_000
 _UNKNOWN = "unknown"
 _SEPARATOR = "_"
 
@@ -83,7 +84,7 @@ class PartedTable:
         sizes = Counter(map(_part_of, folders))
         if crowded := [f for f in folders if sizes[_part_of(f)] >= MAX_FOLDERS_PER_PART]:
             rows = commit.read(self.name, crowded).unionByName(rows)
-        commit.write(self.name, rows, self._part(), instead_of=crowded)
+        self._write(commit, rows, instead_of=crowded)
 
     def upsert(self, commit: Commit, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Drop the keys in ``remove``, and insert or replace ``rows``, which are unique by key."""
@@ -93,11 +94,24 @@ class PartedTable:
         if touched := self._folders_for(commit, outdated):
             kept = filter_join(commit.read(self.name, touched), outdated, self.key, "anti")
             rows = kept.unionByName(rows)
-        commit.write(self.name, rows, self._part(), instead_of=touched)
+        self._write(commit, rows, instead_of=touched)
 
     def replace(self, commit: Commit, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        commit.write(self.name, rows, self._part(), instead_of=commit.folders(self.name))
+        self._write(commit, rows, instead_of=commit.folders(self.name))
+
+    def _write(self, commit: Commit, rows: DataFrame, instead_of: list[str]) -> None:
+        """Rebalancing gives a small part a single file and splits a huge one over several tasks.
+
+        It would also leave one task to write all of many tiny parts, so those are dealt out.
+        """
+        part, cores = self._part(), commit.spark.sparkContext.defaultParallelism
+        dealt = rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
+        if self.name not in commit or len(instead_of) > _MANY_PARTS:
+            sizes = [size for _, size in rows.groupBy(part).count().collect()]
+            if len(sizes) > _MANY_PARTS and max(sizes) <= _SMALL_PART_ROWS:
+                dealt = rows.repartition(min(cores, len(sizes)), part)
+        commit.write(self.name, dealt, part, instead_of)
 
     def _folders_for(self, tables: Snapshot, rows: DataFrame) -> list[str]:
         """The folders that can hold rows which agree with one of ``rows`` in all its columns."""

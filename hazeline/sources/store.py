@@ -91,9 +91,7 @@ class Commit(Snapshot):
         if part is None:
             rows.write.parquet(path)
         else:
-            # Rebalancing gives a small part a single file and splits a huge one over several tasks.
-            balanced = rows.withColumn(_PART, part).hint("rebalance", _PART)
-            balanced.write.parquet(path, partitionBy=_PART)
+            rows.withColumn(_PART, part).write.parquet(path, partitionBy=_PART)
             written = [f"{folder}/{leaf}" for leaf in files.names(self.spark, f"{path}/{_PART}=*")]
         outdated = set(instead_of)
         kept = [earlier for earlier in self.folders(name) if earlier not in outdated]
