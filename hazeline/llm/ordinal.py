@@ -14,8 +14,8 @@ from hazeline.llm.words import offsets_of
 log = logging.getLogger(__name__)
 
 _MAX_SWEEPS = 1000
-# The fit ends with a sweep that changes the objective by less than this share.
-_TOLERANCE = 5e-4
+# The fit ends with a sweep that changes the objective by less than this many nats.
+_TOLERANCE = 0.1
 # Newton steps are cut to this length, since the loss is nearly flat where a row is far off.
 _MAX_STEP = 1.0
 
@@ -48,7 +48,7 @@ def fit_cumulative_link(
         tails = _logistic(scores - cuts)
         likelihoods = np.maximum(tails[0] - tails[1], np.finfo(float).tiny)
         previous, objective = objective, charges @ np.abs(weights) - np.log(likelihoods).sum()
-        if abs(previous - objective) < _TOLERANCE * objective:
+        if abs(previous - objective) < _TOLERANCE:
             return weights, thresholds
 
         slopes = np.add.reduceat((tails.sum(axis=0) - 1)[rows] * values, ends[:-1])
