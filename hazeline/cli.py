@@ -14,7 +14,7 @@ from hazeline.plans import dashboard, models
 from hazeline.queries.index import all_queries
 from hazeline.schemas import RAW_AIR
 from hazeline.session import build_session
-from hazeline.sources.parts import merge_loads
+from hazeline.sources.loads import compact
 from hazeline.sources.store import Store
 
 # The exit status of a job that did its work but whose data tests found failures.
@@ -68,7 +68,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     with Store(spark, args.store).commit() as commit:
         for table in args.tables or commit:
-            merge_loads(commit, table)
+            compact(commit, table)
 
 
 def _query_options(args: Namespace) -> dict:

@@ -8,7 +8,7 @@ from hazeline.operators import marts, polls, quality
 from hazeline.plans import feed, ingest, models, scheduled
 from hazeline.plans.raw_tables import as_stored, import_raw_tables
 from hazeline.schemas import RAW_AIR, RAW_WEATHER, SENSOR_FEED, SchemaError
-from hazeline.sources.parts import merge_loads
+from hazeline.sources.loads import Loads, compact, take_changes
 from hazeline.sources.store import Commit
 from tests.builders import (
     Landing,
@@ -54,6 +54,12 @@ def test_the_live_sensor_wins_and_a_tie_goes_to_the_first_listed(spark):
     ]
 
 
+def test_parsing_leaves_the_settings_of_the_session_alone(spark):
+    session = spark.newSession()
+    polls.poll_requests(Landing().add_reading(1, 1, 10).frame(session))
+    assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_every_skipped_city_gets_a_reason(spark, store, cities):
     landing = Landing().add(1, "latest", 1, latest_body((7, 10, 1)))
     landing.add(2, "station", 1, station_body((7, "pm10")))
@@ -146,13 +152,22 @@ def test_models_count_each_row_once_after_the_raw_table_was_compacted(spark, sto
     scheduled.update_models(store)
     with store.commit() as commit:
         commit.append(RAW_AIR, as_stored(rows.where("id = 2"), RAW_AIR))
-        merge_loads(commit, RAW_AIR)
+        compact(commit, RAW_AIR)
 
     assert scheduled.update_models(store)
     assert rows_of(store.read(models.TRENDS), "avg_pm25", "num_readings") == [(4, 2)]
     assert rows_of(store.read(models.TEST_RESULTS).where("NOT passed"), "failures") == [(1,)]
 
 
+def test_a_follower_that_is_up_to_date_reads_nothing_after_a_compaction(spark, store):
+    with store.commit() as commit:
+        for first_id in (1, 2):
+            commit.append(RAW_AIR, air(spark, [("Alder", 9, "2026-06-01")], first_id))
+        assert take_changes(commit, "follower", Loads.in_store(commit, RAW_AIR)).from_scratch
+        compact(commit, RAW_AIR)
+        assert take_changes(commit, "follower", Loads.in_store(commit, RAW_AIR)) is None
+
+
 def test_messages_are_accepted_unchanged_or_quarantined_once(spark, store):
     sound = [message(1, 0, "2026-07-12"), message(2, 900, "2020-01-01", "2026-07-12")]
     faulty = [message(3, 1, "2026-07-12", unit="ppb"), message(4, 1, "2026-07-13", "2026-07-12")]
