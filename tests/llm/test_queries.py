@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from hazeline.llm import queries
-from tests.compare import assert_same
+from hazeline.llm.__main__ import main
+from tests.compare import assert_same, plan_of
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
 WITH_SQL = [
@@ -79,11 +80,17 @@ def test_the_digest_of_a_secret_scan_covers_the_generic_rules(computed):
 
 @pytest.mark.parametrize("query", [*BUILT_IN_ONLY, queries.source_mix])
 def test_no_python_runs_on_the_executors(spark, data_root, query):
-    plan = query(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(query(spark, str(data_root / "sf0.001")))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
 @pytest.mark.parametrize("query", [queries.pseudonymized_texts, queries.license_scan])
 def test_a_scan_shuffles_nothing(spark, data_root, query):
-    plan = query(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(query(spark, str(data_root / "sf0.001")))
     assert "Exchange" not in plan and plan.count("EvalPython") <= 1
+
+
+def test_the_command_line_writes_a_result(spark, data_root, tmp_path):
+    data_dir, output = str(data_root / "sf0.001"), str(tmp_path / "licenses")
+    main(["license_scan", "--data", data_dir, "--output", output])
+    assert_same(spark.read.parquet(output), queries.license_scan(spark, data_dir))
