@@ -70,12 +70,17 @@ def discover_stations(
     contenders = _first_per_group(contenders, _SPOT, ["location_id"], limit)
     listed = contenders.select("location_id", "name", "last_seen_utc", *_SPOT)
     patches = in_patches(listed, radius_m, max(limit, PATCH_STATIONS))
-    pairs = _within_radius(registry, patches, radius_m + max_spread_m(radius_m))
+    reach = radius_m + max_spread_m(radius_m)
     distance, spread = F.col("distance_m"), F.col("spread_m")
     filled_within = F.min(F.when(F.size("members") >= limit, distance + spread))
-    bounds = pairs.groupBy("city").agg(F.least(filled_within, F.lit(radius_m)).alias("bound"))
+    bounded_cities = materialize(
+        _within_radius(registry, patches, reach)
+        .groupBy("city", *_CENTRE)
+        .agg(F.least(filled_within, F.lit(radius_m)))
+        .toDF("city", *_SPOT, "bound")
+    )
     opened = (
-        pairs.join(materialize(bounds), "city")
+        _within_radius(bounded_cities, patches, reach, "bound")
         .where(distance - spread <= F.col("bound"))
         .select("city", *_CENTRE, "bound", F.inline("members"))
         .withColumn("distance_m", _distance_from_centre())
@@ -153,11 +158,11 @@ def audit_registry(
     )
 
 
-def _within_radius(registry: DataFrame, places: DataFrame, radius_m: float) -> DataFrame:
-    """The rows of ``places`` once per city within reach, with ``city`` and ``distance_m``."""
+def _within_radius(registry: DataFrame, places: DataFrame, radius_m: float, *keep) -> DataFrame:
+    """Each of ``places`` once per city in reach, with ``city``, ``keep`` and ``distance_m``."""
     centre = (F.col("centre_latitude"), F.col("centre_longitude"))
     spot = (F.col("latitude"), F.col("longitude"))
-    cities = _with_centre(registry).select("city", *centre).where(has_position(*centre))
+    cities = _with_centre(registry).select("city", *centre, *keep).where(has_position(*centre))
     located = places.where(has_position(*spot))
     # The extra metre covers rounding in the grid coordinates.
     pairs = salted_grid_join(cities, to_point(*centre), located, to_point(*spot), radius_m + 1)
