@@ -89,7 +89,8 @@ def mix_sources(
     )
 
     counts = stored(_shard_counts(sources, shard_blocks, seed), "mix-counts")
-    slots = _slots(counts, sources, block_words, seed)
+    # Spark would take the slots to be as small as their counts, and broadcast them.
+    slots = _slots(counts, sources, block_words, seed).hint("merge")
     blocks = _blocks(documents, sources, block_words, seed)
     pieces = join_summary(blocks, slots, ["source", "block"])
     within_slot = F.least("n_words", F.col("slot_words") - F.col("at"))
@@ -151,12 +152,17 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     indices up and swaps some pairs, so it permutes any size exactly and needs no table.
     """
 
-    def swap_or_not(at: Column, turn: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, turn), size) - at, size)
-        return F.when(F.xxhash64(key, turn, F.greatest(at, partner)) < 0, partner).otherwise(at)
+    def shuffle(given: Column) -> Column:
+        def swap_or_not(at: Column, turn: Column) -> Column:
+            pivot = F.pmod(F.xxhash64(given["key"], turn), given["size"])
+            partner = F.pmod(pivot - at, given["size"])
+            swaps = F.xxhash64(given["key"], turn, F.greatest(at, partner)) < 0
+            return F.when(swaps, partner).otherwise(at)
 
-    turns = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
-    return F.aggregate(turns, index.cast("long"), swap_or_not)
+        turns = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+        return F.aggregate(turns, index.cast("long"), swap_or_not)
+
+    return bind(F.struct(size.alias("size"), key.alias("key")), shuffle)
 
 
 def _targets(documents: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:
@@ -221,7 +227,10 @@ def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -
     """One row per slot, with the block that fills it and how many words it may take from it."""
     numbered = _running_total(counts, _div(F.col("shard"), _STRETCH_SHARDS), ["shard"], "count")
     own_draws = F.sequence(F.col("before"), F.col("before") + F.col("count") - 1)
-    draws = join_summary(numbered, sources, ["source"]).withColumn("draw", F.explode(own_draws))
+    # The counts are few bytes for much work, so Spark must not choose the tasks by their size.
+    tasks = counts.sparkSession.sparkContext.defaultParallelism
+    by_shard = join_summary(numbered, sources, ["source"]).repartition(tasks, "shard")
+    draws = by_shard.withColumn("draw", F.explode(own_draws))
 
     epoch, turn = _div(F.col("draw"), F.col("n_blocks")), F.col("draw") % F.col("n_blocks")
     # A source's short last block ends each epoch, so the words before any draw are known.
