@@ -19,7 +19,7 @@ from hazeline.llm.ordinal import fit_cumulative_link, tail_probabilities
 from hazeline.llm.text_features import N_FEATURES, Features, hashed_features
 from hazeline.llm.words import lists_of, map_texts, struct_of
 
-JUNK, TOXIC, CLEAN = 0, 1, 2
+TOXIC, JUNK, CLEAN = 0, 1, 2
 MAX_EXAMPLES = 5000
 MAX_TRAINING_BYTES = 32 << 20
 
@@ -45,12 +45,14 @@ class QualityModel:
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
-    """Grades from ``quality`` and ``toxic`` flags: 0 is junk, 1 readable but toxic, 2 clean.
+    """Grades from ``quality`` and ``toxic`` flags: 0 is toxic, 1 harmless junk, 2 clean.
 
-    The grade is null where a null flag leaves it open.
+    Toxic is the lowest grade because only the ends of the scale are open. In a middle grade, a text
+    with many insults would hold their weights down, and one with a single insult would pass. The
+    grade is null where a null flag leaves it open.
     """
-    readable = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, readable)
+    harmless = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, CLEAN)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, harmless)
     return labels.select("doc_id", grade.alias("grade"))
 
 

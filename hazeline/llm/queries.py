@@ -43,7 +43,7 @@ def equivalent_sql(query: Callable) -> str:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn junk, toxic and clean from ``labels``; grade every document and keep the clean."""
+    """Learn toxic, junk and clean from ``labels``; grade every document and keep the clean."""
     docs = _texts(spark, data_dir)
     model = fit_quality_model(docs, ratings_from_labels(read_table(spark, data_dir, "labels")))
     return grade_documents(docs, model, CLEAN).drop("text")

@@ -1,6 +1,7 @@
 """Hashed features of texts, as a sparse matrix."""
 
 import string
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,11 @@ from hazeline.llm.words import Words, scramble
 FEATURE_BITS = 20
 N_FEATURES = 1 << FEATURE_BITS
 
+# BM25's k1 and b. Counts level off slowly, so that one stray word weighs far less than several.
+_SATURATION, _LENGTH_SHARE = 8, 0.25
 _USUAL_TERMS = 150
+# Cutting terms short is a stemmer that needs to know no language.
+_STEM_BYTES = 5
 _LOWER = string.ascii_lowercase.encode() + bytes(range(128, 256))
 _SHAPE_OF_BYTE = bytes.maketrans(
     _LOWER + string.ascii_uppercase.encode() + string.digits.encode(),
@@ -33,36 +38,63 @@ class Features(NamedTuple):
 
 
 def hashed_features(texts: pa.Array) -> Features:
-    """Which terms a text has, how its words are shaped, and how much they repeat.
+    """Which terms and stems a text has, how much they repeat, and how its words are shaped.
 
     A term counts as in BM25: less with each repeat and less in a longer text, so that a score does
     not grow with length. Shapes and repetition count by the square root of their share of words.
     """
-    terms, words = Words.of(texts, TERM, lower=True), Words.of(texts)
-    term_rows, term_columns, repeats = _counted(terms, terms.hashes())
-    damping = 0.5 + 1.5 * terms.counts[term_rows] / _USUAL_TERMS
-    present = Features(term_rows, term_columns, 3 * repeats / (repeats + damping))
+    terms = Words.of(texts, TERM, lower=True)
+    hashes = terms.hashes()
+    kinds = [describe(terms, hashes) for describe in (_vocabulary, _repetition, _echoes)]
+    return Features(*map(np.concatenate, zip(*kinds, _shapes(Words.of(texts)), strict=True)))
 
-    # Level 1 is a term that makes up over half of its text, 2 over a quarter; 0 comes just once.
-    rarity = np.log2(terms.counts[term_rows] / repeats).astype(np.uint64) + 1
-    repetition = _shares(terms, np.repeat(scramble(~(rarity * (repeats > 1))), repeats))
 
+def _vocabulary(terms: Words, hashes: np.ndarray) -> Features:
+    """A long term also counts for its stem, so that a rated form speaks for the unseen ones."""
+    stem_ends, rows = terms.starts + _STEM_BYTES, _rows_of(terms)
+    long = terms.ends > stem_ends
+    stems = replace(terms, starts=terms.starts[long], ends=stem_ends[long]).hashes()
+    rows, columns, repeats = _counted(np.append(rows, rows[long]), np.append(hashes, stems))
+    length = 1 - _LENGTH_SHARE + _LENGTH_SHARE * terms.counts[rows] / _USUAL_TERMS
+    return Features(rows, columns, (_SATURATION + 1) * repeats / (repeats + _SATURATION * length))
+
+
+def _repetition(terms: Words, hashes: np.ndarray) -> Features:
+    """Level 1 is a term that makes up over half of its text, 2 over a quarter; 0 comes once."""
+    rows, _, repeats = _counted(_rows_of(terms), hashes)
+    rarity = np.log2(terms.counts[rows] / repeats).astype(np.uint64) + 1
+    return _shares(terms, np.repeat(scramble(~(rarity * (repeats > 1))), repeats))
+
+
+def _echoes(terms: Words, hashes: np.ndarray) -> Features:
+    """One column, for the terms that repeat the term just before them."""
+    rows = _rows_of(terms)
+    echoing = rows[1:][(hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])]
+    rows, columns, counts = _counted(echoing, np.zeros(len(echoing), np.uint64))
+    return Features(rows, columns, np.sqrt(counts / terms.counts[rows]))
+
+
+def _shapes(words: Words) -> Features:
+    """The classes of the first and of the last two characters of each word."""
     shape = np.frombuffer(words.data.translate(_SHAPE_OF_BYTE), np.uint8)
     first, second_last, last = (
         shape[at].astype(np.uint64)
         for at in (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1)
     )
-    shapes = _shares(words, scramble(first << 16 | second_last << 8 | last))
-    return Features(*map(np.concatenate, zip(present, repetition, shapes, strict=True)))
+    return _shares(words, scramble(first << 16 | second_last << 8 | last))
 
 
 def _shares(words: Words, hashes: np.ndarray) -> Features:
-    rows, columns, counts = _counted(words, hashes)
+    rows, columns, counts = _counted(_rows_of(words), hashes)
     return Features(rows, columns, np.sqrt(counts / words.counts[rows]))
 
 
-def _counted(words: Words, hashes: np.ndarray) -> Features:
-    """How many words of each text fall into each column, given one hash per word."""
-    rows = np.repeat(np.arange(len(words.counts)) << FEATURE_BITS, words.counts)
-    places, counts = np.unique(rows | hashes.view(np.int64) & N_FEATURES - 1, return_counts=True)
+def _counted(rows: np.ndarray, hashes: np.ndarray) -> Features:
+    """How many of the hashes of each row fall into each column."""
+    places = rows << FEATURE_BITS | hashes.view(np.int64) & N_FEATURES - 1
+    places, counts = np.unique(places, return_counts=True)
     return Features(places >> FEATURE_BITS, places & N_FEATURES - 1, counts)
+
+
+def _rows_of(words: Words) -> np.ndarray:
+    return np.repeat(np.arange(len(words.counts)), words.counts)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from hazeline.llm import quality
 from hazeline.llm.ordinal import fit_cumulative_link
 from hazeline.llm.quality import CLEAN, JUNK, TOXIC, QualityModel
 from hazeline.llm.queries import read_table
-from hazeline.llm.text_features import Features
+from hazeline.llm.text_features import N_FEATURES, Features, hashed_features
 from tests.compare import sorted_rows
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes
 
@@ -35,8 +36,30 @@ def test_held_out_documents_are_graded_in_order_and_the_clean_are_kept(spark, da
     held_out = docs.join(ratings.where("doc_id % 3 = 0"), "doc_id")
     graded = quality.grade_documents(held_out, model, CLEAN)
     means = graded.toPandas().groupby("grade")[["keep", "expected_grade"]].mean()
-    assert means.keep[CLEAN] > 0.99 and means.keep[TOXIC] < 0.15 and means.keep[JUNK] < 0.05
-    assert list(means.expected_grade) == pytest.approx([JUNK, TOXIC, CLEAN], abs=0.25)
+    assert means.keep[CLEAN] > 0.99 and means.keep[TOXIC] < 0.03 and means.keep[JUNK] < 0.05
+    assert list(means.expected_grade) == pytest.approx([TOXIC, JUNK, CLEAN], abs=0.25)
+
+
+def test_a_few_hundred_ratings_are_enough_to_reject_most_toxic_documents(spark, data_root):
+    docs, labels = (read_table(spark, str(data_root / "sf0.1"), t) for t in ("documents", "labels"))
+    ratings = quality.ratings_from_labels(labels)
+    model = quality.fit_quality_model(docs, ratings.where("doc_id % 3 > 0"), max_examples=400)
+    held_out = docs.join(ratings.where("doc_id % 3 = 0"), "doc_id")
+    kept = quality.grade_documents(held_out, model, CLEAN).toPandas().groupby("grade").keep.mean()
+    assert kept[CLEAN] > 0.98 and kept[TOXIC] < 0.1 and kept[JUNK] < 0.1
+
+
+def test_forms_of_one_word_share_a_feature_that_other_words_lack():
+    rows, columns, _ = hashed_features(pa.array(["insulted", "insulting", "applauded"]))
+    first, second, other = (set(columns[rows == row]) for row in range(3))
+    assert len(first & second - other) == 1
+
+
+def test_the_features_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["buy buy", "buy now", None, "now", "", "now now now éclairs"]
+    weights = np.random.default_rng(0).normal(size=N_FEATURES)
+    alone = [hashed_features(pa.array([text], pa.string())).dot(weights, 1)[0] for text in texts]
+    assert hashed_features(pa.array(texts)).dot(weights, len(texts)) == pytest.approx(alone)
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +107,7 @@ def test_too_few_grades_reject_nothing_that_they_do_not_know_to_be_poor(spark, r
 
 def test_flags_become_grades(spark):
     flags = [(0, 0, 0), (1, 0, None), (2, 1, 1), (3, 1, 0), (4, 1, None), (5, None, 0)]
+    flags += [(6, 0, 1), (7, None, 1)]
     labels = spark.createDataFrame(flags, "doc_id long, quality int, toxic int")
     grades = [grade for _, grade in sorted_rows(quality.ratings_from_labels(labels))]
-    assert grades == [JUNK, JUNK, TOXIC, CLEAN, None, None]
+    assert grades == [JUNK, None, TOXIC, CLEAN, None, None, TOXIC, TOXIC]
