@@ -5,6 +5,7 @@ cut into grades. That gives an expected grade to rank by, and the probability of
 select by. The model is fitted on a bounded sample of rated documents and applied to all.
 """
 
+import logging
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -19,6 +20,8 @@ from hazeline.llm.ordinal import fit_cumulative_link, tail_probabilities
 from hazeline.llm.text_features import N_FEATURES, Features, hashed_features
 from hazeline.llm.words import lists_of, map_texts, struct_of
 
+log = logging.getLogger(__name__)
+
 TOXIC, JUNK, CLEAN = 0, 1, 2
 MAX_EXAMPLES = 5000
 MAX_TRAINING_BYTES = 32 << 20
@@ -93,7 +96,8 @@ def grade_documents(
     """Add ``expected_grade``, the ``tail_probability`` of ``min_grade`` or better, and ``keep``.
 
     A text that is null or has no words gets the lowest grade for certain. A row without an id is
-    graded like any other. A model fitted on no rating gives null figures and keeps everything.
+    graded like any other. A model that saw no rating of ``min_grade`` or better cannot recognise a
+    good document; rather than reject the whole corpus, it gives null figures and keeps everything.
     """
     figures = "struct<expected_grade: double, tail_probability: double>"
 
@@ -109,7 +113,11 @@ def grade_documents(
             tail_probability=tails[:, np.searchsorted(model.grades, min_grade)].copy(),
         )
 
-    graded = map_texts(grade, figures, text_of()) if model.grades else F.lit(None).cast(figures)
+    if any(known >= min_grade for known in model.grades):
+        graded = map_texts(grade, figures, text_of())
+    else:
+        log.warning("no document was rated %s or better, so none is rejected", min_grade)
+        graded = F.lit(None).cast(figures)
     keep = F.coalesce(F.col("tail_probability") >= min_probability, F.lit(True))
     return with_fields(docs, graded).withColumn("keep", keep)
 

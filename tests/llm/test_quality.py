@@ -105,6 +105,14 @@ def test_too_few_grades_reject_nothing_that_they_do_not_know_to_be_poor(spark, r
         assert sorted_rows(graded.where("keep"), "expected_grade", "tail_probability") == [figures]
 
 
+def test_ratings_of_poor_documents_alone_do_not_reject_the_corpus(rated, caplog):
+    docs, ratings = rated
+    model = quality.fit_quality_model(docs, ratings.where("grade < 3"))
+    graded = quality.grade_documents(docs, model, 3)
+    assert set(sorted_rows(graded, "tail_probability", "keep")) == {(None, True)}
+    assert "none is rejected" in caplog.text
+
+
 def test_flags_become_grades(spark):
     flags = [(0, 0, 0), (1, 0, None), (2, 1, 1), (3, 1, 0), (4, 1, None), (5, None, 0)]
     flags += [(6, 0, 1), (7, None, 1)]
