@@ -119,10 +119,13 @@ def _star_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     """The confirmed links ``(a, b)`` between members and their hubs."""
 
     def confirm(spokes: pa.Array, hubs: pa.Array) -> pa.Array:
-        own, other = (ShingleSets.of(side, likeness.shingle_words) for side in (spokes, hubs))
-        pairs = zip(own, other, strict=True)
+        encoded = hubs.dictionary_encode()
+        own = ShingleSets.of(spokes, likeness.shingle_words)
+        distinct = ShingleSets.of(encoded.dictionary, likeness.shingle_words)
+        hub_sets, hub_of = list(distinct), encoded.indices.to_numpy()
+        pairs = zip(own, (hub_sets[hub] for hub in hub_of), strict=True)
         overlaps = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
-        return pa.array(likeness.links(overlaps, own.sizes, other.sizes))
+        return pa.array(likeness.links(overlaps, own.sizes, distinct.sizes[hub_of]))
 
     hubs = members.groupBy("bucket").agg(F.min(F.struct("rank", "n_shingles")).alias("hub"))
     sizes = F.col("n_shingles"), F.col("hub.n_shingles")

@@ -50,7 +50,7 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     def index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for part in text_slices(batch["text"], shard_bytes):
+            for part in text_slices(batch["text"], limit=shard_bytes):
                 yield _index_shard(batch[part], next(shards))
 
     return identified(docs).mapInArrow(index_partition, from_arrow_schema(_INDEX))

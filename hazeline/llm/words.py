@@ -16,6 +16,7 @@ from hazeline.llm.expressions import WORD
 # Text is worked on in slices of this many bytes, whose arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
+_TEXT_TYPES = (pa.string(), pa.large_string())
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -119,17 +120,18 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)]))
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Slices of whole texts, of about ``limit`` bytes each."""
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+def text_slices(*columns: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Slices of whole rows, with about ``limit`` bytes each in these columns of texts."""
+    sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() + 1 for texts in columns)
+    return bounded_slices(sizes, limit)
 
 
 def map_texts(kernel: Callable[..., pa.Array], result: str, *columns: Column | str) -> Column:
-    """Apply ``kernel`` to slices of ``columns``, the first of which holds texts."""
+    """Apply ``kernel`` to slices of ``columns``, at least one of which holds texts."""
 
     @F.arrow_udf(result)
     def on_texts(*arrays: pa.Array) -> pa.Array:
-        parts = text_slices(arrays[0])
+        parts = text_slices(*(array for array in arrays if array.type in _TEXT_TYPES))
         return pa.concat_arrays([kernel(*(array[part] for array in arrays)) for part in parts])
 
     return on_texts(*columns)

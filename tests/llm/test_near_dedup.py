@@ -68,6 +68,13 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     assert sorted_rows(found, "doc_id", "n_shingles", "component_id", "kept") == brute_force(corpus)
 
 
+def test_a_long_text_of_few_shingles_can_be_the_hub_of_many_short_ones(spark):
+    refrain = prose(random.Random(1), 40)
+    corpus = {0: f"{refrain} " * 2000} | {n: f"{refrain} end{n}" for n in range(1, 100)}
+    found = near_duplicate_classes(documents(spark, corpus.items()))
+    assert sorted_rows(found, "doc_id", "n_shingles", "component_id", "kept") == brute_force(corpus)
+
+
 def test_odd_rows(spark):
     rng = random.Random(0)
     text, long = prose(rng, 30), prose(rng, 150_000)

@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hazeline.llm.expressions import TERM
-from hazeline.llm.words import Words, bounded_slices
+from hazeline.llm.words import SLICE_BYTES, Words, bounded_slices, map_texts
 from tests.llm.corpora import terms, words
 
 TEXTS = st.lists(st.none() | st.text("aAbÉé0 \t\n\x0b\x00\x1c\x85\xa0_.🌲", max_size=40), min_size=1)
@@ -37,3 +38,12 @@ def test_slices_cover_everything_and_end_after_a_large_item():
     parts = list(bounded_slices(np.array([4, 4, 4, 99, 1, 1]), 10))
     assert parts == [slice(0, 3), slice(3, 4), slice(4, 6)]
     assert list(bounded_slices(np.array([], int), 10)) == []
+
+
+def test_long_texts_in_any_column_shorten_the_slices(spark):
+    def rows_in_slice(short: pa.Array, long: pa.Array) -> pa.Array:
+        return pa.array([len(short)] * len(long))
+
+    digit = F.col("id").cast("string")
+    sizes = map_texts(rows_in_slice, "long", digit, F.repeat(digit, SLICE_BYTES))
+    assert {size for (size,) in spark.range(4, numPartitions=1).select(sizes).collect()} == {1}
