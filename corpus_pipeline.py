@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the
-last return the columns that they were given. Nulls, ties and repeated rows are treated as the
-operator behind each stage describes.
+last return the columns that they were given, whatever these are called. Every stage reads whole
+texts of any length, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,11 @@ from hazeline.sources.scratch import stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model fitted on ``labels`` finds more likely clean than not."""
+    """Keep the documents that a model fitted on ``labels`` finds more likely clean than not.
+
+    Null and wordless texts go. Each row is judged by its text alone, so repeated rows stay or go
+    together, and even odds keep it. If no document is labelled clean, all rows stay.
+    """
     ratings = quality.ratings_from_labels(read_table(spark, sf_dir, "labels"))
     model = quality.fit_quality_model(docs, ratings)
     return keeping_columns(
@@ -29,7 +33,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that this leaves without a word."""
+    """Delete later copies of runs of lines, and the documents that this leaves without a word.
+
+    The copy under the smallest id stays, and ``n_chars`` follows the text. Null and empty texts and
+    rows without an id pass unchanged. A repeated row is no copy of itself.
+    """
     emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(WORD)
     shortened = keeping_columns(docs, lambda rows: remove_repeated_lines(rows).where(~emptied))
     if "n_chars" not in docs.columns:
@@ -38,17 +46,29 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id.
+
+    Null and wordless texts and rows without an id are copies of nothing, and stay. The repeated
+    rows of a document stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth or more of their words from ``benchmark``."""
+    """Drop the documents that have a twentieth or more of their words from ``benchmark``.
+
+    Null and wordless texts stay, as does everything if the benchmark is empty. Rows without an id
+    and repeated rows are judged by their text, like any other.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shards of text blocks with their ``doc_ids``; sources weigh 1, 2, 3, 1, ... by name."""
+    """Shards of text blocks with their ``doc_ids``; sources weigh 1, 2, 3, 1, ... by name.
+
+    A null source comes last. Null and wordless texts are never drawn, a row without an id is, and
+    repeated rows count as one document.
+    """
     return block_texts(docs, mix_sources(docs, cycling_weights()))
 
 
