@@ -28,6 +28,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MAX_CONCURRENT_JOBS = 8
 
 
@@ -40,6 +41,9 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
     allow_repeated_json_keys(spark)
+    if is_local(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
+        # By default each folder of a table is listed by a task of its own, however few the cores.
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return spark
 
 
