@@ -13,7 +13,7 @@ from hazeline.learning.examples import day_features, next_day_examples
 from hazeline.learning.robust_trend import robust_trend_forecast
 from hazeline.operators import marts
 from hazeline.plans import training
-from hazeline.sources.tables import load_raw_tables
+from hazeline.sources.tables import load_raw_tables, table_path
 from tests.builders import air, weather
 from tests.compare import assert_same, rows_of
 
@@ -312,3 +312,15 @@ def test_a_season_is_no_drift_but_a_drifting_sensor_is_found_in_any_season(spark
         days = scores[(scores.location_id == station) & (scores.likely_fault == "drift")]
         assert days.reading_date.min() >= on_day(first).date()
         assert on_day(last).date() in set(days.reading_date)
+
+
+def test_fault_scores_agree_with_what_the_technicians_found(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    scores = faults.score_sensor_faults(*load_raw_tables(spark, folder).values())
+    audited = scores.join(spark.read.parquet(table_path(folder, "sensor_audits")), "location_id")
+    covered = audited.where("reading_date BETWEEN first_day AND coalesce(last_day, reading_date)")
+    signals = (F.avg(F.col(name).cast("int")) for name in ("is_suspect", "over_threshold"))
+    shares = rows_of(covered.groupBy("kind").agg(*signals))
+    suspect = {kind: share for kind, share, _ in shares}
+    assert suspect["sound"] < 0.02 and suspect["stuck"] > 0.75 and suspect["drift"] > 0.4
+    assert all(over < 0.02 for kind, _, over in shares if kind in ("stuck", "drift"))

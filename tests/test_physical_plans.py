@@ -4,6 +4,7 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import join_summary
@@ -71,6 +72,14 @@ def test_number_of_checkpoints(spark, plan, name, checkpoints):
     assert spy.call_count == checkpoints
 
 
+def test_a_dump_is_read_once_for_all_tables_that_it_restores(plan):
+    write = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as spy:
+        plan("restore_dump")
+    written = [plan_of(call.args[0]._df) for call in spy.call_args_list]
+    assert len(written) == 4 and sum(text.count("dump_lines.parquet") for text in written) == 1
+
+
 @pytest.mark.parametrize("name", ["ingest_rejects", "freshest_reading", "parse_weather"])
 def test_a_body_is_parsed_once(plan, name):
     assert plan(name).count("parseJson") == 1
