@@ -35,6 +35,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and the documents that this leaves without a word.
 
+    A run counts from three lines on, or from 50 words on if it has only one or two lines.
     The copy under the smallest id stays, and ``n_chars`` follows the text. Null and empty texts and
     rows without an id pass unchanged. A repeated row is no copy of itself.
     """

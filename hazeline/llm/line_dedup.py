@@ -8,24 +8,31 @@
    Positions are grouped by what they extend to and compared with the earliest of their group, so
    a line that stands in a third of all documents yields no pairs.
 4. The extended matches of neighbouring fingerprints overlap and join up into whole runs.
+
+A line can be a whole paragraph, so a run too short to fill a window still counts if it has
+``min_words`` words. Each such run is a fingerprint of its own and needs no extending.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.documents import DOCUMENT, annotate, identified, text_of
-from hazeline.llm.expressions import bind, indices, or_empty
+from hazeline.llm.expressions import bind, indices, or_empty, words_of
 from hazeline.operators.joins import join_summary
 from hazeline.sources.scratch import stored
 
 MIN_RUN = 3
+MIN_WORDS = 50
 
 _WHITE_SPACE = " \t\v\f\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """Delete every run of ``min_run`` or more lines that also starts earlier in the corpus.
+def remove_repeated_lines(
+    docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS
+) -> DataFrame:
+    """Delete every long run of lines that also starts earlier in the corpus.
 
+    Long means at least ``min_run`` lines, or at least ``min_words`` words on however few lines.
     Earlier means in a document with a smaller id, or further up in the same one. Runs are judged on
     the input. Lines end at a line feed and are compared without the white space around them. Blank
     lines do not count, and go only if they lie inside a run.
@@ -36,18 +43,20 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """
     lines = F.flatten(F.collect_set(F.sequence("first_line", "last_line")))
     removed = (
-        repeated_windows(docs, min_run)
+        repeated_windows(docs, min_run, min_words)
         .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.array_distinct(lines)).alias("lines"))
     )
     return annotate(docs, removed, lambda found: _without(or_empty(found["lines"])))
 
 
-def repeated_windows(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def repeated_windows(
+    docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS
+) -> DataFrame:
     """The windows that occur earlier, with ``source_id`` and ``source_line`` of the first time."""
     if min_run < 1:
         raise ValueError("min_run must be at least 1")
-    positions = stored(fingerprints(docs, min_run), "line-fingerprints")
+    positions = stored(fingerprints(docs, min_run, min_words), "line-fingerprints")
     shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     matches = join_summary(positions, shared, ["fingerprint"]).select(
         *DOCUMENT, "fingerprint", F.inline(_extensions(min_run))
@@ -69,8 +78,11 @@ def repeated_windows(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     )
 
 
-def fingerprints(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """One row per selected line, with the hashes and numbers of the lines in its ``context``."""
+def fingerprints(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
+    """One row per selected line, and per run that has ``min_words`` words but fills no window.
+
+    ``context`` has the hash, number and word count of the lines around that line, or of the run.
+    """
 
     def winnow(lines: Column) -> Column:
         def smallest(start: Column) -> Column:
@@ -85,28 +97,49 @@ def fingerprints(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
         selected = F.array_distinct(F.transform(indices(F.size(lines) - min_run + 1), smallest))
         return F.transform(selected, with_context)
 
+    def of_all_lengths(lines: Column) -> Column:
+        passages = (_passages(lines, length, min_words) for length in range(1, min_run))
+        return F.concat(winnow(lines), *passages)
+
     comparable = identified(docs).where(F.col("doc_id").isNotNull())
-    return comparable.select(*DOCUMENT, F.inline(bind(_hashed_lines(), winnow)))
+    return comparable.select(*DOCUMENT, F.inline(bind(_hashed_lines(), of_all_lengths)))
+
+
+def _passages(lines: Column, length: int, min_words: int) -> Column:
+    """The fingerprints of the runs of ``length`` lines that have ``min_words`` or more words."""
+
+    def has_enough_words(run: Column) -> Column:
+        return F.aggregate(run["words"], F.lit(0), lambda total, words: total + words) >= min_words
+
+    def with_context(run: Column) -> Column:
+        return F.struct(F.xxhash64(run["hash"]).alias("fingerprint"), run.alias("context"))
+
+    starts = indices(F.size(lines) - length + 1)
+    runs = F.transform(starts, lambda start: F.slice(lines, start + 1, length))
+    return F.transform(F.filter(runs, has_enough_words), with_context)
 
 
 def _hashed_lines() -> Column:
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("line")))
+        words = F.size(words_of(line)).alias("words")
+        described = F.struct(F.xxhash64(line).alias("hash"), number.alias("line"), words)
+        return F.when(line != "", described)
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     return F.array_compact(F.transform(trimmed, hashed))
 
 
 def _extensions(min_run: int) -> Column:
-    """The windows around a fingerprint that selected it."""
+    """The windows around a fingerprint that selected it, or its whole run if that is shorter."""
     starts = indices(F.size("context") - min_run + 1)
     windows = F.transform(starts, lambda start: F.slice("context", start + 1, min_run))
+    selecting = F.filter(windows, lambda lines: F.array_min(lines["hash"]) == F.col("fingerprint"))
     return F.transform(
-        F.filter(windows, lambda window: F.array_min(window["hash"]) == F.col("fingerprint")),
+        F.when(F.size("context") < min_run, F.array("context")).otherwise(selecting),
         lambda window: F.struct(
             F.xxhash64(window["hash"]).alias("extension"),
             window[0]["line"].alias("first_line"),
-            window[min_run - 1]["line"].alias("last_line"),
+            F.element_at(window, -1)["line"].alias("last_line"),
         ),
     )
 

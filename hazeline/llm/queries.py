@@ -50,7 +50,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that came before."""
+    """Every document without the runs of lines that came before: 3 lines or 50 words, or more."""
     return remove_repeated_lines(_texts(spark, data_dir))
 
 

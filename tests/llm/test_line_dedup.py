@@ -1,6 +1,7 @@
 """Winnowing loses no repeated run of lines and deletes nothing else."""
 
 import random
+from itertools import combinations_with_replacement
 
 import pytest
 
@@ -44,6 +45,46 @@ def test_a_run_is_found_although_each_of_its_lines_first_stood_elsewhere(spark):
     assert sorted_rows(changed, "text", "removed_runs") == [("y\nz\n\nq", [(2, 6)])]
 
 
+def passage(*sizes: int) -> str:
+    """Made-up lines that differ from each other and have the given numbers of words."""
+    return "\n".join(" ".join([f"w{n}"] * size) for n, size in enumerate(sizes))
+
+
+@pytest.mark.parametrize("sizes", [(60,), (30, 30), (59, 1), (1, 59), (50,), (25, 25)], ids=str)
+def test_a_long_passage_on_one_or_two_lines_stays_only_the_first_time(spark, sizes):
+    text = passage(*sizes)
+    docs = documents(spark, [(1, f"{text}\nbetween\n{text}"), (2, text), (3, f"a\n{text}\nb")])
+    assert sorted_rows(remove_repeated_lines(docs), "doc_id", "text", "n_removed_lines") == [
+        (1, f"{text}\nbetween", len(sizes)),
+        (2, "", len(sizes)),
+        (3, "a\nb", len(sizes)),
+    ]
+
+
+def test_one_or_two_lines_with_too_few_words_stay(spark):
+    rows = list(enumerate([passage(49), passage(24, 25).replace(" ", " \t ")] * 2))
+    assert sorted_rows(remove_repeated_lines(documents(spark, rows)), "doc_id", "text") == rows
+
+
+@pytest.mark.parametrize(("min_run", "min_words"), [(3, 50), (5, 90)])
+def test_the_result_is_that_of_comparing_runs_of_every_length(spark, min_run, min_words):
+    rng = random.Random(min_run)
+    pool = [*passage(*range(1, 60, 4)).split("\n"), "", "\t"]
+    texts = [rng.choices(pool, k=rng.randrange(1, 15)) for _ in range(80)]
+    seen, expected = set(), []
+    for doc_id, lines in enumerate(texts):
+        filled, gone = [n for n, line in enumerate(lines) if line.strip()], set()
+        for first, last in combinations_with_replacement(filled, 2):
+            run = tuple(lines[n] for n in filled if first <= n <= last)
+            if run in seen and (len(run) >= min_run or len(" ".join(run).split()) >= min_words):
+                gone.update(range(first, last + 1))
+            seen.add(run)
+        expected.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone)))
+    docs = documents(spark, [(n, "\n".join(lines)) for n, lines in enumerate(texts)])
+    result = remove_repeated_lines(docs, min_run, min_words)
+    assert sorted_rows(result, "doc_id", "text") == expected
+
+
 def test_only_window_minima_become_fingerprints(spark):
     docs = documents(spark, [(1, "\n".join(map(str, range(4000))))])
     assert fingerprints(docs, min_run=7).count() == pytest.approx(1000, rel=0.1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hazeline.sources.scratch import stored
+from tests.compare import sorted_rows
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes, words
 
 JUNK, NULL, EMPTY, COPY, NEAR_COPY, LEAK, QUOTING, LONG = range(200, 208)
@@ -62,6 +63,15 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
     assert mixed == pytest.approx(sum(sizes.values()), abs=2)
 
 
+@pytest.mark.parametrize("lines", [1, 2])
+def test_a_repeated_passage_of_few_but_long_lines_is_deleted(spark, tmp_path, lines):
+    rng = random.Random(lines)
+    passage = "\n".join(prose(rng, 60 // lines) for _ in range(lines))
+    docs = documents(spark, [(1, passage), (2, passage), (3, f"own words\n{passage}")])
+    result = corpus_pipeline.delete_repeated_lines(spark, docs, str(tmp_path))
+    assert sorted_rows(result, "doc_id", "text") == [(1, passage), (3, "own words")]
+
+
 def test_empty_tables_give_an_empty_mix(spark, folder):
     mixed = corpus_pipeline.run(spark, str(folder / "empty"))
     assert mixed.isEmpty() and {"shard", "slot", "doc_ids", "text"} <= set(mixed.columns)
