@@ -24,12 +24,14 @@ class Rule:
     """A kind of secret: what ``group`` of a Java ``pattern`` holds, if it has ``min_length``.
 
     The group must end where the match ends, and the pattern must not match the empty string.
+    Its span is the group's or, with ``whole_match``, also covers what leads up to the group.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
@@ -164,7 +166,7 @@ def _matches(rule: Rule) -> Column:
             F.lit(rule.kind).alias("kind"),
             ordinal.alias("ordinal"),
             (part["gap"] + part["whole"]).alias("advance"),
-            part["secret"].alias("length"),
+            part["whole" if rule.whole_match else "secret"].alias("length"),
             (part["secret"] >= rule.min_length).alias("long_enough"),
         ),
     )

@@ -69,7 +69,7 @@ def test_a_query_reports_on_every_document(computed, query):
 
 
 def test_the_digest_of_a_secret_scan_covers_the_generic_rules(computed):
-    generic = "assign:9:33,hex:9:33,access:35:55"
+    generic = "assign:2:33,hex:9:33,access:35:55"
     for row in computed[1][queries.secret_scan].result().to_pylist():
         if row["doc_id"] < 0:
             spans = generic if row["doc_id"] == -1 else ""
@@ -78,6 +78,17 @@ def test_the_digest_of_a_secret_scan_covers_the_generic_rules(computed):
             assert row["spans"] == (spans and f"{spans},url_password:65:72")
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_counts_for_length(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["🌲 API_KEY : 'abcdef'", "password = abcde", f"{'0' * 23}apikey=abcdef"]
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": texts}), tmp_path / "documents.parquet")
+    rows = queries.secret_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = ["assign:2:19", "", "hex:0:24,assign:23:36"]
+    assert [row.spans for row in rows] == expected
+    assert [row.base_sha256 for row in rows] == [sha256(s.encode()).hexdigest() for s in expected]
+    assert [row.n_assign for row in rows] == [1, 0, 1]
+
+
 @pytest.mark.parametrize("query", [*BUILT_IN_ONLY, queries.source_mix])
 def test_no_python_runs_on_the_executors(spark, data_root, query):
     plan = plan_of(query(spark, str(data_root / "sf0.001")))
