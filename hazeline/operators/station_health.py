@@ -4,9 +4,10 @@ Operators that follow a station through time do so in two steps: within each day
 one or two summary rows per day. No task ever sorts a station's whole history.
 """
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.config import SENSOR_ERROR_PM25
@@ -19,6 +20,8 @@ from hazeline.operators.medians import exact_median
 from hazeline.operators.totals import CITY_DAY
 from hazeline.sources.scratch import materialize
 
+_SORTED_ROWS_PER_TASK = 500_000
+
 
 def station_failover(raw_air: DataFrame, registry: DataFrame) -> DataFrame:
     """One reading per city and poll: the latest plausible one among all its stations.
@@ -108,28 +111,29 @@ def frozen_stations(raw_air: DataFrame, min_duration: timedelta = timedelta(hour
 
 
 def stuck_value_runs(raw_air: DataFrame, min_length: int = 6) -> DataFrame:
-    """The runs of at least ``min_length`` consecutive measurements with one and the same value."""
-    pieces = _runs_within_days(raw_air)
+    """The runs of at least ``min_length`` consecutive measurements with one and the same value.
+
+    Most runs are a single measurement, so grouping by run would hold about every row in a hash
+    table. Runs are read off sorted rows instead, in a number of tasks that follows the row count.
+    """
+    cores = raw_air.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(raw_air.count() / _SORTED_ROWS_PER_TASK))
+    pieces = _runs_within_days(raw_air, tasks)
     at_edge = F.col("opens_day") | F.col("closes_day")
     pieces = pieces.where(at_edge | (F.col("measurements") >= min_length))
 
     # Only pieces at the edge of a day can continue one another; the others keep their day's lane.
-    pieces = pieces.withColumn("lane", F.when(~at_edge, F.col("day")))
-    in_lane = Window.partitionBy("location_id", "lane").orderBy("started_at")
-    continues = F.col("opens_day") & holds(F.col("value") == F.lag("value").over(in_lane))
-    runs = (
-        pieces.withColumn("starts_run", ~continues)
-        .withColumn("run", F.count_if("starts_run").over(in_lane))
-        .groupBy("location_id", "lane", "run")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.max("value").alias("value"),
-            F.sum("measurements").alias("measurements"),
-        )
+    lane = ["location_id", "lane"]
+    pieces = pieces.withColumn("lane", F.when(~at_edge, F.col("day"))).repartition(tasks, *lane)
+    in_lane, value = Window.partitionBy(*lane).orderBy("started_at"), F.col("value")
+    runs = _join_pieces(
+        pieces,
+        in_lane,
+        continues=F.col("opens_day") & (value == F.lag(value).over(in_lane)),
+        goes_on=F.col("closes_day") & (value == F.lead(value).over(in_lane)),
     )
-    long_enough = F.col("value").isNotNull() & (F.col("measurements") >= min_length)
-    return runs.where(long_enough).drop("lane", "run")
+    stuck = runs.where(value.isNotNull() & (F.col("measurements") >= min_length))
+    return stuck.select("location_id", "started_at", "ended_at", "value", "measurements")
 
 
 def station_peer_deviation(raw_air: DataFrame, min_stations: int = 3) -> DataFrame:
@@ -155,27 +159,54 @@ def _mark_current(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return rows.join(configured, ["city", "location_id"], "left").fillna({"is_current": False})
 
 
-def _runs_within_days(raw_air: DataFrame) -> DataFrame:
+def _runs_within_days(raw_air: DataFrame, tasks: int) -> DataFrame:
     """Runs of equal values, cut at midnight. A null value is a run of its own."""
-    measurements = (
-        raw_air.where(present("location_id", "recorded_at"))
-        .groupBy("location_id", "recorded_at")
-        .agg(F.max_by("value", "id").alias("value"))
-        .withColumn("day", day_of("recorded_at"))
+    station_day, time, value = ["location_id", "day"], F.col("started_at"), F.col("value")
+    rows = raw_air.where(present("location_id", "recorded_at")).select(
+        "location_id",
+        day_of("recorded_at").alias("day"),
+        F.col("recorded_at").alias("started_at"),
+        "id",
+        F.when(present("id"), value).alias("value"),
     )
-    in_day = Window.partitionBy("location_id", "day").orderBy("recorded_at")
-    marked = measurements.withColumns(
-        {
-            "starts_run": ~holds(F.col("value") == F.lag("value").over(in_day)),
-            "opens_day": F.lag("recorded_at").over(in_day).isNull(),
-            "closes_day": F.lead("recorded_at").over(in_day).isNull(),
-        }
+    revisions = Window.partitionBy(*station_day).orderBy(time, "id")
+    in_day = Window.partitionBy(*station_day).orderBy(time)
+    measurements = (
+        rows.repartition(tasks, *station_day)
+        .withColumn("is_revised", holds(time == F.lead(time).over(revisions)))
+        .where(~F.col("is_revised"))
+        .select(*station_day, time, value, F.lit(1).alias("measurements"))
     )
-    numbered = marked.withColumn("run", F.count_if("starts_run").over(in_day))
-    return numbered.groupBy("location_id", "day", "run", "value").agg(
-        F.min("recorded_at").alias("started_at"),
-        F.max("recorded_at").alias("ended_at"),
-        F.count("*").alias("measurements"),
-        F.bool_or("opens_day").alias("opens_day"),
-        F.bool_or("closes_day").alias("closes_day"),
+    return _join_pieces(
+        measurements,
+        in_day,
+        continues=value == F.lag(value).over(in_day),
+        goes_on=value == F.lead(value).over(in_day),
+        opens_day=F.lag(time).over(in_day).isNull(),
+        closes_day=F.lead(time).over(in_day).isNull(),
+        ended_at=time,
     )
+
+
+def _join_pieces(
+    pieces: DataFrame, in_order: WindowSpec, continues: Column, goes_on: Column, **columns: Column
+) -> DataFrame:
+    """One row per stretch of pieces, made of its first and its last.
+
+    A piece ``continues`` the one before it exactly if that one ``goes_on``. Further ``columns``
+    of the pieces are computed in the same pass.
+    """
+    is_first, is_last, size = F.col("is_first"), F.col("is_last"), F.col("measurements")
+    so_far = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marks = {"is_first": ~holds(continues), "is_last": ~holds(goes_on), "so_far": so_far}
+    ends = pieces.withColumns(marks | columns).where(is_first | is_last)
+
+    def of_first(column: Column) -> Column:
+        return F.when(is_first, column).otherwise(F.lag(column).over(in_order))
+
+    joined = {
+        "started_at": of_first(F.col("started_at")),
+        "opens_day": of_first(F.col("opens_day")),
+        "measurements": F.col("so_far") - of_first(F.col("so_far") - size),
+    }
+    return ends.withColumns(joined).where(is_last).drop(*marks)

@@ -1,11 +1,16 @@
 """Operators that work in blocks of time, on cases that straddle the blocks' edges."""
 
+import random
+import re
 from datetime import date, datetime, timedelta
+from itertools import groupby
+
+import pytest
 
 from hazeline.operators import load_health, marts, reports, station_health
 from hazeline.operators.weather_effects import readings_with_weather
 from tests.builders import air, weather
-from tests.compare import rows_of, sorted_rows
+from tests.compare import plan_of, rows_of, sorted_rows
 
 
 def at(hours: float, microseconds: int = 0) -> datetime:
@@ -22,6 +27,33 @@ def test_a_stuck_run_crosses_midnights_and_gaps_but_not_a_null(spark):
     ]
 
 
+@pytest.mark.parametrize("min_length", [1, 3, 6])
+def test_stuck_runs_are_those_of_walking_through_each_station(spark, min_length):
+    rng, values = random.Random(3), [5] * 8 + [7, None]
+    rows = [
+        ("Alder", rng.choice(values), at(rng.randrange(150) * hours), hours)
+        for hours in (1, 7, 30)
+        for _ in range(300)
+    ]
+    measured = sorted({(station, time): value for _, value, time, station in rows}.items())
+    expected = []
+    for (station, value), run in groupby(measured, lambda item: (item[0][0], item[1])):
+        times = [time for (_, time), _ in run]
+        if value is not None and len(times) >= min_length:
+            expected.append((station, times[0], times[-1], value, len(times)))
+    found = station_health.stuck_value_runs(air(spark, rows), min_length)
+    assert sorted(rows_of(found)) == expected
+
+
+@pytest.mark.parametrize("size", [200, 400])
+def test_stuck_runs_take_more_tasks_for_more_rows_and_no_hash_table(spark, monkeypatch, size):
+    monkeypatch.setattr(station_health, "_SORTED_ROWS_PER_TASK", 10)
+    raw = air(spark, [("Alder", hour, at(hour)) for hour in range(size)])
+    plan = plan_of(station_health.stuck_value_runs(raw))
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == [str(size // 10)] * 2
+    assert "Aggregate" not in plan and plan.count("Sort [") == 2
+
+
 def test_a_late_row_does_not_thaw_a_frozen_station(spark):
     served = {1: 0, 2: 2, 20: 2, 25: -900, 26: -800, 27: 27, 30: 27, 31: 31, 54: 31}
     raw = air(spark, [(None, 1, at(made), 1, at(poll)) for poll, made in served.items()] * 2)
