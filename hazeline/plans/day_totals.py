@@ -11,14 +11,18 @@ from hazeline.operators.totals import CITY_DAY
 from hazeline.schemas import RAW_AIR, RAW_WEATHER
 from hazeline.session import run_together
 from hazeline.sources.loads import Changes, Loads, take_changes
-from hazeline.sources.parts import PartedTable, by_date
+from hazeline.sources.parts import PartedTable, by_week
 from hazeline.sources.scratch import materialize
 from hazeline.sources.store import Commit, Snapshot
 
 
 def city_day_table(name: str) -> PartedTable:
-    """A table with one row per city and day, kept by date."""
-    return PartedTable(name, CITY_DAY, {"reading_date": by_date})
+    """A table with one row per city and day, kept by week.
+
+    Frozen stations scatter every load over old dates, and the more stations, the more dates. A
+    folder for each would cost far more to list, open and write than the few rows in it.
+    """
+    return PartedTable(name, CITY_DAY, {"reading_date": by_week})
 
 
 LIVE_TRENDS = city_day_table("live_trends")
@@ -66,7 +70,11 @@ def fold_changes(
 
 
 def update_live_marts(commit: Commit) -> None:
-    """Bring the trends and the weather mart up to date with the raw tables of the same store."""
+    """Bring the trends and the weather mart up to date with the raw tables of the same store.
+
+    A week that changed has to be written anew in any case. Deriving all of it from its totals
+    spares looking up the changed days there and then picking them out of the old marts.
+    """
 
     def follow(raw_table: str) -> tuple[DataFrame, bool]:
         table, source = _LIVE_TOTALS[raw_table], Loads.in_store(commit, raw_table)
@@ -76,20 +84,20 @@ def update_live_marts(commit: Commit) -> None:
 
     followed = run_together(commit.spark, [partial(follow, table) for table in _LIVE_TOTALS])
     (air_days, air_anew), (weather_days, weather_anew) = followed
-    touched, anew = air_days.union(weather_days), air_anew or weather_anew
-    if not anew and touched.isEmpty():
+    air_totals, weather_totals = _LIVE_TOTALS.values()
+    weeks = None if air_anew or weather_anew else air_totals.parts_of(air_days.union(weather_days))
+    if weeks == set():
         return
-    air, weather = (
-        commit.read(table.name) if anew else table.matching(commit, touched)
-        for table in _LIVE_TOTALS.values()
+    air, weather = air_totals.read_parts(commit, weeks), weather_totals.read_parts(commit, weeks)
+    trends = marts.pollution_trends(totals.daily_air(air))
+    joined = marts.pollution_weather(trends, totals.daily_weather(weather))
+    run_together(
+        commit.spark,
+        [
+            partial(LIVE_TRENDS.replace, commit, trends, weeks),
+            partial(LIVE_POLLUTION_WEATHER.replace, commit, joined, weeks, sized_like=weather),
+        ],
     )
-    trends = materialize(marts.pollution_trends(totals.daily_air(air)))
-    joined = materialize(marts.pollution_weather(trends, totals.daily_weather(weather)))
-    writes = [
-        partial(mart.replace, commit, rows) if anew else partial(mart.upsert, commit, rows, touched)
-        for mart, rows in ((LIVE_TRENDS, trends), (LIVE_POLLUTION_WEATHER, joined))
-    ]
-    run_together(commit.spark, writes)
 
 
 def live_trends_with_weather(tables: Snapshot) -> DataFrame:

@@ -1,7 +1,7 @@
 """The recurring run: ingest new polls, bring the models up to date and test them.
 
 The run reads only the loads that came since the last one. It folds them into the stored city-day
-totals of their dates and rebuilds the models from those, with the same result as a full build.
+totals of their weeks and rebuilds the models from those, with the same result as a full build.
 
 Ingestion and modelling are separate commits that each record how far they got. A run that stops
 anywhere is finished by the next one, and a failing model build does not hold up ingestion.

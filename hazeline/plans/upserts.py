@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hazeline.operators import accounting, catalog, marts, measurements, totals
 from hazeline.operators.joins import filter_join
 from hazeline.operators.totals import CITY_DAY
-from hazeline.plans.day_totals import city_day_table, fold_changes
+from hazeline.plans.day_totals import fold_changes
 from hazeline.schemas import RAW_AIR, STATIONS, require_schema
 from hazeline.session import run_together
 from hazeline.sources.loads import Loads, take_changes
@@ -19,7 +19,7 @@ MEASUREMENTS = PartedTable("measurements", measurements.MEASUREMENT, {"recorded_
 UNIDENTIFIED_ROWS = PartedTable(
     "unidentified_rows", ["inserted_at", "id"], {"inserted_at": by_date}
 )
-INCREMENTAL_TRENDS = city_day_table("incremental_trends")
+INCREMENTAL_TRENDS = PartedTable("incremental_trends", CITY_DAY, {"reading_date": by_date})
 CATALOG = PartedTable(STATIONS, ["location_id"], {"location_id": by_bucket})
 
 

@@ -1,9 +1,11 @@
 """Tables kept by date, hour or key bucket, so that a change rewrites only what it touches."""
 
+import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,13 @@ BUCKETS = 8
 MAX_FOLDERS_PER_PART = 16
 
 _MANY_PARTS, _SMALL_PART_ROWS = 32, 1_000_000
+_MIN_SHARE_ROWS = 50_000
+_MAX_SCANS = 16
 _UNKNOWN = "unknown"
 _SEPARATOR = "_"
 
+Parts = set[tuple[str, ...]]
+
 
 def by_date(column: Column) -> Column:
     """One part per calendar day."""
@@ -54,7 +60,7 @@ class PartedTable:
     def matching(self, tables: Snapshot, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the key, or in its columns ``on``."""
         on = on or self.key
-        nearby = tables.read(self.name, self._folders_for(tables, rows.select(*on)))
+        nearby = self._scan(tables, self._folders_for(tables, rows.select(*on)))
         return filter_join(nearby, rows.select(*on).distinct(), on, "semi")
 
     def with_stored(self, tables: Snapshot, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
@@ -91,37 +97,97 @@ class PartedTable:
         outdated = rows.select(*self.key)
         if remove is not None:
             outdated = outdated.union(remove.select(*self.key))
+        merged = at_most = rows
         if touched := self._folders_for(commit, outdated):
-            kept = filter_join(commit.read(self.name, touched), outdated, self.key, "anti")
-            rows = kept.unionByName(rows)
-        self._write(commit, rows, instead_of=touched)
+            stored = self._scan(commit, touched)
+            merged = filter_join(stored, outdated, self.key, "anti").unionByName(rows)
+            at_most = stored.unionByName(rows)
+        self._write(commit, merged, instead_of=touched, sized_like=at_most)
+
+    def parts_of(self, rows: DataFrame) -> Parts:
+        """The parts in which ``rows`` belong, as far as their columns decide that."""
+        labels = rows.select(*(self._label(name) for name in self.parts if name in rows.columns))
+        return set(map(tuple, labels.distinct().collect()))
+
+    def read_parts(self, tables: Snapshot, only: Parts | None = None) -> DataFrame:
+        """The rows of all parts, or of ``only`` some."""
+        return self._scan(tables, self._folders_of(tables, only))
+
+    def replace(
+        self,
+        commit: Commit,
+        rows: DataFrame,
+        only: Parts | None = None,
+        sized_like: DataFrame | None = None,
+    ) -> None:
+        """Make ``rows`` the whole content of the table, or of ``only`` some parts that hold them.
+
+        ``sized_like`` has about as many rows in each part, and is cheaper to count.
+        """
+        self._write(commit, rows, self._folders_of(commit, only), sized_like)
 
-    def replace(self, commit: Commit, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(commit, rows, instead_of=commit.folders(self.name))
+    def _scan(self, tables: Snapshot, folders: list[str]) -> DataFrame:
+        """Read many folders in several scans, with neighbouring parts in different ones.
 
-    def _write(self, commit: Commit, rows: DataFrame, instead_of: list[str]) -> None:
+        Spark packs files into tasks from large to small and charges megabytes for opening each. In
+        one scan, hundreds of tiny old parts would leave all the full recent ones to a single task.
+        """
+        scans = min(max(math.ceil(len(folders) / _MANY_PARTS), 1), _MAX_SCANS)
+        in_order = sorted(folders, key=_part_of)
+        shares = (tables.read(self.name, in_order[first::scans]) for first in range(scans))
+        return reduce(DataFrame.union, shares)
+
+    def _write(
+        self,
+        commit: Commit,
+        rows: DataFrame,
+        instead_of: list[str],
+        sized_like: DataFrame | None = None,
+    ) -> None:
         """Rebalancing gives a small part a single file and splits a huge one over several tasks.
 
         It would also leave one task to write all of many tiny parts, so those are dealt out.
         """
-        part, cores = self._part(), commit.spark.sparkContext.defaultParallelism
+        part = self._part()
         dealt = rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
         if self.name not in commit or len(instead_of) > _MANY_PARTS:
-            sizes = [size for _, size in rows.groupBy(part).count().collect()]
-            if len(sizes) > _MANY_PARTS and max(sizes) <= _SMALL_PART_ROWS:
-                dealt = rows.repartition(min(cores, len(sizes)), part)
+            counted = rows if sized_like is None else sized_like
+            sizes = dict(counted.groupBy(part).count().collect())
+            if len(sizes) > _MANY_PARTS and max(sizes.values()) <= _SMALL_PART_ROWS:
+                dealt = self._dealt_out(rows, sizes)
         commit.write(self.name, dealt, part, instead_of)
 
+    def _dealt_out(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+        """Deal the parts to the cores, cutting up those that would keep the others waiting."""
+        part, cores = self._part(), rows.sparkSession.sparkContext.defaultParallelism
+        share = max(_MIN_SHARE_ROWS, sum(sizes.values()) / (2 * cores))
+        cuts = {name: math.ceil(size / share) for name, size in sizes.items() if size > share}
+        if not cuts:
+            return rows.repartition(min(cores, len(sizes)), part)
+        pieces = F.create_map(*(F.lit(item) for cut in cuts.items() for item in cut))[part]
+        piece = F.pmod(F.xxhash64(*self.key), pieces)
+        return rows.repartition(cores + sum(cuts.values()), part, piece)
+
     def _folders_for(self, tables: Snapshot, rows: DataFrame) -> list[str]:
         """The folders that can hold rows which agree with one of ``rows`` in all its columns."""
         folders = [folder for folder in tables.folders(self.name) if _part_of(folder)]
-        known = {at: name for at, name in enumerate(self.parts) if name in rows.columns}
+        known = [name for name in self.parts if name in rows.columns]
         if not folders or not known:
             return folders
-        labels = rows.select(*map(self._label, known.values())).distinct()
-        wanted = set(map(tuple, labels.collect()))
-        return [f for f in folders if tuple(_part_of(f)[at] for at in known) in wanted]
+        wanted = self.parts_of(rows)
+        return [folder for folder in folders if self._labels_of(folder, known) in wanted]
+
+    def _folders_of(self, tables: Snapshot, only: Parts | None) -> list[str]:
+        folders = tables.folders(self.name)
+        return [f for f in folders if only is None or self._labels_of(f, [*self.parts]) in only]
+
+    def _labels_of(self, folder: str, columns: Sequence[str]) -> tuple[str, ...]:
+        """A table that is kept by week may still have folders of single days from before."""
+        return tuple(
+            _week_of(label) if self.parts[name] is by_week else label
+            for name, label in zip(self.parts, _part_of(folder), strict=False)
+            if name in columns
+        )
 
     def _part(self) -> Column:
         return F.concat_ws(_SEPARATOR, *map(self._label, self.parts))
@@ -140,3 +206,11 @@ def merge_loads(commit: Commit, name: str, at_least: int = 2) -> None:
 def _part_of(folder: str) -> tuple[str, ...]:
     _, is_part, name = folder.partition("=")
     return tuple(name.split(_SEPARATOR)) if is_part else ()
+
+
+def _week_of(label: str) -> str:
+    try:
+        day = date.fromisoformat(label)
+    except ValueError:
+        return label
+    return str(day - timedelta(days=day.weekday()))

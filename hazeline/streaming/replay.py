@@ -10,6 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.functions.times import time_literal
 from hazeline.sources.scratch import scratch_folder
 
+# A task reads whole row groups. A span of time comes from few files, so with groups of the usual
+# 128 MB a few cores would parse a whole delivery while the others wait.
+_SPLITTABLE = {"parquet.block.size": 1 << 20}
+
 
 def split_by_time(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
     """Cut a table into consecutive deliveries that cover equal spans of its ``arrival`` column."""
@@ -34,6 +38,6 @@ def replay(start: Callable[..., StreamingQuery], *sources: Sequence[DataFrame])
     for deliveries in zip(*sources, strict=True):
         streams = []
         for delivery, landing in zip(deliveries, landings, strict=True):
-            delivery.write.parquet(landing, mode="append")
+            delivery.write.options(**_SPLITTABLE).parquet(landing, mode="append")
             streams.append(spark.readStream.schema(delivery.schema).parquet(landing))
         start(*streams).awaitTermination()

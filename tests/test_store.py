@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import covering
+from hazeline.plans.day_totals import city_day_table
 from hazeline.schemas import SchemaError
-from hazeline.sources import scratch
+from hazeline.sources import parts, scratch
 from hazeline.sources.parts import MAX_FOLDERS_PER_PART, PartedTable, by_bucket, by_date
 from hazeline.sources.store import ConcurrentWriteError
 from tests.compare import plan_of, sorted_rows
@@ -82,6 +83,45 @@ def test_one_day_is_one_scan_of_a_few_of_its_own_files_after_200_loads(spark, st
     assert all(f"part={day}/" in path for path in rows.inputFiles())
 
 
+def city_days(spark, cities, days, value):
+    return spark.range(cities * days).selectExpr(
+        f"string(id % {cities}) AS city",
+        f"DATE '2026-06-01' + int(id DIV {cities}) AS reading_date",
+        f"{value} AS value",
+    )
+
+
+def test_days_that_were_stored_apart_are_merged_into_their_week(spark, store):
+    table = city_day_table("days")
+    single_days = PartedTable(table.name, table.key, {"reading_date": by_date})
+    with store.commit() as commit:
+        single_days.replace(commit, city_days(spark, 1, 9, value=1))
+        table.upsert(commit, city_days(spark, 1, 9, value=2).where("day(reading_date) = 3"))
+    assert sorted_rows(store.read("days"), "reading_date", "value") == [
+        (date(2026, 6, day), 2 if day == 3 else 1) for day in range(1, 10)
+    ]
+    assert len(store.snapshot().folders("days")) == 3
+
+
+def test_a_busy_week_among_many_quiet_ones_is_written_by_several_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr(parts, "_MIN_SHARE_ROWS", 100)
+    table, rows = city_day_table("days"), city_days(spark, 1000, 280, value=1)
+    with store.commit() as commit:
+        table.replace(commit, rows.where("city = '0' OR reading_date < DATE '2026-06-08'"))
+    busy = table.read_parts(store.snapshot(), {("2026-06-01",)})
+    assert busy.count() == 7000 and len(busy.inputFiles()) > 1
+    assert len(store.read("days").inputFiles()) == 39 + len(busy.inputFiles())
+
+
+def test_busy_weeks_among_many_quiet_ones_are_read_by_several_tasks(spark, store):
+    table, rows = city_day_table("days"), city_days(spark, 1000, 280, value=1)
+    with store.commit() as commit:
+        table.replace(commit, rows.where("city = '0' OR reading_date < DATE '2026-06-15'"))
+    per_task = table.read_parts(store.snapshot()).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 14 * 1000 + 266 and max(sizes) < 8000
+
+
 def test_the_latest_commit_is_found_behind_a_folder_that_a_stopped_job_left(spark, store, tmp_path):
     with store.commit() as commit:
         commit.marks["progress"] = 1

@@ -5,6 +5,7 @@ from functools import partial, partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from hazeline.operators import marts
 from hazeline.plans import models, raw_tables, scheduled, upserts
@@ -16,6 +17,7 @@ from hazeline.sources.loads import Loads
 from hazeline.sources.store import Commit
 from hazeline.sources.tables import load, scan_stream
 from hazeline.streaming import daily, ingest, monitors
+from hazeline.streaming.replay import replay
 from tests.builders import (
     Landing,
     air,
@@ -192,6 +194,38 @@ def test_live_polls_join_the_history_and_retries_reach_every_follower(spark, sto
         ingest_polls(landing.frame(spark), cities, store)
 
 
+def test_live_marts_rewrite_only_the_weeks_that_a_batch_touches(spark, store, tmp_path):
+    history = air(spark, [("Alder", day, f"2021-03-{day:02}") for day in range(1, 15)])
+    observed = weather(spark, [("Alder", 20, 50, 6, "2021-03-02")])
+    raw_tables.import_raw_tables({RAW_AIR: history, RAW_WEATHER: observed}, store)
+    cities = registry(spark, [("Alder", 1)])
+    start = partial(ingest.stream_ingest, registry=cities, store=store, with_marts=True)
+    feeder, landing = Feeder(spark, tmp_path, start, [PAYLOADS]), Landing()
+
+    feeder.deliver(payloads=landing.add_reading(1, 1, 10).frame(spark))
+    weeks = store.snapshot().folders(daily.LIVE_TRENDS.name)
+    assert len(weeks) == 3
+
+    feeder.deliver(payloads=landing.add(1, "latest", 1, None, None).frame(spark))
+    assert store.snapshot().folders(daily.LIVE_TRENDS.name) == weeks[:2]
+    assert_same(store.read(daily.LIVE_TRENDS.name), marts.trends_from_raw(history))
+    assert store.read(daily.LIVE_POLLUTION_WEATHER.name).count() == 1
+
+
+def test_a_delivery_that_one_task_wrote_is_read_by_several(spark):
+    delivery = spark.range(150_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS body")
+    sizes = []
+
+    def measure(batch, _):
+        sizes.extend(size for _, size in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    def start(stream):
+        return stream.writeStream.foreachBatch(measure).trigger(availableNow=True).start()
+
+    replay(start, [delivery])
+    assert len(sizes) > 1 and sum(sizes) == 150_000
+
+
 def test_late_and_corrected_messages_move_an_alert_across_days(spark, store, tmp_path):
     cities = registry(spark, [("Alder", 1)])
     start = partial(monitors.stream_threshold_alerts, registry=cities, store=store)
